@@ -60,7 +60,7 @@ def forecast_condition_completions(
 
 
 def discover_condition_synonyms(
-    spark: SparkSession, data_dir: str, min_score: float = 0.15, min_trials: int = 2
+    spark: SparkSession, data_dir: str, min_score: float = 0.25, min_trials: int = 2
 ) -> DataFrame:
     """Propose vocabulary terms for differently worded conditions, from the trials that list them."""
     terms = read_table(spark, data_dir, "condition_terms")

@@ -1,58 +1,72 @@
 """Predicting how a trial will go from what is known when it starts. Inputs are clean rows."""
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmill.functions.numbers import non_negative
 from trialmill.models import training
 from trialmill.models.features import magnitude, registration_tokens
 from trialmill.models.training import is_held_out
-from trialmill.plans.trials import STOPPED_EARLY, duration, each_trial_once, has_status, runs_forward
-from trialmill.sources.tables import TEXT_COLUMNS
+from trialmill.plans.trials import (
+    STOPPED_EARLY,
+    clean,
+    duration,
+    each_trial_once,
+    has_status,
+    runs_forward,
+)
+from trialmill.sources.tables import TEXT_COLUMNS, read_trials
 from trialmill.storage.scratch import materialize
 from trialmill.storage.versioned import VersionedFolder
 
 DURATION_MODEL = "duration_model"
 EARLY_STOP_MODEL = "early_stop_model"
 
+# Outcomes are noisy, so a token needs a few dozen trials before it carries much weight.
+_SHRINKAGE = 30
+
 
 def train_duration_model(trials: DataFrame, folder: VersionedFolder) -> DataFrame:
     """Learn the length of completed trials, publish the model, and predict the held-out ones.
 
-    It is fitted to the logarithm, so it predicts a typical length that the long tail cannot pull up.
+    It is fitted to the logarithm, so it predicts a typical length that the tail cannot pull up.
     """
     finished = each_trial_once(trials.where(has_status()), *TEXT_COLUMNS).where(runs_forward())
     examples = materialize(finished.select("trial_id", duration(), _duration_tokens()))
-    model = training.fit_regressor(examples.where(~is_held_out()), F.log1p("duration"), 30)
+    model = training.fit_regressor(examples.where(~is_held_out()), F.log1p("duration"), _SHRINKAGE)
     training.publish_model(model, folder, DURATION_MODEL)
     return _with_predicted_duration(model, examples.where(is_held_out()))
 
 
-def predict_durations(trials: DataFrame, folder: VersionedFolder) -> DataFrame:
-    """The published model's ``predicted_duration`` for any trials, without training again."""
-    described = each_trial_once(trials, *TEXT_COLUMNS).select("trial_id", _duration_tokens())
-    return _with_predicted_duration(training.load_model(folder, DURATION_MODEL), described)
-
-
 def train_early_stop_model(trials: DataFrame, folder: VersionedFolder) -> DataFrame:
-    """Learn which ended trials were stopped early, publish the model, and score the held-out ones."""
+    """Learn which ended trials stopped early, publish the model, and score the held-out ones."""
     stopped = F.col("study_status").isin(*STOPPED_EARLY)
     ended = each_trial_once(trials.where(has_status() | stopped), *TEXT_COLUMNS)
-    examples = materialize(
-        ended.select("trial_id", stopped.alias("stopped"), registration_tokens().alias("tokens"))
-    )
-    model = training.fit_classifier(examples.where(~is_held_out()), F.col("stopped"), 30)
+    examples = materialize(ended.select("trial_id", stopped.alias("stopped"), _early_stop_tokens()))
+    model = training.fit_classifier(examples.where(~is_held_out()), F.col("stopped"), _SHRINKAGE)
     training.publish_model(model, folder, EARLY_STOP_MODEL)
-    return training.with_probability(model, examples.where(is_held_out()), "risk").drop("tokens")
+    return training.with_probability(model, examples.where(is_held_out()), "risk")
+
 
+def score_trials(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Apply the duration and early-stop models stored in a folder to trials, without training."""
+    return with_predictions(clean(read_trials(spark, data_dir)), VersionedFolder(spark, model_dir))
 
-def predict_early_stops(trials: DataFrame, folder: VersionedFolder) -> DataFrame:
-    """The published model's ``risk`` for any trials, without training again."""
-    tokens = registration_tokens().alias("tokens")
-    described = each_trial_once(trials, *TEXT_COLUMNS).select("trial_id", tokens)
-    model = training.load_model(folder, EARLY_STOP_MODEL)
-    return training.with_probability(model, described, "risk").drop("tokens")
+
+def with_predictions(trials: DataFrame, folder: VersionedFolder) -> DataFrame:
+    """Each trial's ``predicted_duration``, ``risk`` or both, by the models that are published."""
+    published = folder.snapshot()
+    if DURATION_MODEL not in published and EARLY_STOP_MODEL not in published:
+        raise FileNotFoundError(f"No model has been published in {folder.path}")
+    scored = each_trial_once(trials, *TEXT_COLUMNS)
+    if DURATION_MODEL in published:
+        model = training.load_model(folder, DURATION_MODEL)
+        scored = _with_predicted_duration(model, scored.select("*", _duration_tokens()))
+    if EARLY_STOP_MODEL in published:
+        model = training.load_model(folder, EARLY_STOP_MODEL)
+        scored = training.with_probability(model, scored.select("*", _early_stop_tokens()), "risk")
+    return scored.drop(*TEXT_COLUMNS)
 
 
 def _duration_tokens() -> Column:
@@ -60,6 +74,11 @@ def _duration_tokens() -> Column:
     return F.concat(registration_tokens(), size).alias("tokens")
 
 
+def _early_stop_tokens() -> Column:
+    # Enrollment is left out: a trial that was withdrawn reports none, which gives the answer away.
+    return registration_tokens().alias("tokens")
+
+
 def _with_predicted_duration(model: PipelineModel, rows: DataFrame) -> DataFrame:
     months = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_duration")
     return model.transform(rows).select(*rows.columns, months).drop("tokens")

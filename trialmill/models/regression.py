@@ -4,6 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialmill.functions.numbers import non_negative
+from trialmill.operators.partitioning import one_row
 from trialmill.plans.trials import duration, each_trial_once
 
 _BASE_YEAR = 2000
@@ -13,7 +15,7 @@ def explain_duration(trials: DataFrame) -> DataFrame:
     """The coefficients of ln(1 + duration) on start year, size, type and funder of clean trials."""
     variables = {
         "start_year": F.year("start_date") - _BASE_YEAR,
-        "log_enrollment": F.log1p(F.when(F.col("enrollment") >= 0, F.col("enrollment"))),
+        "log_enrollment": F.log1p(non_negative(F.col("enrollment"))),
         "interventional": F.col("study_type").eqNullSafe("INTERVENTIONAL"),
         "industry": F.col("funder_type").eqNullSafe("INDUSTRY"),
         "log_duration": F.log1p(duration()),
@@ -45,5 +47,5 @@ def least_squares(rows: DataFrame, target: str) -> DataFrame:
         F.struct(F.lit(name).alias("feature"), F.lit(value).cast("double").alias("coefficient"))
         for name, value in zip(["intercept", *features], coefficients)
     )
-    one_row = rows.sparkSession.range(0, 1, numPartitions=1)
-    return one_row.select(F.inline(F.array(*terms)), F.lit(count).cast("bigint").alias("row_count"))
+    row_count = F.lit(count).cast("bigint").alias("row_count")
+    return one_row(rows.sparkSession).select(F.inline(F.array(*terms)), row_count)

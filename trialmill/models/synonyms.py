@@ -14,7 +14,8 @@ from trialmill.functions.text import words
 from trialmill.models.features import tagged
 from trialmill.operators.frequency import top_per_group
 from trialmill.operators.joins import lookup_join
-from trialmill.plans.conditions.vocabulary import known_conditions
+from trialmill.operators.matching import longest_name_within
+from trialmill.plans.conditions.vocabulary import term_names
 from trialmill.plans.trials import each_trial_once
 from trialmill.storage.scratch import materialize
 
@@ -27,10 +28,10 @@ _MAX_TYPO_EDITS = 2
 def propose_synonyms(
     trials: DataFrame, terms: DataFrame, min_score: float, min_trials: int
 ) -> DataFrame:
-    """The likeliest term for each unknown condition that has enough evidence.
+    """The likeliest term for each condition that contains no known name, given enough evidence.
 
     ``score`` runs from 0 to 1 and grows with the share and number of the condition's trials that
-    point to the term. ``wording`` tells new names from qualified or misspelt forms of the term.
+    point to the term. ``is_misspelling`` marks those that are merely a typo away from it.
     """
     described = materialize(_describe(trials, terms))
     unknown = described.withColumn("condition", F.explode("unknown"))
@@ -46,22 +47,24 @@ def propose_synonyms(
         .agg(F.sum("strength").alias("strength"), F.count("*").alias("supporting_trials"))
     )
     totals = unknown.groupBy("condition").agg(F.count("*").alias("trial_count"))
+    edits = F.levenshtein("condition", F.lower("term"), _MAX_TYPO_EDITS)
     return (
         top_per_group(evidence, "condition", "term_id", "strength", 1)
         .join(totals, "condition")
         .withColumn("score", F.col("strength") / (F.col("trial_count") + 1))
         .where((F.col("score") >= min_score) & (F.col("supporting_trials") >= min_trials))
         .join(terms, "term_id")
-        .select("condition", "term_id", "term", _wording(), "trial_count", "supporting_trials", "score")
+        .select("condition", "term_id", "term", "trial_count", "supporting_trials", "score")
+        .withColumn("is_misspelling", edits >= 0)
     )
 
 
 def _describe(trials: DataFrame, terms: DataFrame) -> DataFrame:
     """Each trial's listed ``term_ids``, its ``unknown`` conditions and its ``clues``."""
     once = each_trial_once(trials, "study_title", "conditions", "interventions")
+    items = once.select("trial_id", F.explode(distinct_items("conditions")).alias("condition"))
     listed = (
-        once.select("trial_id", F.explode(distinct_items("conditions")).alias("condition"))
-        .join(known_conditions(terms), "condition", "left")
+        longest_name_within(items, items.columns, "condition", term_names(terms), "term_id")
         .groupBy("trial_id")
         .agg(
             F.collect_set("term_id").alias("term_ids"),
@@ -90,10 +93,3 @@ def _reliable_clues(described: DataFrame) -> DataFrame:
     reliability = (F.col("count") / (F.col("shown") + 1)).alias("reliability")
     rated = lookup_join(together, totals, ["clue"]).select("clue", "term_id", reliability)
     return rated.where(F.col("reliability") >= _MIN_RELIABILITY)
-
-
-def _wording() -> Column:
-    has_all_words = F.array_size(F.array_except(words("term"), words("condition"))) == 0
-    is_typo = F.levenshtein("condition", F.lower("term"), _MAX_TYPO_EDITS) >= 0
-    kind = F.when(is_typo, "misspelt").when(has_all_words, "qualified").otherwise("new_name")
-    return kind.alias("wording")

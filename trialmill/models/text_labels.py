@@ -44,4 +44,4 @@ def score_topic(trials: DataFrame, keyword: str) -> DataFrame:
     described = each_trial_once(trials, has_keyword, *_PROSE)
     examples = materialize(described.withColumn("tokens", text_tokens(*_PROSE)).drop(*_PROSE))
     model = fit_classifier(examples.where(~is_held_out()), F.col("has_keyword"), _SHRINKAGE)
-    return with_probability(model, examples, "score").drop("tokens")
+    return with_probability(model, examples, "score")

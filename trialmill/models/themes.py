@@ -1 +1,108 @@
-"""Research themes."""
+"""Research themes: spherical k-means over the TF-IDF of titles, conditions and interventions."""
+
+import math
+
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from trialmill.functions.lists import SEPARATOR, distinct_items
+from trialmill.functions.text import words
+from trialmill.operators.frequency import top_per_group, top_values
+from trialmill.plans.trials import each_trial_once
+from trialmill.storage.scratch import materialize
+from trialmill.storage.versioned import VersionedFolder
+
+_VOCABULARY_SIZE = 4096
+_MAX_ITERATIONS = 15
+_EXAMPLES_SHOWN = 5
+
+# Medical word endings such as -oma, -itis and -emia tie rare conditions to their field.
+_WORD_ENDING = r"(?<=\p{L}{3})\p{L}{3}(?!\p{L})"
+
+# How many times a word counts. Conditions say most about a theme; titles are partly boilerplate.
+_CONDITION_WEIGHT = 2
+_ENDING_WEIGHT = 4
+
+_LISTS = ("conditions", "interventions")
+
+
+def discover_themes(
+    trials: DataFrame, theme_count: int, folder: VersionedFolder, seed: int = 0
+) -> DataFrame:
+    """Publish every trial's ``theme`` as the table ``trial_themes``, and describe each theme.
+
+    A description has the theme's size and share, its defining words, and its commonest conditions
+    and interventions.
+    """
+    once = each_trial_once(trials, "study_title", *_LISTS)
+    described = materialize(once.select("trial_id", *_LISTS, _tokens().alias("tokens")))
+    clustered, keywords = _cluster(described, theme_count, seed)
+    themed = folder.publish("trial_themes", clustered.select("trial_id", "theme", *_LISTS))
+
+    sizes = themed.groupBy("theme").agg(F.count("*").alias("trial_count"))
+    summary = sizes.withColumns(
+        {
+            "share": F.col("trial_count") / themed.agg(F.count("*")).scalar(),
+            "keywords": F.get(F.lit(keywords).cast("array<string>"), "theme"),
+        }
+    )
+    for name in _LISTS:
+        summary = summary.join(_commonest_items(themed, name), "theme", "left")
+    return summary.orderBy(F.desc("trial_count"), "theme")
+
+
+def _tokens() -> Column:
+    conditions = F.coalesce("conditions", F.lit(""))
+    text = F.concat_ws(" ", "study_title", "interventions", *[conditions] * _CONDITION_WEIGHT)
+    endings = F.regexp_extract_all(F.lower(conditions), F.lit(_WORD_ENDING), 0)
+    marked = F.transform(endings, lambda ending: F.concat(F.lit("-"), ending))
+    # Cosine distance is undefined for a zero vector, so all trials share one token. Being
+    # universal, it gets next to no weight.
+    universal = F.array(F.lit("-"))
+    return F.concat(words(text), F.flatten(F.array_repeat(marked, _ENDING_WEIGHT)), universal)
+
+
+def _cluster(described: DataFrame, theme_count: int, seed: int) -> tuple[DataFrame, list[str]]:
+    """The trials with their ``theme``, and for each theme its weightiest whole words."""
+    used = described.select(F.explode(F.array_distinct("tokens")).alias("token"))
+    users = dict(top_values(used, "token", _VOCABULARY_SIZE).collect())
+    if not users:
+        return described.withColumn("theme", F.lit(0)), []
+
+    vocabulary, total = list(users), described.count()
+    rarity = [math.log((total + 1) / count) for count in users.values()]
+    to_vector = PipelineModel(
+        [
+            CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "counts"),
+            ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features"),
+        ]
+    )
+    vectors = to_vector.transform(described)
+    model = KMeans(
+        k=theme_count,
+        distanceMeasure="cosine",
+        maxIter=_MAX_ITERATIONS,
+        seed=seed,
+        predictionCol="theme",
+    ).fit(vectors)
+
+    def defining_words(centre: np.ndarray) -> str:
+        ranked = (vocabulary[index] for index in np.argsort(-centre) if centre[index] > 0)
+        return " ".join([token for token in ranked if token[0] != "-"][:_EXAMPLES_SHOWN])
+
+    return model.transform(vectors), [defining_words(centre) for centre in model.clusterCenters()]
+
+
+def _commonest_items(themed: DataFrame, name: str) -> DataFrame:
+    items = themed.select("theme", F.explode(distinct_items(name)).alias("item"))
+    counts = items.groupBy("theme", "item").count()
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "item")))
+    return (
+        top_per_group(counts, "theme", "item", "count", _EXAMPLES_SHOWN)
+        .groupBy("theme")
+        .agg(F.array_join(ranked["item"], SEPARATOR).alias(f"top_{name}"))
+    )

@@ -1,11 +1,9 @@
 """Fitting, storing and applying linear models over hashed ``tokens``.
 
-Hashing needs no vocabulary, so a model has the same size for any amount of data, and values that
-training never saw simply carry no weight.
+Hashing needs no vocabulary, so a model's size has a fixed limit for any amount of data, and values
+that training never saw do no harm.
 """
 
-from collections.abc import Sequence
-
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -14,12 +12,16 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialmill.operators.partitioning import one_row
 from trialmill.storage.versioned import VersionedFolder
 
 HELD_OUT_ONE_IN = 5
 
-_HASHED_FEATURES = 2**17
-_MAX_ITERATIONS = 30
+# A model gets about as many weights as it has examples, within these powers of two.
+_MIN_HASH_BITS = 14
+_MAX_HASH_BITS = 20
+
+_MAX_ITERATIONS = 20
 
 
 def is_held_out() -> Column:
@@ -29,35 +31,32 @@ def is_held_out() -> Column:
 
 def fit_classifier(examples: DataFrame, label: Column, shrinkage: float) -> PipelineModel:
     """A logistic regression for a true-or-false label."""
-    return _fit(LogisticRegression(family="binomial"), examples, label, shrinkage, [0.0, 1.0])
+    return _fit(LogisticRegression(family="binomial"), examples, label, shrinkage)
 
 
 def fit_regressor(examples: DataFrame, label: Column, shrinkage: float) -> PipelineModel:
     """A ridge regression for a numeric label."""
-    return _fit(LinearRegression(solver="l-bfgs"), examples, label, shrinkage, [0.0, 1.0])
+    return _fit(LinearRegression(solver="l-bfgs"), examples, label, shrinkage)
 
 
-def _fit(
-    learner: Estimator, examples: DataFrame, label: Column, shrinkage: float, priors: Sequence[float]
-) -> PipelineModel:
+def _fit(learner: Estimator, examples: DataFrame, label: Column, shrinkage: float) -> PipelineModel:
     """``shrinkage`` is a fixed pull of each weight towards zero, which more examples outweigh."""
-    labelled = examples.select("tokens", label.cast("double").alias("label"))
     # Two examples without tokens keep the fit defined when all labels agree or there are none.
-    neutral = examples.sparkSession.range(0, 1, numPartitions=1).select(
-        F.array().cast("array<string>").alias("tokens"), F.explode(F.lit(list(priors))).alias("label")
-    )
-    learner.setParams(
-        regParam=shrinkage / (labelled.count() + len(priors)),
-        standardization=False,
-        maxIter=_MAX_ITERATIONS,
+    neutral = one_row(examples.sparkSession).select(
+        F.array().cast("array<string>"), F.explode(F.lit([0.0, 1.0]))
     )
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
-    return Pipeline(stages=[hashing, learner]).fit(labelled.unionByName(neutral))
+    labelled = examples.select("tokens", label.cast("double").alias("label")).union(neutral)
+    count = labelled.count()
+    bits = min(max(count.bit_length() - 1, _MIN_HASH_BITS), _MAX_HASH_BITS)
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**bits, binary=True)
+    learner.setParams(regParam=shrinkage / count, standardization=False, maxIter=_MAX_ITERATIONS)
+    return Pipeline(stages=[hashing, learner]).fit(labelled)
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-    """Add a classifier's probability that the label is true."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    """Replace the tokens by a classifier's probability that the label is true."""
+    probability = vector_to_array(F.col("probability"))[1].alias(name)
+    return model.transform(rows).select(*rows.columns, probability).drop("tokens")
 
 
 def publish_model(model: PipelineModel, folder: VersionedFolder, name: str) -> None:

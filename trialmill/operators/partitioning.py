@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from trialmill import settings
 
@@ -19,3 +19,8 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more tables with the same column names. Nothing is shuffled."""
     return reduce(DataFrame.unionByName, tables)
+
+
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row in a single partition, to select constants from."""
+    return spark.range(0, 1, numPartitions=1)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trialmill.functions.dates import full_date
 from trialmill.functions.names import column
 from trialmill.operators.frequency import commonest
+from trialmill.operators.partitioning import one_row
 
 _INTEGER = r"\A[+-]?[0-9]{1,18}\z"
 _NUMBER = r"\A[+-]?[0-9]{1,18}(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
@@ -103,5 +104,5 @@ def infer_types(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 def _with_every_column(per_value: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add an all-null row per column, so that an empty table still has its columns reported."""
     listed = F.explode(F.lit(list(names))).alias("column_name")
-    placeholders = per_value.sparkSession.range(0, 1, numPartitions=1).select(listed)
+    placeholders = one_row(per_value.sparkSession).select(listed)
     return per_value.unionByName(placeholders, allowMissingColumns=True)

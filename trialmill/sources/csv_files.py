@@ -1,12 +1,10 @@
 """CSV files whose quoted fields hold commas, doubled quotes and line breaks.
 
-``read_csv`` is Spark's multi-line reader, for a first look at any file. That reader gives a whole
-file to one task, assumes one kind of line end per file and rewrites CRLF inside quotes. Loading
-therefore goes through ``read_records`` and ``parse_record``, which have none of these limits.
+Spark's multi-line reader gives a whole file to one task, assumes one kind of line end per file and
+rewrites CRLF inside quotes. So files are first cut into records here, and Spark's ``from_csv`` then
+parses each record.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -28,31 +26,21 @@ _RECORD = rf'(?:{_QUOTED_FIELD}|[^"\r\n]++|\r(?!\n)|")++'
 _FIELD_QUOTE = r'"(?:(?<![^,"\uFEFF]")|(?![^,"\r]))'
 
 
-@contextmanager
-def _reporting_missing(path: str) -> Iterator[None]:
-    try:
-        yield
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise FileNotFoundError(f"No CSV file or folder at {path}") from None
-        raise
-
-
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: str | None = None,
-    infer_types: bool = False,
-    **options: object,
+    spark: SparkSession, path: str, schema: str | None = None, infer_types: bool = False
 ) -> DataFrame:
-    """Read a CSV file, folder or glob, naming the columns by its header.
+    """Read a CSV file, folder or glob with a header line, keeping every record.
 
-    Columns are text unless a schema is given or ``infer_types`` pays for a second scan. Further
-    options go to Spark's reader, such as ``escape="\\\\"`` or ``multiLine=False``.
+    Without a declared schema the columns are named by the header. They are then text, unless
+    ``infer_types`` pays for a further scan. Raises ``FileNotFoundError`` if there are no files.
     """
-    defaults = {"header": True, "multiLine": True, "inferSchema": infer_types, **DIALECT}
-    with _reporting_missing(path):
-        return spark.read.options(**{**defaults, **options}).csv(str(path), schema=schema)
+    records = read_records(spark, path)
+    if schema is None:
+        reader = spark.read.options(header=True, multiLine=True, recursiveFileLookup=True, **DIALECT)
+        schema = reader.csv(str(path), inferSchema=infer_types).schema.toDDL()
+        if not schema:
+            raise ValueError(f"The files in {path} are empty, so they name no columns")
+    return records.select(parse_record("record", schema).alias("fields")).select("fields.*")
 
 
 def with_snake_case_names(rows: DataFrame) -> DataFrame:
@@ -87,20 +75,30 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     Small files are split where they are read, with no shuffle. Large ones are read in parallel
     blocks, so one huge export does not become one huge task.
     """
-    with _reporting_missing(path):
-        files = spark.read.text(str(path), wholetext=True, recursiveFileLookup=True)
-    is_large = F.col("_metadata.file_size") > settings.WHOLE_FILE_BYTES.of(spark)
+    limit, largest = settings.WHOLE_FILE_BYTES.of(spark), _largest_file(spark, path)
+    is_large = F.col("_metadata.file_size") > limit
+    files = spark.read.text(str(path), wholetext=True, recursiveFileLookup=True)
     records = split_records(files.where(~is_large), "value").select("record")
-
-    listing = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True)
-    if listing.isEmpty():
-        raise FileNotFoundError(f"No CSV files in {path}")
-    if listing.where(is_large).isEmpty():
+    if largest <= limit:
         return records
     lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
     return records.unionByName(_records_from_lines(lines.where(is_large)))
 
 
+def _largest_file(spark: SparkSession, path: str) -> int:
+    """The size of the largest file at the path, from the listing alone."""
+    try:
+        listing = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"No CSV file or folder at {path}") from None
+        raise
+    largest = listing.agg(F.max("length")).first()[0]
+    if largest is None and not listing.inputFiles():
+        raise FileNotFoundError(f"No CSV files in {path}")
+    return largest or 0
+
+
 def _records_from_lines(lines: DataFrame) -> DataFrame:
     """Join the lines of each record, wherever Spark happened to cut the file into blocks.
 

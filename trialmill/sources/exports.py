@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmill.functions.numbers import identifier
-from trialmill.sources.csv_files import parse_record, read_records, write_files
-from trialmill.sources.tables import TRIAL_COLUMNS, read_table, text_fields
+from trialmill.sources.csv_files import parse_record, read_csv, with_snake_case_names, write_files
+from trialmill.sources.tables import EXPORT_HEADER, TRIAL_COLUMNS, read_table, text_fields
 from trialmill.storage.scratch import scratch_path
 
 # Every field is read as text, because any of them may hold junk.
@@ -13,12 +13,17 @@ EXPORT_SCHEMA = text_fields(TRIAL_COLUMNS)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The raw trials table from a CSV file, folder or glob, with every record kept.
+    """Read a CSV file, folder or glob into the raw trials table, keeping every record.
 
     Fields map by position to the export's header, whose names become snake_case. Raises
     ``FileNotFoundError`` if there are no files at the path.
     """
-    return with_trial_fields(read_records(spark, path)).select(*TRIAL_COLUMNS)
+    return read_export_text(spark, path).withColumn("trial_id", identifier(F.col("trial_id")))
+
+
+def read_export_text(spark: SparkSession, path: str) -> DataFrame:
+    """``read_export`` with even the ids left as they were written."""
+    return with_snake_case_names(read_csv(spark, path, text_fields(EXPORT_HEADER)))
 
 
 def with_trial_fields(records: DataFrame) -> DataFrame:

@@ -32,7 +32,9 @@ def arriving_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The files dropped anywhere under a folder, as a stream of ``file_name`` and ``csv_text``."""
     reader = spark.readStream.option("maxBytesPerTrigger", settings.BATCH_BYTES.of(spark))
     files = reader.text(str(landing_dir), wholetext=True, recursiveFileLookup=True)
-    return files.select("_metadata.file_name", F.col("value").alias("csv_text"))
+    # Spark reports the name percent-encoded, with a plus sign standing for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return files.select(name.alias("file_name"), F.col("value").alias("csv_text"))
 
 
 def ingest_files(files: DataFrame, folder: VersionedFolder) -> DataFrame:
