@@ -44,7 +44,9 @@ def assert_same_rows(found: Iterable, expected: Iterable, in_order: bool = False
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, query: str, data_dir: str, in_order: bool = False) -> None:
+def assert_matches_sql(
+    result: DataFrame, query: str, data_dir: str, in_order: bool = False
+) -> None:
     expected = connect(data_dir).sql(query)
     types = [_SPARK_TYPES[str(kind)] for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types)), f"{result.dtypes} != {types}"

@@ -57,6 +57,12 @@ def test_files_come_back_exactly(spark, tmp_path, either_way):
     assert_same_rows(read_csv(spark, tmp_path, SCHEMA).collect(), expected)
 
 
+def test_a_block_of_many_lines_comes_back_exactly(spark, tmp_path, as_if_large):
+    text, held = random_file(random.Random(3), 1500)
+    (tmp_path / "large.csv").write_bytes(text.encode())
+    assert_same_rows(read_csv(spark, tmp_path, SCHEMA).collect(), as_rows(held))
+
+
 def test_a_field_may_span_many_blocks(spark, tmp_path, either_way):
     long_text = "line, of text\r\n" * 200
     (tmp_path / "long.csv").write_bytes(f'a,b,c\n1,"{long_text}",x\n2,,y'.encode())
@@ -65,7 +71,7 @@ def test_a_field_may_span_many_blocks(spark, tmp_path, either_way):
 
 
 def test_a_quote_amid_text_is_data(spark, tmp_path, either_way):
-    (tmp_path / "disks.csv").write_bytes('﻿"a",b,c\n1,5" disk,x\n2,"p\nq",y\n'.encode())
+    (tmp_path / "disks.csv").write_bytes('\ufeff"a",b,c\n1,5" disk,x\n2,"p\nq",y\n'.encode())
     found = read_csv(spark, tmp_path, SCHEMA).collect()
     assert_same_rows(found, [("1", '5" disk', "x"), ("2", "p\nq", "y")])
 
@@ -95,7 +101,8 @@ def test_one_stray_value_makes_an_inferred_column_text(spark, tmp_path):
     records = [[number, *["x"] * 7, size, *[None] * 5] for number, size in [(1, 20), (2, "n/a")]]
     files = [{"file_id": 1, "csv_text": registries.csv_text(records)}]
     found = rows_of(inferred_download_schema(spark, registries.write(tmp_path, export_files=files)))
-    assert {("trial_id", "int", 0), ("enrollment", "string", 0), ("start_date", "string", 2)} < set(found)
+    expected = {("trial_id", "int", 0), ("enrollment", "string", 0), ("start_date", "string", 2)}
+    assert expected < set(found)
 
 
 def test_missing_input_is_an_error_but_an_empty_file_is_not(spark, tmp_path):

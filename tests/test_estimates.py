@@ -34,7 +34,8 @@ def test_sketched_quantiles_are_within_one_percent_by_rank(spark, data_dir, clea
             if row.start_date and row[measure] is not None:
                 values[row.start_date.year, measure].append(row[measure])
     found = rows_of(durations.approx_duration_enrollment_quantiles(spark, data_dir))
-    assert_same_rows([row[:3] for row in found], [(*key, len(held)) for key, held in values.items()])
+    sizes = [(*key, len(held)) for key, held in values.items()]
+    assert_same_rows([row[:3] for row in found], sizes)
     for year, measure, _, *estimates in found:
         held = np.array(values[year, measure])
         for p, estimate in zip((0.5, 0.9, 0.99), estimates):
@@ -48,7 +49,8 @@ def test_distinct_conditions_are_within_five_percent(spark, data_dir, clean_rows
         if row.start_date and items(row.conditions):
             lists[row.start_date.year].append(items(row.conditions))
     found = sorted(rows_of(approx_distinct_conditions(spark, data_dir)))
-    assert_same_rows([row[:2] for row in found], [(year, len(held)) for year, held in lists.items()])
+    sizes = [(year, len(held)) for year, held in lists.items()]
+    assert_same_rows([row[:2] for row in found], sizes)
     so_far = set()
     for year, _, in_year, up_to_year in found:
         of_year = set().union(*lists[year])
@@ -93,7 +95,7 @@ def test_every_stratum_is_sampled_evenly_and_in_proportion(spark, data_dir):
         assert abs(mean_rank - 0.5) <= 1 / math.sqrt(len(sample))
 
 
-def test_the_sample_depends_on_the_seed_but_not_on_the_layout(spark, awkward_dir, tmp_path, request):
+def test_the_sample_depends_on_the_seed_not_on_the_layout(spark, awkward_dir, tmp_path, request):
     first = set(rows_of(stratified_trial_sample(spark, awkward_dir, one_in=3)))
     assert set(rows_of(stratified_trial_sample(spark, awkward_dir, one_in=3, seed=1))) != first
     request.getfixturevalue("as_if_large")
@@ -121,4 +123,5 @@ def test_intervals_do_not_depend_on_the_layout(spark, awkward_dir, request):
     first = rows_of(durations.mean_duration_interval(spark, awkward_dir, min_trials=5))
     assert None in {row[0] for row in first}
     request.getfixturevalue("as_if_large")
-    assert set(rows_of(durations.mean_duration_interval(spark, awkward_dir, min_trials=5))) == set(first)
+    again = rows_of(durations.mean_duration_interval(spark, awkward_dir, min_trials=5))
+    assert set(again) == set(first)

@@ -20,10 +20,11 @@ def assert_maps(spark, function, cases):
 @pytest.mark.parametrize("ansi", [True, False])
 def test_integers_are_cut_off_and_junk_is_null(spark, configure, ansi):
     configure("spark.sql.ansi.enabled", ansi)
-    valid = {" 42\t\r\n": 42, "12.7": 12, "-12.7": -12, "+5.": 5, "0" * 30 + "7": 7, "-0.9": 0}
-    limits = {"2147483647.9": 2**31 - 1, "-2147483648": -(2**31), "2147483648": None}
-    junk = dict.fromkeys([None, "", ".5", "1e3", "1,200", "n/a", "- 1", " 1", "٤٢", "1\n2"])
-    assert_maps(spark, numbers.lenient_int, valid | limits | junk)
+    valid = {"\v 42\t\r\n\f": 42, "12.7": 12, "-12.7": -12, "+5.": 5, "-0.9": 0}
+    limits = {"0" * 30 + "7": 7, "2147483647.9": 2**31 - 1, "-2147483648": -(2**31)}
+    overflows = dict.fromkeys(["2147483648", "-2147483649"])
+    junk = dict.fromkeys([None, "", ".5", "1e3", "1,200", "n/a", "- 1", "\xa01", "٤٢", "1\n2"])
+    assert_maps(spark, numbers.lenient_int, valid | limits | overflows | junk)
 
 
 def test_identifiers_are_bare_digits(spark):
@@ -36,8 +37,9 @@ def test_only_two_date_formats_are_accepted(spark, configure, ansi):
     configure("spark.sql.ansi.enabled", ansi)
     valid = {"2021-03": date(2021, 3, 1), "2020-02-29": date(2020, 2, 29), "0001-01": date.min}
     invalid = ["2021-02-29", "2021-13", "2021-00", "0000-01-01", None, "", "TBD", "15-03-2021"]
-    loose = ["2021", "2021-3-5", " 2021-03", "2021-03\n", "2021-03-15 x", "2021-03-15T00", "12021-03"]
-    assert_maps(spark, dates.partial_date, valid | dict.fromkeys(invalid + loose))
+    loose = ["2021", "2021-3-5", "12021-03"]
+    padded = [" 2021-03", "2021-03\n", "2021-03-15 x", "2021-03-15T00"]
+    assert_maps(spark, dates.partial_date, valid | dict.fromkeys(invalid + loose + padded))
 
 
 def assert_counts_months(spark, periods):
@@ -75,7 +77,7 @@ def test_lists_split_verbatim(spark):
 
 
 def test_distinct_items_trim_only_spaces(spark):
-    cases = {" A |a|| |b  c|\ta": ["a", "b  c", "\ta"], "|": [], "É ": ["é "], None: None}
+    cases = {" A |a|| |b  c|\ta": ["a", "b  c", "\ta"], "|": [], "É\xa0": ["é\xa0"], None: None}
     assert_maps(spark, lists.distinct_items, cases)
 
 

@@ -75,7 +75,8 @@ def test_imputed_types_beat_the_commoner_label(spark, sample_dir, trials):
     found = rows_of(jobs.impute_study_type(spark, sample_dir))
     held_out = [t for t in trials if t.study_type in LABELS and t.trial_id % 5 == 0]
     invalid = [t for t in trials if t.study_type not in (*LABELS, "EXPANDED_ACCESS")]
-    expected = [(t.trial_id, t.study_type) for t in held_out] + [(t.trial_id, None) for t in invalid]
+    expected = [(t.trial_id, t.study_type) for t in held_out]
+    expected += [(t.trial_id, None) for t in invalid]
     assert_same_rows([row[:2] for row in found], expected)
     mistakes = sum(known not in (None, predicted) for _, known, predicted in found)
     assert mistakes < 0.6 * sum(t.study_type == "OBSERVATIONAL" for t in held_out)
@@ -158,8 +159,8 @@ def test_a_companion_of_a_term_is_not_its_synonym(spark, tmp_path):
     ]
     terms = [{"term_id": 1, "term": "Gout"}, {"term_id": 2, "term": "Asthma"}]
     data_dir = registries.write(tmp_path, trials=rows * 2, condition_terms=terms)
-    found = jobs.discover_condition_synonyms(spark, data_dir)
-    assert rows_of(found.select("condition", "term", "supporting_trials")) == [("podagra", "Gout", 3)]
+    (found,) = jobs.discover_condition_synonyms(spark, data_dir).collect()
+    assert (found.condition, found.term, found.supporting_trials) == ("podagra", "Gout", 3)
 
 
 def test_planted_themes_are_found_and_described(spark, tmp_path):
@@ -175,9 +176,10 @@ def test_planted_themes_are_found_and_described(spark, tmp_path):
     ]
     data_dir = registries.write(tmp_path / "data", trials=rows + rows[:9])
     themes = jobs.trial_theme_clusters(spark, data_dir, tmp_path / "out", theme_count=3).collect()
+    assert [theme.trial_count for theme in themes] == [30, 30, 30]
     assert_same_rows(
-        [(t.trial_count, t.keywords.split()[0], t.top_conditions, t.top_interventions) for t in themes],
-        [(30, name, f"{name}|early {name}", remedy) for name, remedy in planted.items()],
+        [(t.keywords.split()[0], t.top_conditions, t.top_interventions) for t in themes],
+        [(name, f"{name}|early {name}", remedy) for name, remedy in planted.items()],
     )
     assert VersionedFolder(spark, tmp_path / "out").read("trial_themes").count() == 90
 

@@ -55,15 +55,15 @@ def test_closure_of_a_deep_chain_that_ends_in_a_loop(spark):
 
 
 def test_a_list_longer_than_one_share_is_paired_in_full(spark):
-    lists = spark.createDataFrame([(1, list(range(257))), (2, [7]), (3, [])], "id int, items array<int>")
+    lists = spark.createDataFrame([(1, list(range(257))), (2, [7]), (3, [])], ["id", "items"])
     assert_same_rows(pairs_within_rows(lists).drop("id").collect(), combinations(range(257), 2))
 
 
 def test_collaboration_networks(spark, data_dir):
-    teams = [
-        sorted((items(trial["collaborators"]) | {(trial["sponsor"] or "").strip(" ").lower()}) - {""})
-        for trial in trials_in(data_dir)
-    ]
+    teams = []
+    for trial in trials_in(data_dir):
+        sponsor = (trial["sponsor"] or "").strip(" ").lower()
+        teams.append(sorted({sponsor, *items(trial["collaborators"])} - {""}))
     trial_counts = Counter(name for team in teams for name in team)
     links = [link for team in teams for link in zip(team, team[1:])]
     expected = []
@@ -99,7 +99,7 @@ def test_planted_communities_are_recovered_in_any_row_order(spark):
     links += [(clique[0], (clique[0] + 7) % 36, 1) for clique in cliques]
     for rows in (links, links[::-1]):
         found = communities(spark.createDataFrame(rows, "a int, b int, weight long"))
-        assert groups_of(found.select("node", "community").collect()) == set(map(frozenset, cliques))
+        assert groups_of(found.drop("strength").collect()) == set(map(frozenset, cliques))
 
 
 def test_variant_clusters(spark, tmp_path, as_if_large):
@@ -152,7 +152,8 @@ def test_nearest_among_crowds_of_long_and_short_near_copies(spark, k, threshold)
     for row in range(100, 500):
         pool = range(draw.choice([12, 20, 40]))
         shared = draw.sample(pool, draw.randint(0, len(pool) * 3 // 4))
-        features[row] = {*map(str, shared), *(f"{row}/{i}" for i in range(draw.choice([0, 0, 1, 9])))}
-    rows = spark.createDataFrame([(row, list(held)) for row, held in features.items()], ["id", "held"])
+        unshared = [f"{row}/{i}" for i in range(draw.choice([0, 0, 1, 9]))]
+        features[row] = {*map(str, shared), *unshared}
+    rows = spark.createDataFrame([(row, list(features[row])) for row in features], ["id", "held"])
     found = nearest_by_jaccard(rows, "id", F.col("held"), k, threshold)
     assert_nearest(rows_of(found), features, k, threshold)

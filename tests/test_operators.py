@@ -90,7 +90,8 @@ def test_quantiles_are_exact_over_the_whole_integer_range(spark):
         "two": [-(2**31), 2**31 - 1],
     }
     rows = [(key, value) for key, held in values.items() for value in [*held, None]]
-    counts = histogram(spark.createDataFrame([*rows, ("none", None)], "k string, v int"), ["k"], "v")
+    frame = spark.createDataFrame([*rows, ("none", None)], "k string, v int")
+    counts = histogram(frame, ["k"], "v")
     wanted = {"low": 0.0, "quarter": 0.25, "median": 0.5, "tail": 0.99, "high": 1.0}
     expected = [
         (key, len(held), float(np.mean(held)), *np.quantile(held, list(wanted.values())).tolist())
@@ -130,5 +131,7 @@ def test_keywords_are_found_at_any_position(spark, shortest):
         "text",
         spark.createDataFrame([(word,) for word in keywords], "keyword string"),
     )
-    expected = [(text.upper(), word) for text in texts for word in keywords if word and word in text]
+    expected = [
+        (text.upper(), word) for text in texts for word in keywords if word and word in text
+    ]
     assert_same_rows(found.distinct().collect(), expected)

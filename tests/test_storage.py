@@ -6,7 +6,6 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests import registries
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
@@ -50,6 +49,8 @@ def test_tables_change_together_or_not_at_all(spark, tmp_path):
 
     assert folder.publish("numbers", spark.range(3)).count() == 3
     assert first.count() == 2 and (tmp_path / "notes.txt").exists()
+    superseded = folder.snapshot(1).folders("numbers") + draft.folders("numbers")
+    assert folder.unused_folders() == sorted(superseded)
 
 
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
@@ -77,14 +78,19 @@ def test_the_clean_table_is_stored_whole_and_by_year_on_every_run(spark, awkward
     for _ in range(2):
         publish_clean_trials(spark, awkward_dir, tmp_path)
         published = VersionedFolder(spark, tmp_path).snapshot()
-        assert_same_rows(published.read(publishing.TABLE).drop("completion_year").collect(), expected)
+        stored = published.read(publishing.TABLE).drop("completion_year")
+        assert_same_rows(stored.collect(), expected)
     (location,) = published.folders(publishing.TABLE)
     assert Path(location, "completion_year=2019").is_dir()
 
 
 def test_a_table_that_lost_rows_is_not_published(spark, awkward_dir, tmp_path, monkeypatch):
     replace = Draft.replace
-    monkeypatch.setattr(Draft, "replace", lambda self, name, rows, by: replace(self, name, rows.limit(3), by))
+
+    def lose_rows(draft, name, rows, partition_by):
+        replace(draft, name, rows.limit(3), partition_by)
+
+    monkeypatch.setattr(Draft, "replace", lose_rows)
     with pytest.raises(publishing.RowCountMismatch):
         publish_clean_trials(spark, awkward_dir, tmp_path)
     assert VersionedFolder(spark, tmp_path).versions() == []
@@ -108,7 +114,8 @@ def test_batches_in_any_order_and_twice_equal_the_whole_feed(spark, awkward_dir,
     trials = pq.read_table(f"{awkward_dir}/trials.parquet").to_pylist()
     updates = pq.read_table(f"{awkward_dir}/trial_updates.parquet").to_pylist()
     updates.sort(key=lambda update: update["posted_at"], reverse=True)
-    batches = [updates[:150], updates[400:], updates[150:400], random.Random(1).sample(updates, 200)]
+    redelivered = random.Random(1).sample(updates, 200)
+    batches = [updates[:150], updates[400:], updates[150:400], redelivered]
     for number, batch in enumerate(batches):
         delivery = registries.write(tmp_path / str(number), trials=trials, trial_updates=batch)
         result = job(spark, delivery, tmp_path / "out")

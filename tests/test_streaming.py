@@ -42,7 +42,7 @@ def test_late_and_repeated_rows_across_batches_and_a_crash(
     # A crash staged for the test: a batch's output is stored, but Spark has no record of that.
     deliver(0, 1)
     if name in WITH_FILE_SINK:
-        for record in (output_dir / "_checkpoint" / "commits").iterdir():
+        for record in output_dir.glob("_checkpoints/*/commits/*"):
             record.unlink()
     else:
         publish = SharedPath.create_text
@@ -55,7 +55,7 @@ def test_late_and_repeated_rows_across_batches_and_a_crash(
             patch.setattr(SharedPath, "create_text", publish_then_crash)
             job(spark, data_dir, output_dir)
     run_and_check()
-    assert (output_dir / "_checkpoint" / "commits" / "2").exists()
+    assert any(output_dir.glob("_checkpoints/*/commits/2"))
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -31,7 +31,8 @@ def build_parser() -> argparse.ArgumentParser:
     for job in (*_OTHER_COMMANDS, *all_jobs().values()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
-        _add_arguments(commands.add_parser(job.__name__, help=summary, description=description), job)
+        command = commands.add_parser(job.__name__, help=summary, description=description)
+        _add_arguments(command, job)
     return parser
 
 

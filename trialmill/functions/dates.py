@@ -4,11 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shapes only: 2021-13 has the shape of a month. \z, unlike $, rejects a final line break.
-FULL_DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-MONTH_DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}\z"
+FULL_DATE_SHAPE = r"\A\d\d\d\d-\d\d-\d\d\z"
+MONTH_DATE_SHAPE = r"\A\d\d\d\d-\d\d\z"
 
 # Either shape. The calendar has no year 0, although Spark's cast would accept it.
-_ACCEPTED = r"\A(?!0000)[0-9]{4}-[0-9]{2}(?:-[0-9]{2})?\z"
+_ACCEPTED = r"\A(?!0000)\d\d\d\d-\d\d(?:-\d\d)?\z"
 
 
 def partial_date(text: Column) -> Column:

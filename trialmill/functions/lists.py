@@ -3,10 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trialmill.functions.text import normalized
+
 SEPARATOR = "|"
 
-# A list item without its outer spaces. Items that are empty or blank do not match.
-_TRIMMED_ITEM = r"[^| ](?:[^|]*[^| ])?"
+# A pipe with the spaces around it. The look-behind keeps long runs of spaces from being rescanned.
+_PADDED_PIPE = r"(?:(?<! ) ++)?\| *+"
 
 
 def split_list(text: Column | str, separator: str = SEPARATOR) -> Column:
@@ -17,4 +19,7 @@ def split_list(text: Column | str, separator: str = SEPARATOR) -> Column:
 
 def distinct_items(text: Column | str) -> Column:
     """The different items of a pipe-delimited list, trimmed and lower-cased, without empty ones."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TRIMMED_ITEM), 0))
+    # Few lists are padded, and testing for that is much cheaper than the regex.
+    is_padded = F.contains(text, F.lit(" |")) | F.contains(text, F.lit("| "))
+    tight = F.coalesce(F.when(is_padded, F.regexp_replace(text, _PADDED_PIPE, SEPARATOR)), text)
+    return F.array_remove(F.array_distinct(split_list(normalized(tight))), "")

@@ -3,16 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLAIN_DECIMAL = r"\A\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*\z"
-_IDENTIFIER = r"\A[0-9]{1,18}\z"
+_PLAIN_DECIMAL = r"\A\s*[+-]?\d+(?:\.\d*)?\s*\z"
+_IDENTIFIER = r"\A\d{1,18}\z"
 
 
-def lenient_int(text: Column | str) -> Column:
+def lenient_int(text: Column) -> Column:
     """A 32-bit integer with any fraction cut off; null for other text and on overflow.
 
     ``' 42 '`` and ``'-12.7'`` are numbers; ``'1,200'``, ``'1e3'`` and ``'.5'`` are not.
     """
-    return F.regexp_extract(text, _PLAIN_DECIMAL, 1).try_cast("int")
+    return F.when(text.rlike(_PLAIN_DECIMAL), F.substring_index(text, ".", 1).try_cast("int"))
 
 
 def identifier(text: Column) -> Column:

@@ -5,7 +5,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD = r"[\p{L}\p{Nd}]+"
+WORD = r"[\p{L}\p{Nd}]+"
 
 
 def normalized(text: Column | str) -> Column:
@@ -15,7 +15,8 @@ def normalized(text: Column | str) -> Column:
 
 def squeezed(text: Column | str) -> Column:
     """The normalised text with every inner run of spaces made one space."""
-    return F.regexp_replace(normalized(text), " {2,}", " ")
+    has_runs = F.contains(text, F.lit("  "))
+    return normalized(F.coalesce(F.when(has_runs, F.regexp_replace(text, " {2,}", " ")), text))
 
 
 def null_if_empty(text: Column | str) -> Column:
@@ -30,7 +31,7 @@ def mentions(text: Column | str, keyword: str) -> Column:
 def words(text: Column | str) -> Column:
     """The runs of Unicode letters and digits, lower-cased, in order."""
     # Lower-casing comes second because it can turn one letter into a letter and an accent.
-    joined = F.lower(F.array_join(F.regexp_extract_all(text, F.lit(_WORD), 0), " "))
+    joined = F.lower(F.array_join(F.regexp_extract_all(text, F.lit(WORD), 0), " "))
     return F.array_remove(F.split(joined, " "), "")
 
 

@@ -1,14 +1,14 @@
 """Describing a trial by tokens, which work the same for codes, lists, numbers and prose.
 
-Every token starts with the name of what it describes, so equal words in two columns stay apart. A
-missing value is a token too.
+Words are tokens as they are. Any other token starts with the name of what it describes, and that
+name alone stands for a missing value.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trialmill.functions.lists import distinct_items
-from trialmill.functions.text import normalized, words
+from trialmill.functions.lists import distinct_items, split_list
+from trialmill.functions.text import WORD, normalized
 
 
 def tagged(tag: str, items: Column) -> Column:
@@ -28,21 +28,20 @@ def magnitude(tag: str, number: Column) -> Column:
 
 
 def text_tokens(*names: str) -> Column:
-    """The different words of each of these columns, over their whole length."""
-    return F.concat(*(tagged(name, F.array_distinct(words(name))) for name in names))
+    """All words of these columns, over their whole length, and which of the columns are missing."""
+    all_words = F.regexp_extract_all(F.lower(F.concat_ws(" ", *names)), F.lit(WORD), 0)
+    return F.concat(all_words, *(category(f"no_{name}", F.isnull(name)) for name in names))
 
 
 def registration_tokens() -> Column:
     """What a clean trial states on registration. Nothing here reveals how or when it ended."""
-    kinds = F.transform(distinct_items("interventions"), lambda item: F.substring_index(item, ":", 1))
     return F.concat(
         category("type", F.col("study_type")),
         category("funder", F.col("funder_type")),
         category("sponsor", normalized("sponsor")),
         category("start_year", F.year("start_date")),
-        magnitude("collaborators", F.array_size(distinct_items("collaborators"))),
-        magnitude("condition_count", F.array_size(distinct_items("conditions"))),
+        magnitude("collaborators", F.array_size(split_list("collaborators"))),
+        magnitude("condition_count", F.array_size(split_list("conditions"))),
         tagged("design", distinct_items("study_design")),
-        tagged("kind", kinds),
-        text_tokens("conditions", "study_title"),
+        text_tokens("study_title", "conditions", "interventions"),
     )

@@ -34,7 +34,8 @@ def forecast_completions(
     past = [F.get("counts", i) for i in range(len(history))]
     totals = np.array(series.agg(*map(F.sum, past)).fillna(0).first(), float)
     weights = _MEMORY ** np.arange(len(history))[::-1]
-    share = sum(count * weight for count, weight in zip(past, weights.tolist())) / (totals @ weights)
+    recent_count = sum(count * weight for count, weight in zip(past, weights.tolist()))
+    share = F.try_divide(recent_count, F.lit(float(totals @ weights)))
     outlook = (
         F.struct(
             F.lit(last_year + 1 + ahead).alias("year"),

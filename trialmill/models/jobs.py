@@ -62,7 +62,7 @@ def forecast_condition_completions(
 def discover_condition_synonyms(
     spark: SparkSession, data_dir: str, min_score: float = 0.25, min_trials: int = 2
 ) -> DataFrame:
-    """Propose vocabulary terms for differently worded conditions, from the trials that list them."""
+    """Propose vocabulary terms for differently worded conditions, judging by their trials."""
     terms = read_table(spark, data_dir, "condition_terms")
     return synonyms.propose_synonyms(read_trials(spark, data_dir), terms, min_score, min_trials)
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from trialmill.functions.lists import distinct_items
 from trialmill.functions.text import words
-from trialmill.models.features import tagged
 from trialmill.operators.frequency import top_per_group
 from trialmill.operators.joins import lookup_join
 from trialmill.operators.matching import longest_name_within
@@ -40,7 +39,7 @@ def propose_synonyms(
         lookup_join(shown.drop("clues"), _reliable_clues(described), ["clue"])
         .where(~F.array_contains("term_ids", F.col("term_id")))
         .withColumn("condition", F.explode("unknown"))
-        .where(F.col("clue") != F.concat(F.lit("listed="), "condition"))
+        .where(F.col("clue") != _clue("listed", F.col("condition")))
         .groupBy("condition", "term_id", "trial_id")
         .agg(F.max(F.col("reliability") / F.array_size("unknown")).alias("strength"))
         .groupBy("condition", "term_id")
@@ -71,17 +70,29 @@ def _describe(trials: DataFrame, terms: DataFrame) -> DataFrame:
             F.collect_set(F.when(F.col("term_id").isNull(), F.col("condition"))).alias("unknown"),
         )
     )
-    clues = F.concat(
-        tagged("title", _words_and_word_pairs(words("study_title"))),
-        tagged("intervention", distinct_items("interventions")),
-        tagged("listed", distinct_items("conditions")),
+    title = F.col("title_words")
+    sources = {
+        "word": title,
+        "pair": F.arrays_zip(title, F.slice(title, 2, F.array_size(title))),
+        "intervention": distinct_items("interventions"),
+        "listed": distinct_items("conditions"),
+    }
+    per_source = F.array(*(_clues(kind, values) for kind, values in sources.items()))
+    return (
+        once.join(listed, "trial_id")
+        .withColumn("title_words", words("study_title"))
+        .withColumn("clues", F.array_distinct(F.flatten(F.array_compact(per_source))))
+        .select("trial_id", "term_ids", "unknown", "clues")
     )
-    return once.join(listed, "trial_id").select("trial_id", "term_ids", "unknown", clues.alias("clues"))
 
 
-def _words_and_word_pairs(single: Column) -> Column:
-    following = F.slice(single, 2, F.array_size(single))
-    return F.array_union(single, F.zip_with(single, following, lambda a, b: F.concat_ws(" ", a, b)))
+def _clue(kind: str, value: Column) -> Column:
+    """Clues are only ever counted and matched, so a number stands in for their text."""
+    return F.xxhash64(F.lit(kind), value)
+
+
+def _clues(kind: str, values: Column) -> Column:
+    return F.transform(values, lambda value: _clue(kind, value))
 
 
 def _reliable_clues(described: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Recovering labels from a trial's free text, where the labelled column is missing or misleading."""
+"""Recovering labels from a trial's free text, where their own column is missing or misleading."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,8 @@ def impute_types(trials: DataFrame, allowed: DataFrame) -> DataFrame:
         .select("trial_id", "known_type", text_tokens("conditions", *_PROSE).alias("tokens"))
     )
     teaches = is_known & ~is_held_out()
-    model = fit_classifier(examples.where(teaches), F.col("known_type") == OBSERVATIONAL, _SHRINKAGE)
+    is_observational = F.col("known_type") == OBSERVATIONAL
+    model = fit_classifier(examples.where(teaches), is_observational, _SHRINKAGE)
     predicted = F.when(F.col("chance") > 0.5, OBSERVATIONAL).otherwise(INTERVENTIONAL)
     scored = with_probability(model, examples.where(~teaches), "chance")
     return scored.select("trial_id", "known_type", predicted.alias("predicted_type"))

@@ -15,7 +15,7 @@ from trialmill.storage.scratch import materialize, materialize_with_size
 
 
 class _Merge(NamedTuple):
-    """One contraction: the ``leader`` of each ``node`` that moved, and that table's size."""
+    """One contraction: the ``leader`` of each ``node`` that can still merge, and their bytes."""
 
     leaders: DataFrame
     size: int
@@ -58,7 +58,7 @@ def _merge_around_minima(links: DataFrame, seed: int) -> _Merge:
     firsts, size = materialize_with_size(firsts)
     two_steps = prepare_lookups(firsts, ["b"], size)(firsts.toDF("b", "c"))
     leader = F.least(ranked("b"), ranked("c"))["node"]
-    return _Merge(*materialize_with_size(two_steps.select("a", leader).toDF("node", "leader")))
+    return _Merge(two_steps.select("a", leader).toDF("node", "leader"), size)
 
 
 def communities(links: DataFrame, min_improvement: float = 0.005) -> DataFrame:
@@ -115,16 +115,17 @@ def _merge_by_modularity_gain(
         between = prepare_lookups(between, [end], groups_size)(strengths)
     expected = F.col("strength_a").cast("double") * F.col("strength_b") / total_strength
     own_rank = F.struct(F.col("strength_a").alias("strength_b"), F.col("a").alias("b"))
+    is_stronger = F.struct("best.strength_b", "best.b") > own_rank
     wishes, size = materialize_with_size(
         between.withColumn("gain", F.col("weight") - expected)
         .where(F.col("gain") > 0)
         .groupBy("a", "strength_a")
         .agg(F.max(F.struct("gain", "strength_b", "b")).alias("best"))
-        .where(F.struct("best.strength_b", "best.b") > own_rank)
-        .select(F.col("a").alias("node"), F.col("best.b").alias("leader"))
+        .select("a", F.when(is_stronger, F.col("best.b")).otherwise(F.col("a")).alias("b"))
     )
-    movers = wishes.select(F.col("node").alias("leader"))
-    return _Merge(prepare_lookups(wishes, ["leader"], size, "anti")(movers), size)
+    two_steps = prepare_lookups(wishes, ["b"], size)(wishes.toDF("b", "c"))
+    leader = F.when(F.col("b") == F.col("c"), F.col("b")).otherwise(F.col("a"))
+    return _Merge(two_steps.select("a", leader).toDF("node", "leader"), size)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -138,10 +139,8 @@ def _follow(rows: DataFrame, name: str, merges: list[_Merge]) -> DataFrame:
         return rows
     combined = merges[-1]
     for earlier in reversed(merges[:-1]):
-        moved_earlier = combined.relabel(earlier.leaders, "leader")
-        moved_later = combined.leaders.join(earlier.leaders, "node", "anti")
-        combined = _Merge(*materialize_with_size(moved_earlier.unionByName(moved_later)))
-    return combined.relabel(rows, name)
+        combined = _Merge(combined.relabel(earlier.leaders, "leader"), earlier.size)
+    return materialize(combined.relabel(rows, name))
 
 
 def transitive_closure(links: DataFrame) -> DataFrame:

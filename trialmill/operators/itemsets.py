@@ -45,11 +45,12 @@ def frequent_itemsets(baskets: DataFrame, min_support: int, max_size: int) -> li
     proposals = baskets.select(
         "basket", "weight", no_items.alias("prefix"), F.explode("items").alias("last")
     )
+    members = F.concat("prefix", F.array("last")).alias("items")
     levels = []
     while True:
         counts = proposals.groupBy("prefix", "last").agg(F.sum("weight").alias("support"))
         frequent, size = materialize_with_size(counts.where(F.col("support") >= min_support))
-        levels.append(frequent.select(F.concat("prefix", F.array("last")).alias("items"), "support"))
+        levels.append(frequent.select(members, "support"))
         if len(levels) == max_size:
             return levels
         families = (

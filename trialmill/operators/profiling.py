@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.functions.dates import full_date
@@ -34,16 +34,14 @@ def conformance(rows: DataFrame, names: Sequence[str], patterns: Mapping[str, st
     The patterns must exclude each other. ``total`` includes nulls, and ``pct`` is a whole
     percentage with halves to even, or null for an empty table.
     """
-    per_column = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            *(F.count_if(column(name).rlike(regex)).alias(kind) for kind, regex in patterns.items()),
-        )
-        for name in names
-    ]
+
+    def counts_of(name: str) -> Column:
+        matches = (F.count_if(column(name).rlike(patterns[kind])).alias(kind) for kind in patterns)
+        return F.struct(F.lit(name).alias("column_name"), *matches)
+
     conforming = sum((column(kind) for kind in patterns), F.lit(0))
     return (
-        rows.agg(F.array(*per_column).alias("counts"), F.count("*").alias("total"))
+        rows.agg(F.array(*map(counts_of, names)).alias("counts"), F.count("*").alias("total"))
         .select(F.inline("counts"), "total")
         .select(
             "column_name",
@@ -57,8 +55,8 @@ def conformance(rows: DataFrame, names: Sequence[str], patterns: Mapping[str, st
 
 def text_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Missing, blank and distinct values, lengths and the commonest value of each text column."""
-    value, occurrences = F.col("value"), F.col("occurrences")
-    counted = cells(rows, names).groupBy("column_name", "value").agg(F.count("*").alias("occurrences"))
+    value, occurrences = F.col("value"), F.col("count")
+    counted = cells(rows, names).groupBy("column_name", "value").count()
     return (
         _with_every_column(counted, names)
         .groupBy("column_name")
@@ -68,7 +66,7 @@ def text_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
             F.count(value).alias("distinct_values"),
             F.min(F.length(value)).alias("min_length"),
             F.max(F.length(value)).alias("max_length"),
-            commonest("value", "occurrences").alias("top_value"),
+            commonest("value", "count").alias("top_value"),
             F.max(F.when(value.isNotNull(), occurrences)).alias("top_count"),
         )
         .fillna(0, ["null_rows", "blank_rows", "top_count"])

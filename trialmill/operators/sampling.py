@@ -1,5 +1,7 @@
 """Repeatable sampling and resampling. Results depend on the rows, not on their order or layout."""
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -67,15 +69,16 @@ def bootstrap_mean_interval(
         size = weights.sum()
         chances = weights / size
         random = np.random.default_rng([seed, task])
-        means = [random.multinomial(size, chances) @ values / size for _ in range(_RESAMPLES_PER_TASK)]
-        return pd.DataFrame({key: group_key, "mean": means})
+        draws = (random.multinomial(size, chances) for _ in range(_RESAMPLES_PER_TASK))
+        return pd.DataFrame({key: group_key, "mean": [draw @ values / size for draw in draws]})
 
-    tasks = F.sequence(F.lit(1), F.lit(-(-resamples // _RESAMPLES_PER_TASK)))
+    schema = StructType([histogram.schema[key]]).add("mean", DoubleType())
+    tasks = F.sequence(F.lit(1), F.lit(math.ceil(resamples / _RESAMPLES_PER_TASK)))
     tail = (1 - confidence) / 2
     return (
         histogram.select(key, value, "weight", F.explode(tasks).alias("task"))
         .groupBy(key, "task")
-        .applyInPandas(resampled_means, StructType([histogram.schema[key]]).add("mean", DoubleType()))
+        .applyInPandas(resampled_means, schema)
         .groupBy(key)
         .agg(
             F.percentile("mean", tail).alias("ci_low"),

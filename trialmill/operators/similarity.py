@@ -49,13 +49,13 @@ def nearest_by_jaccard(
 
     similar_sets = _Search(*materialize_with_size(_tokenize(sets)), k, threshold).best_matches()
     own_sets = sets.select("set", F.col("set").alias("other"), F.lit(1.0).alias("similarity"))
-    candidates = lookup_join(
-        similar_sets.unionByName(own_sets), sets.select("set", "members").toDF("other", "members"), ["other"]
-    ).select("set", "similarity", F.explode("members").alias("neighbour"))
+    neighbours = sets.select(F.col("set").alias("other"), F.explode("members").alias("neighbour"))
+    candidates = lookup_join(similar_sets.unionByName(own_sets), neighbours, ["other"])
+    in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "neighbour", "similarity")))
     shortlists = (
         top_per_group(candidates, "set", "neighbour", "similarity", k + 1)
         .groupBy("set")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "neighbour", "similarity"))).alias("best"))
+        .agg(in_rank_order.alias("best"))
         .join(sets.select("set", "set_key"), "set")
     )
     others = F.slice(F.filter("best", lambda entry: entry["neighbour"] != F.col("member")), 1, k)
@@ -97,7 +97,7 @@ def _jaccard(overlap: Column) -> Column:
 
 @dataclass(frozen=True)
 class _Search:
-    """The search among tokenized sets. A match is a ``set``, an ``other`` and their ``similarity``."""
+    """The search among tokenized sets. A match is a ``set``, an ``other`` and a ``similarity``."""
 
     sets: DataFrame
     stored_size: int
@@ -154,7 +154,8 @@ class _Search:
         )
         is_long = (count > MAX_LISTED_TOKENS).alias("is_long")
         eligible = self.sets.where(count >= least_overlap)
-        return pairs_within_rows(eligible.select("set", "size", is_long, prefix.alias("items"))).select(
+        prefixes = eligible.select("set", "size", is_long, prefix.alias("items"))
+        return pairs_within_rows(prefixes).select(
             F.col("first.token").alias("first"),
             F.col("second.token").alias("second"),
             "set",
@@ -210,7 +211,8 @@ class _Search:
 
     def _keep_best(self, matches: DataFrame) -> DataFrame:
         scored = (
-            matches.where((F.col("set") != F.col("other")) & (F.col("similarity") >= self.threshold))
+            matches.where(F.col("set") != F.col("other"))
+            .where(F.col("similarity") >= self.threshold)
             .groupBy("set", "other")
             .agg(F.max("similarity").alias("similarity"))
         )

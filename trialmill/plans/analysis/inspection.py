@@ -55,8 +55,9 @@ def list_items(raw: DataFrame) -> DataFrame:
 def trial_durations(raw: DataFrame) -> DataFrame:
     """Each dated trial's absolute and signed length, and whether a day had to be assumed."""
     assumed = is_month_only("start_date") | is_month_only("completion_date")
-    dated = clean(raw.withColumn("day_assumed", assumed)).dropna(subset=DATE_COLUMNS)
-    return each_trial_once(dated, *DATE_COLUMNS, "day_assumed").select(
+    rows = clean(raw.withColumn("day_assumed", assumed))
+    dated = each_trial_once(rows, *DATE_COLUMNS, "day_assumed").dropna(subset=DATE_COLUMNS)
+    return dated.select(
         "trial_id",
         *DATE_COLUMNS,
         duration(),

@@ -33,7 +33,8 @@ def publish_views(
     cleaned = publish("cleaned", clean(raw))
     publish("types", cleaned.select("study_type"))
 
-    lists = publish("split_conditions", cleaned.select(split_list("conditions").alias("conditions")))
+    as_list = split_list("conditions").alias("conditions")
+    lists = publish("split_conditions", cleaned.select(as_list))
     publish("exploded_conditions", lists.select(F.explode("conditions").alias("condition")))
 
     dated = publish("dated", cleaned.dropna(subset=DATE_COLUMNS))

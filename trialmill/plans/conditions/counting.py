@@ -23,7 +23,10 @@ def with_spellings(trials: DataFrame) -> DataFrame:
         .groupBy("spelling")
         .count()
         .groupBy(normalized("spelling").alias("condition"))
-        .agg(F.count("*").alias("spellings"), commonest("spelling", "count").alias("usual_spelling"))
+        .agg(
+            F.count("*").alias("spellings"),
+            commonest("spelling", "count").alias("usual_spelling"),
+        )
     )
     return condition_counts(trials).join(spellings, "condition")
 
@@ -41,9 +44,8 @@ def yearly_leaders(trials: DataFrame, k: int) -> DataFrame:
     )
     leaders = materialize(top_per_group(counts, "year", "condition", "trial_count", k))
     a_year_earlier = leaders.select((F.col("year") - 1).alias("year"), "condition")
-    their_counts, size = materialize_with_size(
-        counts.join(a_year_earlier, ["year", "condition"], "semi").toDF("year", "leader", "its_count")
-    )
+    earlier = counts.join(a_year_earlier, ["year", "condition"], "semi")
+    their_counts, size = materialize_with_size(earlier.toDF("year", "leader", "its_count"))
     not_behind = (F.col("trial_count") > F.col("its_count")) | (
         (F.col("trial_count") == F.col("its_count")) & (F.col("condition") <= F.col("leader"))
     )
@@ -60,7 +62,7 @@ def yearly_leaders(trials: DataFrame, k: int) -> DataFrame:
 def estimated_variety(trials: DataFrame) -> DataFrame:
     """Roughly how many different conditions each start year had, alone and with all before it.
 
-    One HyperLogLog sketch per year is all that is shuffled, and their union gives the running figure.
+    Only HyperLogLog sketches are shuffled, and their union over years gives the running figure.
     """
     listed = F.posexplode(distinct_items("conditions")).alias("index", "condition")
     so_far = F.hll_union_agg("sketch").over(Window.orderBy("start_year"))

@@ -1,5 +1,6 @@
 WITH items AS (
-    SELECT trial_id, lower(array_to_string(regexp_extract_all(item, '[\pL\p{Nd}]+'), ' ')) AS wording
+    SELECT trial_id,
+        lower(array_to_string(regexp_extract_all(item, '[\pL\p{Nd}]+'), ' ')) AS wording
     FROM (SELECT trial_id, unnest(string_split(conditions, '|')) AS item FROM typed_trials)
 ), names AS (
     SELECT term_id, regexp_extract_all(name, '[\pL\p{Nd}]+') AS words,

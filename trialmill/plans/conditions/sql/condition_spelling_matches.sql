@@ -3,13 +3,15 @@ WITH unknown AS (
     SELECT condition, count(*) AS trial_count
     FROM listed_conditions
     WHERE length(condition) >= 6 AND condition NOT IN (
-        SELECT lower(name) FROM (SELECT unnest(list_append(synonyms, term)) AS name FROM condition_terms)
+        SELECT lower(name)
+        FROM (SELECT unnest(list_append(synonyms, term)) AS name FROM condition_terms)
         WHERE name IS NOT NULL)
     GROUP BY ALL
 ), close AS (
     SELECT *, string_split(condition, '') AS written, string_split(lower(term), '') AS meant,
         list_distinct(written || meant) AS alphabet
-    FROM unknown JOIN condition_terms ON length(term) BETWEEN length(condition) - 2 AND length(condition) + 2
+    FROM unknown
+    JOIN condition_terms ON length(term) BETWEEN length(condition) - 2 AND length(condition) + 2
     WHERE levenshtein(condition, lower(term))
         <= 2 + strlen(condition || lower(term)) - length(condition || lower(term))
 )

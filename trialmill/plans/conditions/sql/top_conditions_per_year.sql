@@ -6,5 +6,6 @@ WITH ranked AS (
     GROUP BY year(began), condition
 )
 SELECT r.year, r.condition, r.rank, r.trial_count, earlier.rank AS previous_rank
-FROM ranked r LEFT JOIN ranked earlier ON earlier.year = r.year - 1 AND earlier.condition = r.condition
+FROM ranked r
+LEFT JOIN ranked earlier ON earlier.year = r.year - 1 AND earlier.condition = r.condition
 WHERE r.rank <= 10

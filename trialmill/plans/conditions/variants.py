@@ -18,7 +18,8 @@ def variant_clusters(trials: DataFrame, min_typo_length: int) -> DataFrame:
     Typos link only conditions of ``min_typo_length`` or more, and never involve a digit, which
     keeps type 1 apart from type 2. Conditions without a variant are left out.
     """
-    conditions = materialize(condition_counts(trials).withColumn("id", F.monotonically_increasing_id()))
+    counts = condition_counts(trials)
+    conditions = materialize(counts.withColumn("id", F.monotonically_increasing_id()))
     long_enough = spread(conditions.where(F.length("condition") >= min_typo_length), "id")
     links = same_words_links(conditions, "id", "condition").unionByName(
         one_letter_links(long_enough, "id", "condition")

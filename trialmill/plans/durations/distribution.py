@@ -48,8 +48,9 @@ def typical_per_condition(trials: DataFrame, min_trials: int) -> DataFrame:
         .agg(F.sum("weight").alias("trial_count"))
         .where(F.col("trial_count") >= min_trials)
     )
+    known = counts.dropna(subset="value")
     figures = (
-        exact_quantiles(counts.dropna(subset="value"), ["condition", "measure"], "value", {"median": 0.5})
+        exact_quantiles(known, ["condition", "measure"], "value", {"median": 0.5})
         .groupBy("condition")
         .agg(
             F.max(F.when(is_duration, F.col("mean"))).alias("mean_duration"),

@@ -32,7 +32,7 @@ def approx_duration_enrollment_quantiles(spark: SparkSession, data_dir: str) ->
 
 
 def mean_duration_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how reversed dates, assumed days, unfinished trials and the tail move the mean length."""
+    """Show how reversed dates, assumed days, unfinished trials and the tail move the mean."""
     return uncertainty.mean_sensitivity(read_trials(spark, data_dir))
 
 

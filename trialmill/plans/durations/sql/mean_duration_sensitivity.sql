@@ -3,7 +3,8 @@ SELECT 'all' AS variant, count(*) AS row_count, avg(duration) AS mean_duration F
 UNION ALL
 SELECT 'forward_only', count(*), avg(duration) FROM dated WHERE ended >= began
 UNION ALL
-SELECT 'full_dates', count(*), avg(duration) FROM dated WHERE length(start_date || completion_date) = 20
+SELECT 'full_dates', count(*), avg(duration) FROM dated
+WHERE length(start_date || completion_date) = 20
 UNION ALL
 SELECT 'completed', count(*), avg(duration) FROM dated WHERE study_status = 'COMPLETED'
 UNION ALL

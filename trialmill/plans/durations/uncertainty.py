@@ -22,12 +22,16 @@ def mean_sensitivity(raw: DataFrame) -> DataFrame:
     """
     gives_days = ~is_month_only("start_date") & ~is_month_only("completion_date")
     flagged = clean(raw.withColumn("full_dates", gives_days)).select(
-        runs_forward().alias("forward_only"), "full_dates", has_status().alias("completed"), duration()
+        runs_forward().alias("forward_only"),
+        "full_dates",
+        has_status().alias("completed"),
+        duration(),
     )
-    flags = flagged.columns[:-1]
+    flags = flagged.drop("duration").columns
     by_length = Window.orderBy("duration")
+    every_length = by_length.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shorter = F.sum("weight").over(by_length.rangeBetween(Window.unboundedPreceding, -1))
-    total = F.sum("weight").over(by_length.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    total = F.sum("weight").over(every_length)
     before_tail = F.coalesce(shorter, F.lit(0)) * 100 < total * _TAIL_PERCENTILE
     counts = histogram(flagged, flags, "duration")
     counts = counts.withColumns({"all": F.lit(True), "without_tail": before_tail})

@@ -61,7 +61,9 @@ def changes_since(trials: DataFrame, files: DataFrame) -> DataFrame:
     CSV cannot tell null from empty text, so the two count as equal.
     """
     accepted = judged_records(files).where(F.col("outcome") == ACCEPTED)
-    identified = accepted.withColumn("id", F.regexp_extract("record", _LEADING_ID, 2).try_cast("long"))
+    # Only the id is read at first, so outdated versions are never parsed.
+    leading_id = F.regexp_extract("record", _LEADING_ID, 2).try_cast("bigint")
+    identified = accepted.withColumn("id", leading_id)
     newest = latest_per_key(identified, ["id"], ["fetched_at", "file_id", "position"])
     downloaded = with_trial_fields(newest.select("id", "record")).alias("downloaded")
     loaded = each_trial_once(trials, *TEXT_COLUMNS).alias("loaded")

@@ -25,7 +25,7 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_malformed_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store well-formed CSV records, set the others aside with a reason, and count both per file."""
+    """Store well-formed CSV records, set the rest aside with a reason, and count both per file."""
     files = read_table(spark, data_dir, "export_files")
     return downloads.load_with_quarantine(files, output_folder(spark, output_dir))
 
@@ -41,4 +41,5 @@ def publish_clean_trials(
 ) -> DataFrame:
     """Store the clean table divided by completion year, and report totals from what was stored."""
     target = output_folder(spark, output_dir)
-    return publishing.yearly_totals(publishing.publish_by_year(read_trials(spark, data_dir), target))
+    stored = publishing.publish_by_year(read_trials(spark, data_dir), target)
+    return publishing.yearly_totals(stored)

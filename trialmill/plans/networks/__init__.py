@@ -1 +1 @@
-"""What belongs together: conditions studied jointly, collaborating organisations, similar trials."""
+"""What belongs together: conditions studied jointly, collaborators and similar trials."""

@@ -1,5 +1,7 @@
 """Conditions that the same trials study."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ def recurring_sets(trials: DataFrame, min_trials: int, one_in: int, max_size: in
     """Sets of two or more conditions found in ``min_trials`` trials and in one of ``one_in``."""
     baskets = _condition_baskets(trials)
     total = _trials_in(baskets)
-    levels = frequent_itemsets(baskets, max(min_trials, -(-total // one_in)), max_size)
+    levels = frequent_itemsets(baskets, max(min_trials, math.ceil(total / one_in)), max_size)
     return union_all(levels[1:]).select(
         F.array_join("items", SEPARATOR).alias("condition_set"),
         F.array_size("items").alias("set_size"),

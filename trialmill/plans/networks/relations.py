@@ -40,7 +40,8 @@ def similar_trials(trials: DataFrame, k: int, min_similarity: float) -> DataFram
 
     def tagged(name: str) -> Column:
         # The tag keeps a condition apart from an intervention with the same wording.
-        return F.transform(distinct_items(_or_empty(name)), lambda item: F.concat(F.lit(name[0]), item))
+        tag = F.lit(name[0])
+        return F.transform(distinct_items(_or_empty(name)), lambda item: F.concat(tag, item))
 
     lists = each_trial_once(trials, "conditions", "interventions")
     features = F.concat(tagged("conditions"), tagged("interventions"))

@@ -1,5 +1,6 @@
 WITH tagged AS (
-    SELECT trial_id, condition, count(*) OVER (PARTITION BY condition) AS total FROM listed_conditions
+    SELECT trial_id, condition, count(*) OVER (PARTITION BY condition) AS total
+    FROM listed_conditions
 )
 SELECT a.condition AS condition_a, b.condition AS condition_b, count(*) AS pair_trials,
     a.total AS trials_a, b.total AS trials_b,

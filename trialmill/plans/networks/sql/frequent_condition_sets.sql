@@ -3,7 +3,8 @@ WITH RECURSIVE everything AS (
 ), held(trial_id, members, trial_count) AS (
     SELECT trial_id, [condition], count(*) OVER (PARTITION BY condition) FROM listed_conditions
     UNION ALL
-    SELECT trial_id, list_append(members, condition), count(*) OVER (PARTITION BY members, condition)
+    SELECT trial_id, list_append(members, condition),
+        count(*) OVER (PARTITION BY members, condition)
     FROM held JOIN listed_conditions USING (trial_id)
     WHERE condition > members[-1] AND len(members) < 4 AND trial_count >= 3
 )

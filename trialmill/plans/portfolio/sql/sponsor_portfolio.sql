@@ -10,7 +10,8 @@ WITH volumes AS (
     GROUP BY ALL
 )
 SELECT name AS sponsor, trial_count, completed, total_enrollment,
-    count(condition) AS condition_count, first(condition ORDER BY n DESC, condition) AS top_condition
+    count(condition) AS condition_count,
+    first(condition ORDER BY n DESC, condition) AS top_condition
 FROM volumes LEFT JOIN studied USING (name)
 WHERE name <> ''
 GROUP BY ALL

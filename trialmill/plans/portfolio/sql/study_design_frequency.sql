@@ -7,6 +7,7 @@ WITH stated AS (
 SELECT study_type, attribute, setting, count(DISTINCT trial_id) AS trial_count,
     trial_count / any_value(total) AS share
 FROM (
-    SELECT *, count(DISTINCT trial_id) OVER (PARTITION BY study_type, attribute) AS total FROM stated
+    SELECT *, count(DISTINCT trial_id) OVER (PARTITION BY study_type, attribute) AS total
+    FROM stated
 )
 GROUP BY study_type, attribute, setting

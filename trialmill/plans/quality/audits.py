@@ -49,11 +49,14 @@ def rule_violations(raw: DataFrame, export_day: datetime.date) -> DataFrame:
 
 def duplicate_registrations(raw: DataFrame) -> DataFrame:
     """Trials that agree with another in title, sponsor and start date, case and spacing aside."""
-    title, sponsor = squeezed("study_title"), squeezed("sponsor")
-    comparable = clean(raw).where(
-        (F.trim("study_title") != "") & (F.trim("sponsor") != "") & F.col("start_date").isNotNull()
+    title, sponsor = F.col("study_title"), F.col("sponsor")
+    comparable = (
+        clean(raw)
+        .where((F.trim(title) != "") & (F.trim(sponsor) != "") & F.col("start_date").isNotNull())
+        .withColumns({"study_title": squeezed(title), "sponsor": squeezed(sponsor)})
     )
-    study = fingerprint(F.concat_ws(":", "start_date", F.length(title), title, sponsor))
+    # The length marks where the title ends, whatever characters it holds.
+    study = fingerprint(F.concat_ws(":", "start_date", F.octet_length(title), title, sponsor))
     studies = materialize(each_trial_once(comparable, study.alias("study")))
     repeated = (
         studies.groupBy("study")

@@ -2,7 +2,8 @@
 SELECT *, abs(signed_months) AS duration
 FROM (
     SELECT *,
-        CASE WHEN began <= ended THEN date_diff('month', began, ended) - (day(ended) < day(began))::INT
+        CASE WHEN began <= ended
+             THEN date_diff('month', began, ended) - (day(ended) < day(began))::INT
              ELSE date_diff('month', began, ended) + (day(began) < day(ended))::INT
         END AS signed_months
     FROM (
@@ -11,7 +12,8 @@ FROM (
                      AS INT) AS enrolled,
             CASE WHEN start_date SIMILAR TO '[0-9]{4}(-[0-9]{2}){1,2}' AND start_date > '0001'
                  THEN TRY_CAST(left(start_date || '-01', 10) AS DATE) END AS began,
-            CASE WHEN completion_date SIMILAR TO '[0-9]{4}(-[0-9]{2}){1,2}' AND completion_date > '0001'
+            CASE WHEN completion_date SIMILAR TO '[0-9]{4}(-[0-9]{2}){1,2}'
+                     AND completion_date > '0001'
                  THEN TRY_CAST(left(completion_date || '-01', 10) AS DATE) END AS ended
         FROM trials
     )

@@ -36,7 +36,7 @@ def scan_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def inferred_download_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the type that Spark's reader infers for each CSV column, and the column's nulls."""
     rows = with_snake_case_names(read_csv(spark, unpack_archive(spark, data_dir), infer_types=True))
-    type_of = F.create_map(*(F.lit(part) for name_and_type in rows.dtypes for part in name_and_type))
+    type_of = F.create_map(*(F.lit(part) for entry in rows.dtypes for part in entry))
     return profiling.cells(profiling.null_counts(rows), rows.columns).select(
         "column_name",
         type_of[F.col("column_name")].alias("inferred_type"),
@@ -77,7 +77,7 @@ def analysed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_integer_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the enrollment text by its number, in the same place among the columns."""
-    return read_trials(spark, data_dir).withColumn("enrollment", lenient_int("enrollment"))
+    return read_trials(spark, data_dir).withColumn("enrollment", lenient_int(F.col("enrollment")))
 
 
 def with_duration_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def completed_rows_with_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrollment_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each enrollment text as an integer, or as null if it is none."""
-    number = lenient_int("enrollment").alias("enrolled")
+    number = lenient_int(F.col("enrollment")).alias("enrolled")
     return read_trials(spark, data_dir).select("trial_id", "enrollment", number)
 
 

@@ -3,7 +3,9 @@ WITH periods AS (
     FROM typed_trials
     WHERE ended >= began
 ), calendar AS (
-    SELECT unnest(generate_series(min(first_month), max(last_month), INTERVAL 1 MONTH))::DATE AS month
+    SELECT unnest(
+        generate_series(min(first_month), max(last_month), INTERVAL 1 MONTH)
+    )::DATE AS month
     FROM periods
 )
 SELECT month, count(*) FILTER (first_month = month) AS started,

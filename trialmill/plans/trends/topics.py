@@ -33,7 +33,7 @@ def watch_list_trends(trials: DataFrame, keywords: DataFrame) -> DataFrame:
 
 
 def trend_growth(trials: DataFrame, keyword: str) -> DataFrame:
-    """A keyword's completed studies in every year from its first to its last, with their movement."""
+    """A keyword's completed studies in every year from its first to its last, and their trend."""
     count = F.col("study_count")
     by_year = Window.orderBy("year")
     previous = F.lag(count).over(by_year)

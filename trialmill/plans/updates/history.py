@@ -70,8 +70,9 @@ def completion_slippage(trials: DataFrame, updates: DataFrame) -> DataFrame:
     due, revised = F.col("due"), F.col("revised")
     planned = each_trial_once(clean(trials), F.col("completion_date").alias("due"))
     latest = latest_updates(clean(updates)).where(~is_removal())
+    revisions = latest.select("trial_id", F.col("completion_date").alias("revised"))
     return (
-        planned.join(latest.select("trial_id", F.col("completion_date").alias("revised")), "trial_id")
+        planned.join(revisions, "trial_id")
         .where(due.isNotNull() & revised.isNotNull())
         .groupBy(F.year(due).alias("due_year"))
         .agg(

@@ -26,7 +26,8 @@ def refresh_condition_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring stored condition counts up to date without recounting the untouched trials."""
-    counts = RunningCounts(output_folder(spark, output_dir), split_list("conditions"))
+    folder = output_folder(spark, output_dir)
+    counts = RunningCounts(folder, "condition_counts", split_list("conditions"))
     counts.start_from(read_trials(spark, data_dir))
     counts.apply(read_updates(spark, data_dir))
     old = counts.read_initial().toDF("condition", "old_frequency")

@@ -49,19 +49,20 @@ class RunningCounts:
     every trial, so a revision can take back exactly what the trial added before.
     """
 
-    _counted = UpsertTable("counted", ("trial_id",), UPDATE_ORDER)
-
-    def __init__(self, folder: VersionedFolder, items: Column):
+    def __init__(self, folder: VersionedFolder, name: str, items: Column):
         self._folder = folder
+        self._name = name
+        self._counted = UpsertTable(f"{name}_by_trial", ("trial_id",), UPDATE_ORDER)
         self._items = items
 
     def start_from(self, trials: DataFrame) -> None:
         """Count the export, unless counts have been stored already."""
-        if "counts" in self._folder.snapshot():
+        if self._name in self._folder.snapshot():
             return
         with self._folder.next_version() as draft:
             self._counted.upsert(draft, as_first_versions(trials, self._items.alias("items")))
-            draft.replace("counts", add_counts([_tally(self._counted.read(draft), 1)], ["item"]))
+            draft.replace(self._name, add_counts([_tally(self._counted.read(draft), 1)], ["item"]))
+            draft.copy(self._name, f"initial_{self._name}")
 
     def apply(self, updates: DataFrame) -> None:
         """Adjust the counts for the trials in this batch, and publish them."""
@@ -70,16 +71,16 @@ class RunningCounts:
         with self._folder.next_version() as draft:
             before = materialize(self._counted.read_matching(draft, batch))
             after = self._counted.latest(before.unionByName(batch))
-            tallies = [draft.read("counts"), _tally(before, -1), _tally(after, 1)]
-            draft.replace("counts", add_counts(tallies, ["item"]))
+            tallies = [draft.read(self._name), _tally(before, -1), _tally(after, 1)]
+            draft.replace(self._name, add_counts(tallies, ["item"]))
             self._counted.upsert(draft, batch)
 
     def read(self) -> DataFrame:
-        return self._folder.read("counts")
+        return self._folder.read(self._name)
 
     def read_initial(self) -> DataFrame:
         """The counts of the export, before any update."""
-        return self._folder.snapshot(1).read("counts")
+        return self._folder.read(f"initial_{self._name}")
 
 
 def _tally(trials: DataFrame, sign: int) -> DataFrame:

@@ -4,7 +4,8 @@ WITH numbered AS (
     FROM typed_updates
 ), runs AS (
     SELECT trial_id, state, min(place) AS place, min(posted_at) AS valid_from, count(*) AS updates
-    FROM (SELECT *, place - row_number() OVER (PARTITION BY trial_id, state ORDER BY place) AS island
+    FROM (SELECT *,
+              place - row_number() OVER (PARTITION BY trial_id, state ORDER BY place) AS island
           FROM numbered)
     GROUP BY trial_id, state, island
 )

@@ -8,16 +8,18 @@ parses each record.
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmill import settings
 from trialmill.functions.names import snake_case
+from trialmill.operators.joins import lookup_join
 from trialmill.operators.partitioning import spread
 from trialmill.operators.running import with_running_total
+from trialmill.storage.scratch import materialize
 
-# A quote is escaped by doubling it; a backslash is an ordinary character.
-DIALECT = {"quote": '"', "escape": '"'}
+# A quote is escaped by doubling it. Backslash and NUL, the parser's default escapes, are data.
+DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 _QUOTED_FIELD = r'(?<![^,\n\uFEFF])"(?:[^"]++|"")*+"'
 _RECORD = rf'(?:{_QUOTED_FIELD}|[^"\r\n]++|\r(?!\n)|")++'
@@ -25,6 +27,8 @@ _RECORD = rf'(?:{_QUOTED_FIELD}|[^"\r\n]++|\r(?!\n)|")++'
 # A quote beside a comma, a line edge or another quote. One amid text, as in 5" disk, is data.
 _FIELD_QUOTE = r'"(?:(?<![^,"\uFEFF]")|(?![^,"\r]))'
 
+_LINES_PER_CHUNK = 256
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: str | None = None, infer_types: bool = False
@@ -36,8 +40,8 @@ def read_csv(
     """
     records = read_records(spark, path)
     if schema is None:
-        reader = spark.read.options(header=True, multiLine=True, recursiveFileLookup=True, **DIALECT)
-        schema = reader.csv(str(path), inferSchema=infer_types).schema.toDDL()
+        reader = spark.read.options(header=True, multiLine=True, inferSchema=infer_types, **DIALECT)
+        schema = reader.csv(str(path), recursiveFileLookup=True).schema.toDDL()
         if not schema:
             raise ValueError(f"The files in {path} are empty, so they name no columns")
     return records.select(parse_record("record", schema).alias("fields")).select("fields.*")
@@ -100,33 +104,63 @@ def _largest_file(spark: SparkSession, path: str) -> int:
 
 
 def _records_from_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record, wherever Spark happened to cut the file into blocks.
+    """Regroup lines into texts of whole records, wherever Spark cut their file into blocks.
+
+    The files are scanned just once, because the cuts move when the number of executors changes.
+    """
+    chunks = materialize(_chunks(lines))
+    text_no = F.get(F.array("head_text_no", "tail_text_no"), "part").alias("text_no")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "chunk", "part", "piece")))
+    # Only a file's first text has the header that is about to be skipped.
+    stand_in_header = F.when(F.col("text_no") > 1, "header\n")
+    texts = (
+        lookup_join(chunks, _text_numbers(chunks), ["chunk"])
+        .select("*", F.posexplode(F.array("head", "tail")).alias("part", "piece"))
+        .groupBy("file", text_no)
+        .agg(F.concat_ws("", stand_in_header, in_order["piece"]).alias("csv_text"))
+    )
+    return split_records(texts).select("record")
 
-    A line starts a record if an even number of quotes precedes it in its file.
+
+def _chunks(lines: DataFrame) -> DataFrame:
+    """Runs of consecutive lines, and how many of them ``flip`` into or out of a quoted field.
+
+    The ``head`` reaches through the first such line, and the ``tail`` is the rest.
     """
-    lines = lines.select(
+    flips = F.regexp_count("value", F.lit(_FIELD_QUOTE)) % 2 == 1
+    numbered = lines.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-        F.regexp_count("value", F.lit(_FIELD_QUOTE)).alias("quotes"),
+        F.concat("value", F.lit("\n")).alias("line"),
+        flips.alias("flips"),
     )
-    in_file_order = partial(with_running_total, keys=["file"], block="block", order=["line_no"])
-    starts = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
-    lines = in_file_order(lines, "quotes_so_far", F.col("quotes"))
-    lines = lines.where(~(starts & F.col("line").isin("", "\r")))
-    lines = in_file_order(lines, "record_no", starts.cast("int"))
-
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
-    joined = F.array_join(in_order["line"], "\n")
+    head_end = F.coalesce(F.min(F.when(F.col("flips"), F.col("line_no"))), F.max("line_no"))
+    tail = F.slice("lines", F.col("in_head") + 1, _LINES_PER_CHUNK)
     return (
-        lines.where(F.col("record_no") > 1)
-        .groupBy("file", "record_no")
-        .agg(F.regexp_replace(joined, r"\r\z", "").alias("record"))
-        .select("record")
+        numbered.groupBy("file", "block", F.expr(f"line_no div {_LINES_PER_CHUNK}"))
+        .agg(
+            F.min("line_no").alias("chunk"),
+            F.count_if("flips").alias("flips"),
+            (head_end - F.min("line_no") + 1).cast("int").alias("in_head"),
+            F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"].alias("lines"),
+        )
+        .withColumn("head", F.concat_ws("", F.slice("lines", 1, "in_head")))
+        .select("file", "block", "chunk", "flips", "head", F.concat_ws("", tail).alias("tail"))
     )
 
 
+def _text_numbers(chunks: DataFrame) -> DataFrame:
+    """The text that each chunk's head and tail go to. A head inside quotes ends the one before."""
+    in_file_order = partial(with_running_total, keys=["file"], block="block", order=["chunk"])
+    flips, text_no = F.col("flips"), F.col("tail_text_no")
+    starts_quoted = (F.col("flips_so_far") - flips) % 2 == 1
+    outline = in_file_order(chunks.drop("head", "tail"), "flips_so_far", flips)
+    outline = in_file_order(outline, "tail_text_no", (~starts_quoted | (flips > 0)).cast("int"))
+    head_text_no = text_no - (starts_quoted & (flips > 0)).cast("int")
+    return outline.select("chunk", head_text_no.alias("head_text_no"), text_no)
+
+
 def write_files(files: DataFrame, identity: str, folder: str, text: str = "csv_text") -> None:
     """Write each row's text as a file of its own in a new folder."""
     spread(files, identity).select(text).write.option("maxRecordsPerFile", 1).text(folder)

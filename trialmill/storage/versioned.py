@@ -49,6 +49,10 @@ class Draft(Snapshot):
     def append(self, name: str, rows: DataFrame) -> None:
         self._write(name, rows, self.tables[name]["folders"] if name in self else [], ())
 
+    def copy(self, name: str, new_name: str) -> None:
+        """Keep a table's present rows under a second name. No file is copied."""
+        self.tables[new_name] = self.tables[name]
+
     def attach(self, name: str) -> str:
         """A new folder under this name, for files that are not a table, such as a model."""
         self.tables[name] = {"folders": [f"{name}/{uuid.uuid4().hex}"]}
@@ -111,6 +115,15 @@ class VersionedFolder:
             draft.replace(name, rows)
         return draft.read(name)
 
+    def unused_folders(self) -> list[str]:
+        """What only earlier versions or stopped runs wrote, for a retention job to expire."""
+        newest, root = self.snapshot(), SharedPath(self._spark, self.path)
+        unused = set()
+        for name in newest.tables:
+            written = {f"{self.path}/{name}/{folder}" for folder in (root / name).names()}
+            unused |= written.difference(newest.folders(name))
+        return sorted(unused)
+
     def _listing(self, version: int) -> SharedPath:
         return self._listings / f"{version:010d}.json"
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from trialmill.functions.dates import month_start, partial_date
 from trialmill.functions.lists import distinct_items
 from trialmill.functions.text import mentions
-from trialmill.operators.changes import add_counts
+from trialmill.operators.changes import UpsertTable, add_counts
 from trialmill.operators.frequency import top_per_group
 from trialmill.operators.joins import lookup_join
 from trialmill.operators.running import collapse_runs
@@ -23,6 +23,7 @@ from trialmill.streaming.runtime import drop_repeats, for_each_batch
 _LATE_AFTER = datetime.timedelta(hours=24)
 _WEEK_DAYS = 7
 
+_HISTORY = UpsertTable("reported_statuses", ("update_id",), ("posted_at",))
 _MOVE_KEYS = ["from_status", "to_status"]
 _MOVES_SCHEMA = "from_status string, to_status string, changes bigint, trial_count bigint"
 
@@ -89,7 +90,7 @@ def monthly_top_conditions(updates: DataFrame, folder: VersionedFolder, k: int)
         folder.publish("leaders", top_per_group(contenders, "month", "condition", "trial_count", k))
 
     folder.create_missing({"leaders": counts.withColumn("rank", F.lit(0)).schema})
-    for_each_batch(counts, folder, rerank, "update")
+    for_each_batch(counts, folder, "leaders", rerank, "update")
     return folder.read("leaders").select("month", "condition", "rank", "trial_count")
 
 
@@ -98,10 +99,10 @@ def keyword_trend(
 ) -> DataFrame:
     """Completed studies about a keyword per year: those of the export, corrected by each update."""
     year = F.year(partial_date(F.col("completion_date")))
-    counts_for = F.when(has_status() & mentions("conditions", keyword), F.array_compact(F.array(year)))
-    counts = RunningCounts(folder, counts_for)
+    is_counted = has_status() & mentions("conditions", keyword) & year.isNotNull()
+    counts = RunningCounts(folder, "keyword_trend", F.when(is_counted, F.array(year)))
     counts.start_from(trials)
-    for_each_batch(updates, folder, counts.apply)
+    for_each_batch(updates, folder, "keyword_trend", counts.apply)
     return counts.read().toDF("year", "study_count")
 
 
@@ -119,16 +120,18 @@ def status_moves(updates: DataFrame, folder: VersionedFolder) -> DataFrame:
         arrived = materialize(batch.distinct())
         with folder.next_version() as draft:
             touched = arrived.select("trial_id").distinct()
-            known = materialize(lookup_join(draft.read("history"), touched, ["trial_id"], "semi"))
+            stored = draft.read(_HISTORY.name)
+            known = materialize(lookup_join(stored, touched, ["trial_id"], "semi"))
             fresh = arrived.join(known, "update_id", "anti").select(*arrived.columns)
             tallies = [draft.read("moves"), _count_moves(known.unionByName(fresh), 1)]
             if not known.isEmpty():
                 tallies.append(_count_moves(known, -1))
             draft.replace("moves", add_counts(tallies, _MOVE_KEYS))
-            draft.append("history", fresh)
+            _HISTORY.upsert(draft, fresh)
 
-    folder.create_missing({"history": statuses.schema, "moves": StructType.fromDDL(_MOVES_SCHEMA)})
-    for_each_batch(statuses, folder, correct)
+    moves_schema = StructType.fromDDL(_MOVES_SCHEMA)
+    folder.create_missing({_HISTORY.name: statuses.schema, "moves": moves_schema})
+    for_each_batch(statuses, folder, "moves", correct)
     return folder.read("moves")
 
 
@@ -141,5 +144,5 @@ def _count_moves(histories: DataFrame, sign: int) -> DataFrame:
 
 def _publish_in_full(figures: DataFrame, folder: VersionedFolder, name: str) -> DataFrame:
     folder.create_missing({name: figures.schema})
-    for_each_batch(figures, folder, lambda rows: folder.publish(name, rows), "complete")
+    for_each_batch(figures, folder, name, lambda rows: folder.publish(name, rows), "complete")
     return folder.read(name)

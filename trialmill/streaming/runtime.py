@@ -37,15 +37,16 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 def for_each_batch(
     stream: DataFrame,
     folder: VersionedFolder,
+    name: str,
     handle: Callable[[DataFrame], object],
     output_mode: str = "append",
 ) -> None:
-    """Hand over everything that has arrived since the last run, batch by batch.
+    """Hand over everything that has arrived since the last run under this name, batch by batch.
 
     After a stop the last batch may come again, so handling it twice must change nothing.
     """
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda rows, _: handle(rows))
-    _catch_up(stream.sparkSession, writer, folder)
+    _catch_up(stream.sparkSession, writer, folder, name)
 
 
 def append_once(stream: DataFrame, folder: VersionedFolder, name: str) -> DataFrame:
@@ -54,12 +55,15 @@ def append_once(stream: DataFrame, folder: VersionedFolder, name: str) -> DataFr
     The file sink's own log makes each row appear exactly once.
     """
     path = f"{folder.path}/{name}"
-    _catch_up(stream.sparkSession, stream.writeStream.format("parquet").option("path", path), folder)
+    writer = stream.writeStream.format("parquet").option("path", path)
+    _catch_up(stream.sparkSession, writer, folder, name)
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
-def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: VersionedFolder) -> None:
-    writer = writer.option("checkpointLocation", f"{folder.path}/_checkpoint")
+def _catch_up(
+    spark: SparkSession, writer: DataStreamWriter, folder: VersionedFolder, name: str
+) -> None:
+    writer = writer.option("checkpointLocation", f"{folder.path}/_checkpoints/{name}")
     with _session_defaults(spark, _STATE_DEFAULTS):
         query = writer.trigger(availableNow=True).start()
     try:

@@ -60,7 +60,12 @@ def keep_newest_versions(updates: DataFrame, folder: VersionedFolder) -> DataFra
             _CURRENT.upsert(draft, batch)
 
     folder.create_missing({_CURRENT.name: versions.schema})
-    for_each_batch(versions, folder, upsert)
+    for_each_batch(versions, folder, _CURRENT.name, upsert)
+    return current_trials(folder)
+
+
+def current_trials(folder: VersionedFolder) -> DataFrame:
+    """The table that ``keep_newest_versions`` maintains, as last published."""
     return _CURRENT.read(folder.snapshot()).where(~F.col("removed")).drop("removed")
 
 
