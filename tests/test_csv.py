@@ -4,6 +4,7 @@ import gzip
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests import registries
@@ -70,6 +71,22 @@ def test_a_field_may_span_many_blocks(spark, tmp_path, either_way):
     assert_same_rows(found, [("1", long_text, "x"), ("2", None, "y")])
 
 
+def test_a_field_may_hold_any_number_of_quotes(spark, tmp_path):
+    (tmp_path / "quotes.csv").write_text('a,b,c\n1,"' + 'x""' * 200_000 + '",y')
+    assert rows_of(read_csv(spark, tmp_path, SCHEMA)) == [("1", 'x"' * 200_000, "y")]
+
+
+def test_a_large_file_with_an_unclosed_quote_is_refused(spark, tmp_path, as_if_large):
+    (tmp_path / "torn.csv").write_text('a,b,c\n1,"torn\n' + "2,x,y\n" * 500)
+    with pytest.raises(PySparkException, match="never closed in .*torn.csv"):
+        read_csv(spark, tmp_path, SCHEMA)
+
+
+def test_backslash_escapes_are_an_option(spark, tmp_path):
+    (tmp_path / "escaped.csv").write_text('a,b,c\n1,"say \\"x\\",\nthen",y')
+    assert rows_of(read_csv(spark, tmp_path, escape="\\")) == [("1", 'say "x",\nthen', "y")]
+
+
 def test_a_quote_amid_text_is_data(spark, tmp_path, either_way):
     (tmp_path / "disks.csv").write_bytes('\ufeff"a",b,c\n1,5" disk,x\n2,"p\nq",y\n'.encode())
     found = read_csv(spark, tmp_path, SCHEMA).collect()

@@ -130,6 +130,20 @@ def test_forecasts_beat_repeating_the_last_year(spark, sample_dir, trials):
     assert error < 0.9 * sum(abs(actual - counts[name][2021]) for name, _, actual, _ in found)
 
 
+def test_a_much_studied_condition_follows_its_own_recent_counts(spark, tmp_path):
+    yearly = {"steady": [3000] * 22, "fallen": [3000] * 18 + [1000] * 4}
+    studies = [
+        {"conditions": name, "study_status": "COMPLETED", "completion_date": f"{year}-06"}
+        for name, counts in yearly.items()
+        for year, count in enumerate(counts, 2000)
+        for _ in range(count)
+    ]
+    rows = [study | {"trial_id": number} for number, study in enumerate(studies)]
+    found = jobs.forecast_condition_completions(spark, registries.write(tmp_path, trials=rows))
+    forecasts = dict(found.where("year = 2022").select("condition", "forecast").collect())
+    assert forecasts["steady"] / forecasts["fallen"] == pytest.approx(3, rel=0.05)
+
+
 def test_forecasts_ignore_the_years_they_predict(spark, sample_dir, tmp_path):
     early = [row for row in trials_in(sample_dir) if (row["completion_date"] or "") < "2022"]
     with_future, without = (

@@ -16,6 +16,8 @@ from trialmill.operators.similarity import nearest_by_jaccard
 from trialmill.plans.conditions.jobs import condition_variant_clusters
 from trialmill.plans.networks import jobs
 
+LINKS = "a int, b int, weight long"
+
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request):
@@ -98,10 +100,16 @@ def test_planted_communities_are_recovered_in_any_row_order(spark):
     links = [(a, b, 5) for clique in cliques for a, b in combinations(clique, 2)]
     links += [(clique[0], (clique[0] + 7) % 36, 1) for clique in cliques]
     for rows in (links, links[::-1]):
-        found = communities(spark.createDataFrame(rows, "a int, b int, weight long"))
+        found = communities(spark.createDataFrame(rows, LINKS))
         assert groups_of(found.drop("strength").collect()) == set(map(frozenset, cliques))
 
 
+def test_a_chain_of_ever_heavier_links_is_cut_into_communities(spark):
+    links = Counter({(node, node + 1): node + 3 for node in range(120)})
+    found = communities(spark.createDataFrame([(*k, n) for k, n in links.items()], LINKS))
+    assert brute_force.modularity(links, dict(found.drop("strength").collect())) > 0.7
+
+
 def test_variant_clusters(spark, tmp_path, as_if_large):
     draw = random.Random(5)
     # Misspellings made up for the test, by chains of random edits.

@@ -78,7 +78,8 @@ def test_files_dropped_in_a_folder_are_loaded_once(spark, tmp_path):
     assert drop_and_load("wednesday", "revised") == [("a+b 5%.csv", 2)]
 
 
-def test_the_session_keeps_its_own_settings(spark, awkward_dir):
+def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward_dir, tmp_path):
     before = spark.conf.getAll
-    jobs.stream_weekly_activity(spark, awkward_dir)
+    jobs.stream_weekly_activity(spark, awkward_dir, tmp_path)
+    assert any(tmp_path.rglob("*.changelog"))
     assert spark.conf.getAll == before and not spark.streams.active

@@ -1,14 +1,14 @@
 """Forecasting how many studies of each condition will be completed."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.plans.trials import has_status, trial_conditions
 from trialmill.storage.scratch import materialize
 
-# A year weighs this much of the year after it in a condition's share.
-_MEMORY = 0.9
+# By how much of itself a condition's true share of all studies is taken to drift in a year.
+_YEARLY_DRIFT = 0.04
 
 # The common trend is a line through the last few years, whose slope halves with each year ahead.
 _TREND_YEARS = 5
@@ -33,18 +33,31 @@ def forecast_completions(
     )
     past = [F.get("counts", i) for i in range(len(history))]
     totals = np.array(series.agg(*map(F.sum, past)).fillna(0).first(), float)
-    weights = _MEMORY ** np.arange(len(history))[::-1]
-    recent_count = sum(count * weight for count, weight in zip(past, weights.tolist()))
-    share = F.try_divide(recent_count, F.lit(float(totals @ weights)))
+    share = _recent_share(F.slice("counts", 1, len(history)), F.lit(totals.tolist()))
     outlook = (
         F.struct(
             F.lit(last_year + 1 + ahead).alias("year"),
             F.get("counts", len(history) + ahead).alias("actual"),
-            (share * total).alias("forecast"),
+            (F.col("share") * total).alias("forecast"),
         )
         for ahead, total in enumerate(_extend_trend(totals, horizon))
     )
-    return series.select("condition", F.inline(F.array(*outlook)))
+    return series.withColumn("share", share).select("condition", F.inline(F.array(*outlook)))
+
+
+def _recent_share(counts: Column, totals: Column) -> Column:
+    """A series' share of the totals, with past years fading as in a steady-state Kalman filter.
+
+    Small counts are mostly noise and need a long memory. Large ones can follow their last years.
+    """
+
+    def faded_sum(values: Column, memory: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far * memory + value)
+
+    typical_count = faded_sum(counts, F.lit(1)) / F.array_size(counts)
+    drift_to_noise = typical_count * _YEARLY_DRIFT**2
+    memory = 1 - (F.sqrt(drift_to_noise * (drift_to_noise + 4)) - drift_to_noise) / 2
+    return F.try_divide(faded_sum(counts, memory), faded_sum(totals, memory))
 
 
 def _extend_trend(totals: np.ndarray, horizon: int) -> list[float]:

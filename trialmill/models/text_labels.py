@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trialmill.functions.text import mentions
 from trialmill.models.features import text_tokens
 from trialmill.models.training import fit_classifier, is_held_out, with_probability
+from trialmill.plans.quality.alignment import code_list
 from trialmill.plans.trials import each_trial_once
 from trialmill.storage.scratch import materialize
 
@@ -18,8 +19,7 @@ _SHRINKAGE = 2
 
 def impute_types(trials: DataFrame, allowed: DataFrame) -> DataFrame:
     """Predict the type of the trials without a valid one, and of held-out trials as a check."""
-    valid = allowed.where(F.col("column_name") == "study_type")
-    valid = valid.select(F.col("allowed_value").alias("study_type"), F.lit(True).alias("is_valid"))
+    valid = code_list(allowed, "study_type").withColumn("is_valid", F.lit(True))
     known = F.when(F.col("study_type").isin(INTERVENTIONAL, OBSERVATIONAL), F.col("study_type"))
     is_known = F.col("known_type").isNotNull()
     examples = materialize(

@@ -20,12 +20,13 @@ _VOCABULARY_SIZE = 4096
 _MAX_ITERATIONS = 15
 _EXAMPLES_SHOWN = 5
 
-# Medical word endings such as -oma, -itis and -emia tie rare conditions to their field.
-_WORD_ENDING = r"(?<=\p{L}{3})\p{L}{3}(?!\p{L})"
+# The last three letters of a condition's name. Endings such as -oma, -itis and -emia tie even a
+# rare condition to its field.
+_NAME_ENDING = r"(?<=\p{L}{3})\p{L}{3}(?= *(?:[|,]|\z))"
 
 # How many times a word counts. Conditions say most about a theme; titles are partly boilerplate.
 _CONDITION_WEIGHT = 2
-_ENDING_WEIGHT = 4
+_ENDING_WEIGHT = 5
 
 _LISTS = ("conditions", "interventions")
 
@@ -58,7 +59,7 @@ def discover_themes(
 def _tokens() -> Column:
     conditions = F.coalesce("conditions", F.lit(""))
     text = F.concat_ws(" ", "study_title", "interventions", *[conditions] * _CONDITION_WEIGHT)
-    endings = F.regexp_extract_all(F.lower(conditions), F.lit(_WORD_ENDING), 0)
+    endings = F.regexp_extract_all(F.lower(conditions), F.lit(_NAME_ENDING), 0)
     marked = F.transform(endings, lambda ending: F.concat(F.lit("-"), ending))
     # Cosine distance is undefined for a zero vector, so all trials share one token. Being
     # universal, it gets next to no weight.

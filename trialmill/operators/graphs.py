@@ -66,7 +66,7 @@ def communities(links: DataFrame, min_improvement: float = 0.005) -> DataFrame:
 
     In every pass each group picks the neighbour whose merger would raise modularity most. Passes
     go on while modularity rises by ``min_improvement``. Groups merge only along links, so each
-    community is connected, and nothing is random.
+    community is connected. The same links always give the same communities.
     """
     links = materialize(links)
     groups, size = materialize_with_size(_group_totals(links))
@@ -75,7 +75,7 @@ def communities(links: DataFrame, min_improvement: float = 0.005) -> DataFrame:
     merges = []
     improvement = min_improvement
     while total_strength and improvement >= min_improvement:
-        merge = _merge_by_modularity_gain(links, groups, size, total_strength)
+        merge = _grant(_best_neighbours(links, groups, size, total_strength), seed=len(merges))
         merged = merge.relabel(links, "a", "b").groupBy(F.least("a", "b"), F.greatest("a", "b"))
         links = materialize(merged.sum("weight").toDF("a", "b", "weight"))
         groups, size = materialize_with_size(_group_totals(links))
@@ -105,10 +105,13 @@ def _strength_and_modularity(groups: DataFrame) -> tuple[int, float]:
     return (total, inside / total - int(squares) / total**2) if total else (0, 0.0)
 
 
-def _merge_by_modularity_gain(
+def _best_neighbours(
     links: DataFrame, groups: DataFrame, groups_size: int, total_strength: int
-) -> _Merge:
-    """A group joins its best neighbour if that one is stronger and does not itself move."""
+) -> DataFrame:
+    """Each group ``a`` that could gain from a merger, and the group ``b`` it wants to join.
+
+    That is its best neighbour if the neighbour is stronger, and otherwise the group itself.
+    """
     between = _both_ways(links.where(F.col("a") != F.col("b")))
     for end in "ab":
         strengths = groups.select("a", "strength").toDF(end, f"strength_{end}")
@@ -116,16 +119,27 @@ def _merge_by_modularity_gain(
     expected = F.col("strength_a").cast("double") * F.col("strength_b") / total_strength
     own_rank = F.struct(F.col("strength_a").alias("strength_b"), F.col("a").alias("b"))
     is_stronger = F.struct("best.strength_b", "best.b") > own_rank
-    wishes, size = materialize_with_size(
+    return (
         between.withColumn("gain", F.col("weight") - expected)
         .where(F.col("gain") > 0)
         .groupBy("a", "strength_a")
         .agg(F.max(F.struct("gain", "strength_b", "b")).alias("best"))
         .select("a", F.when(is_stronger, F.col("best.b")).otherwise(F.col("a")).alias("b"))
     )
-    two_steps = prepare_lookups(wishes, ["b"], size)(wishes.toDF("b", "c"))
-    leader = F.when(F.col("b") == F.col("c"), F.col("b")).otherwise(F.col("a"))
-    return _Merge(two_steps.select("a", leader).toDF("node", "leader"), size)
+
+
+def _grant(wishes: DataFrame, seed: int) -> _Merge:
+    """Let a group join the one it wants only if that one stays, so that chains do not collapse.
+
+    Deep inside a chain of wishes nobody wants to stay, so a hashed coin decides who does.
+    """
+    wishes, size = materialize_with_size(wishes)
+    chains = prepare_lookups(wishes, ["b"], size)(wishes.toDF("b", "c"))
+    chains = prepare_lookups(chains, ["c"], size)(wishes.toDF("c", "d"))
+    a, b, c, d = map(F.col, "abcd")
+    wins_toss = (F.xxhash64(F.lit(seed), a) > 0) & (F.xxhash64(F.lit(seed), b) <= 0)
+    leader = F.when((b == c) | ((c != d) & wins_toss), b).otherwise(a)
+    return _Merge(chains.select(a, leader).toDF("node", "leader"), size)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

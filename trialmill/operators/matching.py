@@ -125,13 +125,18 @@ def one_letter_links(rows: DataFrame, identity: str, text: str) -> DataFrame:
     lost a letter at the same place differ by a substitution; all texts filed with an intact one
     differ from it by an insertion. The alphabet limits how many share a file.
     """
-    letters = rows.select(identity, text, F.posexplode(F.split(text, "")).alias("place", "letter"))
+    # An ASCII letter is one byte, and bytes can be cut without counting the characters before.
+    encoded = rows.select(identity, F.col(text).cast("binary").alias("bytes"))
     place = F.col("place")
-    shortened = letters.where(F.col("letter").between("a", "z") | F.col("letter").between("A", "Z"))
-    remainder = F.concat(F.left(text, place), F.substr(text, place + 2))
-    filed = shortened.select(identity, fingerprint(remainder).alias("form"), place).unionByName(
-        rows.select(identity, fingerprint(text).alias("form")), allowMissingColumns=True
+    letter = F.substr("bytes", place, F.lit(1))
+    remainder = F.concat(F.substr("bytes", F.lit(1), place - 1), F.substr("bytes", place + 1))
+    shortened = (
+        encoded.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("bytes"))))
+        .where(letter.between(b"a", b"z") | letter.between(b"A", b"Z"))
+        .select(identity, fingerprint(remainder).alias("form"), place)
     )
+    whole = encoded.select(identity, fingerprint("bytes").alias("form"))
+    filed = shortened.unionByName(whole, allowMissingColumns=True)
     intact = F.min(F.when(place.isNull(), F.col(identity))).over(Window.partitionBy("form"))
     same_place = F.min(identity).over(Window.partitionBy("form", "place"))
     links = filed.select(F.col(identity).alias("a"), F.coalesce(intact, same_place).alias("b"))

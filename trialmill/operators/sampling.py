@@ -13,7 +13,7 @@ from trialmill.operators.joins import lookup_join
 # The top 16 bits of a row's ticket name its block, which is 1/65,536 of its stratum.
 _TICKET_BITS_WITHIN_BLOCK = 48
 
-_RESAMPLES_PER_TASK = 500
+_RESAMPLES_PER_TASK = 1000
 
 
 def stratified_sample(
@@ -52,7 +52,7 @@ def bootstrap_mean_interval(
     key: str,
     value: str,
     confidence: float = 0.95,
-    resamples: int = 4000,
+    resamples: int = 10_000,
     seed: int = 0,
 ) -> DataFrame:
     """The percentile bootstrap interval, ``ci_low`` to ``ci_high``, of each key's mean.

@@ -1,13 +1,12 @@
 """The interventions that trials try most often."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialmill.functions.lists import distinct_items, split_list
 from trialmill.functions.text import label_and_value
 from trialmill.operators.frequency import top_per_group
-from trialmill.operators.joins import lookup_join
-from trialmill.plans.trials import condition_counts, each_trial_once, trial_conditions
+from trialmill.plans.trials import each_trial_once, trial_conditions
 
 
 def top_by_kind(trials: DataFrame, k: int) -> DataFrame:
@@ -27,16 +26,21 @@ def top_by_kind(trials: DataFrame, k: int) -> DataFrame:
 def top_per_condition(trials: DataFrame, k: int, min_trials: int) -> DataFrame:
     """The k commonest interventions of each well-studied condition, and their share of its trials.
 
-    Rare conditions are dropped before a trial's conditions meet its interventions.
+    Every trial is given one more intervention, the empty one. It ranks first and its count is the
+    condition's total, which saves a second scan and a join on the condition.
     """
-    studied = condition_counts(trials).where(F.col("trial_count") >= min_trials)
-    listed = trial_conditions(trials, "interventions")
+    tried = F.array_prepend(distinct_items(F.coalesce("interventions", F.lit(""))), "")
     counts = (
-        lookup_join(listed, studied.toDF("condition", "total"), ["condition"])
-        .withColumn("intervention", F.explode(distinct_items("interventions")))
-        .groupBy("condition", "total", "intervention")
+        trial_conditions(trials, "interventions")
+        .withColumn("intervention", F.explode(tried))
+        .groupBy("condition", "intervention")
         .agg(F.count("*").alias("trial_count"))
     )
-    share = (F.col("trial_count") / F.col("total")).alias("share")
-    ranked = top_per_group(counts, "condition", "intervention", "trial_count", k)
-    return ranked.select("condition", "intervention", "rank", "trial_count", share)
+    total = F.first("trial_count").over(Window.partitionBy("condition").orderBy("rank"))
+    return (
+        top_per_group(counts, "condition", "intervention", "trial_count", k + 1)
+        .withColumn("total", total)
+        .where((F.col("rank") > 1) & (F.col("total") >= min_trials))
+        .withColumns({"rank": F.col("rank") - 1, "share": F.col("trial_count") / F.col("total")})
+        .select("condition", "intervention", "rank", "trial_count", "share")
+    )

@@ -14,6 +14,11 @@ SHIFTS = (1, -1, 2, -2, 3, -3)
 RECOVERED_COLUMNS = TRIAL_COLUMNS[TRIAL_COLUMNS.index("enrollment") :]
 
 
+def code_list(allowed: DataFrame, name: str) -> DataFrame:
+    """The values allowed in one column, under that column's name."""
+    return allowed.where(F.col("column_name") == name).select(F.col("allowed_value").alias(name))
+
+
 def unlisted_values(raw: DataFrame, allowed: DataFrame) -> DataFrame:
     """Each category value that its code list lacks, with its likely cause and where it occurs.
 
@@ -47,8 +52,7 @@ def realign(raw: DataFrame, allowed: DataFrame) -> DataFrame:
 
     Fields that slid off the end of the record are lost and come back as null.
     """
-    types = allowed.where(F.col("column_name") == "study_type")
-    types = types.select(F.col("allowed_value").alias("study_type"))
+    types = code_list(allowed, "study_type")
     readings = [
         F.struct(
             F.lit(-rank).alias("preference"),

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialmill.operators.profiling import text_profile
 from trialmill.operators.sampling import stratified_sample
-from trialmill.plans.quality import alignment, audits
+from trialmill.plans.quality import alignment, audits, curation
 from trialmill.plans.trials import EXPORT_DAY, each_trial_once
 from trialmill.sources.tables import TEXT_COLUMNS, read_table, read_trials
 from trialmill.storage.scratch import materialize
+from trialmill.storage.versioned import output_folder
 
 
 def misaligned_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +47,13 @@ def duplicate_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_registrations(read_trials(spark, data_dir))
 
 
+def curated_trials(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store one clean row per study, with shifted fields moved back and misspelt codes mended."""
+    allowed = read_table(spark, data_dir, "allowed_values")
+    studies = curation.curate(read_trials(spark, data_dir), allowed)
+    return output_folder(spark, output_dir).publish("curated_trials", studies)
+
+
 def stratified_trial_sample(
     spark: SparkSession, data_dir: str, one_in: int = 50, seed: int = 0
 ) -> DataFrame:

@@ -1,0 +1,45 @@
+WITH codes AS (
+    SELECT column_name || '=' || allowed_value FROM allowed_values
+), shifted AS (
+    SELECT DISTINCT *,
+        [interventions, sponsor, collaborators, enrollment, funder_type, study_type, study_design,
+         start_date, completion_date] AS near,
+        CASE WHEN 'study_type=' || study_type IN (FROM codes) THEN 0
+             WHEN 'study_type=' || study_design IN (FROM codes) THEN 1
+             WHEN 'study_type=' || funder_type IN (FROM codes) THEN -1
+             WHEN 'study_type=' || start_date IN (FROM codes) THEN 2
+             WHEN 'study_type=' || enrollment IN (FROM codes) THEN -2
+             WHEN 'study_type=' || completion_date IN (FROM codes) THEN 3
+             WHEN 'study_type=' || collaborators IN (FROM codes) THEN -3
+             ELSE 0
+        END AS shift
+    FROM trials
+), moved AS (
+    SELECT * EXCLUDE (near) REPLACE (
+        upper(trim(study_status, ' ')) AS study_status, near[4 + shift] AS enrollment,
+        upper(trim(near[5 + shift], ' ')) AS funder_type,
+        upper(trim(near[6 + shift], ' ')) AS study_type, near[7 + shift] AS study_design,
+        near[8 + shift] AS start_date, near[9 + shift] AS completion_date)
+    FROM shifted
+), mended AS (
+    SELECT * REPLACE (
+        if('study_status=' || study_status IN (FROM codes), study_status, NULL) AS study_status,
+        if('funder_type=' || funder_type IN (FROM codes), funder_type, NULL) AS funder_type,
+        if('study_type=' || study_type IN (FROM codes), study_type, NULL) AS study_type,
+        TRY_CAST(regexp_extract(enrollment, '^[\t-\r ]*([+-]?[0-9]+)(\.[0-9]*)?[\t-\r ]*$', 1)
+                 AS INT) AS enrollment,
+        if(start_date SIMILAR TO '[0-9]{4}(-[0-9]{2}){1,2}' AND start_date > '0001',
+           TRY_CAST(left(start_date || '-01', 10) AS DATE), NULL) AS start_date,
+        if(completion_date SIMILAR TO '[0-9]{4}(-[0-9]{2}){1,2}' AND completion_date > '0001',
+           TRY_CAST(left(completion_date || '-01', 10) AS DATE), NULL) AS completion_date),
+        regexp_replace(lower(trim(study_title, ' ')), ' +', ' ', 'g') AS title,
+        regexp_replace(lower(trim(sponsor, ' ')), ' +', ' ', 'g') AS leader
+    FROM moved
+)
+SELECT * EXCLUDE (title, leader), count(*) OVER study AS registrations
+FROM mended
+WINDOW study AS (
+    PARTITION BY title, leader, start_date,
+        if(title <> '' AND leader <> '' AND start_date IS NOT NULL, NULL, trial_id)
+)
+QUALIFY trial_id = min(trial_id) OVER study

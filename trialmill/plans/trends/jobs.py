@@ -20,6 +20,13 @@ def diabetes_trend_growth(
     return topics.trend_growth(clean(read_trials(spark, data_dir)), keyword)
 
 
+def diabetes_matching_sensitivity(
+    spark: SparkSession, data_dir: str, keyword: str = DEFAULT_KEYWORD
+) -> DataFrame:
+    """Show how the diabetes trend depends on case, word boundaries and the status's spelling."""
+    return topics.matching_sensitivity(clean(read_trials(spark, data_dir)), keyword)
+
+
 def diabetes_start_cohorts(
     spark: SparkSession, data_dir: str, keyword: str = DEFAULT_KEYWORD
 ) -> DataFrame:

@@ -1,13 +1,13 @@
 """Yearly trends of the topics that keywords pick out. Repeated clean rows count each time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialmill.functions.text import mentions
+from trialmill.functions.text import mentions, words
 from trialmill.operators.matching import keyword_hits
 from trialmill.operators.series import fill_gaps
 from trialmill.plans.analysis.questions import yearly_trend
-from trialmill.plans.trials import STOPPED_EARLY, has_status
+from trialmill.plans.trials import COMPLETED, STOPPED_EARLY, has_status
 
 _MOVING_AVERAGE_YEARS = 3
 
@@ -49,6 +49,32 @@ def trend_growth(trials: DataFrame, keyword: str) -> DataFrame:
     )
 
 
+def matching_sensitivity(trials: DataFrame, keyword: str) -> DataFrame:
+    """A keyword's yearly ``study_count``, and what stricter or looser matching would count.
+
+    ``usual_case`` wants the keyword in lower case or capitalised, ``whole_word`` refuses it inside
+    a longer word, and ``any_status_spelling`` accepts the status in any case and with outer spaces.
+    """
+
+    def spaced(text: Column) -> Column:
+        return F.concat(F.lit(" "), F.array_join(words(text), " "), F.lit(" "))
+
+    conditions = F.col("conditions")
+    in_usual_case = conditions.contains(keyword.lower()) | conditions.contains(keyword.capitalize())
+    as_whole_word = spaced(conditions).contains(spaced(F.lit(keyword)))
+    return (
+        trials.where(mentions(conditions, keyword) & (F.upper(F.trim("study_status")) == COMPLETED))
+        .dropna(subset="completion_date")
+        .groupBy(F.year("completion_date").alias("year"))
+        .agg(
+            F.count_if(has_status()).alias("study_count"),
+            F.count_if(has_status() & in_usual_case).alias("usual_case"),
+            F.count_if(has_status() & as_whole_word).alias("whole_word"),
+            F.count("*").alias("any_status_spelling"),
+        )
+    )
+
+
 def start_cohorts(trials: DataFrame, keyword: str) -> DataFrame:
     """What became of each start year's studies about a keyword, and their share of all starts."""
     on_topic = F.col("on_topic")

@@ -21,6 +21,8 @@ from trialmill.storage.scratch import materialize
 # A quote is escaped by doubling it. Backslash and NUL, the parser's default escapes, are data.
 DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+# A record runs up to the first LF or CRLF outside a quoted field. Quoting starts only where a field
+# does. The quantifiers are possessive, so that a field of any length needs no stack.
 _QUOTED_FIELD = r'(?<![^,\n\uFEFF])"(?:[^"]++|"")*+"'
 _RECORD = rf'(?:{_QUOTED_FIELD}|[^"\r\n]++|\r(?!\n)|")++'
 
@@ -31,17 +33,27 @@ _LINES_PER_CHUNK = 256
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, infer_types: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: str | None = None,
+    infer_types: bool = False,
+    **dialect: str,
 ) -> DataFrame:
     """Read a CSV file, folder or glob with a header line, keeping every record.
 
     Without a declared schema the columns are named by the header. They are then text, unless
     ``infer_types`` pays for a further scan. Raises ``FileNotFoundError`` if there are no files.
+
+    Files in another ``dialect``, such as ``sep=";"`` or backslash escapes, go to Spark's reader.
     """
+    reader = spark.read.options(
+        header=True, multiLine=True, inferSchema=infer_types, recursiveFileLookup=True
+    )
+    if dialect:
+        return reader.options(**{"escape": '"', **dialect}).csv(str(path), schema=schema)
     records = read_records(spark, path)
     if schema is None:
-        reader = spark.read.options(header=True, multiLine=True, inferSchema=infer_types, **DIALECT)
-        schema = reader.csv(str(path), recursiveFileLookup=True).schema.toDDL()
+        schema = reader.options(**DIALECT).csv(str(path)).schema.toDDL()
         if not schema:
             raise ValueError(f"The files in {path} are empty, so they name no columns")
     return records.select(parse_record("record", schema).alias("fields")).select("fields.*")
@@ -155,10 +167,14 @@ def _text_numbers(chunks: DataFrame) -> DataFrame:
     in_file_order = partial(with_running_total, keys=["file"], block="block", order=["chunk"])
     flips, text_no = F.col("flips"), F.col("tail_text_no")
     starts_quoted = (F.col("flips_so_far") - flips) % 2 == 1
-    outline = in_file_order(chunks.drop("head", "tail"), "flips_so_far", flips)
+    outline = chunks.drop("head", "tail")
+    outline = in_file_order(outline, "flips_so_far", flips, grand_total="flips_in_file")
     outline = in_file_order(outline, "tail_text_no", (~starts_quoted | (flips > 0)).cast("int"))
     head_text_no = text_no - (starts_quoted & (flips > 0)).cast("int")
-    return outline.select("chunk", head_text_no.alias("head_text_no"), text_no)
+    # After a quote that is never closed, every later cut in the file would be misplaced.
+    unclosed = F.raise_error(F.concat(F.lit("A quoted field is never closed in "), "file"))
+    checked = F.when(F.col("flips_in_file") % 2 == 0, head_text_no).otherwise(unclosed)
+    return outline.select("chunk", checked.alias("head_text_no"), text_no)
 
 
 def write_files(files: DataFrame, identity: str, folder: str, text: str = "csv_text") -> None:

@@ -10,11 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from trialmill.storage.versioned import VersionedFolder
 
 # State grows with the number of keys ever seen, so it is kept on disk and saved incrementally.
+# Counting its rows would cost a second lookup for every write.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
