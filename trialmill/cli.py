@@ -3,6 +3,7 @@
 import argparse
 import datetime
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -57,6 +58,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     arguments = vars(parser.parse_args(argv))
     job, save, show = (arguments.pop(name) for name in ("job", "save", "show"))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("trialmill").setLevel(logging.INFO)
     try:
         result: DataFrame = job(build_session(), **arguments)
         if save:

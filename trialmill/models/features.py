@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from trialmill.functions.lists import distinct_items, split_list
-from trialmill.functions.text import WORD, normalized
+from trialmill.functions.text import WORD, normalized, null_if_empty
 
 
 def tagged(tag: str, items: Column) -> Column:
@@ -30,7 +30,8 @@ def magnitude(tag: str, number: Column) -> Column:
 def text_tokens(*names: str) -> Column:
     """All words of these columns, over their whole length, and which of the columns are missing."""
     all_words = F.regexp_extract_all(F.lower(F.concat_ws(" ", *names)), F.lit(WORD), 0)
-    return F.concat(all_words, *(category(f"no_{name}", F.isnull(name)) for name in names))
+    missing = (category(f"no_{name}", F.isnull(null_if_empty(F.trim(name)))) for name in names)
+    return F.concat(all_words, *missing)
 
 
 def registration_tokens() -> Column:

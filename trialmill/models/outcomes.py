@@ -1,13 +1,11 @@
 """Predicting how a trial will go from what is known when it starts. Inputs are clean rows."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmill.functions.numbers import non_negative
-from trialmill.models import training
 from trialmill.models.features import magnitude, registration_tokens
-from trialmill.models.training import is_held_out
+from trialmill.models.training import Examples, is_held_out, load_model, probability, publish_model
 from trialmill.plans.trials import (
     STOPPED_EARLY,
     clean,
@@ -17,7 +15,6 @@ from trialmill.plans.trials import (
     runs_forward,
 )
 from trialmill.sources.tables import TEXT_COLUMNS, read_trials
-from trialmill.storage.scratch import materialize
 from trialmill.storage.versioned import VersionedFolder
 
 DURATION_MODEL = "duration_model"
@@ -33,20 +30,24 @@ def train_duration_model(trials: DataFrame, folder: VersionedFolder) -> DataFram
     It is fitted to the logarithm, so it predicts a typical length that the tail cannot pull up.
     """
     finished = each_trial_once(trials.where(has_status()), *TEXT_COLUMNS).where(runs_forward())
-    examples = materialize(finished.select("trial_id", duration(), _duration_tokens()))
-    model = training.fit_regressor(examples.where(~is_held_out()), F.log1p("duration"), _SHRINKAGE)
-    training.publish_model(model, folder, DURATION_MODEL)
-    return _with_predicted_duration(model, examples.where(is_held_out()))
+    described = finished.select("trial_id", duration(), _duration_tokens())
+    examples = Examples(described, trials.count(), _SHRINKAGE)
+    model = examples.fit_regressor(F.log1p("duration"), where=~is_held_out())
+    publish_model(model, folder, DURATION_MODEL)
+    held_out = examples.predict(model).where(is_held_out())
+    return held_out.select("trial_id", "duration", _predicted_duration())
 
 
 def train_early_stop_model(trials: DataFrame, folder: VersionedFolder) -> DataFrame:
     """Learn which ended trials stopped early, publish the model, and score the held-out ones."""
     stopped = F.col("study_status").isin(*STOPPED_EARLY)
     ended = each_trial_once(trials.where(has_status() | stopped), *TEXT_COLUMNS)
-    examples = materialize(ended.select("trial_id", stopped.alias("stopped"), _early_stop_tokens()))
-    model = training.fit_classifier(examples.where(~is_held_out()), F.col("stopped"), _SHRINKAGE)
-    training.publish_model(model, folder, EARLY_STOP_MODEL)
-    return training.with_probability(model, examples.where(is_held_out()), "risk")
+    described = ended.select("trial_id", stopped.alias("stopped"), _early_stop_tokens())
+    examples = Examples(described, trials.count(), _SHRINKAGE)
+    model = examples.fit_classifier(F.col("stopped"), where=~is_held_out())
+    publish_model(model, folder, EARLY_STOP_MODEL)
+    held_out = examples.predict(model).where(is_held_out())
+    return held_out.select("trial_id", "stopped", probability().alias("risk"))
 
 
 def score_trials(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
@@ -56,16 +57,18 @@ def score_trials(spark: SparkSession, data_dir: str, model_dir: str) -> DataFram
 
 def with_predictions(trials: DataFrame, folder: VersionedFolder) -> DataFrame:
     """Each trial's ``predicted_duration``, ``risk`` or both, by the models that are published."""
-    published = folder.snapshot()
-    if DURATION_MODEL not in published and EARLY_STOP_MODEL not in published:
+    inputs_and_outputs = {
+        DURATION_MODEL: (_duration_tokens(), _predicted_duration()),
+        EARLY_STOP_MODEL: (_early_stop_tokens(), probability().alias("risk")),
+    }
+    published = [name for name in inputs_and_outputs if name in folder.snapshot()]
+    if not published:
         raise FileNotFoundError(f"No model has been published in {folder.path}")
     scored = each_trial_once(trials, *TEXT_COLUMNS)
-    if DURATION_MODEL in published:
-        model = training.load_model(folder, DURATION_MODEL)
-        scored = _with_predicted_duration(model, scored.select("*", _duration_tokens()))
-    if EARLY_STOP_MODEL in published:
-        model = training.load_model(folder, EARLY_STOP_MODEL)
-        scored = training.with_probability(model, scored.select("*", _early_stop_tokens()), "risk")
+    for name in published:
+        tokens, output = inputs_and_outputs[name]
+        predicted = load_model(folder, name).transform(scored.select("*", tokens))
+        scored = predicted.select(*scored.columns, output)
     return scored.drop(*TEXT_COLUMNS)
 
 
@@ -79,6 +82,5 @@ def _early_stop_tokens() -> Column:
     return registration_tokens().alias("tokens")
 
 
-def _with_predicted_duration(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    months = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_duration")
-    return model.transform(rows).select(*rows.columns, months).drop("tokens")
+def _predicted_duration() -> Column:
+    return F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_duration")

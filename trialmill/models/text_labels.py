@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from trialmill.functions.text import mentions
 from trialmill.models.features import text_tokens
-from trialmill.models.training import fit_classifier, is_held_out, with_probability
+from trialmill.models.training import Examples, is_held_out, probability
 from trialmill.plans.quality.alignment import code_list
 from trialmill.plans.trials import each_trial_once
-from trialmill.storage.scratch import materialize
 
 INTERVENTIONAL = "INTERVENTIONAL"
 OBSERVATIONAL = "OBSERVATIONAL"
@@ -22,17 +21,17 @@ def impute_types(trials: DataFrame, allowed: DataFrame) -> DataFrame:
     valid = code_list(allowed, "study_type").withColumn("is_valid", F.lit(True))
     known = F.when(F.col("study_type").isin(INTERVENTIONAL, OBSERVATIONAL), F.col("study_type"))
     is_known = F.col("known_type").isNotNull()
-    examples = materialize(
+    described = (
         each_trial_once(trials, "study_type", known.alias("known_type"), "conditions", *_PROSE)
         .join(valid, "study_type", "left")
         .where(is_known | F.col("is_valid").isNull())
         .select("trial_id", "known_type", text_tokens("conditions", *_PROSE).alias("tokens"))
     )
     teaches = is_known & ~is_held_out()
-    is_observational = F.col("known_type") == OBSERVATIONAL
-    model = fit_classifier(examples.where(teaches), is_observational, _SHRINKAGE)
-    predicted = F.when(F.col("chance") > 0.5, OBSERVATIONAL).otherwise(INTERVENTIONAL)
-    scored = with_probability(model, examples.where(~teaches), "chance")
+    examples = Examples(described, trials.count(), _SHRINKAGE)
+    model = examples.fit_classifier(F.col("known_type") == OBSERVATIONAL, where=teaches)
+    predicted = F.when(probability() > 0.5, OBSERVATIONAL).otherwise(INTERVENTIONAL)
+    scored = examples.predict(model).where(~teaches)
     return scored.select("trial_id", "known_type", predicted.alias("predicted_type"))
 
 
@@ -42,7 +41,8 @@ def score_topic(trials: DataFrame, keyword: str) -> DataFrame:
     A high ``score`` without ``has_keyword`` marks a trial that a keyword search probably misses.
     """
     has_keyword = F.coalesce(mentions("conditions", keyword), F.lit(False)).alias("has_keyword")
-    described = each_trial_once(trials, has_keyword, *_PROSE)
-    examples = materialize(described.withColumn("tokens", text_tokens(*_PROSE)).drop(*_PROSE))
-    model = fit_classifier(examples.where(~is_held_out()), F.col("has_keyword"), _SHRINKAGE)
-    return with_probability(model, examples, "score")
+    labelled = each_trial_once(trials, has_keyword, *_PROSE)
+    described = labelled.withColumn("tokens", text_tokens(*_PROSE)).drop(*_PROSE)
+    examples = Examples(described, trials.count(), _SHRINKAGE)
+    model = examples.fit_classifier(F.col("has_keyword"), where=~is_held_out())
+    return examples.predict(model).select("trial_id", "has_keyword", probability().alias("score"))

@@ -4,7 +4,7 @@ Hashing needs no vocabulary, so a model's size has a fixed limit for any amount
 that training never saw do no harm.
 """
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.operators.partitioning import one_row
+from trialmill.storage.scratch import materialize
 from trialmill.storage.versioned import VersionedFolder
 
 HELD_OUT_ONE_IN = 5
 
-# A model gets about as many weights as it has examples, within these powers of two.
+# A model gets about as many weights as the registry has rows, within these powers of two.
 _MIN_HASH_BITS = 14
 _MAX_HASH_BITS = 20
 
@@ -29,34 +30,50 @@ def is_held_out() -> Column:
     return F.col("trial_id") % HELD_OUT_ONE_IN == 0
 
 
-def fit_classifier(examples: DataFrame, label: Column, shrinkage: float) -> PipelineModel:
-    """A logistic regression for a true-or-false label."""
-    return _fit(LogisticRegression(family="binomial"), examples, label, shrinkage)
-
-
-def fit_regressor(examples: DataFrame, label: Column, shrinkage: float) -> PipelineModel:
-    """A ridge regression for a numeric label."""
-    return _fit(LinearRegression(solver="l-bfgs"), examples, label, shrinkage)
-
-
-def _fit(learner: Estimator, examples: DataFrame, label: Column, shrinkage: float) -> PipelineModel:
-    """``shrinkage`` is a fixed pull of each weight towards zero, which more examples outweigh."""
-    # Two examples without tokens keep the fit defined when all labels agree or there are none.
-    neutral = one_row(examples.sparkSession).select(
-        F.array().cast("array<string>"), F.explode(F.lit([0.0, 1.0]))
-    )
-    labelled = examples.select("tokens", label.cast("double").alias("label")).union(neutral)
-    count = labelled.count()
-    bits = min(max(count.bit_length() - 1, _MIN_HASH_BITS), _MAX_HASH_BITS)
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**bits, binary=True)
-    learner.setParams(regParam=shrinkage / count, standardization=False, maxIter=_MAX_ITERATIONS)
-    return Pipeline(stages=[hashing, learner]).fit(labelled)
-
-
-def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-    """Replace the tokens by a classifier's probability that the label is true."""
-    probability = vector_to_array(F.col("probability"))[1].alias(name)
-    return model.transform(rows).select(*rows.columns, probability).drop("tokens")
+class Examples:
+    """Rows whose tokens are hashed and stored once, for all passes of training and for scoring.
+
+    ``shrinkage`` is a fixed pull of each weight towards zero, which more examples outweigh.
+    """
+
+    def __init__(self, described: DataFrame, registry_rows: int, shrinkage: float):
+        bits = min(max(registry_rows.bit_length() - 1, _MIN_HASH_BITS), _MAX_HASH_BITS)
+        self._hashing = HashingTF(
+            inputCol="tokens", outputCol="features", numFeatures=2**bits, binary=True
+        )
+        self._rows = materialize(self._hashing.transform(described).drop("tokens"))
+        self._shrinkage = shrinkage
+
+    def fit_classifier(self, label: Column, where: Column) -> PipelineModel:
+        """A logistic regression from tokens to a true-or-false label."""
+        return self._fit(LogisticRegression(family="binomial"), label, where)
+
+    def fit_regressor(self, label: Column, where: Column) -> PipelineModel:
+        """A ridge regression from tokens to a numeric label."""
+        return self._fit(LinearRegression(solver="l-bfgs"), label, where)
+
+    def predict(self, model: PipelineModel) -> DataFrame:
+        """These rows with the output of a model that was fitted to some of them."""
+        return model.stages[-1].transform(self._rows)
+
+    def _fit(self, learner: Estimator, label: Column, where: Column) -> PipelineModel:
+        # Two examples without tokens keep the fit defined when all labels agree or there are none.
+        no_tokens = F.array().cast("array<string>")
+        blank = one_row(self._rows.sparkSession).withColumn("tokens", no_tokens)
+        neutral = self._hashing.transform(blank).select("features", F.explode(F.lit([0.0, 1.0])))
+        chosen = self._rows.where(where).select("features", label.cast("double").alias("label"))
+        labelled = chosen.union(neutral)
+        learner.setParams(
+            regParam=self._shrinkage / labelled.count(),
+            standardization=False,
+            maxIter=_MAX_ITERATIONS,
+        )
+        return PipelineModel([self._hashing, learner.fit(labelled)])
+
+
+def probability() -> Column:
+    """From a classifier's output, the probability that the label is true."""
+    return vector_to_array(F.col("probability"))[1]
 
 
 def publish_model(model: PipelineModel, folder: VersionedFolder, name: str) -> None:

@@ -5,6 +5,7 @@ same leader merge, and the smaller graph is stored for the next pass. Nodes pick
 links are relabelled by lookup joins, so a hub never gathers its neighbours in one task.
 """
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from trialmill.operators.joins import prepare_lookups
 from trialmill.storage.scratch import materialize, materialize_with_size
 
+_log = logging.getLogger(__name__)
+
 
 class _Merge(NamedTuple):
     """One contraction: the ``leader`` of each ``node`` that can still merge, and their bytes."""
@@ -35,6 +38,7 @@ def connected_components(nodes: DataFrame, node: str, links: DataFrame) -> DataF
     """
     merges = []
     while not (links := materialize(_without_repeats(links))).isEmpty():
+        _log.info("Contracting components, pass %d", len(merges) + 1)
         merges.append(_merge_around_minima(links, seed=len(merges)))
         links = merges[-1].relabel(links, "a", "b")
     return _follow(nodes.withColumn("component", F.col(node)), "component", merges)
@@ -83,6 +87,7 @@ def communities(links: DataFrame, min_improvement: float = 0.005) -> DataFrame:
         if improvement > 0:
             merges.append(merge)
             modularity += improvement
+            _log.info("Modularity is %.3f after pass %d", modularity, len(merges))
     return _follow(nodes, "community", merges)
 
 

@@ -1,5 +1,6 @@
 """Joining many rows to one row per key, when a single key may hold most of the rows."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from trialmill import settings
 from trialmill.storage.scratch import materialize, materialize_with_size
 
+_log = logging.getLogger(__name__)
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -28,6 +31,7 @@ def prepare_lookups(
     if lookup_bytes <= settings.BROADCAST_BYTES.of(rows.sparkSession):
         return lambda lookup: join_null_safe(rows, F.broadcast(lookup), keys, how)
 
+    _log.info("Salting the join on %s: %d bytes are too many to broadcast", keys, lookup_bytes)
     busy = _busy_keys(rows, keys)
     spread = F.coalesce("_spread", F.lit(1))
 

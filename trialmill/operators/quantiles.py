@@ -13,6 +13,8 @@ _BLOCK_BITS = 16
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per key and non-null value, with the number of its rows as ``weight``."""
+    # Nulls are dropped by their count. Spark would push a null filter down to the scan, and so
+    # compute the value twice for every row.
     counts = rows.groupBy(*keys, value).agg(F.count(value).alias("weight"))
     return counts.where(F.col("weight") > 0)
 

@@ -68,13 +68,13 @@ def estimated_variety(trials: DataFrame) -> DataFrame:
     so_far = F.hll_union_agg("sketch").over(Window.orderBy("start_year"))
     return (
         trials.select(F.year("start_date").alias("start_year"), "conditions")
-        .dropna(subset="start_year")
         .select("start_year", listed)
         .groupBy("start_year")
         .agg(
-            F.count_if(F.col("index") == 0).alias("row_count"),
+            F.count(F.when(F.col("index") == 0, F.col("start_year"))).alias("row_count"),
             F.hll_sketch_agg("condition", _SKETCH_BITS).alias("sketch"),
         )
+        .where(F.col("row_count") > 0)
         .select(
             "start_year",
             "row_count",

@@ -8,13 +8,14 @@ from trialmill.operators.matching import keyword_hits
 from trialmill.operators.series import fill_gaps
 from trialmill.plans.analysis.questions import yearly_trend
 from trialmill.plans.trials import COMPLETED, STOPPED_EARLY, has_status
+from trialmill.storage.scratch import materialize
 
 _MOVING_AVERAGE_YEARS = 3
 
 
 def watch_list_trends(trials: DataFrame, keywords: DataFrame) -> DataFrame:
     """Completed studies per watched topic and year, and their share of all completed that year."""
-    texts = (
+    texts = materialize(
         trials.where(has_status())
         .groupBy(F.year("completion_date").alias("year"), "conditions")
         .agg(F.count("*").alias("rows"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from trialmill.storage.filesystem import SharedPath
 from trialmill.storage.scratch import scratch_path
 
+_log = logging.getLogger(__name__)
+
 
 class Snapshot:
     """The named Parquet tables of one version."""
@@ -100,6 +103,7 @@ class VersionedFolder:
         draft = Draft(self._spark, self.path, self.snapshot(newest).tables)
         yield draft
         self._listing(newest + 1).create_text(json.dumps(draft.tables))
+        _log.info("Published version %d of %s", newest + 1, self.path)
 
     def create_missing(self, schemas: Mapping[str, StructType]) -> None:
         """Publish, without rows, those of the named tables that do not exist yet."""
