@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests import registries
 from tests.comparison import assert_same_rows, rows_of
 from trialmill import settings
+from trialmill.plans.ingest.jobs import load_registry_csv
 from trialmill.plans.steps.jobs import inferred_download_schema
 from trialmill.sources.csv_files import field_count, read_csv, split_records
 from trialmill.sources.exports import read_export
@@ -122,6 +123,15 @@ def test_one_stray_value_makes_an_inferred_column_text(spark, tmp_path):
     assert expected < set(found)
 
 
+def test_a_torn_download_does_not_harm_the_others(spark, tmp_path):
+    sound = registries.csv_text([[1, 'a "b"\nc']], quote_all=True)
+    texts = [sound, registries.csv_text([]) + '\n2,"torn', "\r\n\n" + sound, "", sound + "\n"]
+    files = [{"file_id": number, "csv_text": text} for number, text in enumerate(texts)]
+    loaded = load_registry_csv(spark, registries.write(tmp_path, export_files=files))
+    assert rows_of(loaded.where("trial_id = 1").select("study_title")) == [('a "b"\nc',)] * 3
+    assert loaded.count() == 4
+
+
 def test_missing_input_is_an_error_but_an_empty_file_is_not(spark, tmp_path):
     for path in (tmp_path / "absent.csv", tmp_path / "*.csv", tmp_path):
         with pytest.raises(FileNotFoundError, match="No CSV file"):

@@ -24,12 +24,19 @@ def trials(spark, sample_dir):
     return set(with_duration_and_year(spark, sample_dir).collect())
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def either_registry(spark, request):
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    return data_dir, set(with_duration_and_year(spark, data_dir).collect())
+
+
 def area_under_curve(truth: pd.Series, score: pd.Series) -> float:
     positives, negatives = truth.sum(), (~truth).sum()
     return (score.rank()[truth].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-def test_regression_equals_a_direct_fit(spark, sample_dir, trials):
+def test_regression_equals_a_direct_fit(spark, either_registry):
+    data_dir, trials = either_registry
     used = [t for t in trials if t.duration is not None and t.enrollment is not None]
     used = [t for t in used if t.enrollment >= 0]
     features = {
@@ -42,7 +49,7 @@ def test_regression_equals_a_direct_fit(spark, sample_dir, trials):
     design = np.array(list(features.values()), float).T
     solution = np.linalg.lstsq(design, np.log1p([t.duration for t in used]))[0]
     expected = [(name, value, len(used)) for name, value in zip(features, solution.tolist())]
-    assert_same_rows(jobs.duration_regression(spark, sample_dir).collect(), expected)
+    assert_same_rows(jobs.duration_regression(spark, data_dir).collect(), expected)
 
 
 def test_durations_beat_the_median_and_the_model_is_reusable(spark, sample_dir, trials, tmp_path):
@@ -112,20 +119,31 @@ def test_held_out_outcomes_do_not_affect_predictions(spark, awkward_dir, tmp_pat
         assert after[trial_id] == (value if value in LABELS else pytest.approx(value, rel=1e-4))
 
 
-def test_forecasts_beat_repeating_the_last_year(spark, sample_dir, trials):
+def completions(trials: set) -> dict[str, Counter]:
     counts = defaultdict(Counter)
     for trial in trials:
         if trial.study_status == "COMPLETED":
             for condition in items(trial.conditions):
                 counts[condition][trial.year] += 1
-    found = rows_of(jobs.forecast_condition_completions(spark, sample_dir))
+    return counts
+
+
+def test_forecasts_cover_the_well_studied_conditions(spark, either_registry):
+    data_dir, trials = either_registry
+    found = rows_of(jobs.forecast_condition_completions(spark, data_dir))
     expected = [
         (condition, year, per_year[year])
-        for condition, per_year in counts.items()
+        for condition, per_year in completions(trials).items()
         if sum(per_year[year] for year in range(2000, 2022)) >= 10
         for year in (2022, 2023, 2024)
     ]
     assert_same_rows([row[:3] for row in found], expected)
+    assert found and all(0 <= forecast < np.inf for *_, forecast in found)
+
+
+def test_forecasts_beat_repeating_the_last_year(spark, sample_dir, trials):
+    counts = completions(trials)
+    found = rows_of(jobs.forecast_condition_completions(spark, sample_dir))
     error = sum(abs(actual - forecast) for _, _, actual, forecast in found)
     assert error < 0.9 * sum(abs(actual - counts[name][2021]) for name, _, actual, _ in found)
 

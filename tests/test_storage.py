@@ -53,6 +53,15 @@ def test_tables_change_together_or_not_at_all(spark, tmp_path):
     assert folder.unused_folders() == sorted(superseded)
 
 
+def test_rows_kept_under_a_second_name_are_still_in_use(spark, tmp_path):
+    folder = VersionedFolder(spark, tmp_path)
+    with folder.next_version() as draft:
+        draft.replace("numbers", spark.range(2))
+        draft.copy("numbers", "first_numbers")
+    folder.publish("numbers", spark.range(5))
+    assert folder.read("first_numbers").count() == 2 and folder.unused_folders() == []
+
+
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
     folder = VersionedFolder(spark, tmp_path)
     with pytest.raises(FileExistsError), folder.next_version() as draft:

@@ -121,9 +121,9 @@ def same_words_links(rows: DataFrame, identity: str, text: str) -> DataFrame:
 def one_letter_links(rows: DataFrame, identity: str, text: str) -> DataFrame:
     """Links ``a`` to ``b`` that connect distinct texts one ASCII letter edit apart.
 
-    Every text is filed under itself and under each form of it with one letter removed. Texts that
-    lost a letter at the same place differ by a substitution; all texts filed with an intact one
-    differ from it by an insertion. The alphabet limits how many share a file.
+    Every text is keyed by itself and by each form of it with one letter removed. Texts that reach
+    a form by losing a letter at the same place differ by a substitution, and all that reach an
+    intact text differ from it by an insertion. The alphabet limits how many can share a form.
     """
     # An ASCII letter is one byte, and bytes can be cut without counting the characters before.
     encoded = rows.select(identity, F.col(text).cast("binary").alias("bytes"))
@@ -136,8 +136,8 @@ def one_letter_links(rows: DataFrame, identity: str, text: str) -> DataFrame:
         .select(identity, fingerprint(remainder).alias("form"), place)
     )
     whole = encoded.select(identity, fingerprint("bytes").alias("form"))
-    filed = shortened.unionByName(whole, allowMissingColumns=True)
+    forms = shortened.unionByName(whole, allowMissingColumns=True)
     intact = F.min(F.when(place.isNull(), F.col(identity))).over(Window.partitionBy("form"))
     same_place = F.min(identity).over(Window.partitionBy("form", "place"))
-    links = filed.select(F.col(identity).alias("a"), F.coalesce(intact, same_place).alias("b"))
+    links = forms.select(F.col(identity).alias("a"), F.coalesce(intact, same_place).alias("b"))
     return links.where(F.col("a") != F.col("b"))

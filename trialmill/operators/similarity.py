@@ -2,12 +2,12 @@
 
 1. Rows with equal features become one *set*. Features of only one set can never be shared, so they
    count towards its ``size`` but get no *token*.
-2. A set with few tokens is filed under each subset that is large enough to be its overlap with a
-   neighbour. Among sets with the same overlap the smallest are the most similar, so the k + 1
-   smallest sets of each file contain every best neighbour. The work is linear in the sets.
-3. A set with many tokens has too many subsets. Pairs that involve one are found by their two rarest
-   common tokens (prefix filtering; Xiao et al., 2008). The smallest sets of each such file give
-   every set a provisional k-th best, and the rest of a file is opened only where it could beat it.
+2. A set with few tokens goes into a bucket for each subset that is large enough to be its overlap
+   with a neighbour. Among sets with the same overlap the smallest are the most similar, so the
+   k + 1 smallest of each bucket contain every best neighbour. The work is linear in the sets.
+3. A set with many tokens has too many subsets. Pairs that involve one meet in the bucket of their
+   two rarest common tokens (prefix filtering; Xiao et al., 2008). A bucket's smallest sets give
+   every set a provisional k-th best, and the rest are compared only where they could beat it.
 """
 
 from dataclasses import dataclass
@@ -23,7 +23,7 @@ from trialmill.operators.partitioning import spread
 from trialmill.storage.scratch import materialize, materialize_with_size
 
 # A set with more tokens than this is "long": its subsets, over a thousand, are not listed.
-MAX_LISTED_TOKENS = 10
+_MAX_LISTED_TOKENS = 10
 
 
 def nearest_by_jaccard(
@@ -36,10 +36,9 @@ def nearest_by_jaccard(
     """
     if not 0.1 <= threshold <= 1:
         raise ValueError("The similarity threshold must lie between 0.1 and 1")
-    members = materialize(
-        rows.select(F.col(identity).alias("member"), F.sort_array(features).alias("features"))
-        .withColumn("set_key", fingerprint(F.to_json("features")))
-    ).where(F.array_size("features") > 0)
+    described = rows.select(identity, F.sort_array(features)).toDF("member", "features")
+    keyed = materialize(described.withColumn("set_key", fingerprint(F.to_json("features"))))
+    members = keyed.where(F.array_size("features") > 0)
     # k + 1 members are enough to supply k neighbours to any row, even to one of themselves.
     sets = materialize(
         _first_per(members, ["set_key"], ["member"], k + 1)
@@ -105,18 +104,17 @@ class _Search:
     threshold: float
 
     def best_matches(self) -> DataFrame:
-        prefixes = materialize(self._prefix_files())
+        prefixes = materialize(self._prefix_entries())
         keys = ["first", "second"]
-        files = materialize(self._smallest_sets(prefixes, keys))
-        sampled = self._compare(self._meet(prefixes, files, keys))
-        matches = self._keep_best(self._subset_matches().unionByName(sampled))
+        buckets = materialize(self._smallest_sets(prefixes, keys))
+        provisional = self._compare(self._meet(prefixes, buckets, keys))
+        matches = materialize(self._keep_best(self._subset_matches().unionByName(provisional)))
 
-        crowded = files.where(F.array_size("smallest") > self.k).select(*keys)
+        crowded = buckets.where(F.array_size("smallest") > self.k).select(*keys)
         if crowded.isEmpty():
             return matches
-        matches = materialize(matches)
         unseen = self._could_improve(lookup_join(prefixes, crowded, keys, "semi"), matches)
-        return self._keep_best(matches.unionByName(self._compare(unseen)))
+        return materialize(self._keep_best(matches.unionByName(self._compare(unseen))))
 
     def _subset_matches(self) -> DataFrame:
         """Matches among short sets, scored as if the subset they met under were all they share.
@@ -125,10 +123,10 @@ class _Search:
         sets that score higher did, so a score that is kept is exact.
         """
         count = F.array_size("tokens")
-        short = self.sets.where((count <= MAX_LISTED_TOKENS) & self._suffices(count))
+        short = self.sets.where((count <= _MAX_LISTED_TOKENS) & self._suffices(count))
         masks = F.sequence(F.lit(1), (F.pow(2, count) - 1).cast("int"))
         subset = F.filter("tokens", lambda _, index: F.bit_get("mask", index) == 1)
-        filed = (
+        entries = (
             spread(short, "set")
             .withColumn("mask", F.explode(masks))
             .where(self._suffices(F.bit_count("mask")))
@@ -137,22 +135,22 @@ class _Search:
             .withColumn("subset_hash", F.xxhash64("subset"))
         )
         keys = ["subset_hash", "subset"]
-        met = self._meet(filed, self._smallest_sets(filed, keys), keys)
+        met = self._meet(entries, self._smallest_sets(entries, keys), keys)
         return met.select("set", "other", _jaccard(F.array_size("subset")).alias("similarity"))
 
-    def _prefix_files(self) -> DataFrame:
+    def _prefix_entries(self) -> DataFrame:
         """Each set under every two tokens that could be the rarest it shares in a long match.
 
         ``reach`` is the overlap it would then have if it shared all its later tokens too.
         """
         count = F.array_size("tokens")
-        larger_size = F.greatest("size", F.lit(MAX_LISTED_TOKENS + 1))
+        larger_size = F.greatest("size", F.lit(_MAX_LISTED_TOKENS + 1))
         least_overlap = F.ceil(larger_size * self.threshold - 1e-9).cast("int")
         prefix = F.transform(
             F.slice("tokens", 1, F.greatest(count - least_overlap + 2, F.lit(0))),
             lambda token, index: F.struct(token.alias("token"), (count - index + 1).alias("reach")),
         )
-        is_long = (count > MAX_LISTED_TOKENS).alias("is_long")
+        is_long = (count > _MAX_LISTED_TOKENS).alias("is_long")
         eligible = self.sets.where(count >= least_overlap)
         prefixes = eligible.select("set", "size", is_long, prefix.alias("items"))
         return pairs_within_rows(prefixes).select(
@@ -164,24 +162,24 @@ class _Search:
             "is_long",
         )
 
-    def _smallest_sets(self, filed: DataFrame, keys: list[str]) -> DataFrame:
-        """The k + 1 smallest sets of each file that holds more than one."""
+    def _smallest_sets(self, entries: DataFrame, keys: list[str]) -> DataFrame:
+        """The k + 1 smallest sets of each bucket that holds more than one."""
         entry = F.struct(F.col("set").alias("other"), F.col("size").alias("other_size"))
         return (
-            _first_per(filed, keys, ["size", "set"], self.k + 1)
+            _first_per(entries, keys, ["size", "set"], self.k + 1)
             .groupBy(*keys)
             .agg(F.collect_list(entry).alias("smallest"))
             .where(F.array_size("smallest") > 1)
         )
 
     @staticmethod
-    def _meet(filed: DataFrame, files: DataFrame, keys: list[str]) -> DataFrame:
-        return lookup_join(filed, files, keys).select(*filed.columns, F.inline("smallest"))
+    def _meet(entries: DataFrame, buckets: DataFrame, keys: list[str]) -> DataFrame:
+        return lookup_join(entries, buckets, keys).select(*entries.columns, F.inline("smallest"))
 
     def _could_improve(self, prefixes: DataFrame, matches: DataFrame) -> DataFrame:
         """Pairs whose best possible similarity beats the set's k-th match so far.
 
-        That limit is the same for all sets of a file with equal size and reach, so it is tested
+        That limit is the same for all sets of a bucket with equal size and reach, so it is tested
         once per such shelf, before the shelf's sets are joined in.
         """
         to_beat = (
@@ -202,7 +200,7 @@ class _Search:
         return lookup_join(promising, shelved, shelves.columns)
 
     def _compare(self, pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select("set", "other").distinct()
+        pairs = materialize(pairs.select("set", "other").distinct())
         pairs = prepare_lookups(pairs, ["set"], self.stored_size)(self.sets)
         others = self.sets.toDF("other", "other_size", "other_tokens")
         pairs = prepare_lookups(pairs, ["other"], self.stored_size)(others)

@@ -4,7 +4,7 @@ WITH lengths AS (
           FROM typed_records WHERE began IS NOT NULL AND ended IS NOT NULL)
 ), shapes AS (
     SELECT round_even(
-        100 * count_if(COLUMNS('_date$') SIMILAR TO '[0-9]{4}(-[0-9]{2}){1,2}')
+        100 * coalesce(count_if(COLUMNS('_date$') SIMILAR TO '[0-9]{4}(-[0-9]{2}){1,2}'), 0)
         / nullif(count(*), 0), 0)
     FROM typed_records
 ), missing AS (

@@ -5,6 +5,7 @@ rewrites CRLF inside quotes. So files are first cut into records here, and Spark
 parses each record.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -30,6 +31,7 @@ _RECORD = rf'(?:{_QUOTED_FIELD}|[^"\r\n]++|\r(?!\n)|")++'
 _FIELD_QUOTE = r'"(?:(?<![^,"\uFEFF]")|(?![^,"\r]))'
 
 _LINES_PER_CHUNK = 256
+_BUNDLE_BYTES = 2 * settings.MIB
 
 
 def read_csv(
@@ -177,6 +179,18 @@ def _text_numbers(chunks: DataFrame) -> DataFrame:
     return outline.select("chunk", checked.alias("head_text_no"), text_no)
 
 
-def write_files(files: DataFrame, identity: str, folder: str, text: str = "csv_text") -> None:
-    """Write each row's text as a file of its own in a new folder."""
-    spread(files, identity).select(text).write.option("maxRecordsPerFile", 1).text(folder)
+def write_files(files: DataFrame, identity: str, header: Sequence[str], folder: str) -> None:
+    """Write rows that each hold a whole ``csv_text`` as CSV files in a new folder.
+
+    Small texts are bundled, unchanged, under one header, so that millions of them do not become
+    millions of files. A text with broken quoting stays alone, where it cannot swallow the next.
+    """
+    text = F.col("csv_text")
+    bundle_count = (files.agg(F.sum(F.octet_length(text))).first()[0] or 0) // _BUNDLE_BYTES + 1
+    bundle = F.pmod(F.xxhash64(identity), F.lit(bundle_count))
+    alone = F.when(~text.rlike(rf'\A(?:{_QUOTED_FIELD}|[^"]++)*+\z'), F.col(identity))
+    after_header = F.regexp_replace(text, rf"\A(?:\r?\n)*+{_RECORD}", "")
+    bodies = files.select(bundle.alias("bundle"), alone.alias("alone"), after_header.alias("body"))
+    joined = F.concat_ws("", F.lit(",".join(header)), F.collect_list("body")).alias("csv_text")
+    bundles = spread(bodies, "bundle", "alone").groupBy("bundle", "alone").agg(joined)
+    bundles.select("csv_text").write.option("maxRecordsPerFile", 1).text(folder)

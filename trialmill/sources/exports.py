@@ -33,8 +33,8 @@ def with_trial_fields(records: DataFrame) -> DataFrame:
     return fields.withColumn("trial_id", identifier(F.col("trial_id")))
 
 
-def unpack_archive(spark: SparkSession, data_dir: str, folder: str | None = None) -> str:
-    """Write the archived downloads out as the CSV files they were, and return the new folder."""
-    folder = folder or scratch_path(spark, "downloads")
-    write_files(read_table(spark, data_dir, "export_files"), "file_id", folder)
+def unpack_archive(spark: SparkSession, data_dir: str) -> str:
+    """Write the archived downloads out as CSV files, and return their new temporary folder."""
+    folder = scratch_path(spark, "downloads")
+    write_files(read_table(spark, data_dir, "export_files"), "file_id", EXPORT_HEADER, folder)
     return folder

@@ -120,13 +120,13 @@ class VersionedFolder:
         return draft.read(name)
 
     def unused_folders(self) -> list[str]:
-        """What only earlier versions or stopped runs wrote, for a retention job to expire."""
+        """What the newest version does not use, to be expired while no job is writing."""
         newest, root = self.snapshot(), SharedPath(self._spark, self.path)
-        unused = set()
+        written, used = set(), set()
         for name in newest.tables:
-            written = {f"{self.path}/{name}/{folder}" for folder in (root / name).names()}
-            unused |= written.difference(newest.folders(name))
-        return sorted(unused)
+            written.update(f"{self.path}/{name}/{folder}" for folder in (root / name).names())
+            used.update(newest.folders(name))
+        return sorted(written - used)
 
     def _listing(self, version: int) -> SharedPath:
         return self._listings / f"{version:010d}.json"
