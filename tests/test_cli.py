@@ -32,6 +32,13 @@ def test_an_export_is_printed(spark, tmp_path, capsys):
     assert "A made-up title" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("job", ["top_conditions", "stream_type_duration_stats"])
+def test_a_missing_table_is_reported_plainly(spark, tmp_path, capsys, job):
+    with pytest.raises(SystemExit, match="1"):
+        main([job, str(tmp_path)])
+    assert capsys.readouterr().err == f"No table trials.parquet in {tmp_path}\n"
+
+
 def test_a_missing_export_is_reported_plainly(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["analyse_export", str(tmp_path / "absent")])

@@ -62,7 +62,10 @@ def forecast_condition_completions(
 def discover_condition_synonyms(
     spark: SparkSession, data_dir: str, min_score: float = 0.25, min_trials: int = 2
 ) -> DataFrame:
-    """Propose vocabulary terms for differently worded conditions, judging by their trials."""
+    """Propose vocabulary terms for differently worded conditions, judging by their trials.
+
+    Most unknown wordings occur once. ``min_trials=1`` covers them too, with more wrong guesses.
+    """
     terms = read_table(spark, data_dir, "condition_terms")
     return synonyms.propose_synonyms(read_trials(spark, data_dir), terms, min_score, min_trials)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialmill import settings
 from trialmill.functions.names import snake_case
+from trialmill.storage.filesystem import SharedPath
 
 # The header line of a registry export, in file order.
 EXPORT_HEADER = (
@@ -59,6 +60,7 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A registry table with its declared schema."""
+    _require_table(spark, data_dir, name)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -74,7 +76,14 @@ def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A registry table as a stream: the files it has now, then each one added to it."""
+    _require_table(spark, data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     reader = reader.option("maxBytesPerTrigger", settings.BATCH_BYTES.of(spark))
     # A file stream takes a folder or a glob; the braces let the table be a single file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def _require_table(spark: SparkSession, data_dir: str, name: str) -> None:
+    """Without this check, a stream would take a mistyped folder for one where nothing arrives."""
+    if not SharedPath(spark, f"{data_dir}/{name}.parquet").exists():
+        raise FileNotFoundError(f"No table {name}.parquet in {data_dir}")
