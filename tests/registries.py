@@ -89,7 +89,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         ),
         "allowed_values": _records(
             "column_name allowed_value",
-            *((name, code) for name, codes in _CODES.items() for code in codes),
+            *((name, code) for name, codes in _CODES.items() for code in codes * 2),
         ),
         "watch_keywords": _records(
             "keyword_id topic keyword",

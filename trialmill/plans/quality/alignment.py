@@ -15,8 +15,9 @@ RECOVERED_COLUMNS = TRIAL_COLUMNS[TRIAL_COLUMNS.index("enrollment") :]
 
 
 def code_list(allowed: DataFrame, name: str) -> DataFrame:
-    """The values allowed in one column, under that column's name."""
-    return allowed.where(F.col("column_name") == name).select(F.col("allowed_value").alias(name))
+    """The values allowed in one column, once each, under that column's name."""
+    listed = allowed.where(F.col("column_name") == name)
+    return listed.select(F.col("allowed_value").alias(name)).distinct()
 
 
 def unlisted_values(raw: DataFrame, allowed: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def unlisted_values(raw: DataFrame, allowed: DataFrame) -> DataFrame:
     The cause is ``spelling`` if only case or outer spaces are wrong, ``shifted`` if the value
     belongs to another column, and ``junk`` otherwise.
     """
-    codes = allowed.select("column_name", F.col("allowed_value").alias("value"))
+    codes = allowed.select("column_name", F.col("allowed_value").alias("value")).distinct()
     respelt = codes.toDF("column_name", "tidied").withColumn("respelt", F.lit("spelling"))
     elsewhere = codes.select("value", F.lit("shifted").alias("elsewhere")).distinct()
     return (
