@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.operators.joins import prepare_lookups
-from trialmill.storage.scratch import materialize, materialize_with_size
+from trialmill.storage.scratch import materialize, materialize_with_size, release
 
 _log = logging.getLogger(__name__)
 
@@ -24,10 +24,16 @@ class _Merge(NamedTuple):
     size: int
 
     def relabel(self, rows: DataFrame, *names: str) -> DataFrame:
+        """Replace the nodes in these columns by their leaders.
+
+        The old labels stay until every lookup is done. They keep a hub's links different from
+        each other, which is what lets a salted join spread them over many tasks.
+        """
         for name in names:
-            moved = prepare_lookups(rows, [name], self.size, "left")(self.leaders.toDF(name, "_to"))
-            rows = moved.withColumn(name, F.coalesce("_to", name)).drop("_to")
-        return rows
+            leaders = self.leaders.toDF(name, f"_to_{name}")
+            rows = prepare_lookups(rows, [name], self.size, "left")(leaders)
+        moved = rows.withColumns({name: F.coalesce(f"_to_{name}", name) for name in names})
+        return moved.drop(*(f"_to_{name}" for name in names))
 
 
 def connected_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
@@ -37,10 +43,13 @@ def connected_components(nodes: DataFrame, node: str, links: DataFrame) -> DataF
     because each draws a new random order (Boegeholz et al., Randomised Contraction, 2020).
     """
     merges = []
-    while not (links := materialize(_without_repeats(links))).isEmpty():
+    links, size = materialize_with_size(_without_repeats(links))
+    while size:
         _log.info("Contracting components, pass %d", len(merges) + 1)
         merges.append(_merge_around_minima(links, seed=len(merges)))
-        links = merges[-1].relabel(links, "a", "b")
+        earlier = links
+        links, size = materialize_with_size(_without_repeats(merges[-1].relabel(links, "a", "b")))
+        release(earlier)
     return _follow(nodes.withColumn("component", F.col(node)), "component", merges)
 
 
@@ -81,7 +90,8 @@ def communities(links: DataFrame, min_improvement: float = 0.005) -> DataFrame:
     while total_strength and improvement >= min_improvement:
         merge = _grant(_best_neighbours(links, groups, size, total_strength), seed=len(merges))
         merged = merge.relabel(links, "a", "b").groupBy(F.least("a", "b"), F.greatest("a", "b"))
-        links = materialize(merged.sum("weight").toDF("a", "b", "weight"))
+        earlier, links = links, materialize(merged.sum("weight").toDF("a", "b", "weight"))
+        release(earlier)
         groups, size = materialize_with_size(_group_totals(links))
         improvement = _strength_and_modularity(groups)[1] - modularity
         if improvement > 0:

@@ -18,12 +18,20 @@ def lookup_join(
     """Join rows to a computed table with one row, or a few, per key. Null is a key too.
 
     The lookup is stored and measured. It is broadcast if small enough; otherwise the busy keys
-    are salted. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    are salted by a hash of the whole row, so keep a column in ``rows`` that tells them apart.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
     stored, size = materialize_with_size(lookup)
     return prepare_lookups(rows, keys, size, how)(stored)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Store and measure one side of a join, and mark it for broadcast only if it is small."""
+    stored, size = materialize_with_size(lookup)
+    is_small = size <= settings.BROADCAST_BYTES.of(lookup.sparkSession)
+    return F.broadcast(stored) if is_small else stored
+
+
 def prepare_lookups(
     rows: DataFrame, keys: Sequence[str], lookup_bytes: int, how: str = "inner"
 ) -> Callable[[DataFrame], DataFrame]:

@@ -22,8 +22,8 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Largest lookup table, in stored bytes, that is copied to every executor.
-BROADCAST_BYTES = Setting("spark.trialmill.broadcastBytes", 16 * MIB)
+# Largest lookup table, in bytes of memory, that is copied to every executor.
+BROADCAST_BYTES = Setting("spark.trialmill.broadcastBytes", 32 * MIB)
 
 # Most rows of one join key that go to a single task; busier keys are salted.
 ROWS_PER_TASK = Setting("spark.trialmill.rowsPerTask", 2_000_000)

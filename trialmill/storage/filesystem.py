@@ -53,6 +53,10 @@ class SharedPath:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"{self} was written by another job")
 
+    def remove(self) -> None:
+        """Remove this folder with all it holds. Meant only for folders that this run made."""
+        self._files.delete(self._path, True)
+
     def new_temporary_folder(self, prefix: str) -> SharedPath:
         """Make a uniquely named subfolder that is removed when the application exits."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"

@@ -2,14 +2,26 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, NumericType
 
+from trialmill.functions.names import column
 from trialmill.storage.filesystem import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# What a join's hash table spends on each row and each field, besides the values themselves.
+_ROW_BYTES, _FIELD_BYTES = 48, 8
+
 _application_folders: dict[tuple[str, str], str] = {}
+_stage_folders: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
+_scoped_folders: ContextVar[list[SharedPath]] = ContextVar("scoped_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,15 +53,49 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage like ``checkpoint()``. It also gives the planner the true size, where a
     checkpoint keeps an estimate that every further join in a loop multiplies.
     """
-    return _store(rows, scratch_path(rows.sparkSession, "stage"))
+    spark = rows.sparkSession
+    folder = SharedPath(spark, scratch_path(spark, "stage"))
+    _scoped_folders.get([]).append(folder)
+    rows.write.parquet(str(folder))
+    stored = spark.read.schema(rows.schema).parquet(str(folder))
+    _stage_folders[stored] = folder
+    return stored
 
 
 def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize`` the rows and tell how many bytes they take."""
-    path = scratch_path(rows.sparkSession, "stage")
-    return _store(rows, path), SharedPath(rows.sparkSession, path).size()
-
+    """``materialize`` the rows and tell how many bytes they would take in memory; 0 if none.
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    The size is added up while the rows are written. The size of the files would not do, since
+    Parquet can pack a row into less than a byte.
+    """
+    measured = Observation()
+    stored = materialize(rows.observe(measured, F.sum(_row_bytes(rows)).alias("bytes")))
+    return stored, measured.get["bytes"] or 0
+
+
+def release(stored: DataFrame) -> None:
+    """Remove the files behind a result of ``materialize`` that nothing will read again."""
+    _stage_folders.pop(stored).remove()
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Release everything that this thread materializes inside the block when the block ends."""
+    folders: list[SharedPath] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)).cast("long")
+    for field in rows.schema:
+        if not isinstance(field.dataType, NumericType):
+            value = column(field.name)
+            content = value if isinstance(field.dataType, BinaryType) else value.cast("string")
+            size += F.coalesce(F.octet_length(content), F.lit(0))
+    return size
