@@ -39,12 +39,27 @@ _LEARNING_STEPS = 128
 _WINDOWS_AT_ONCE = 1 << 11
 
 
-class ContextModel(NamedTuple):
-    """``counters`` holds the zeros and ones seen in each of ``2 ** table_bits`` slots."""
+class Counters:
+    """The zeros and ones seen in each slot. They travel as compressed pages of the table."""
+
+    def __init__(self, pages: Broadcast, table_bits: int):
+        self._pages, self._table_bits = pages, table_bits
+        self._table: np.ndarray | None = None
+
+    def table(self) -> np.ndarray:
+        if self._table is None:
+            self._table = np.zeros((1 << self._table_bits, 2), np.uint16)
+            pages = self._table.reshape(-1, 2 << _PAGE_BITS)
+            for number, packed in self._pages.value:
+                content = pa.decompress(packed, pages[number].nbytes, "zstd")
+                pages[number] = np.frombuffer(content, np.uint16)
+        return self._table
 
+
+class ContextModel(NamedTuple):
     orders: tuple[int, ...]
     table_bits: int
-    counters: Broadcast
+    counters: Counters
     mixer: Mixer
 
 
@@ -60,7 +75,7 @@ def train(
     if not (orders and 0 <= orders[0] and orders[-1] <= MAX_ORDER and table_bits >= _PAGE_BITS):
         raise ValueError(f"Need orders from 0 to {MAX_ORDER} and table_bits >= {_PAGE_BITS}")
     windows = materialize(_window_counts(docs, orders[-1]))
-    counters = docs.sparkSession.sparkContext.broadcast(_counters(windows, orders, table_bits))
+    counters = _counters(windows, orders, table_bits)
     model = ContextModel(orders, table_bits, counters, Mixer(len(orders)))
     if n_windows := windows.count():
         model.mixer.adopt(_learn_in_shards(windows, -(-n_windows // _SHARD_WINDOWS), model))
@@ -107,7 +122,7 @@ def _window_counts(docs: DataFrame, order: int) -> DataFrame:
     return partial.groupBy("bytes").agg(F.sum("n").alias("n"))
 
 
-def _counters(windows: DataFrame, orders: tuple[int, ...], table_bits: int) -> np.ndarray:
+def _counters(windows: DataFrame, orders: tuple[int, ...], table_bits: int) -> Counters:
     """Total the bits per slot. Tasks exchange sparse pages of the table, one row for each."""
     page_cells, n_pages = 2 << _PAGE_BITS, 1 << table_bits - _PAGE_BITS
 
@@ -129,18 +144,15 @@ def _counters(windows: DataFrame, orders: tuple[int, ...], table_bits: int) -> n
         pairs = page.reshape(-1, 2)
         # A pair too large for 16 bits is scaled down, which keeps its ratio.
         pairs /= np.maximum(pairs.max(axis=1, keepdims=True) / np.iinfo(np.uint16).max, 1)
-        content = np.rint(pairs).astype(np.uint16).tobytes()
+        content = pa.compress(np.rint(pairs).astype(np.uint16).tobytes(), "zstd", asbytes=True)
         yield pa.record_batch({"page": [key[0].as_py()], "counters": [content]})
 
     # Windows that end in the same contexts share slots, so they are brought together first.
     recent = [F.shiftright("bytes", 8 * back).bitwiseAND(255) for back in range(1, MAX_ORDER + 1)]
     alike = spread(windows, *recent[:4]).sortWithinPartitions(*recent)
     parts = alike.mapInArrow(scatter, "page long, cells binary, totals binary")
-    pages = parts.groupBy("page").applyInArrow(gather, "page long, counters binary").toArrow()
-    counters = np.zeros((n_pages, page_cells), np.uint16)
-    for page, content in zip(pages["page"], pages["counters"]):
-        counters[page.as_py()] = np.frombuffer(content.as_buffer(), np.uint16)
-    return counters.reshape(-1, 2)
+    pages = parts.groupBy("page").applyInArrow(gather, "page long, counters binary").collect()
+    return Counters(windows.sparkSession.sparkContext.broadcast(pages), table_bits)
 
 
 def _learn_in_shards(windows: DataFrame, shards: int, model: ContextModel) -> np.ndarray:
@@ -150,7 +162,7 @@ def _learn_in_shards(windows: DataFrame, shards: int, model: ContextModel) -> np
         shard, mixer = shard.sort_by("turn"), Mixer(len(model.orders))
         for step in shard.combine_chunks().to_batches(-(-len(shard) // _LEARNING_STEPS)):
             bits = bits_of(step["bytes"].to_numpy(), model.orders, model.table_bits)
-            logits, gates = evidence(model.counters.value, bits, leave_out=True)
+            logits, gates = evidence(model.counters.table(), bits, leave_out=True)
             mixer.learn(bits, logits, gates, step["n"].to_numpy().repeat(8))
         summary = mixer.summary()
         return pa.table({"cell": np.arange(len(summary)), "value": summary})
@@ -171,7 +183,7 @@ def _code_lengths(texts: pa.Array, model: ContextModel) -> pa.Array:
         for done in range(0, len(distinct), _WINDOWS_AT_ONCE):
             part = slice(done, done + _WINDOWS_AT_ONCE)
             bits = bits_of(distinct[part], model.orders, model.table_bits)
-            by_bit = model.mixer.costs(bits, *evidence(model.counters.value, bits))
+            by_bit = model.mixer.costs(bits, *evidence(model.counters.table(), bits))
             costs[part] = by_bit.reshape(-1, 8).sum(axis=1)
         total += flat.sums(costs[codes], offsets)
         n_bytes += np.diff(offsets)
