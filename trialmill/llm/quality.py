@@ -33,23 +33,26 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     ``n_dup_lines`` are lines with a word that equal an earlier line. ``n_repeat_words`` are words
     inside any three-word window that the text has more than once. A null text has zero of all.
     """
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
+    text, words, windows, marks, lines = map(F.col, ("text", "words", "windows", "marks", "lines"))
     identity = ["doc_id", "content_hash", "lang", "source"]
     parts = (
         docs.withColumn("content_hash", content_hash(docs))
         .select(*identity, F.coalesce(text, F.lit("")).alias("text"))
-        .withColumn("words", F.regexp_extract_all(text, F.lit(WORD), 0))
+        .withColumn("words", _words(text))
+        .withColumn("windows", _sorted_windows(words))
+        # Most of a text is plain letters. Taking those out once makes each further count cheap.
+        .withColumn("marks", F.regexp_replace(text, r"[a-z\x20\x09-\x0D]+", ""))
         .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
     )
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": _characters(text, "[#*$%&|<>]"),
-        "n_capitals": _characters(text, r"\p{Lu}"),
-        "n_non_letters": _characters(text, r"[^a-z\x20\x09-\x0D\p{L}\p{M}]"),
+        "n_symbols": _length_without(marks, "[^#*$%&|<>]+"),
+        "n_capitals": _length_without(marks, r"\P{Lu}+"),
+        "n_non_letters": _length_without(marks, r"[\p{L}\p{M}]+"),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": F.when(F.size(words) > 3, _repeated_words(words)).otherwise(0),
+        "n_repeat_words": _repeated_words(words, windows),
     }
     return parts.select(*identity, *(n.cast("long").alias(name) for name, n in counts.items()))
 
@@ -100,8 +103,13 @@ def keep_good(docs: DataFrame, **rules: float) -> DataFrame:
     return matching(docs, judge(docs, **rules).where(~F.col("kept")), "anti")
 
 
-def _characters(text: Column, character_class: str) -> Column:
-    return F.length(F.concat_ws("", F.regexp_extract_all(text, F.lit(f"{character_class}+"), 0)))
+def _words(text: Column) -> Column:
+    """The matches of ``WORD``. Splitting at one plain character is much faster than the regex."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+
+
+def _length_without(text: Column, pattern: str) -> Column:
+    return F.length(F.regexp_replace(text, pattern, ""))
 
 
 def _stabilised(part: str, whole: str) -> Column:
@@ -109,25 +117,40 @@ def _stabilised(part: str, whole: str) -> Column:
     return F.sqrt(F.col(part) / F.greatest(F.col(whole), F.lit(1)))
 
 
-def _repeated_words(words: Column) -> Column:
-    """Sort the windows' 64-bit hashes, so that a repeated window lies next to its twin."""
-    starts = F.sequence(F.lit(0), F.size(words) - 3)
-    windows = F.transform(
-        starts,
-        lambda i: F.struct(
-            F.xxhash64(words[i], words[i + 1], words[i + 2]).alias("hash"), i.alias("start")
-        ),
+def _sorted_windows(words: Column) -> Column:
+    """A number for each three-word window, with a hash in its upper half and its start below."""
+
+    def numbered(word: Column, start: Column) -> Column:
+        return F.shiftleft(F.hash(word, words[start + 1], words[start + 2]).cast("long"), 32) + start
+
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    return F.sort_array(F.transform(firsts, numbered))
+
+
+def _repeated_words(words: Column, windows: Column) -> Column:
+    """Only windows that share a hash can repeat. Those few are sorted again by their words."""
+
+    def spelt_out(window: Column) -> Column:
+        start = window.bitwiseAND(2**31 - 1).cast("int")
+        text = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
+        return F.struct(text.alias("text"), start.alias("start"))
+
+    suspects = F.transform(_with_twin(windows, lambda window: F.shiftright(window, 32)), spelt_out)
+    repeated = _with_value(
+        F.sort_array(suspects), lambda ordered: _with_twin(ordered, lambda window: window["text"])
     )
+    spans = F.transform(repeated["start"], lambda start: F.array(start, start + 1, start + 2))
+    return F.size(F.array_distinct(F.flatten(spans)))
+
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (window["hash"] == before["hash"]) | (window["hash"] == after["hash"])
+def _with_twin(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that have the same key as one of their neighbours."""
 
-        spans = F.transform(F.filter(ordered, has_twin)["start"], lambda i: F.sequence(i, i + 2))
-        return F.size(F.array_distinct(F.flatten(spans)))
+    def has_twin(element: Column, place: Column) -> Column:
+        before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
+        return (key(element) == before) | (key(element) == after)
 
-    return _with_value(F.sort_array(windows), covered)
+    return F.filter(ordered, has_twin)
 
 
 def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
