@@ -1,10 +1,11 @@
 """Robust Mahalanobis distances within groups, from minimum-covariance-determinant estimates.
 
-The estimate is the mean and covariance of the most concentrated share of a group's rows. It starts
-at the median and is improved by concentration steps, each of which refits on the rows nearest to
-the last fit (Rousseeuw and Van Driessen, 1999). A step is one aggregation for all groups at once:
-moments are summed per narrow band of distance, and the nearest bands are then added up. No group is
-ever sorted or gathered, and only Spark's own expressions are used.
+The estimate is the mean and covariance of the most concentrated share of a group's rows. It is found
+by concentration steps, each of which refits on the rows nearest to the last fit. As those can settle
+on a local optimum, they are begun from several starts and the best is carried on (Rousseeuw and Van
+Driessen, 1999). A step is one aggregation for all groups at once: moments are summed per narrow band
+of distance, and the nearest bands are then added up. No group is ever sorted or gathered, and only
+Spark's own expressions are used.
 """
 
 import logging
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialmill.operators.joins import prepare_lookups
-from trialmill.storage.scratch import materialize_with_size, release
+from trialmill.storage.scratch import materialize_with_size
 
 _log = logging.getLogger(__name__)
 
@@ -27,6 +28,9 @@ _GRID = 1024
 # Bands per unit of log(1 + squared distance). The band in which the share ends counts in part.
 _BANDS = 32
 
+# Steps that every start takes before the best is chosen.
+_TRIAL_STEPS = 2
+
 
 def with_robust_distance(
     rows: DataFrame,
@@ -35,6 +39,7 @@ def with_robust_distance(
     fitted: Column,
     support: float = 0.75,
     min_rows: int = 30,
+    starts: int = 8,
     tolerance: float = 0.01,
     max_steps: int = 30,
 ) -> DataFrame:
@@ -46,6 +51,7 @@ def with_robust_distance(
     like any other. A group with fewer than ``min_rows`` such rows borrows the estimate made without
     the last of ``groups``; if that has too few as well, the distance is null.
 
+    One of the ``starts`` is a ball around the medians, and each other a few rows picked by a hash.
     Steps end when no group's log determinant falls by more than ``tolerance``. A warning is logged
     if ``max_steps`` were not enough.
     """
@@ -58,13 +64,25 @@ def with_robust_distance(
     points = points.withColumn(groups[-1], F.when(~F.col("pooled"), F.col(groups[-1])))
     distance = _squared_distance(names)
 
-    fits, size = materialize_with_size(_first_fits(points, keys, features, min_rows))
-    for _ in range(max_steps):
-        placed = prepare_lookups(points, keys, size)(fits).withColumn("distance", distance)
-        earlier = fits
-        fits, size = materialize_with_size(_concentrate(placed, keys, features, support))
-        release(earlier)
-        if fits.where(F.col("gain") > tolerance).isEmpty():
+    def refit(fits: DataFrame, size: int, order: Column, core: Column) -> tuple[DataFrame, int]:
+        placed = prepare_lookups(points, keys, size)(fits).withColumn("distance", order)
+        return materialize_with_size(_concentrate(placed, [*keys, "start"], features, core, support))
+
+    core, is_ball = F.ceil(F.col("n") * support), F.col("start") == 0
+    lot = F.pmod(F.xxhash64("start", *names), "n")
+    fits, size = materialize_with_size(_median_balls(points, keys, features, min_rows, starts))
+    fits, size = refit(
+        fits,
+        size,
+        F.when(is_ball, distance).otherwise(lot),
+        F.when(is_ball, core).otherwise(F.least(core, F.lit(len(names) + 1))),
+    )
+    for step in range(1, max_steps + 1):
+        fits, size = refit(fits, size, distance, core)
+        if step == min(_TRIAL_STEPS, max_steps):
+            place = F.row_number().over(Window.partitionBy(*keys).orderBy("log_det", "start"))
+            fits = fits.withColumn("place", place).where(F.col("place") == 1).drop("place")
+        if step >= _TRIAL_STEPS and fits.where(F.col("gain") > tolerance).isEmpty():
             break
     else:
         _log.warning("Covariance estimates still improved after %d steps", max_steps)
@@ -102,10 +120,10 @@ def _squared_distance(names: list[str]) -> Column:
     return F.expr(" + ".join(terms))
 
 
-def _first_fits(
-    points: DataFrame, keys: list[str], features: Mapping[str, float], min_rows: int
+def _median_balls(
+    points: DataFrame, keys: list[str], features: Mapping[str, float], min_rows: int, starts: int
 ) -> DataFrame:
-    """A ball around each group's medians, which outliers cannot have dragged away."""
+    """For each group and ``start``, its size ``n`` and a ball around its medians."""
     precision = [(a == b) / features[a] ** 2 for a in features for b in features]
     centre = F.array(*map(F.median, features))
     return (
@@ -113,13 +131,14 @@ def _first_fits(
         .agg(F.count("*").alias("n"), centre.alias("centre"))
         .where(F.col("n") >= min_rows)
         .withColumns({"precision": F.lit(precision), "log_det": F.lit(math.inf)})
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
     )
 
 
 def _concentrate(
-    placed: DataFrame, keys: list[str], features: Mapping[str, float], support: float
+    placed: DataFrame, keys: list[str], features: Mapping[str, float], core: Column, support: float
 ) -> DataFrame:
-    """Refit each group on its nearest rows, and tell the ``gain`` in log determinant."""
+    """Refit each group on its ``core`` nearest rows, and tell the ``gain`` in log determinant."""
     names, axes = [f"`{name}`" for name in features], range(len(features))
     moments = {f"m{i}": names[i] for i in axes} | {
         f"m{i}_{j}": f"{names[i]} * {names[j]}" for i, j in combinations_with_replacement(axes, 2)
@@ -129,7 +148,6 @@ def _concentrate(
         F.count("*").alias("rows"),
         *(F.expr(f"sum({term}) AS {name}") for name, term in moments.items()),
     )
-    core = F.ceil(F.col("n") * support)
     nearer = F.sum("rows").over(Window.partitionBy(*keys).orderBy("band")) - F.col("rows")
     taken = F.greatest(F.lit(0), F.least(F.col("rows"), core - nearer))
     means = (
