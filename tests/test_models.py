@@ -1,5 +1,6 @@
 """Models beat simple baselines on held-out data, and never see what they are to predict."""
 
+import logging
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -13,7 +14,9 @@ from tests.comparison import assert_same_rows, rows_of
 from trialmill.catalog import jobs_of
 from trialmill.models import jobs
 from trialmill.models.outcomes import score_trials
+from trialmill.models.training import Examples
 from trialmill.plans.steps.jobs import with_duration_and_year
+from trialmill.plans.trials import RUNNING
 from trialmill.storage.versioned import VersionedFolder
 
 LABELS = ("INTERVENTIONAL", "OBSERVATIONAL")
@@ -78,6 +81,39 @@ def test_risks_rank_early_stops_and_the_model_is_reusable(spark, sample_dir, tri
     assert found.trial_id.map(again).tolist() == pytest.approx(found.risk.tolist())
 
 
+def test_running_trials_are_scored_by_the_stored_models(
+    spark, sample_dir, trials, tmp_path, monkeypatch
+):
+    found = jobs.score_new_trials(spark, sample_dir, tmp_path).toPandas()
+    running = [t for t in trials if t.study_status in RUNNING]
+    assert_same_rows(zip(found.trial_id, found.study_status), [(t[0], t[2]) for t in running])
+    planned = found.trial_id.map({t.trial_id: t.duration for t in running}).astype(float)
+    assert planned.rank().corr(found.predicted_duration.rank()) > 0.3
+    assert found.risk.between(0, 1).all()
+
+    monkeypatch.delattr(Examples, "_fit")
+    versions = VersionedFolder(spark, tmp_path).versions()
+    again = jobs.score_new_trials(spark, sample_dir, tmp_path).collect()
+    assert_same_rows(again, found.itertuples(index=False))
+    assert VersionedFolder(spark, tmp_path).versions() == versions
+
+
+@pytest.mark.parametrize("job", [jobs.predict_trial_duration, jobs.find_missed_diabetes_trials])
+def test_repeating_every_row_changes_no_prediction(spark, sample_dir, tmp_path, job):
+    repeated = registries.write(tmp_path, trials=trials_in(sample_dir) * 8)
+    once, eightfold = (
+        {row[0]: row[-1] for row in job(spark, folder).collect()}
+        for folder in (sample_dir, repeated)
+    )
+    assert eightfold == pytest.approx(once, rel=1e-4)
+
+
+def test_a_fit_that_is_cut_short_is_reported(spark, awkward_dir, caplog):
+    with caplog.at_level(logging.WARNING):
+        jobs.find_missed_diabetes_trials(spark, awkward_dir, hash_bits=8, max_iterations=1)
+    assert "had not converged at max_iterations=1" in caplog.text
+
+
 def test_imputed_types_beat_the_commoner_label(spark, sample_dir, trials):
     found = rows_of(jobs.impute_study_type(spark, sample_dir))
     held_out = [t for t in trials if t.study_type in LABELS and t.trial_id % 5 == 0]
@@ -216,6 +252,15 @@ def test_planted_themes_are_found_and_described(spark, tmp_path):
     assert VersionedFolder(spark, tmp_path / "out").read("trial_themes").count() == 90
 
 
+def test_a_theme_is_found_although_thousands_of_words_are_commoner(spark, tmp_path):
+    common = " ".join(f"w{number}" for number in range(4200))
+    titles = [common] * 20 + ["rare kidney words"] * 7 + ["scarce liver terms"] * 5
+    rows = [{"trial_id": number, "study_title": title} for number, title in enumerate(titles)]
+    themes = jobs.trial_theme_clusters(spark, registries.write(tmp_path, trials=rows), theme_count=3)
+    expected = [(7, "kidney rare words"), (5, "liver scarce terms")]
+    assert rows_of(themes.select("trial_count", "keywords"))[1:] == expected
+
+
 def test_every_trial_gets_a_theme_even_without_any_text(spark, awkward_dir, tmp_path):
     data_dir = registries.write(tmp_path, trials=[*trials_in(awkward_dir), {"trial_id": -1}])
     themes = jobs.trial_theme_clusters(spark, data_dir).toPandas()

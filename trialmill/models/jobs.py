@@ -1,13 +1,15 @@
 """Entry points of the models. Those that store a fitted model keep it in ``output_dir``.
 
 Supervised models learn from four trials in five and return their predictions for the fifth, next
-to the truth, so that every run can be judged.
+to the truth, so that every run can be judged. Those over hashed tokens have ``2 ** hash_bits``
+weights, and log a warning if ``max_iterations`` end their fit before it has converged.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmill.models import forecast, outcomes, regression, synonyms, text_labels, themes
-from trialmill.plans.trials import clean
+from trialmill.models.training import HASH_BITS, MAX_ITERATIONS, Limits
+from trialmill.plans.trials import RUNNING, clean
 from trialmill.sources.tables import read_table, read_trials
 from trialmill.storage.versioned import output_folder
 
@@ -18,32 +20,60 @@ def duration_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_trial_duration(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    hash_bits: int = HASH_BITS,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Predict how many months a trial will take from what is known when it starts."""
-    trials = clean(read_trials(spark, data_dir))
-    return outcomes.train_duration_model(trials, output_folder(spark, output_dir))
+    trials, folder = clean(read_trials(spark, data_dir)), output_folder(spark, output_dir)
+    return outcomes.train_duration_model(trials, folder, Limits(hash_bits, max_iterations))
 
 
 def predict_early_stop(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    hash_bits: int = HASH_BITS,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Score the risk that a trial is terminated or withdrawn instead of completed."""
-    trials = clean(read_trials(spark, data_dir))
-    return outcomes.train_early_stop_model(trials, output_folder(spark, output_dir))
+    trials, folder = clean(read_trials(spark, data_dir)), output_folder(spark, output_dir)
+    return outcomes.train_early_stop_model(trials, folder, Limits(hash_bits, max_iterations))
+
+
+def score_new_trials(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Predict length and risk of the running trials with the stored models, fitting any missing."""
+    trials, folder = clean(read_trials(spark, data_dir)), output_folder(spark, output_dir)
+    outcomes.train_missing_models(trials, folder)
+    running = trials.where(trials["study_status"].isin(*RUNNING))
+    return outcomes.with_predictions(running, folder, "study_status")
 
 
-def impute_study_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_study_type(
+    spark: SparkSession,
+    data_dir: str,
+    hash_bits: int = HASH_BITS,
+    max_iterations: int = MAX_ITERATIONS,
+) -> DataFrame:
     """Infer the study type from the text of trials whose type is missing or junk."""
-    allowed = read_table(spark, data_dir, "allowed_values")
-    return text_labels.impute_types(read_trials(spark, data_dir), allowed)
+    trials, allowed = read_trials(spark, data_dir), read_table(spark, data_dir, "allowed_values")
+    return text_labels.impute_types(trials, allowed, Limits(hash_bits, max_iterations))
 
 
 def find_missed_diabetes_trials(
-    spark: SparkSession, data_dir: str, keyword: str = "diabetes"
+    spark: SparkSession,
+    data_dir: str,
+    keyword: str = "diabetes",
+    hash_bits: int = HASH_BITS,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Score trials for being about diabetes, to surface those that the keyword search misses."""
-    return text_labels.score_topic(read_trials(spark, data_dir), keyword)
+    trials = read_trials(spark, data_dir)
+    return text_labels.score_topic(trials, keyword, Limits(hash_bits, max_iterations))
 
 
 def forecast_condition_completions(
@@ -71,8 +101,13 @@ def discover_condition_synonyms(
 
 
 def trial_theme_clusters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, theme_count: int = 16
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    theme_count: int = 16,
+    hash_bits: int = themes.LIMITS.hash_bits,
+    max_iterations: int = themes.LIMITS.max_iterations,
 ) -> DataFrame:
     """Group trials into research themes, store each trial's theme, and describe every theme."""
-    trials = read_trials(spark, data_dir)
-    return themes.discover_themes(trials, theme_count, output_folder(spark, output_dir))
+    trials, folder = read_trials(spark, data_dir), output_folder(spark, output_dir)
+    return themes.discover_themes(trials, theme_count, folder, Limits(hash_bits, max_iterations))

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from trialmill.functions.numbers import non_negative
 from trialmill.models.features import magnitude, registration_tokens
-from trialmill.models.training import Examples, is_held_out, load_model, probability, publish_model
+from trialmill.models.training import (
+    Examples,
+    Limits,
+    is_held_out,
+    load_model,
+    probability,
+    publish_model,
+)
 from trialmill.plans.trials import (
     STOPPED_EARLY,
     clean,
@@ -24,38 +31,50 @@ EARLY_STOP_MODEL = "early_stop_model"
 _SHRINKAGE = 30
 
 
-def train_duration_model(trials: DataFrame, folder: VersionedFolder) -> DataFrame:
+def train_duration_model(
+    trials: DataFrame, folder: VersionedFolder, limits: Limits = Limits()
+) -> DataFrame:
     """Learn the length of completed trials, publish the model, and predict the held-out ones.
 
     It is fitted to the logarithm, so it predicts a typical length that the tail cannot pull up.
     """
     finished = each_trial_once(trials.where(has_status()), *TEXT_COLUMNS).where(runs_forward())
     described = finished.select("trial_id", duration(), _duration_tokens())
-    examples = Examples(described, trials.count(), _SHRINKAGE)
+    examples = Examples(described, _SHRINKAGE, limits)
     model = examples.fit_regressor(F.log1p("duration"), where=~is_held_out())
     publish_model(model, folder, DURATION_MODEL)
     held_out = examples.predict(model).where(is_held_out())
     return held_out.select("trial_id", "duration", _predicted_duration())
 
 
-def train_early_stop_model(trials: DataFrame, folder: VersionedFolder) -> DataFrame:
+def train_early_stop_model(
+    trials: DataFrame, folder: VersionedFolder, limits: Limits = Limits()
+) -> DataFrame:
     """Learn which ended trials stopped early, publish the model, and score the held-out ones."""
     stopped = F.col("study_status").isin(*STOPPED_EARLY)
     ended = each_trial_once(trials.where(has_status() | stopped), *TEXT_COLUMNS)
     described = ended.select("trial_id", stopped.alias("stopped"), _early_stop_tokens())
-    examples = Examples(described, trials.count(), _SHRINKAGE)
+    examples = Examples(described, _SHRINKAGE, limits)
     model = examples.fit_classifier(F.col("stopped"), where=~is_held_out())
     publish_model(model, folder, EARLY_STOP_MODEL)
     held_out = examples.predict(model).where(is_held_out())
     return held_out.select("trial_id", "stopped", probability().alias("risk"))
 
 
+def train_missing_models(trials: DataFrame, folder: VersionedFolder) -> None:
+    """Fit and publish whichever of the two models the folder does not hold yet."""
+    trainers = {DURATION_MODEL: train_duration_model, EARLY_STOP_MODEL: train_early_stop_model}
+    for name, train in trainers.items():
+        if name not in folder.snapshot():
+            train(trials, folder)
+
+
 def score_trials(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Apply the duration and early-stop models stored in a folder to trials, without training."""
     return with_predictions(clean(read_trials(spark, data_dir)), VersionedFolder(spark, model_dir))
 
 
-def with_predictions(trials: DataFrame, folder: VersionedFolder) -> DataFrame:
+def with_predictions(trials: DataFrame, folder: VersionedFolder, *kept: str) -> DataFrame:
     """Each trial's ``predicted_duration``, ``risk`` or both, by the models that are published."""
     inputs_and_outputs = {
         DURATION_MODEL: (_duration_tokens(), _predicted_duration()),
@@ -69,7 +88,7 @@ def with_predictions(trials: DataFrame, folder: VersionedFolder) -> DataFrame:
         tokens, output = inputs_and_outputs[name]
         predicted = load_model(folder, name).transform(scored.select("*", tokens))
         scored = predicted.select(*scored.columns, output)
-    return scored.drop(*TEXT_COLUMNS)
+    return scored.drop(*(name for name in TEXT_COLUMNS if name not in kept))
 
 
 def _duration_tokens() -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trialmill.functions.text import mentions
 from trialmill.models.features import text_tokens
-from trialmill.models.training import Examples, is_held_out, probability
+from trialmill.models.training import Examples, Limits, is_held_out, probability
 from trialmill.plans.quality.alignment import code_list
 from trialmill.plans.trials import each_trial_once
 
@@ -16,7 +16,7 @@ _PROSE = ("study_title", "brief_summary", "interventions")
 _SHRINKAGE = 2
 
 
-def impute_types(trials: DataFrame, allowed: DataFrame) -> DataFrame:
+def impute_types(trials: DataFrame, allowed: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Predict the type of the trials without a valid one, and of held-out trials as a check."""
     valid = code_list(allowed, "study_type").withColumn("is_valid", F.lit(True))
     known = F.when(F.col("study_type").isin(INTERVENTIONAL, OBSERVATIONAL), F.col("study_type"))
@@ -28,14 +28,14 @@ def impute_types(trials: DataFrame, allowed: DataFrame) -> DataFrame:
         .select("trial_id", "known_type", text_tokens("conditions", *_PROSE).alias("tokens"))
     )
     teaches = is_known & ~is_held_out()
-    examples = Examples(described, trials.count(), _SHRINKAGE)
+    examples = Examples(described, _SHRINKAGE, limits)
     model = examples.fit_classifier(F.col("known_type") == OBSERVATIONAL, where=teaches)
     predicted = F.when(probability() > 0.5, OBSERVATIONAL).otherwise(INTERVENTIONAL)
     scored = examples.predict(model).where(~teaches)
     return scored.select("trial_id", "known_type", predicted.alias("predicted_type"))
 
 
-def score_topic(trials: DataFrame, keyword: str) -> DataFrame:
+def score_topic(trials: DataFrame, keyword: str, limits: Limits = Limits()) -> DataFrame:
     """Score how much each trial's other text resembles that of trials which list the keyword.
 
     A high ``score`` without ``has_keyword`` marks a trial that a keyword search probably misses.
@@ -43,6 +43,6 @@ def score_topic(trials: DataFrame, keyword: str) -> DataFrame:
     has_keyword = F.coalesce(mentions("conditions", keyword), F.lit(False)).alias("has_keyword")
     labelled = each_trial_once(trials, has_keyword, *_PROSE)
     described = labelled.withColumn("tokens", text_tokens(*_PROSE)).drop(*_PROSE)
-    examples = Examples(described, trials.count(), _SHRINKAGE)
+    examples = Examples(described, _SHRINKAGE, limits)
     model = examples.fit_classifier(F.col("has_keyword"), where=~is_held_out())
     return examples.predict(model).select("trial_id", "has_keyword", probability().alias("score"))

@@ -1,23 +1,24 @@
 """Research themes: spherical k-means over the TF-IDF of titles, conditions and interventions."""
 
-import math
-
-import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialmill.functions.lists import SEPARATOR, distinct_items
 from trialmill.functions.text import words
-from trialmill.operators.frequency import top_per_group, top_values
+from trialmill.models.training import Limits, report_convergence
+from trialmill.operators.frequency import top_per_group
 from trialmill.plans.trials import each_trial_once
 from trialmill.storage.scratch import materialize
 from trialmill.storage.versioned import VersionedFolder
 
-_VOCABULARY_SIZE = 4096
-_MAX_ITERATIONS = 15
+# Every token is hashed, so none is left out. Each theme has a dense centre of this width.
+LIMITS = Limits(hash_bits=16, max_iterations=20)
+
+# The weight of a token that all trials have.
+_LEAST_RARITY = 1e-4
+
 _EXAMPLES_SHOWN = 5
 
 # The last three letters of a condition's name. Endings such as -oma, -itis and -emia tie even a
@@ -32,7 +33,11 @@ _LISTS = ("conditions", "interventions")
 
 
 def discover_themes(
-    trials: DataFrame, theme_count: int, folder: VersionedFolder, seed: int = 0
+    trials: DataFrame,
+    theme_count: int,
+    folder: VersionedFolder,
+    limits: Limits = LIMITS,
+    seed: int = 0,
 ) -> DataFrame:
     """Publish every trial's ``theme`` as the table ``trial_themes``, and describe each theme.
 
@@ -41,22 +46,19 @@ def discover_themes(
     """
     once = each_trial_once(trials, "study_title", *_LISTS)
     described = materialize(once.select("trial_id", *_LISTS, _tokens().alias("tokens")))
-    clustered, keywords = _cluster(described, theme_count, seed)
+    total = described.count()
+    clustered = _cluster(described, theme_count, limits, seed) if total else _one_theme(described)
     themed = folder.publish("trial_themes", clustered.select("trial_id", "theme", *_LISTS))
 
-    sizes = themed.groupBy("theme").agg(F.count("*").alias("trial_count"))
-    summary = sizes.withColumns(
-        {
-            "share": F.col("trial_count") / themed.agg(F.count("*")).scalar(),
-            "keywords": F.get(F.lit(keywords).cast("array<string>"), "theme"),
-        }
-    )
-    for name in _LISTS:
-        summary = summary.join(_commonest_items(themed, name), "theme", "left")
+    summary = themed.groupBy("theme").agg(F.count("*").alias("trial_count"))
+    summary = summary.withColumn("share", F.col("trial_count") / total)
+    for examples in [_keywords(clustered, total), *(_commonest_items(themed, n) for n in _LISTS)]:
+        summary = summary.join(examples, "theme", "left")
     return summary.orderBy(F.desc("trial_count"), "theme")
 
 
 def _tokens() -> Column:
+    """A trial's tokens in sorted order, each as often as it counts."""
     conditions = F.coalesce("conditions", F.lit(""))
     text = F.concat_ws(" ", "study_title", "interventions", *[conditions] * _CONDITION_WEIGHT)
     endings = F.regexp_extract_all(F.lower(conditions), F.lit(_NAME_ENDING), 0)
@@ -64,46 +66,60 @@ def _tokens() -> Column:
     # Cosine distance is undefined for a zero vector, so all trials share one token. Being
     # universal, it gets next to no weight.
     universal = F.array(F.lit("-"))
-    return F.concat(words(text), F.flatten(F.array_repeat(marked, _ENDING_WEIGHT)), universal)
-
-
-def _cluster(described: DataFrame, theme_count: int, seed: int) -> tuple[DataFrame, list[str]]:
-    """The trials with their ``theme``, and for each theme its weightiest whole words."""
-    used = described.select(F.explode(F.array_distinct("tokens")).alias("token"))
-    users = dict(top_values(used, "token", _VOCABULARY_SIZE).collect())
-    if not users:
-        return described.withColumn("theme", F.lit(0)), []
-
-    vocabulary, total = list(users), described.count()
-    rarity = [math.log((total + 1) / count) for count in users.values()]
-    to_vector = PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "counts"),
-            ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features"),
-        ]
-    )
-    vectors = to_vector.transform(described)
+    weighted = F.flatten(F.array_repeat(marked, _ENDING_WEIGHT))
+    return F.sort_array(F.concat(words(text), weighted, universal))
+
+
+def _one_theme(described: DataFrame) -> DataFrame:
+    return described.withColumn("theme", F.lit(0))
+
+
+def _cluster(described: DataFrame, theme_count: int, limits: Limits, seed: int) -> DataFrame:
+    hashing = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=2**limits.hash_bits)
+    counts = hashing.transform(described)
+    rarity = IDF(inputCol="counts").fit(counts).idf.toArray() + _LEAST_RARITY
+    weighting = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features")
+    vectors = weighting.transform(counts)
     model = KMeans(
         k=theme_count,
         distanceMeasure="cosine",
-        maxIter=_MAX_ITERATIONS,
+        maxIter=limits.max_iterations,
         seed=seed,
         predictionCol="theme",
     ).fit(vectors)
-
-    def defining_words(centre: np.ndarray) -> str:
-        ranked = (vocabulary[index] for index in np.argsort(-centre) if centre[index] > 0)
-        return " ".join([token for token in ranked if token[0] != "-"][:_EXAMPLES_SHOWN])
-
-    return model.transform(vectors), [defining_words(centre) for centre in model.clusterCenters()]
+    report_convergence(model.summary.numIter, limits.max_iterations)
+    return model.transform(vectors)
+
+
+def _keywords(clustered: DataFrame, total: int) -> DataFrame:
+    """Each theme's whole words with the greatest summed TF-IDF."""
+    tokens = F.col("tokens")
+    marked = F.transform(
+        tokens,
+        lambda token, place: F.struct(
+            token.alias("item"), (~token.eqNullSafe(F.get(tokens, place - 1))).alias("is_first")
+        ),
+    )
+    users = F.sum("users").over(Window.partitionBy("item"))
+    weights = (
+        clustered.select("theme", F.inline(marked))
+        .where(~F.col("item").startswith("-"))
+        .groupBy("theme", "item")
+        .agg(F.count("*").alias("uses"), F.count_if("is_first").alias("users"))
+        .withColumn("count", F.col("uses") * F.log((total + 1) / users))
+    )
+    return _listed(weights, " ", "keywords")
 
 
 def _commonest_items(themed: DataFrame, name: str) -> DataFrame:
     items = themed.select("theme", F.explode(distinct_items(name)).alias("item"))
-    counts = items.groupBy("theme", "item").count()
+    return _listed(items.groupBy("theme", "item").count(), SEPARATOR, f"top_{name}")
+
+
+def _listed(counts: DataFrame, separator: str, name: str) -> DataFrame:
     ranked = F.sort_array(F.collect_list(F.struct("rank", "item")))
     return (
         top_per_group(counts, "theme", "item", "count", _EXAMPLES_SHOWN)
         .groupBy("theme")
-        .agg(F.array_join(ranked["item"], SEPARATOR).alias(f"top_{name}"))
+        .agg(F.array_join(ranked["item"], separator).alias(name))
     )

@@ -4,6 +4,9 @@ Hashing needs no vocabulary, so a model's size has a fixed limit for any amount
 that training never saw do no harm.
 """
 
+import logging
+from typing import NamedTuple
+
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -16,13 +19,22 @@ from trialmill.operators.partitioning import one_row
 from trialmill.storage.scratch import materialize
 from trialmill.storage.versioned import VersionedFolder
 
+_log = logging.getLogger(__name__)
+
 HELD_OUT_ONE_IN = 5
 
-# A model gets about as many weights as the registry has rows, within these powers of two.
-_MIN_HASH_BITS = 14
-_MAX_HASH_BITS = 20
+# A model has 2 ** HASH_BITS weights, for any number of rows.
+HASH_BITS = 18
+
+# Passes of the optimiser. A fit that uses them all is logged as not converged.
+MAX_ITERATIONS = 30
+
 
-_MAX_ITERATIONS = 20
+class Limits(NamedTuple):
+    """How large a model is and how long it is fitted."""
+
+    hash_bits: int = HASH_BITS
+    max_iterations: int = MAX_ITERATIONS
 
 
 def is_held_out() -> Column:
@@ -36,10 +48,10 @@ class Examples:
     ``shrinkage`` is a fixed pull of each weight towards zero, which more examples outweigh.
     """
 
-    def __init__(self, described: DataFrame, registry_rows: int, shrinkage: float):
-        bits = min(max(registry_rows.bit_length() - 1, _MIN_HASH_BITS), _MAX_HASH_BITS)
+    def __init__(self, described: DataFrame, shrinkage: float, limits: Limits):
+        self._max_iterations = limits.max_iterations
         self._hashing = HashingTF(
-            inputCol="tokens", outputCol="features", numFeatures=2**bits, binary=True
+            inputCol="tokens", outputCol="features", numFeatures=2**limits.hash_bits, binary=True
         )
         self._rows = materialize(self._hashing.transform(described).drop("tokens"))
         self._shrinkage = shrinkage
@@ -66,9 +78,16 @@ class Examples:
         learner.setParams(
             regParam=self._shrinkage / labelled.count(),
             standardization=False,
-            maxIter=_MAX_ITERATIONS,
+            maxIter=self._max_iterations,
         )
-        return PipelineModel([self._hashing, learner.fit(labelled)])
+        model = learner.fit(labelled)
+        report_convergence(model.summary.totalIterations, self._max_iterations)
+        return PipelineModel([self._hashing, model])
+
+
+def report_convergence(iterations: int, max_iterations: int) -> None:
+    if iterations >= max_iterations:
+        _log.warning("The fit had not converged at max_iterations=%d", max_iterations)
 
 
 def probability() -> Column:

@@ -12,6 +12,13 @@ from trialmill.functions.numbers import lenient_int
 
 COMPLETED = "COMPLETED"
 STOPPED_EARLY = ("TERMINATED", "WITHDRAWN")
+RUNNING = (
+    "NOT_YET_RECRUITING",
+    "RECRUITING",
+    "ENROLLING_BY_INVITATION",
+    "ACTIVE_NOT_RECRUITING",
+    "SUSPENDED",
+)
 DEFAULT_KEYWORD = "diabetes"
 EXPORT_DAY = datetime.date(2025, 1, 16)
 
