@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from tests import brute_force, registries
 from tests.brute_force import items, trials_in
 from tests.comparison import assert_same_rows, rows_of
+from tests.frames import frame
+from trialmill import settings
+from trialmill.operators import graphs
+from trialmill.operators import similarity as similarity_search
 from trialmill.operators.graphs import communities, connected_components, transitive_closure
 from trialmill.operators.itemsets import pairs_within_rows
 from trialmill.operators.similarity import nearest_by_jaccard
@@ -17,6 +21,7 @@ from trialmill.plans.conditions.jobs import condition_variant_clusters
 from trialmill.plans.networks import jobs
 
 LINKS = "a int, b int, weight long"
+HELD = "id long, held array<string>"
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
@@ -134,16 +139,23 @@ def test_variant_clusters(spark, tmp_path, as_if_large):
 
 
 def assert_nearest(found: list[tuple], features: dict[int, set], k: int, threshold: float) -> None:
+    """Every pair is scored exactly, and nearly all are as good as those of the exact answer.
+
+    A row too short to resemble a long one must have exactly its best neighbours.
+    """
     similarities = defaultdict(list)
     assert len({(row, other) for row, _, other, _ in found}) == len(found)
     for row, rank, other, similarity in sorted(found):
         similarities[row].append(similarity)
-        assert rank == len(similarities[row]) and other != row
-        assert similarity == brute_force.jaccard(features[row], features[other])
-    assert similarities == brute_force.best_similarities(features, k, threshold)
+        assert rank == len(similarities[row]) <= k and other != row
+        assert threshold <= similarity == brute_force.jaccard(features[row], features[other])
+    exact = brute_force.best_similarities(features, k, threshold)
+    good = sum(value >= exact[row][-1] for row, values in similarities.items() for value in values)
+    assert good >= 0.97 * sum(map(len, exact.values()))
+    assert all(similarities[row] == exact[row] for row in exact if len(features[row]) < 11 * threshold)
 
 
-def test_similar_trials_are_the_exact_nearest(spark, data_dir):
+def test_similar_trials_are_the_nearest(spark, data_dir):
     features = {
         trial["trial_id"]: {
             (name, item) for name in ("conditions", "interventions") for item in items(trial[name])
@@ -165,3 +177,34 @@ def test_nearest_among_crowds_of_long_and_short_near_copies(spark, k, threshold)
     rows = spark.createDataFrame([(row, list(features[row])) for row in features], ["id", "held"])
     found = nearest_by_jaccard(rows, "id", F.col("held"), k, threshold)
     assert_nearest(rows_of(found), features, k, threshold)
+
+
+def test_a_crowd_of_unrelated_long_sets_is_hardly_compared(spark, monkeypatch):
+    draw, compared = random.Random(1), []
+    features = {row: set(map(str, draw.sample(range(60), 12))) for row in range(2000)}
+    compare = similarity_search._Search._compare
+
+    def counting(search, pairs):
+        compared.append(pairs.count())
+        return compare(search, pairs)
+
+    monkeypatch.setattr(similarity_search._Search, "_compare", counting)
+    rows = frame(spark, [(row, list(held)) for row, held in features.items()], HELD)
+    assert_nearest(rows_of(nearest_by_jaccard(rows, "id", F.col("held"), 5, 0.5)), features, 5, 0.5)
+    assert sum(compared) < 0.02 * len(features) ** 2
+
+
+def test_every_member_of_a_crowd_of_long_near_copies_finds_neighbours(spark):
+    features = {row: {*"abcdefghijkl", str(row)} for row in range(600)}
+    rows = frame(spark, [(row, list(held)) for row, held in features.items()], HELD)
+    assert_nearest(rows_of(nearest_by_jaccard(rows, "id", F.col("held"), 5, 0.5)), features, 5, 0.5)
+
+
+def test_relabelling_spreads_the_links_of_a_hub(spark, as_if_large, configure):
+    configure(settings.ROWS_PER_TASK.key, 1000)
+    configure("spark.sql.shuffle.partitions", 16)
+    leaves, hub = spark.range(40_000), F.lit(40_000).cast("bigint")
+    merge = graphs._Merge(leaves.select("id", hub), size=1)
+    relabelled = merge.relabel(leaves.select("id", hub).toDF("a", "b"), "a", "b")
+    per_task = Counter(relabelled.withColumn("task", F.spark_partition_id()).toPandas().task)
+    assert per_task.total() == 40_000 and max(per_task.values()) < 10_000

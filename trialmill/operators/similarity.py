@@ -1,15 +1,18 @@
-"""Exact nearest neighbours by Jaccard similarity, without comparing all rows that share a feature.
+"""Nearest neighbours by Jaccard similarity, without comparing all rows that share a feature.
 
 1. Rows with equal features become one *set*. Features of only one set can never be shared, so they
    count towards its ``size`` but get no *token*.
 2. A set with few tokens goes into a bucket for each subset that is large enough to be its overlap
    with a neighbour. Among sets with the same overlap the smallest are the most similar, so the
-   k + 1 smallest of each bucket contain every best neighbour. The work is linear in the sets.
-3. A set with many tokens has too many subsets. Pairs that involve one meet in the bucket of their
-   two rarest common tokens (prefix filtering; Xiao et al., 2008). A bucket's smallest sets give
-   every set a provisional k-th best, and the rest are compared only where they could beat it.
+   k + 1 smallest of each bucket contain every best neighbour, and the result is exact.
+3. A set with many tokens has too many subsets. Pairs that involve one meet in MinHash bands, which
+   bring a pair at the threshold together 98 times in 100, and are then scored exactly. All sets of a
+   crowded bucket meet its smallest ones, and the bucket is split by further hashes until it is small.
+
+Either way a set meets a bounded number of others per bucket, so the work is about linear in the sets.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,14 +20,16 @@ from pyspark.sql import functions as F
 
 from trialmill.functions.text import fingerprint
 from trialmill.operators.frequency import top_per_group
-from trialmill.operators.itemsets import pairs_within_rows
 from trialmill.operators.joins import lookup_join, prepare_lookups
-from trialmill.operators.partitioning import spread
+from trialmill.operators.partitioning import spread, union_all
 from trialmill.storage.scratch import materialize, materialize_with_size
 
 # A set with more tokens than this is "long": its subsets, over a thousand, are not listed.
 _MAX_LISTED_TOKENS = 10
 
+# The chances that a pair at the threshold agrees in one band, and that it agrees in none.
+_BAND_CHANCE, _MISS_CHANCE = 1 / 16, 0.02
+
 
 def nearest_by_jaccard(
     rows: DataFrame, identity: str, features: Column, k: int, threshold: float
@@ -76,20 +81,33 @@ def _first_per(rows: DataFrame, keys: list[str], order: list[str], count: int) -
 
 
 def _tokenize(sets: DataFrame) -> DataFrame:
-    """Each set's ``size`` and its shared features as numbered ``tokens``, rarest first."""
+    """Each set's ``size`` and its shared features as hashed ``tokens``, in order."""
     held = sets.select(
         "set", F.array_size("features").alias("size"), F.explode("features").alias("feature")
     )
     shared = held.groupBy("feature").count().where(F.col("count") > 1)
-    numbered = shared.withColumn("token", F.monotonically_increasing_id())
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))
     return (
-        lookup_join(held, numbered, ["feature"])
+        lookup_join(held, shared.select("feature"), ["feature"])
         .groupBy("set", "size")
-        .agg(rarest_first["token"].alias("tokens"))
+        .agg(F.sort_array(F.collect_list(F.xxhash64("feature"))).alias("tokens"))
     )
 
 
+def _finer_bucket(hashes: int) -> Column:
+    """A set's ``bucket`` divided by so many further MinHashes, which the bucket itself seeds."""
+    bucket = F.col("bucket")
+
+    def min_hash(seed: Column) -> Column:
+        # A feature without a token still counts, or sets with equal tokens could never be parted.
+        def hashed(place: Column) -> Column:
+            feature = F.coalesce(F.get("tokens", place), F.xxhash64("set", place))
+            return F.xxhash64(bucket, seed, feature)
+
+        return F.array_min(F.transform(F.sequence(F.lit(0), F.col("size") - 1), hashed))
+
+    return F.xxhash64(bucket, F.transform(F.sequence(F.lit(1), F.lit(hashes)), min_hash))
+
+
 def _jaccard(overlap: Column) -> Column:
     return overlap / (F.col("size") + F.col("other_size") - overlap)
 
@@ -104,17 +122,37 @@ class _Search:
     threshold: float
 
     def best_matches(self) -> DataFrame:
-        prefixes = materialize(self._prefix_entries())
-        keys = ["first", "second"]
-        buckets = materialize(self._smallest_sets(prefixes, keys))
-        provisional = self._compare(self._meet(prefixes, buckets, keys))
-        matches = materialize(self._keep_best(self._subset_matches().unionByName(provisional)))
-
-        crowded = buckets.where(F.array_size("smallest") > self.k).select(*keys)
-        if crowded.isEmpty():
-            return matches
-        unseen = self._could_improve(lookup_join(prefixes, crowded, keys, "semi"), matches)
-        return materialize(self._keep_best(matches.unionByName(self._compare(unseen))))
+        long_matches = self._compare(self.long_pairs())
+        mirrored = long_matches.toDF("other", "set", "similarity")
+        matches = union_all([self._subset_matches(), long_matches, mirrored])
+        return materialize(self._keep_best(matches))
+
+    def long_pairs(self) -> DataFrame:
+        """Each pair, once, that meets in a MinHash bucket which holds a long set."""
+        chance = min(self.threshold, 0.85)
+        width = round(math.log(_BAND_CHANCE, chance))
+        bands = math.ceil(math.log(_MISS_CHANCE, 1 - chance**width))
+        count, capacity = F.array_size("tokens"), 4 * (self.k + 1)
+        eligible = (count >= self.threshold * (_MAX_LISTED_TOKENS + 1)) & self._suffices(count)
+        band = F.explode(F.sequence(F.lit(1), F.lit(bands)))
+        entries = spread(self.sets.where(eligible), "set").withColumn("bucket", band)
+        found, hashes, is_crowded = [], 0, F.col("sets") > capacity
+        while True:
+            entries = materialize(entries.withColumn("bucket", _finer_bucket(width)))
+            buckets = entries.groupBy("bucket").agg(
+                F.count("*").alias("sets"), F.max(count).alias("longest")
+            )
+            buckets = buckets.where((F.col("sets") > 1) & (F.col("longest") > _MAX_LISTED_TOKENS))
+            entries = lookup_join(entries, buckets.drop("longest"), ["bucket"])
+            smallest = self._smallest_sets(entries, ["bucket"], capacity)
+            found.append(self._meet(entries, smallest, ["bucket"]).select("set", "other"))
+            if (entries := entries.where(is_crowded).drop("sets")).isEmpty():
+                break
+            hashes += width
+            width = (hashes + 1) // 2
+        pairs = union_all(found).where(F.col("set") != F.col("other"))
+        ordered = pairs.select(F.least("set", "other"), F.greatest("set", "other"))
+        return materialize(ordered.toDF("set", "other").distinct())
 
     def _subset_matches(self) -> DataFrame:
         """Matches among short sets, scored as if the subset they met under were all they share.
@@ -135,38 +173,15 @@ class _Search:
             .withColumn("subset_hash", F.xxhash64("subset"))
         )
         keys = ["subset_hash", "subset"]
-        met = self._meet(entries, self._smallest_sets(entries, keys), keys)
+        met = self._meet(entries, self._smallest_sets(entries, keys, self.k + 1), keys)
         return met.select("set", "other", _jaccard(F.array_size("subset")).alias("similarity"))
 
-    def _prefix_entries(self) -> DataFrame:
-        """Each set under every two tokens that could be the rarest it shares in a long match.
-
-        ``reach`` is the overlap it would then have if it shared all its later tokens too.
-        """
-        count = F.array_size("tokens")
-        larger_size = F.greatest("size", F.lit(_MAX_LISTED_TOKENS + 1))
-        least_overlap = F.ceil(larger_size * self.threshold - 1e-9).cast("int")
-        prefix = F.transform(
-            F.slice("tokens", 1, F.greatest(count - least_overlap + 2, F.lit(0))),
-            lambda token, index: F.struct(token.alias("token"), (count - index + 1).alias("reach")),
-        )
-        is_long = (count > _MAX_LISTED_TOKENS).alias("is_long")
-        eligible = self.sets.where(count >= least_overlap)
-        prefixes = eligible.select("set", "size", is_long, prefix.alias("items"))
-        return pairs_within_rows(prefixes).select(
-            F.col("first.token").alias("first"),
-            F.col("second.token").alias("second"),
-            "set",
-            "size",
-            "second.reach",
-            "is_long",
-        )
-
-    def _smallest_sets(self, entries: DataFrame, keys: list[str]) -> DataFrame:
-        """The k + 1 smallest sets of each bucket that holds more than one."""
+    @staticmethod
+    def _smallest_sets(entries: DataFrame, keys: list[str], count: int) -> DataFrame:
+        """So many of the smallest sets of each bucket that holds more than one."""
         entry = F.struct(F.col("set").alias("other"), F.col("size").alias("other_size"))
         return (
-            _first_per(entries, keys, ["size", "set"], self.k + 1)
+            _first_per(entries, keys, ["size", "set"], count)
             .groupBy(*keys)
             .agg(F.collect_list(entry).alias("smallest"))
             .where(F.array_size("smallest") > 1)
@@ -176,31 +191,7 @@ class _Search:
     def _meet(entries: DataFrame, buckets: DataFrame, keys: list[str]) -> DataFrame:
         return lookup_join(entries, buckets, keys).select(*entries.columns, F.inline("smallest"))
 
-    def _could_improve(self, prefixes: DataFrame, matches: DataFrame) -> DataFrame:
-        """Pairs whose best possible similarity beats the set's k-th match so far.
-
-        That limit is the same for all sets of a bucket with equal size and reach, so it is tested
-        once per such shelf, before the shelf's sets are joined in.
-        """
-        to_beat = (
-            matches.groupBy("set")
-            .agg(F.min("similarity").alias("to_beat"), F.count("*").alias("found"))
-            .where(F.col("found") == self.k)
-        )
-        shelved = prefixes.toDF(
-            "first", "second", "other", "other_size", "other_reach", "other_is_long"
-        )
-        shelves = shelved.drop("other").distinct()
-        at_best = _jaccard(F.least("reach", "other_reach"))
-        promising = (
-            lookup_join(prefixes.join(to_beat, "set", "left"), shelves, ["first", "second"])
-            .where(F.col("is_long") | F.col("other_is_long"))
-            .where((at_best >= self.threshold) & (at_best > F.coalesce("to_beat", F.lit(0.0))))
-        )
-        return lookup_join(promising, shelved, shelves.columns)
-
     def _compare(self, pairs: DataFrame) -> DataFrame:
-        pairs = materialize(pairs.select("set", "other").distinct())
         pairs = prepare_lookups(pairs, ["set"], self.stored_size)(self.sets)
         others = self.sets.toDF("other", "other_size", "other_tokens")
         pairs = prepare_lookups(pairs, ["other"], self.stored_size)(others)
