@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialmill.plans.quality.alignment import CODED_COLUMNS, RECOVERED_COLUMNS, code_list, realign
+from trialmill.plans.quality.alignment import CODED_COLUMNS, code_list
 from trialmill.plans.quality.audits import duplicate_registrations
-from trialmill.plans.trials import clean, each_trial_once
-from trialmill.sources.tables import TEXT_COLUMNS, TRIAL_COLUMNS
+from trialmill.plans.quality.restoration import restore_shifted
+from trialmill.plans.trials import clean
+from trialmill.sources.tables import TRIAL_COLUMNS
 from trialmill.storage.scratch import materialize
 
 
@@ -14,9 +15,10 @@ def curate(raw: DataFrame, allowed: DataFrame) -> DataFrame:
     """One clean row per study, with shifted fields moved back and only listed codes.
 
     A study keeps its first id, and ``registrations`` counts all its ids. Fields are moved back
-    first, so that a shifted row is still recognised as a second registration.
+    first, so that a shifted row is still recognised as a second registration. A row is marked
+    ``unrepaired`` where it is uncertain at which column its shift began.
     """
-    trials = materialize(_moved_back(raw, allowed))
+    trials = materialize(restore_shifted(raw, allowed))
     first_id = F.coalesce("first_trial_id", "trial_id")
     studies = (
         trials.join(duplicate_registrations(trials), "trial_id", "left")
@@ -27,15 +29,4 @@ def curate(raw: DataFrame, allowed: DataFrame) -> DataFrame:
         codes = code_list(allowed, name).toDF("code")
         matched = studies.join(codes, F.upper(F.trim(name)) == F.col("code"), "left")
         studies = matched.withColumn(name, F.col("code")).drop("code")
-    return clean(studies).select(*TRIAL_COLUMNS, "shift", "registrations")
-
-
-def _moved_back(raw: DataFrame, allowed: DataFrame) -> DataFrame:
-    renamed = {name: f"recovered_{name}" for name in RECOVERED_COLUMNS}
-    repairs = realign(raw, allowed).withColumnsRenamed(renamed)
-    chosen = {
-        name: F.when(F.col("shift").isNull(), F.col(name)).otherwise(F.col(recovered))
-        for name, recovered in renamed.items()
-    }
-    trials = each_trial_once(raw, *TEXT_COLUMNS).join(repairs, "trial_id", "left")
-    return trials.withColumns(chosen).fillna(0, "shift").select(*TRIAL_COLUMNS, "shift")
+    return clean(studies).select(*TRIAL_COLUMNS, "shift", "unrepaired", "registrations")
