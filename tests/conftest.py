@@ -28,6 +28,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A registry of about 5,000 trials."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -63,6 +65,5 @@ def as_if_large(configure) -> None:
     """Make small data take the plans of large data: no broadcasts, salted keys, many partitions."""
     configure(settings.BROADCAST_BYTES.key, -1)
     configure(settings.ROWS_PER_TASK.key, 7)
-    configure(settings.WHOLE_FILE_BYTES.key, 1500)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)

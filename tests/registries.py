@@ -2,6 +2,7 @@
 
 import datetime
 import random
+from collections.abc import Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -52,7 +53,12 @@ def write_table(path: Path, name: str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, schema), path)
 
 
-def csv_text(records: list[list], line_end: str = "\n", quote_all: bool = False) -> str:
+def csv_text(
+    records: list[list],
+    line_end: str = "\n",
+    quote_all: bool = False,
+    header: Sequence[str] = EXPORT_HEADER,
+) -> str:
     """An export file with these records."""
 
     def field(value: object) -> str:
@@ -60,7 +66,7 @@ def csv_text(records: list[list], line_end: str = "\n", quote_all: bool = False)
         needs_quotes = quote_all or any(char in text for char in ',"\r\n')
         return '"' + text.replace('"', '""') + '"' if needs_quotes else text
 
-    return line_end.join(",".join(map(field, record)) for record in [EXPORT_HEADER, *records])
+    return line_end.join(",".join(map(field, record)) for record in [header, *records])
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:

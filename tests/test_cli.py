@@ -43,3 +43,9 @@ def test_a_missing_export_is_reported_plainly(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["analyse_export", str(tmp_path / "absent")])
     assert capsys.readouterr().err == f"No CSV file or folder at {tmp_path / 'absent'}\n"
+
+
+def test_a_job_that_stores_needs_a_folder_to_keep_it_in(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["publish_clean_trials", "data"])
+    assert "required: --output-dir" in capsys.readouterr().err

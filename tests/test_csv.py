@@ -4,23 +4,30 @@ import gzip
 import random
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests import registries
 from tests.comparison import assert_same_rows, rows_of
-from trialmill import settings
+from trialmill.plans.analysis.report import analyse_export
 from trialmill.plans.ingest.jobs import load_registry_csv
 from trialmill.plans.steps.jobs import inferred_download_schema
-from trialmill.sources.csv_files import field_count, read_csv, split_records
+from trialmill.sources.csv_files import (
+    HeaderError,
+    field_count,
+    parse_record,
+    read_by_header,
+    read_csv,
+    split_records,
+)
 from trialmill.sources.exports import read_export
+from trialmill.sources.tables import EXPORT_HEADER
 
 SCHEMA = "a string, b string, c string"
 PIECES = ["a", "b", " ", "\t", ",", '"', "\n", "\r\n", "\r", "\\", "é", "😀", "#", "'", "null", "\0"]
 
 
 def random_file(draw: random.Random, records: int) -> tuple[str, list[list[str]]]:
-    """A file with mixed line ends, blank lines and ragged records, and the fields it holds."""
+    """A file with mixed line ends, blank lines, stray quotes and ragged records, and its fields."""
     text, held = "a,b,c", []
     for _ in range(records):
         fields = [
@@ -29,7 +36,7 @@ def random_file(draw: random.Random, records: int) -> tuple[str, list[list[str]]
         ]
         line = ",".join(
             '"' + field.replace('"', '""') + '"'
-            if set(field) & set(',"\r\n') or draw.random() < 0.3
+            if set(field) & set(",\r\n") or field.startswith('"') or draw.random() < 0.3
             else field
             for field in fields
         )
@@ -46,7 +53,6 @@ def as_rows(held: list[list[str]]) -> list[list]:
 @pytest.fixture(params=["whole", "in blocks"])
 def either_way(request, configure):
     if request.param == "in blocks":
-        configure(settings.WHOLE_FILE_BYTES.key, 0)
         configure("spark.sql.files.maxPartitionBytes", 150)
 
 
@@ -77,10 +83,60 @@ def test_a_field_may_hold_any_number_of_quotes(spark, tmp_path):
     assert rows_of(read_csv(spark, tmp_path, SCHEMA)) == [("1", 'x"' * 200_000, "y")]
 
 
-def test_a_large_file_with_an_unclosed_quote_is_refused(spark, tmp_path, as_if_large):
-    (tmp_path / "torn.csv").write_text('a,b,c\n1,"torn\n' + "2,x,y\n" * 500)
-    with pytest.raises(PySparkException, match="never closed in .*torn.csv"):
-        read_csv(spark, tmp_path, SCHEMA)
+def test_an_unclosed_quote_harms_only_the_rest_of_its_own_file(spark, tmp_path, either_way):
+    (tmp_path / "torn.csv").write_text('a,b,c\n0,x,y\n1,"torn\n' + "2,x,y\n" * 500)
+    (tmp_path / "sound.csv").write_text("a,b,c\n3,x,y\n")
+    assert sorted(row.a for row in read_csv(spark, tmp_path, SCHEMA).collect()) == ["0", "1", "3"]
+
+
+@pytest.mark.parametrize("records", [0, 598])
+def test_a_quote_that_ends_a_bare_field_opens_nothing(spark, tmp_path, either_way, records):
+    stray = '1,disk 5",x\n'
+    (tmp_path / "disks.csv").write_text("a,b,c\n" + stray + '2,"p\nq",y\n' * records + stray)
+    expected = [("1", 'disk 5"', "x")] * 2 + [("2", "p\nq", "y")] * records
+    assert_same_rows(read_csv(spark, tmp_path, SCHEMA).collect(), expected)
+
+
+def test_a_file_of_many_megabytes_reads_like_the_same_text_in_a_column(spark, tmp_path):
+    text, held = random_file(random.Random(4), 120_000)
+    (tmp_path / "large.csv").write_bytes(text.encode())
+    records = split_records(spark.read.text(str(tmp_path), wholetext=True), "value")
+    from_column = records.select(parse_record("record", SCHEMA).alias("fields")).select("fields.*")
+    for rows in (read_csv(spark, tmp_path, SCHEMA), from_column):
+        assert [list(row.values()) for row in rows.toArrow().to_pylist()] == as_rows(held)
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, either_way, as_if_large):
+    (tmp_path / "1.csv").write_bytes('\ufeff"Trial Id", Dose mg. \r\n1,"2\r\n"\r\n'.encode())
+    (tmp_path / "2 +%.csv").write_text("NOTE,,trial id\n" + '"a\nb",unnamed,2,surplus\n' * 20)
+    (tmp_path / "3.csv").write_text("Only Named")
+    (tmp_path / "4.csv").touch()
+    found = read_by_header(spark, tmp_path)
+    assert found.columns == ["trial_id", "dose_mg.", "note", "only_named"]
+    assert_same_rows(found.collect(), [("1", "2\r\n", None, None), *[("2", None, "a\nb", None)] * 20])
+
+
+def test_reordered_and_further_columns_leave_the_report_alone(spark, tmp_path):
+    rows = [list(trial.values()) for trial in registries.awkward_tables()["trials"][:60]]
+    (tmp_path / "usual.csv").write_bytes(registries.csv_text(rows).encode())
+    header = ["Site `No.`", *reversed(EXPORT_HEADER)]
+    other = registries.csv_text([[None, *reversed(row)] for row in rows], header=header)
+    (tmp_path / "other.csv").write_bytes(other.encode())
+    usual = rows_of(analyse_export(spark, tmp_path / "usual.csv"))
+    found = analyse_export(spark, tmp_path / "other.csv", view="other").collect()
+    assert_same_rows(found, [*usual, ("nulls", "site_`no.`", 60)])
+    assert spark.table("other").dtypes[:2] == [("site_`no.`", "string"), ("completion_date", "date")]
+
+
+@pytest.mark.parametrize(
+    "header, fault",
+    [(EXPORT_HEADER[:-1], "lacks completion_date"), ([*EXPORT_HEADER, "sponsor"], "repeats sponsor")],
+)
+def test_a_faulty_header_is_refused_by_name(spark, tmp_path, header, fault):
+    (tmp_path / "sound.csv").write_text(registries.csv_text([[1]]))
+    (tmp_path / "faulty.csv").write_text(registries.csv_text([[2]], header=header))
+    with pytest.raises(HeaderError, match=f"faulty.csv {fault}"):
+        read_export(spark, tmp_path)
 
 
 def test_backslash_escapes_are_an_option(spark, tmp_path):

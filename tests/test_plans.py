@@ -5,6 +5,9 @@ import re
 import pytest
 
 from trialmill.catalog import all_jobs
+from trialmill.operators import profiling
+from trialmill.plans.ingest.downloads import checked_records
+from trialmill.sources.tables import read_table
 
 JOBS = all_jobs()
 
@@ -55,6 +58,19 @@ def test_a_record_is_parsed_once_for_all_its_fields(plan_of):
     assert plan_of("load_registry_csv").count("from_csv") == 1
 
 
+def test_the_quarantine_splits_and_judges_each_file_once(spark, sample_dir, capsys):
+    checked_records(read_table(spark, sample_dir, "export_files")).explain("formatted")
+    plan = capsys.readouterr().out
+    assert [plan.count(call) for call in ("regexp_extract_all", "regexp_replace")] == [1, 1]
+    assert plan.count("from_csv") == 1 and steps(plan, "Exchange") == 0
+
+
+def test_the_profile_never_groups_on_whole_texts(plan_of, monkeypatch):
+    monkeypatch.setattr(profiling, "materialize", lambda rows: rows)
+    keys = re.findall(r"hashpartitioning\((.*)\)", plan_of("column_profile"))
+    assert keys and not any(re.search(r"\bvalue#", key) for key in keys)
+
+
 def test_the_top_ten_need_no_full_sort(plan_of):
     plan = plan_of("top_conditions")
     assert steps(plan, "TakeOrderedAndProject") == 1 and steps(plan, "Sort") == 0

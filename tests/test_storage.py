@@ -6,19 +6,22 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import registries
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tests.frames import frame
 from trialmill.crosscheck import statement_for
 from trialmill.operators.changes import UpsertTable
 from trialmill.plans.analysis.jobs import clean_trials
 from trialmill.plans.ingest import publishing
+from trialmill.plans.ingest.downloads import accepted_records, quarantined_records
 from trialmill.plans.ingest.jobs import publish_clean_trials, quarantine_malformed_records
 from trialmill.plans.updates.jobs import merge_trial_updates, refresh_condition_counts
 from trialmill.plans.updates.maintenance import MergedTrials
 from trialmill.sources.tables import read_trials
 from trialmill.storage.filesystem import SharedPath
-from trialmill.storage.scratch import materialize, shared_folder
+from trialmill.storage.scratch import materialize, release, shared_folder, temporary_stages
 from trialmill.storage.versioned import Draft, VersionedFolder
 
 
@@ -31,6 +34,20 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_only_the_stages_that_are_given_up_are_removed(spark):
+    def folder_of(stored) -> SharedPath:
+        return SharedPath(spark, stored.inputFiles()[0].rpartition("/")[0])
+
+    kept, released = materialize(spark.range(3)), materialize(spark.range(3))
+    gone = [folder_of(released)]
+    release(released)
+    with temporary_stages():
+        gone.append(folder_of(materialize(kept)))
+    assert kept.count() == 3 and not any(folder.exists() for folder in gone)
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(str(folder_of(kept))))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -82,6 +99,24 @@ def test_upserts_are_compacted_without_losing_the_latest_rows(spark, tmp_path):
         assert len(folder.snapshot().folders("t")) <= 2
 
 
+def test_a_small_batch_neither_rewrites_nor_scans_a_large_table(spark, tmp_path, configure):
+    folder, table = VersionedFolder(spark, tmp_path), UpsertTable("t", ("key",), ("at",), 2)
+    base = spark.range(400_000).select(F.col("id").alias("key"), F.lit(0).alias("at"))
+    batches = [frame(spark, [(7, at), (300_000, at)], "key long, at int") for at in (3, 1, 2)]
+    for rows in (base, *batches):
+        with folder.next_version() as draft:
+            table.upsert(draft, rows)
+    assert draft.folders("t")[0] == folder.snapshot(1).folders("t")[0]
+    assert len(draft.folders("t")) == 2
+    assert tuple(table.read(draft).agg(F.count("*"), F.sum("at")).first()) == (400_000, 6)
+
+    configure("spark.sql.adaptive.enabled", False)
+    found = table.read_matching(draft, batches[0])
+    assert_same_rows(found.collect(), [(key, at) for key in (7, 300_000) for at in (0, 3)])
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 20_000
+
+
 def test_the_clean_table_is_stored_whole_and_by_year_on_every_run(spark, awkward_dir, tmp_path):
     expected = clean_trials(spark, awkward_dir).collect()
     for _ in range(2):
@@ -111,9 +146,9 @@ def test_refused_records_are_kept_with_their_file_and_reason(spark, tmp_path):
     data_dir = registries.write(tmp_path / "data", export_files=files)
     quarantine_malformed_records(spark, data_dir, tmp_path / "out")
     stored = VersionedFolder(spark, tmp_path / "out")
-    assert rows_of(stored.read("accepted").select("trial_id", "study_title")) == [(1, "a\nb")]
+    assert rows_of(accepted_records(stored).select("trial_id", "study_title")) == [(1, "a\nb")]
     assert_same_rows(
-        stored.read("quarantine").collect(),
+        quarantined_records(stored).collect(),
         [(9, "f.csv", 2, "too_few", '2,"short, one"'), (9, "f.csv", 3, "bad_id", ",y" * 13)],
     )
 

@@ -1,5 +1,7 @@
 """Streams give the batch answer whatever the batches, their order and the restarts in between."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,7 +15,7 @@ from trialmill.streaming import jobs
 
 JOBS = jobs_of("streaming")
 STREAMED_TABLES = {"stream_csv_ingest": "export_files", "stream_type_duration_stats": "trials"}
-WITH_FILE_SINK = {"stream_csv_ingest", "stream_watchlist_alerts"}
+WITH_FILE_SINK = {"stream_watchlist_alerts"}
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -83,3 +85,14 @@ def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward_dir,
     jobs.stream_weekly_activity(spark, awkward_dir, tmp_path)
     assert any(tmp_path.rglob("*.changelog"))
     assert spark.conf.getAll == before and not spark.streams.active
+
+
+@pytest.mark.parametrize("name", ["stream_status_changes", "stream_csv_ingest"])
+def test_batches_leave_no_stage_behind_and_run_no_python(
+    spark, awkward_dir, tmp_path, monkeypatch, name
+):
+    monkeypatch.delattr(type(spark.range(0)), "mapInArrow")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/stage-*"))
+    assert JOBS[name](spark, awkward_dir, tmp_path).count() > 0
+    assert set(shared.glob("*/stage-*")) == before

@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -25,8 +26,11 @@ TOPICS = {
 
 
 def jobs_of(topic: str) -> dict[str, Job]:
-    """The public functions that a topic's ``jobs`` module defines, in their order there."""
-    module = import_module(TOPICS[topic])
+    return jobs_in(import_module(TOPICS[topic]))
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a ``jobs`` module defines, in their order there."""
     return {
         name: value
         for name, value in vars(module).items()

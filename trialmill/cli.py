@@ -13,6 +13,7 @@ from trialmill.catalog import Job, all_jobs
 from trialmill.models.outcomes import score_trials
 from trialmill.plans.analysis.report import analyse_export
 from trialmill.session import build_session
+from trialmill.sources.csv_files import HeaderError
 from trialmill.sources.exports import read_export
 
 # Commands that start from CSV files or stored models rather than from the data folder alone.
@@ -25,11 +26,11 @@ _READERS: dict[object, Callable[[str], object]] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Job] = ()) -> argparse.ArgumentParser:
     """One command per job. Its required parameters are arguments and the others are options."""
-    parser = argparse.ArgumentParser(prog="trialmill", description="Run a registry job on Spark.")
+    parser = argparse.ArgumentParser(prog="trialmill", description="Run a job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in (*_OTHER_COMMANDS, *all_jobs().values()):
+    for job in jobs or (*_OTHER_COMMANDS, *all_jobs().values()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(job.__name__, help=summary, description=description)
@@ -43,6 +44,9 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in parameters:
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name)
+        elif parameter.name == "output_dir":
+            # Without a folder, whatever the job stores would vanish when the command ends.
+            command.add_argument("--output-dir", required=True, help="keeps what the job stores")
         else:
             command.add_argument(
                 "--" + parameter.name.replace("_", "-"),
@@ -54,8 +58,9 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--show", metavar="N", type=int, default=50, help="or print N of its rows")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Job] = ()) -> None:
+    """Run one of the given jobs, or else one of the registry's."""
+    parser = build_parser(jobs)
     arguments = vars(parser.parse_args(argv))
     job, save, show = (arguments.pop(name) for name in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -66,7 +71,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.write.parquet(save)
         else:
             result.show(show, truncate=False)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, HeaderError) as error:
         parser.exit(1, f"{error}\n")
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):

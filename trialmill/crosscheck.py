@@ -23,8 +23,7 @@ _SHARED_RELATIONS = (
 def statement_for(job: Callable) -> str | None:
     """One self-contained query for the job's result, or None if SQL cannot state it."""
     package = job.__module__.rpartition(".")[0]
-    source = files(package) / "sql" / f"{job.__name__}.sql"
-    if not source.is_file():
+    if not package or not (source := files(package) / "sql" / f"{job.__name__}.sql").is_file():
         return None
     query = source.read_text(encoding="utf-8")
     definitions: list[str] = []

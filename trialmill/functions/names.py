@@ -14,3 +14,8 @@ def column(name: str) -> Column:
 def snake_case(name: str) -> str:
     """``'Study Type'`` as ``'study_type'``."""
     return "_".join(re.findall(r"[^\W_]+", name.lower()))
+
+
+def header_name(field: str) -> str:
+    """A header field trimmed and in lower case, with an underscore for each inner space."""
+    return field.strip(" ").lower().replace(" ", "_")

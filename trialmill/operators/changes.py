@@ -2,13 +2,21 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialmill.operators.joins import lookup_join
 from trialmill.operators.partitioning import union_all
 from trialmill.storage.versioned import Draft, Snapshot
 
+_BASE, _APPENDED = slice(1), slice(1, None)
+
+# The keys of a batch are pushed into the scan as at most so many ranges. A batch with more keys
+# than are listed here would leave few pages between its ranges unread.
+_MAX_RANGES, _MAX_LISTED_KEYS = 128, 4096
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that comes last by ``order``, where null comes first.
@@ -30,11 +38,12 @@ def add_counts(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A stored table in which the latest row of each key counts.
+    """A stored table in which the latest row of each key counts. The first key is an integer.
 
-    A batch is appended, so its cost does not grow with the table. The table is rewritten without
-    its outdated rows once more than ``max_appends`` batches have piled up. As rows win by
-    ``order`` and not by arrival, applying a batch again or out of turn changes nothing.
+    A batch is appended, so its cost does not grow with the table. More than ``max_appends`` batches
+    are merged into one, and into the base only once they reach a quarter of its size. Every file is
+    sorted by key, so a lookup reads just the pages around its keys. As rows win by ``order`` and
+    not by arrival, applying a batch again or out of turn changes nothing.
     """
 
     name: str
@@ -43,19 +52,47 @@ class UpsertTable:
     max_appends: int = 16
 
     def read(self, snapshot: Snapshot) -> DataFrame:
-        rows = snapshot.read(self.name)
-        is_compact = len(snapshot.folders(self.name)) == 1
-        return rows if is_compact else self.latest(rows)
+        """The current rows. Those of the base that no batch has touched are not sorted again."""
+        base, appended = (snapshot.read(self.name, part) for part in (_BASE, _APPENDED))
+        if len(snapshot.folders(self.name)) <= 1:
+            return base
+        key = self.keys[0]
+        touched = appended.select(key).distinct()
+        revised = self.latest(base.join(touched, key, "semi").unionByName(appended))
+        return base.join(touched, key, "anti").unionByName(revised)
 
     def read_matching(self, snapshot: Snapshot, batch: DataFrame) -> DataFrame:
-        """The current rows of just the keys that occur in the batch."""
-        return self.latest(snapshot.read(self.name).join(batch, list(self.keys), "semi"))
+        """Every stored row, outdated or not, whose first key occurs in the batch."""
+        key = self.keys[0]
+        wanted = batch.select(key).distinct()
+        listed = sorted(row[key] for row in wanted.take(_MAX_LISTED_KEYS + 1))
+        rows = snapshot.read(self.name)
+        if len(listed) <= _MAX_LISTED_KEYS:
+            rows = rows.where(_in_ranges(F.col(key), _covering_ranges(listed)))
+        return lookup_join(rows, wanted, [key], "semi")
 
     def upsert(self, draft: Draft, batch: DataFrame) -> None:
+        kept = slice(None)
         if self.name in draft and len(draft.folders(self.name)) > self.max_appends:
-            draft.replace(self.name, self.latest(draft.read(self.name).unionByName(batch)))
-        else:
-            draft.append(self.name, self.latest(batch))
+            base, *appended = draft.sizes(self.name)
+            kept = _BASE if 4 * sum(appended) < base else slice(0)
+            batch = draft.read(self.name, slice(kept.stop, None)).unionByName(batch)
+        draft.append(self.name, self.latest(batch).sortWithinPartitions(*self.keys), kept)
 
     def latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.order)
+
+
+def _covering_ranges(keys: list[int]) -> list[tuple[int, int]]:
+    """A bounded number of ranges that hold all of the sorted keys and skip the widest gaps."""
+    by_gap = sorted(range(1, len(keys)), key=lambda place: keys[place - 1] - keys[place])
+    cuts = sorted({0, *by_gap[: _MAX_RANGES - 1], len(keys)})
+    return [(keys[start], keys[end - 1]) for start, end in pairwise(cuts)]
+
+
+def _in_ranges(key: Column, ranges: list[tuple[int, int]]) -> Column:
+    """The test as a balanced tree; a long chain would strain the planner's stack."""
+    if len(ranges) <= 1:
+        return key.between(*ranges[0]) if ranges else F.lit(False)
+    half = len(ranges) // 2
+    return _in_ranges(key, ranges[:half]) | _in_ranges(key, ranges[half:])

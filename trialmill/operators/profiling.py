@@ -1,4 +1,4 @@
-"""Table profiles. Each reads its table once, however many columns and patterns it covers."""
+"""Table profiles. A scan covers all of their columns and patterns at once."""
 
 from collections.abc import Mapping, Sequence
 
@@ -9,10 +9,14 @@ from trialmill.functions.dates import full_date
 from trialmill.functions.names import column
 from trialmill.operators.frequency import commonest
 from trialmill.operators.partitioning import one_row
+from trialmill.storage.scratch import materialize
 
 _INTEGER = r"\A[+-]?[0-9]{1,18}\z"
 _NUMBER = r"\A[+-]?[0-9]{1,18}(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 
+# Characters of a value that are shuffled to count it. A hash and the length stand for the rest.
+_PREFIX_LENGTH = 48
+
 
 def row_count(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("row_count"))
@@ -54,20 +58,41 @@ def conformance(rows: DataFrame, names: Sequence[str], patterns: Mapping[str, st
 
 
 def text_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Missing, blank and distinct values, lengths and the commonest value of each text column."""
-    value, occurrences = F.col("value"), F.col("count")
-    counted = cells(rows, names).groupBy("column_name", "value").count()
+    """Missing, blank and distinct values, lengths and the commonest value of each text column.
+
+    Values are counted under a short stand-in. A second scan then fetches whole texts, but only
+    those that begin like their column's commonest value.
+    """
+    value = F.col("value")
+    values = cells(rows, names).withColumn("prefix", F.substring(value, 1, _PREFIX_LENGTH))
+    figures = materialize(_text_figures(values, names))
+    # The figures have one row per column, whatever the size of the table.
+    contenders = values.join(F.broadcast(figures), ["column_name", "prefix"], "semi")
+    winners = (
+        contenders.groupBy("column_name", F.length(value), F.xxhash64(value))
+        .agg(F.count("*").alias("count"), F.first(value).alias("value"))
+        .groupBy("column_name")
+        .agg(commonest("value", "count").alias("top_value"))
+    )
+    leading = figures.drop("prefix", "top_count").columns
+    return figures.join(winners, "column_name", "left").select(*leading, "top_value", "top_count")
+
+
+def _text_figures(values: DataFrame, names: Sequence[str]) -> DataFrame:
+    value, length, occurrences = F.col("value"), F.col("length"), F.col("count")
+    stand_in = ["prefix", F.length(value).alias("length"), F.xxhash64(value).alias("hash")]
+    counted = values.groupBy("column_name", *stand_in, (F.trim(value) == "").alias("blank")).count()
     return (
         _with_every_column(counted, names)
         .groupBy("column_name")
         .agg(
-            F.sum(F.when(value.isNull(), occurrences)).alias("null_rows"),
-            F.sum(F.when(F.trim(value) == "", occurrences)).alias("blank_rows"),
-            F.count(value).alias("distinct_values"),
-            F.min(F.length(value)).alias("min_length"),
-            F.max(F.length(value)).alias("max_length"),
-            commonest("value", "count").alias("top_value"),
-            F.max(F.when(value.isNotNull(), occurrences)).alias("top_count"),
+            F.sum(F.when(length.isNull(), occurrences)).alias("null_rows"),
+            F.sum(F.when(F.col("blank"), occurrences)).alias("blank_rows"),
+            F.count(length).alias("distinct_values"),
+            F.min(length).alias("min_length"),
+            F.max(length).alias("max_length"),
+            commonest("prefix", "count").alias("prefix"),
+            F.max(F.when(length.isNotNull(), occurrences)).alias("top_count"),
         )
         .fillna(0, ["null_rows", "blank_rows", "top_count"])
     )

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialmill.operators.profiling import null_counts
 from trialmill.plans.analysis import inspection, questions, views
-from trialmill.plans.analysis.report import analyse_export
+from trialmill.plans.analysis.report import analyse
 from trialmill.plans.trials import COMPLETED, DEFAULT_KEYWORD, clean
-from trialmill.sources.exports import unpack_archive
+from trialmill.sources.exports import read_downloads, unpack_archive
 from trialmill.sources.tables import read_trials
 
 
 def registry_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole analysis on the archived CSV downloads and return one row per figure."""
-    return analyse_export(spark, unpack_archive(spark, data_dir))
+    return analyse(read_downloads(spark, unpack_archive(spark, data_dir)))
 
 
 def clean_trials(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from trialmill.plans.analysis.questions import (
     yearly_trend,
 )
 from trialmill.plans.trials import clean
-from trialmill.sources.exports import read_export
+from trialmill.sources.exports import read_export_text
 from trialmill.sources.views import publish_view
 from trialmill.storage.scratch import materialize
 
@@ -22,10 +22,19 @@ from trialmill.storage.scratch import materialize
 def analyse_export(spark: SparkSession, path: str, view: str = "clean_trials") -> DataFrame:
     """Report on a CSV export, a file or a folder, and publish its clean rows as a SQL view.
 
-    The CSV is parsed once. Each figure, and each later query on the view, then reads only its own
-    columns from a Parquet copy. Raises ``FileNotFoundError`` if there is nothing at the path.
+    Columns are found by the names in each file's header, and further ones are profiled too. Raises
+    ``FileNotFoundError`` if there is nothing at the path, and ``HeaderError`` for a missing column.
     """
-    raw = materialize(read_export(spark, path))
+    return analyse(read_export_text(spark, path), view)
+
+
+def analyse(raw: DataFrame, view: str = "clean_trials") -> DataFrame:
+    """Report on raw rows that are costly to read, and publish them cleaned as a SQL view.
+
+    They are read once. Each figure, and each later query on the view, then reads only its own
+    columns from a Parquet copy.
+    """
+    raw = materialize(raw)
     return report(raw, publish_view(clean(raw), view))
 
 

@@ -13,6 +13,7 @@ from trialmill.storage.versioned import VersionedFolder
 ACCEPTED = "accepted"
 REASONS = ("too_few", "too_many", "bad_id")
 
+_ORIGIN = ("file_id", "file_name", "position")
 _LEADING_ID = r'\A("?)([0-9]{1,18})\1,'
 
 
@@ -29,43 +30,56 @@ def judged_records(files: DataFrame) -> DataFrame:
 
 
 def load_with_quarantine(files: DataFrame, target: VersionedFolder) -> DataFrame:
-    """Publish the tables ``accepted`` and ``quarantine`` together, and account for every file.
+    """Publish the table ``records``, divided by ``outcome``, and account for every file.
 
-    The quarantine keeps each refused record's file, position, reason and untouched text. The
-    returned counts are taken from the stored tables; a file without records has zeros.
+    Each file is split, judged and written once. The returned counts are taken from the stored
+    table; a file without records has zeros.
     """
-    records = judged_records(files.select("file_id", "file_name", "csv_text"))
-    origin = ["file_id", "file_name", "position"]
-    is_accepted = F.col("outcome") == ACCEPTED
     with target.next_version() as draft:
-        parsed = with_trial_fields(records.where(is_accepted))
-        draft.replace("accepted", parsed.select(*origin, *TRIAL_COLUMNS))
-        refused = records.where(~is_accepted).withColumnRenamed("outcome", "reason")
-        draft.replace("quarantine", refused.select(*origin, "reason", "record"))
-
-    outcomes = (
-        draft.read("accepted")
-        .select("file_id", F.lit(ACCEPTED).alias("reason"))
-        .unionByName(draft.read("quarantine").select("file_id", "reason"))
-        .unionByName(files.select("file_id"), allowMissingColumns=True)
-    )
-    return outcomes.groupBy("file_id").agg(
-        F.count("reason").alias("records"),
-        *(F.count_if(F.col("reason") == name).alias(name) for name in (ACCEPTED, *REASONS)),
+        draft.replace("records", checked_records(files), partition_by=["outcome"])
+    outcomes = draft.read("records").select("file_id", "outcome")
+    every_file = outcomes.unionByName(files.select("file_id"), allowMissingColumns=True)
+    return every_file.groupBy("file_id").agg(
+        F.count("outcome").alias("records"),
+        *(F.count_if(F.col("outcome") == name).alias(name) for name in (ACCEPTED, *REASONS)),
     )
 
 
-def changes_since(trials: DataFrame, files: DataFrame) -> DataFrame:
-    """The trials whose newest accepted download is new or differs from the loaded raw row.
+def checked_records(files: DataFrame) -> DataFrame:
+    """Each record's origin, outcome and fields. One that is refused also keeps its text."""
+    parsed = with_trial_fields(judged_records(files.select("file_id", "file_name", "csv_text")))
+    return parsed.withColumn("record", F.when(F.col("outcome") != ACCEPTED, F.col("record")))
 
-    CSV cannot tell null from empty text, so the two count as equal.
-    """
+
+def accepted_records(folder: VersionedFolder) -> DataFrame:
+    """The well-formed records that were last loaded, with their file and position."""
+    accepted = folder.read("records").where(F.col("outcome") == ACCEPTED)
+    return accepted.select(*_ORIGIN, *TRIAL_COLUMNS)
+
+
+def quarantined_records(folder: VersionedFolder) -> DataFrame:
+    """The refused records' file, position, ``reason`` and untouched text."""
+    refused = folder.read("records").where(F.col("outcome") != ACCEPTED)
+    return refused.select(*_ORIGIN, F.col("outcome").alias("reason"), "record")
+
+
+def newest_records(files: DataFrame) -> DataFrame:
+    """Each trial's last accepted record, by time of fetch, file and position, and ``fetched_at``."""
     accepted = judged_records(files).where(F.col("outcome") == ACCEPTED)
     # Only the id is read at first, so outdated versions are never parsed.
     leading_id = F.regexp_extract("record", _LEADING_ID, 2).try_cast("bigint")
     identified = accepted.withColumn("id", leading_id)
     newest = latest_per_key(identified, ["id"], ["fetched_at", "file_id", "position"])
-    downloaded = with_trial_fields(newest.select("id", "record")).alias("downloaded")
+    parsed = with_trial_fields(newest.select("id", "fetched_at", "record"))
+    return parsed.select(F.col("id").alias("trial_id"), *TEXT_COLUMNS, "fetched_at")
+
+
+def changes_since(trials: DataFrame, files: DataFrame) -> DataFrame:
+    """The trials whose newest accepted download is new or differs from the loaded raw row.
+
+    CSV cannot tell null from empty text, so the two count as equal.
+    """
+    downloaded = newest_records(files).withColumnRenamed("trial_id", "id").alias("downloaded")
     loaded = each_trial_once(trials, *TEXT_COLUMNS).alias("loaded")
 
     def differs(name: str) -> Column:

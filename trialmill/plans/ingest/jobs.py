@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmill.operators.profiling import infer_types
-from trialmill.plans.ingest import downloads, publishing
+from trialmill.plans.ingest import downloads, drift, publishing
+from trialmill.plans.trials import each_trial_once
 from trialmill.sources.csv_files import parse_record, split_records
-from trialmill.sources.exports import EXPORT_SCHEMA, read_export, unpack_archive
+from trialmill.sources.exports import EXPORT_SCHEMA, read_downloads, unpack_archive
 from trialmill.sources.tables import TRIAL_COLUMNS, read_table, read_trials
 from trialmill.storage.versioned import output_folder
 
 
 def load_registry_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the archived CSV downloads into one raw table without losing or splitting a record."""
-    return read_export(spark, unpack_archive(spark, data_dir))
+    return read_downloads(spark, unpack_archive(spark, data_dir))
 
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +37,13 @@ def download_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.changes_since(read_trials(spark, data_dir), files)
 
 
+def download_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per column how far the newest downloads differ in distribution from the export."""
+    exported = each_trial_once(read_trials(spark, data_dir), *drift.COMPARED_COLUMNS)
+    files = read_table(spark, data_dir, "export_files")
+    return drift.compare(exported, downloads.newest_records(files))
+
+
 def publish_clean_trials(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialmill.plans.portfolio import breakdowns, interventions
+from trialmill.plans.portfolio import breakdowns, interventions, phases
 from trialmill.plans.trials import clean
 from trialmill.sources.tables import read_trials
 
@@ -32,3 +32,8 @@ def top_interventions_per_condition(
 ) -> DataFrame:
     """Show for each well-studied condition the interventions tried most often."""
     return interventions.top_per_condition(read_trials(spark, data_dir), k, min_trials)
+
+
+def phase_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per condition how many treatments advance from phase 1 to 2 and 3, and how fast."""
+    return phases.progression(clean(read_trials(spark, data_dir)))

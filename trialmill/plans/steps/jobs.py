@@ -23,14 +23,14 @@ from trialmill.plans.analysis import inspection
 from trialmill.plans.analysis.jobs import clean_trials
 from trialmill.plans.trials import COMPLETED, DATE_COLUMNS, DEFAULT_KEYWORD, duration, has_status
 from trialmill.sources.csv_files import read_csv, with_snake_case_names
-from trialmill.sources.exports import read_export_text, unpack_archive
+from trialmill.sources.exports import read_downloads_text, unpack_archive
 from trialmill.sources.tables import read_trials
 from trialmill.sources.views import define_view, publish_view
 
 
 def scan_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the multi-line CSV downloads with every field as text, malformed ids included."""
-    return read_export_text(spark, unpack_archive(spark, data_dir))
+    return read_downloads_text(spark, unpack_archive(spark, data_dir))
 
 
 def inferred_download_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialmill.functions.dates import month_from_number, month_number
+from trialmill.functions.text import normalized
 from trialmill.operators.changes import latest_per_key
+from trialmill.operators.quantiles import exact_quantiles, histogram
 from trialmill.operators.running import collapse_runs
 from trialmill.operators.series import carry_forward
-from trialmill.plans.trials import clean, each_trial_once
+from trialmill.plans.trials import clean, each_trial_once, has_status
 from trialmill.plans.updates.feed import UPDATE_ORDER, is_removal, latest_updates
 
 REMOVED_STATE = "DELETED"
@@ -83,3 +85,24 @@ def completion_slippage(trials: DataFrame, updates: DataFrame) -> DataFrame:
             F.avg(F.datediff(revised, due)).alias("mean_slip_days"),
         )
     )
+
+
+def reporting_delays(trials: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per sponsor, the days from a trial's completion date to the first report that it completed.
+
+    Sponsor and date are those of that report. Trials that the export already shows as completed
+    are left out, and a report that comes before the date counts as a negative delay.
+    """
+    report = F.min(F.struct(*UPDATE_ORDER, "sponsor", "completion_date")).alias("report")
+    reports = updates.where(has_status() & ~is_removal()).groupBy("trial_id").agg(report)
+    news = reports.join(each_trial_once(trials.where(has_status())), "trial_id", "anti")
+    delay = F.datediff(F.to_date("posted_at"), "completion_date").alias("delay")
+    delays = clean(news.select("report.*")).select(normalized("sponsor").alias("sponsor"), delay)
+    counts = histogram(delays.where(F.col("sponsor") != ""), ["sponsor"], "delay")
+    return exact_quantiles(counts, ["sponsor"], "delay", {"median": 0.5, "max": 1.0}).select(
+        "sponsor",
+        F.col("value_count").alias("trial_count"),
+        F.col("mean").alias("mean_delay_days"),
+        F.col("median").alias("median_delay_days"),
+        F.col("max").cast("bigint").alias("max_delay_days"),
+    )

@@ -6,9 +6,9 @@ Run again with the same ``output_dir``, they carry on from what is stored there.
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmill.functions.lists import split_list
-from trialmill.plans.updates import history
+from trialmill.plans.updates import consolidation, history
 from trialmill.plans.updates.maintenance import MergedTrials, RunningCounts
-from trialmill.sources.tables import read_trials, read_updates
+from trialmill.sources.tables import read_table, read_trials, read_updates
 from trialmill.storage.versioned import output_folder
 
 
@@ -50,3 +50,17 @@ def status_counts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def completion_date_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far completion dates move after the export, per year in which they were due."""
     return history.completion_slippage(read_trials(spark, data_dir), read_updates(spark, data_dir))
+
+
+def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per sponsor how many days after completion its trials are reported as completed."""
+    return history.reporting_delays(read_trials(spark, data_dir), read_updates(spark, data_dir))
+
+
+def consolidate_registry(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store one clean registry from export, downloads and feed, and show how the figures moved."""
+    trials, updates = read_trials(spark, data_dir), read_updates(spark, data_dir)
+    files = read_table(spark, data_dir, "export_files")
+    return consolidation.consolidate(trials, files, updates, output_folder(spark, output_dir))

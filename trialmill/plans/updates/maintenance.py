@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from trialmill.operators.changes import UpsertTable, add_counts
 from trialmill.plans.updates.feed import UPDATE_ORDER, as_first_versions, is_removal
 from trialmill.sources.tables import UPDATED_COLUMNS
-from trialmill.storage.scratch import materialize
+from trialmill.storage.scratch import materialize, temporary_stages
 from trialmill.storage.versioned import VersionedFolder
 
 
 class MergedTrials:
     """The raw trials table with all updates so far merged in."""
 
-    _table = UpsertTable("trials", ("trial_id",), UPDATE_ORDER, max_appends=0)
+    _table = UpsertTable("trials", ("trial_id",), UPDATE_ORDER)
 
     def __init__(self, folder: VersionedFolder):
         self._folder = folder
@@ -64,12 +64,13 @@ class RunningCounts:
             draft.replace(self._name, add_counts([_tally(self._counted.read(draft), 1)], ["item"]))
             draft.copy(self._name, f"initial_{self._name}")
 
+    @temporary_stages()
     def apply(self, updates: DataFrame) -> None:
         """Adjust the counts for the trials in this batch, and publish them."""
         items = F.when(~is_removal(), self._items).alias("items")
         batch = materialize(self._counted.latest(updates.select("trial_id", items, *UPDATE_ORDER)))
         with self._folder.next_version() as draft:
-            before = materialize(self._counted.read_matching(draft, batch))
+            before = materialize(self._counted.latest(self._counted.read_matching(draft, batch)))
             after = self._counted.latest(before.unionByName(batch))
             tallies = [draft.read(self._name), _tally(before, -1), _tally(after, 1)]
             draft.replace(self._name, add_counts(tallies, ["item"]))

@@ -28,9 +28,6 @@ BROADCAST_BYTES = Setting("spark.trialmill.broadcastBytes", 32 * MIB)
 # Most rows of one join key that go to a single task; busier keys are salted.
 ROWS_PER_TASK = Setting("spark.trialmill.rowsPerTask", 2_000_000)
 
-# Largest CSV file that one task reads whole; larger files are read in parallel blocks.
-WHOLE_FILE_BYTES = Setting("spark.trialmill.wholeFileBytes", 32 * MIB)
-
 # Input that one micro-batch takes while a stream works off a backlog.
 BATCH_BYTES = Setting("spark.trialmill.batchBytes", 64 * 1024 * MIB)
 

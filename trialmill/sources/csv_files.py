@@ -1,37 +1,38 @@
-"""CSV files whose quoted fields hold commas, doubled quotes and line breaks.
+"""CSV whose quoted fields hold commas, doubled quotes and line breaks, in files or in a column.
 
-Spark's multi-line reader gives a whole file to one task, assumes one kind of line end per file and
-rewrites CRLF inside quotes. So files are first cut into records here, and Spark's ``from_csv`` then
-parses each record.
+Files of every size go through Spark's multi-line reader. It streams a file in bounded memory and
+shuffles nothing, but cannot split one, so a load runs as many tasks at once as it has files.
 """
 
+import csv
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from trialmill import settings
-from trialmill.functions.names import snake_case
+from trialmill.functions.names import header_name, snake_case
 from trialmill.operators.joins import lookup_join
-from trialmill.operators.partitioning import spread
-from trialmill.operators.running import with_running_total
 from trialmill.storage.scratch import materialize
 
 # A quote is escaped by doubling it. Backslash and NUL, the parser's default escapes, are data.
 DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+# Most different header lines that one load accepts.
+MAX_LAYOUTS = 256
+
+_FILES = {"header": True, "multiLine": True, "recursiveFileLookup": True}
+
 # A record runs up to the first LF or CRLF outside a quoted field. Quoting starts only where a field
 # does. The quantifiers are possessive, so that a field of any length needs no stack.
-_QUOTED_FIELD = r'(?<![^,\n\uFEFF])"(?:[^"]++|"")*+"'
+_QUOTED_FIELD = r'(?<![^,\n﻿])"(?:[^"]++|"")*+"'
 _RECORD = rf'(?:{_QUOTED_FIELD}|[^"\r\n]++|\r(?!\n)|")++'
 
-# A quote beside a comma, a line edge or another quote. One amid text, as in 5" disk, is data.
-_FIELD_QUOTE = r'"(?:(?<![^,"\uFEFF]")|(?![^,"\r]))'
 
-_LINES_PER_CHUNK = 256
-_BUNDLE_BYTES = 2 * settings.MIB
+class HeaderError(ValueError):
+    """The header lines of some files do not describe the expected table."""
 
 
 def read_csv(
@@ -41,24 +42,82 @@ def read_csv(
     infer_types: bool = False,
     **dialect: str,
 ) -> DataFrame:
-    """Read a CSV file, folder or glob with a header line, keeping every record.
+    """Read a CSV file, folder or glob with a header line by position, keeping every record.
 
     Without a declared schema the columns are named by the header. They are then text, unless
-    ``infer_types`` pays for a further scan. Raises ``FileNotFoundError`` if there are no files.
-
-    Files in another ``dialect``, such as ``sep=";"`` or backslash escapes, go to Spark's reader.
+    ``infer_types`` pays for a further scan. A ``dialect`` such as ``sep=";"`` is passed on to
+    Spark as it is. Raises ``FileNotFoundError`` if there are no files.
     """
-    reader = spark.read.options(
-        header=True, multiLine=True, inferSchema=infer_types, recursiveFileLookup=True
-    )
+    _require_files(spark, path)
+    reader = spark.read.options(**_FILES, inferSchema=infer_types)
     if dialect:
         return reader.options(**{"escape": '"', **dialect}).csv(str(path), schema=schema)
-    records = read_records(spark, path)
-    if schema is None:
-        schema = reader.options(**DIALECT).csv(str(path)).schema.toDDL()
-        if not schema:
-            raise ValueError(f"The files in {path} are empty, so they name no columns")
-    return records.select(parse_record("record", schema).alias("fields")).select("fields.*")
+    columns = StructType.fromDDL(schema) if schema else reader.options(**DIALECT).csv(str(path)).schema
+    if not columns:
+        raise HeaderError(f"The files in {path} are empty, so they name no columns")
+    typed = (
+        F.col("fields")[place].try_cast(field.dataType).alias(field.name)
+        for place, field in enumerate(columns)
+    )
+    return scan_fields(spark.read, path, len(columns)).select(*typed)
+
+
+def read_by_header(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
+    """Read CSV files as text columns, each file by the names on its own first line.
+
+    The result has every column that any file names, and null where a file lacks it. Raises
+    ``HeaderError`` if a file lacks a ``required`` column or names one twice.
+    """
+    _require_files(spark, path)
+    headers = materialize(_first_lines(spark, path))
+    examples = headers.groupBy("layout", "header").agg(F.min("file")).take(MAX_LAYOUTS + 1)
+    if len(examples) > MAX_LAYOUTS:
+        raise HeaderError(f"The files in {path} begin with over {MAX_LAYOUTS} different lines")
+    layouts = {
+        layout: _column_names(header, file, required)
+        for layout, header, file in sorted(examples, key=lambda example: example[-1])
+    }
+    named = [name for names in layouts.values() for name in names if name]
+
+    def value_of(name: str) -> Column:
+        places = [
+            F.when(F.col("layout") == layout, names.index(name))
+            for layout, names in layouts.items()
+            if name in names
+        ]
+        return F.get("fields", F.coalesce(*places, F.lit(-1))).alias(name)
+
+    records = scan_fields(spark.read, path, max(map(len, layouts.values()), default=1))
+    placed = lookup_join(records, headers.drop("header"), ["file"])
+    return placed.select(*map(value_of, dict.fromkeys([*named, *required])))
+
+
+def scan_fields(reader: DataFrameReader | DataStreamReader, path: str, width: int) -> DataFrame:
+    """Each record's ``file`` and its first ``width`` ``fields``, null where empty or missing.
+
+    Left to detect the line end, Spark assumes one kind per file and rewrites it inside quotes. So
+    records are ended at LF, and the CR of a CRLF is then taken off the last field.
+    """
+    names = [f"field_{place}" for place in range(width)]
+    schema = ", ".join(f"{name} string" for name in names)
+    # With a spare column, Spark takes every record that ends in one of ours for too short, and
+    # hands over its text. That text tells a quoted CR from that of a line end.
+    records = (
+        reader.schema(f"{schema}, spare string, text string")
+        .options(**_FILES, **DIALECT, lineSep="\n", columnNameOfCorruptRecord="text")
+        .csv(str(path))
+    )
+    text = F.ltrim("text", F.lit("\n"))
+    parsed = parse_record(text, schema)
+    trimmed = (F.expr(rf"nullif(trim(TRAILING '\r' FROM {name}), '')") for name in names)
+    fields = (
+        F.when(F.isnull("text"), F.array(*names))
+        .when(F.col("text").contains('\r"'), F.array(*(parsed[name] for name in names)))
+        .otherwise(F.array(*trimmed))
+    )
+    is_blank_line = F.col(names[0]).eqNullSafe("\r") & text.eqNullSafe("")
+    file = F.col("_metadata.file_path").alias("file")
+    return records.where(~is_blank_line).select(file, fields.alias("fields"))
 
 
 def with_snake_case_names(rows: DataFrame) -> DataFrame:
@@ -87,110 +146,58 @@ def field_count(record: Column | str) -> Column:
     return F.length(commas) + 1
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every unparsed ``record`` of a CSV file, folder or glob, without the headers.
+def write_files(files: DataFrame, identity: str, header: Sequence[str], folder: str) -> None:
+    """Write rows that each hold a whole ``csv_text`` as CSV files in a new folder, in one pass.
 
-    Small files are split where they are read, with no shuffle. Large ones are read in parallel
-    blocks, so one huge export does not become one huge task.
+    Each task puts its texts, unchanged, under one header, so that millions of them do not become
+    millions of files. A text with broken quoting stays alone, where it cannot swallow the next.
     """
-    limit, largest = settings.WHOLE_FILE_BYTES.of(spark), _largest_file(spark, path)
-    is_large = F.col("_metadata.file_size") > limit
-    files = spark.read.text(str(path), wholetext=True, recursiveFileLookup=True)
-    records = split_records(files.where(~is_large), "value").select("record")
-    if largest <= limit:
-        return records
-    lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
-    return records.unionByName(_records_from_lines(lines.where(is_large)))
 
+    def part(alone: Column, place: int, content: Column) -> Column:
+        return F.struct(alone.alias("alone"), F.lit(place).alias("place"), content.alias("text"))
+
+    text, is_sound = F.col("csv_text"), F.col("is_sound")
+    body = F.when(is_sound, F.regexp_replace(text, rf"\A(?:\r?\n)*+{_RECORD}", "")).otherwise(text)
+    parts = F.array(
+        F.when(F.col("opens_task"), part(F.lit(None), 0, F.lit(",".join(header)))),
+        part(F.when(~is_sound, F.col(identity)), 1, body),
+    )
+    first_id = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    marks = {
+        "is_sound": text.rlike(rf'\A(?:{_QUOTED_FIELD}|[^"]++)*+\z'),
+        "opens_task": F.monotonically_increasing_id() == first_id,
+    }
+    lines = files.withColumns(marks).select(F.inline(parts)).dropna(subset="text")
+    lines.sortWithinPartitions("alone", "place").drop("place").write.partitionBy("alone").text(folder)
 
-def _largest_file(spark: SparkSession, path: str) -> int:
-    """The size of the largest file at the path, from the listing alone."""
+
+def _require_files(spark: SparkSession, path: str) -> None:
     try:
         listing = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"No CSV file or folder at {path}") from None
         raise
-    largest = listing.agg(F.max("length")).first()[0]
-    if largest is None and not listing.inputFiles():
+    if not listing.inputFiles():
         raise FileNotFoundError(f"No CSV files in {path}")
-    return largest or 0
-
-
-def _records_from_lines(lines: DataFrame) -> DataFrame:
-    """Regroup lines into texts of whole records, wherever Spark cut their file into blocks.
-
-    The files are scanned just once, because the cuts move when the number of executors changes.
-    """
-    chunks = materialize(_chunks(lines))
-    text_no = F.get(F.array("head_text_no", "tail_text_no"), "part").alias("text_no")
-    in_order = F.sort_array(F.collect_list(F.struct("block", "chunk", "part", "piece")))
-    # Only a file's first text has the header that is about to be skipped.
-    stand_in_header = F.when(F.col("text_no") > 1, "header\n")
-    texts = (
-        lookup_join(chunks, _text_numbers(chunks), ["chunk"])
-        .select("*", F.posexplode(F.array("head", "tail")).alias("part", "piece"))
-        .groupBy("file", text_no)
-        .agg(F.concat_ws("", stand_in_header, in_order["piece"]).alias("csv_text"))
-    )
-    return split_records(texts).select("record")
 
 
-def _chunks(lines: DataFrame) -> DataFrame:
-    """Runs of consecutive lines, and how many of them ``flip`` into or out of a quoted field.
-
-    The ``head`` reaches through the first such line, and the ``tail`` is the rest.
-    """
-    flips = F.regexp_count("value", F.lit(_FIELD_QUOTE)) % 2 == 1
-    numbered = lines.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.concat("value", F.lit("\n")).alias("line"),
-        flips.alias("flips"),
-    )
-    head_end = F.coalesce(F.min(F.when(F.col("flips"), F.col("line_no"))), F.max("line_no"))
-    tail = F.slice("lines", F.col("in_head") + 1, _LINES_PER_CHUNK)
+def _first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file`` with its ``header`` line and a hash of that, its ``layout``."""
+    lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
     return (
-        numbered.groupBy("file", "block", F.expr(f"line_no div {_LINES_PER_CHUNK}"))
-        .agg(
-            F.min("line_no").alias("chunk"),
-            F.count_if("flips").alias("flips"),
-            (head_end - F.min("line_no") + 1).cast("int").alias("in_head"),
-            F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"].alias("lines"),
-        )
-        .withColumn("head", F.concat_ws("", F.slice("lines", 1, "in_head")))
-        .select("file", "block", "chunk", "flips", "head", F.concat_ws("", tail).alias("tail"))
+        lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line_no"))
+        .groupBy(F.col("file_path").alias("file"))
+        .agg(F.min_by("value", "line_no").alias("header"))
+        .withColumn("layout", F.xxhash64("header"))
     )
 
 
-def _text_numbers(chunks: DataFrame) -> DataFrame:
-    """The text that each chunk's head and tail go to. A head inside quotes ends the one before."""
-    in_file_order = partial(with_running_total, keys=["file"], block="block", order=["chunk"])
-    flips, text_no = F.col("flips"), F.col("tail_text_no")
-    starts_quoted = (F.col("flips_so_far") - flips) % 2 == 1
-    outline = chunks.drop("head", "tail")
-    outline = in_file_order(outline, "flips_so_far", flips, grand_total="flips_in_file")
-    outline = in_file_order(outline, "tail_text_no", (~starts_quoted | (flips > 0)).cast("int"))
-    head_text_no = text_no - (starts_quoted & (flips > 0)).cast("int")
-    # After a quote that is never closed, every later cut in the file would be misplaced.
-    unclosed = F.raise_error(F.concat(F.lit("A quoted field is never closed in "), "file"))
-    checked = F.when(F.col("flips_in_file") % 2 == 0, head_text_no).otherwise(unclosed)
-    return outline.select("chunk", checked.alias("head_text_no"), text_no)
-
-
-def write_files(files: DataFrame, identity: str, header: Sequence[str], folder: str) -> None:
-    """Write rows that each hold a whole ``csv_text`` as CSV files in a new folder.
-
-    Small texts are bundled, unchanged, under one header, so that millions of them do not become
-    millions of files. A text with broken quoting stays alone, where it cannot swallow the next.
-    """
-    text = F.col("csv_text")
-    bundle_count = (files.agg(F.sum(F.octet_length(text))).first()[0] or 0) // _BUNDLE_BYTES + 1
-    bundle = F.pmod(F.xxhash64(identity), F.lit(bundle_count))
-    alone = F.when(~text.rlike(rf'\A(?:{_QUOTED_FIELD}|[^"]++)*+\z'), F.col(identity))
-    after_header = F.regexp_replace(text, rf"\A(?:\r?\n)*+{_RECORD}", "")
-    bodies = files.select(bundle.alias("bundle"), alone.alias("alone"), after_header.alias("body"))
-    joined = F.concat_ws("", F.lit(",".join(header)), F.collect_list("body")).alias("csv_text")
-    bundles = spread(bodies, "bundle", "alone").groupBy("bundle", "alone").agg(joined)
-    bundles.select("csv_text").write.option("maxRecordsPerFile", 1).text(folder)
+def _column_names(header: str, file: str, required: Sequence[str]) -> list[str]:
+    names = [header_name(field) for field in next(csv.reader([header.lstrip("﻿")]))]
+    if missing := [name for name in required if name not in names]:
+        raise HeaderError(f"The header of {file} lacks {', '.join(missing)}")
+    if repeated := sorted({name for name in names if name and names.count(name) > 1}):
+        raise HeaderError(f"The header of {file} repeats {', '.join(repeated)}")
+    return names

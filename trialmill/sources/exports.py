@@ -4,37 +4,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmill.functions.numbers import identifier
-from trialmill.sources.csv_files import parse_record, read_csv, with_snake_case_names, write_files
+from trialmill.sources import csv_files
 from trialmill.sources.tables import EXPORT_HEADER, TRIAL_COLUMNS, read_table, text_fields
 from trialmill.storage.scratch import scratch_path
 
 # Every field is read as text, because any of them may hold junk.
 EXPORT_SCHEMA = text_fields(TRIAL_COLUMNS)
 
+ANALYSED_COLUMNS = (
+    "study_status",
+    "conditions",
+    "interventions",
+    "enrollment",
+    "study_type",
+    "start_date",
+    "completion_date",
+)
+
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file, folder or glob into the raw trials table, keeping every record.
+    """Read a CSV file, folder or glob into a raw trials table, by the names in each file's header.
 
-    Fields map by position to the export's header, whose names become snake_case. Raises
-    ``FileNotFoundError`` if there are no files at the path.
+    Columns may come in any order, and further ones are kept. Raises ``FileNotFoundError`` if there
+    are no files at the path, and ``HeaderError`` if one lacks a column that the analysis needs.
     """
-    return read_export_text(spark, path).withColumn("trial_id", identifier(F.col("trial_id")))
+    return with_numeric_id(read_export_text(spark, path))
 
 
 def read_export_text(spark: SparkSession, path: str) -> DataFrame:
     """``read_export`` with even the ids left as they were written."""
-    return with_snake_case_names(read_csv(spark, path, text_fields(EXPORT_HEADER)))
+    return csv_files.read_by_header(spark, path, ANALYSED_COLUMNS)
+
+
+def read_downloads(spark: SparkSession, path: str) -> DataFrame:
+    """Read files that are known to have the registry's own layout, by position and in one scan."""
+    return with_numeric_id(read_downloads_text(spark, path))
+
+
+def read_downloads_text(spark: SparkSession, path: str) -> DataFrame:
+    """``read_downloads`` with even the ids left as they were written."""
+    rows = csv_files.read_csv(spark, path, text_fields(EXPORT_HEADER))
+    return csv_files.with_snake_case_names(rows)
 
 
 def with_trial_fields(records: DataFrame) -> DataFrame:
     """Add the columns of the raw trials table, parsed from ``record``. A malformed id is null."""
-    parsed = records.withColumn("fields", parse_record("record", EXPORT_SCHEMA))
-    fields = parsed.select(*records.columns, "fields.*")
-    return fields.withColumn("trial_id", identifier(F.col("trial_id")))
+    parsed = records.withColumn("fields", csv_files.parse_record("record", EXPORT_SCHEMA))
+    return with_numeric_id(parsed.select(*records.columns, "fields.*"))
 
 
 def unpack_archive(spark: SparkSession, data_dir: str) -> str:
     """Write the archived downloads out as CSV files, and return their new temporary folder."""
     folder = scratch_path(spark, "downloads")
-    write_files(read_table(spark, data_dir, "export_files"), "file_id", EXPORT_HEADER, folder)
+    archive = read_table(spark, data_dir, "export_files")
+    csv_files.write_files(archive, "file_id", EXPORT_HEADER, folder)
     return folder
+
+
+def with_numeric_id(rows: DataFrame) -> DataFrame:
+    """Read ``trial_id`` as a number, if the rows have that column. A malformed id is null."""
+    if "trial_id" not in rows.columns:
+        return rows
+    return rows.withColumn("trial_id", identifier(F.col("trial_id")))

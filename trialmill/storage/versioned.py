@@ -16,6 +16,9 @@ from trialmill.storage.scratch import scratch_path
 
 _log = logging.getLogger(__name__)
 
+# A page is the least that a reader can fetch, so small ones make looking up a sorted key cheap.
+_PAGE_ROWS = 2000
+
 
 class Snapshot:
     """The named Parquet tables of one version."""
@@ -34,11 +37,15 @@ class Snapshot:
             raise FileNotFoundError(f"No '{name}' has been published in {self._root}")
         return [f"{self._root}/{folder}" for folder in self.tables[name]["folders"]]
 
-    def read(self, name: str) -> DataFrame:
-        folders = self.folders(name)
+    def read(self, name: str, part: slice = slice(None)) -> DataFrame:
+        """The rows in all of a table's ``folders``, or in a part of them."""
+        folders = self.folders(name)[part]
         schema = StructType.fromJson(self.tables[name]["schema"])
         return self._spark.read.schema(schema).parquet(*folders)
 
+    def sizes(self, name: str) -> list[int]:
+        return [SharedPath(self._spark, folder).size() for folder in self.folders(name)]
+
 
 class Draft(Snapshot):
     """The next version while it is being written. It reads its own writes."""
@@ -49,8 +56,9 @@ class Draft(Snapshot):
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         self._write(name, rows, [], partition_by)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        self._write(name, rows, self.tables[name]["folders"] if name in self else [], ())
+    def append(self, name: str, rows: DataFrame, keep: slice = slice(None)) -> None:
+        """Add rows to a table, or to the part of its ``folders`` that is to be kept."""
+        self._write(name, rows, self.tables[name]["folders"][keep] if name in self else [], ())
 
     def copy(self, name: str, new_name: str) -> None:
         """Keep a table's present rows under a second name. No file is copied."""
@@ -65,7 +73,8 @@ class Draft(Snapshot):
         self, name: str, rows: DataFrame, kept: list[str], partition_by: Sequence[str]
     ) -> None:
         folder = f"{name}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self._root}/{folder}")
+        writer = rows.write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer.partitionBy(*partition_by).parquet(f"{self._root}/{folder}")
         self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": [*kept, folder]}
 
 

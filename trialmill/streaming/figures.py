@@ -4,29 +4,20 @@ import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from trialmill.functions.dates import month_start, partial_date
 from trialmill.functions.lists import distinct_items
 from trialmill.functions.text import mentions
-from trialmill.operators.changes import UpsertTable, add_counts
 from trialmill.operators.frequency import top_per_group
-from trialmill.operators.joins import lookup_join
-from trialmill.operators.running import collapse_runs
 from trialmill.plans.trials import clean, duration, has_status
-from trialmill.plans.updates.feed import UPDATE_ORDER, is_removal
+from trialmill.plans.updates.feed import is_removal
 from trialmill.plans.updates.maintenance import RunningCounts
-from trialmill.storage.scratch import materialize
 from trialmill.storage.versioned import VersionedFolder
 from trialmill.streaming.runtime import drop_repeats, for_each_batch
 
 _LATE_AFTER = datetime.timedelta(hours=24)
 _WEEK_DAYS = 7
 
-_HISTORY = UpsertTable("reported_statuses", ("update_id",), ("posted_at",))
-_MOVE_KEYS = ["from_status", "to_status"]
-_MOVES_SCHEMA = "from_status string, to_status string, changes bigint, trial_count bigint"
-
 
 def type_duration_stats(rows: DataFrame, folder: VersionedFolder) -> DataFrame:
     """Trials, dated trials and mean duration per study type, counting each trial once."""
@@ -106,42 +97,6 @@ def keyword_trend(
     return counts.read().toDF("year", "study_count")
 
 
-def status_moves(updates: DataFrame, folder: VersionedFolder) -> DataFrame:
-    """How often, and in how many trials, one status followed another in order of posting.
-
-    A late update can land between any two others, so histories are kept. They are rows of a table
-    rather than one state value per trial, which a busy trial would outgrow. Each batch takes back
-    what its trials' histories counted for and adds what they count for now.
-    """
-    statuses = updates.where(~is_removal() & F.col("study_status").isNotNull())
-    statuses = statuses.select("trial_id", *UPDATE_ORDER, "study_status")
-
-    def correct(batch: DataFrame) -> None:
-        arrived = materialize(batch.distinct())
-        with folder.next_version() as draft:
-            touched = arrived.select("trial_id").distinct()
-            stored = draft.read(_HISTORY.name)
-            known = materialize(lookup_join(stored, touched, ["trial_id"], "semi"))
-            fresh = arrived.join(known, "update_id", "anti").select(*arrived.columns)
-            tallies = [draft.read("moves"), _count_moves(known.unionByName(fresh), 1)]
-            if not known.isEmpty():
-                tallies.append(_count_moves(known, -1))
-            draft.replace("moves", add_counts(tallies, _MOVE_KEYS))
-            _HISTORY.upsert(draft, fresh)
-
-    moves_schema = StructType.fromDDL(_MOVES_SCHEMA)
-    folder.create_missing({_HISTORY.name: statuses.schema, "moves": moves_schema})
-    for_each_batch(statuses, folder, "moves", correct)
-    return folder.read("moves")
-
-
-def _count_moves(histories: DataFrame, sign: int) -> DataFrame:
-    runs = collapse_runs(histories, "trial_id", *UPDATE_ORDER, "study_status")
-    moves = runs.dropna(subset="next_state").groupBy("study_status", "next_state")
-    counts = moves.agg(F.count("*") * sign, F.count_distinct("trial_id") * sign)
-    return counts.toDF(*_MOVE_KEYS, "changes", "trial_count")
-
-
 def _publish_in_full(figures: DataFrame, folder: VersionedFolder, name: str) -> DataFrame:
     folder.create_missing({name: figures.schema})
     for_each_batch(figures, folder, name, lambda rows: folder.publish(name, rows), "complete")

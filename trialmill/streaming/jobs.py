@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trialmill.plans.trials import DEFAULT_KEYWORD
 from trialmill.sources.tables import read_table, read_trials, stream_table
 from trialmill.storage.versioned import output_folder
-from trialmill.streaming import figures, tables
+from trialmill.streaming import downloads, figures, moves, tables
 
 
 def stream_csv_ingest(
@@ -24,19 +24,16 @@ def stream_csv_ingest(
 
     The files come from the archive table, or from ``landing_dir`` if that is given.
     """
+    folder = output_folder(spark, output_dir)
     if landing_dir:
-        files = tables.arriving_files(spark, landing_dir)
+        records = downloads.ingest_folder(spark, landing_dir, folder)
     else:
-        files = stream_table(spark, data_dir, "export_files")
+        records = downloads.ingest_archive(stream_table(spark, data_dir, "export_files"), folder)
     has_both = F.col("start_date").isNotNull() & F.col("completion_date").isNotNull()
-    return (
-        tables.ingest_files(files, output_folder(spark, output_dir))
-        .groupBy("file_name")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(has_both).alias("with_both_dates"),
-            F.max("completion_date").alias("last_completion"),
-        )
+    return records.groupBy("file_name").agg(
+        F.count("*").alias("records"),
+        F.count_if(has_both).alias("with_both_dates"),
+        F.max("completion_date").alias("last_completion"),
     )
 
 
@@ -97,4 +94,4 @@ def stream_status_changes(
 ) -> DataFrame:
     """Count how trials move between statuses, correcting the counts when an update comes late."""
     updates = stream_table(spark, data_dir, "trial_updates")
-    return figures.status_moves(updates, output_folder(spark, output_dir))
+    return moves.status_moves(updates, output_folder(spark, output_dir))

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from trialmill.storage.scratch import temporary_stages
 from trialmill.storage.versioned import VersionedFolder
 
 # State grows with the number of keys ever seen, so it is kept on disk and saved incrementally.
@@ -45,9 +46,15 @@ def for_each_batch(
 ) -> None:
     """Hand over everything that has arrived since the last run under this name, batch by batch.
 
-    After a stop the last batch may come again, so handling it twice must change nothing.
+    After a stop the last batch may come again, so handling it twice must change nothing. Whatever a
+    batch materializes is released when it ends.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda rows, _: handle(rows))
+
+    def handle_batch(rows: DataFrame, _: int) -> None:
+        with temporary_stages():
+            handle(rows)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
     _catch_up(stream.sparkSession, writer, folder, name)
 
 

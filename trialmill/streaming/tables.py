@@ -1,17 +1,12 @@
-"""Streams that keep row-level tables: loaded records, newest versions and alerts."""
+"""Streams that keep row-level tables: newest versions and alerts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialmill import settings
-from trialmill.functions.text import fingerprint
 from trialmill.operators.changes import UpsertTable
 from trialmill.operators.matching import keyword_hits
 from trialmill.plans.trials import DATE_COLUMNS, clean, has_status
 from trialmill.plans.updates.feed import UPDATE_ORDER, is_removal
-from trialmill.sources.csv_files import split_records
-from trialmill.sources.exports import with_trial_fields
-from trialmill.sources.tables import TRIAL_COLUMNS
 from trialmill.storage.versioned import VersionedFolder
 from trialmill.streaming.runtime import append_once, drop_repeats, for_each_batch
 
@@ -28,26 +23,6 @@ _CURRENT_COLUMNS = (
 )
 
 
-def arriving_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The files dropped anywhere under a folder, as a stream of ``file_name`` and ``csv_text``."""
-    reader = spark.readStream.option("maxBytesPerTrigger", settings.BATCH_BYTES.of(spark))
-    files = reader.text(str(landing_dir), wholetext=True, recursiveFileLookup=True)
-    # Spark reports the name percent-encoded, with a plus sign standing for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return files.select(name.alias("file_name"), F.col("value").alias("csv_text"))
-
-
-def ingest_files(files: DataFrame, folder: VersionedFolder) -> DataFrame:
-    """Append the clean records of arriving CSV files to a table, with their file's name.
-
-    A file that comes again with the same name and content is skipped. Returns the whole table.
-    """
-    identified = files.select("file_name", "csv_text", fingerprint("csv_text").alias("content"))
-    records = split_records(drop_repeats(identified, ["file_name", "content"]))
-    cleaned = clean(with_trial_fields(records)).select("file_name", *TRIAL_COLUMNS)
-    return append_once(cleaned, folder, "records")
-
-
 def keep_newest_versions(updates: DataFrame, folder: VersionedFolder) -> DataFrame:
     """Upsert each trial's newest clean version into a table, and return the trials not removed.
 
