@@ -65,14 +65,15 @@ def test_the_vote_sets_misleading_pages_right_for_each_template(table, as_if_lar
     templates = [
         "<div class='k w'><div class='m post-{n}'><p>{article}</div><div class=s><p>{side}</div></div>",
         "<table><tr><td class=left>{side}<td id=cell{n}><p>{article}</table>",
+        "<div class=c1><p>{side}</div><div class=c2><p>{article}</div>",
     ]
     pages, expected = [], []
     for n in range(40):
-        article = " ".join(prose(draw, "north", [0, 0, 3, 3][n] if n < 4 else 90).split())
-        html = templates[n % 2].format(n=n, article=article, side=prose(draw, "south", 30))
+        article = " ".join(prose(draw, "north", [0, 3][n // 3] if n < 6 else 90).split())
+        html = templates[n % 3].format(n=n, article=article, side=prose(draw, "south", 30))
         pages.append((n, f"http://{draw.choice(['Site', 'site'])}.test/{n}", html))
         expected.append((*pages[-1][:2], article))
-    assert all(main_text(page[2], []) != row[2] for page, row in zip(pages[:4], expected))
+    assert all(main_text(page[2], []) != row[2] for page, row in zip(pages[:6], expected))
 
     long_text = "word " * 200_000 + "end"
     others = [

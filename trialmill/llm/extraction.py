@@ -20,29 +20,30 @@ from trialmill.operators.joins import lookup_join
 def winning_paths(
     pages: DataFrame, min_votes: int = 2, min_share: float = 0.4, per_host: int = 64
 ) -> DataFrame:
-    """Each ``host`` with the ``paths`` that its pages agree on, the most reliable first.
+    """Each ``host`` with the ``paths`` that its pages agree on, in the order to try them.
 
     A path wins with ``min_votes`` that come from at least ``min_share`` of the pages that have it,
     so every template of a host can have its own winner. The ``per_host`` with most votes are
-    listed. Pages without a host do not vote; repeated rows vote each time.
+    listed: exact paths before those without digits, and then the most reliable first. Pages without
+    a host do not vote; repeated rows vote each time.
     """
 
-    @F.arrow_udf("best long, paths array<long>")
+    @F.arrow_udf("best array<long>, paths array<long>")
     def cast_ballots(htmls: pa.Array) -> pa.Array:
-        kind = pa.struct([("best", pa.int64()), ("paths", pa.list_(pa.int64()))])
+        kind = pa.struct(dict.fromkeys(["best", "paths"], pa.list_(pa.int64())))
         return pa.array([_ballot(Page(_source(html))) for html in htmls], kind)
 
     hosted = pages.select(host_of(pages["url"]).alias("host"), "html").where(F.col("host") != "")
     ballots = hosted.select("host", cast_ballots("html").alias("ballot"))
-    votes = F.col("votes")
+    path, votes = F.col("path"), F.col("votes")
     tallies = (
         ballots.select("host", "ballot.best", F.explode_outer("ballot.paths").alias("path"))
         .groupBy("host", "path")
-        .agg(F.count_if(F.col("path") == F.col("best")).alias("votes"), F.count("*").alias("pages"))
+        .agg(F.count_if(F.array_contains("best", path)).alias("votes"), F.count("*").alias("pages"))
         .where((votes >= min_votes) & (votes >= min_share * F.col("pages")))
     )
     place = F.row_number().over(Window.partitionBy("host").orderBy(votes.desc(), "path"))
-    reliability = F.struct((votes / (F.col("pages") + 1)).alias("share"), "path")
+    reliability = F.struct(path > 0, votes / (F.col("pages") + 1), "path")
     return (
         tallies.withColumn("place", place)
         .where(F.col("place") <= per_host)
@@ -76,16 +77,16 @@ def main_text(html: str | None, winners: list[int]) -> str:
     """The text under the first winning path that the page has, or under its best container."""
     page = Page(html)
     for path in winners:
-        if fitting := [container for container in page.containers if container.path == path]:
+        if fitting := [container for container in page.containers if path in container.paths]:
             return page.text_of(_best(fitting))
     return page.text_of(_best(page.containers))
 
 
-def _ballot(page: Page) -> tuple[int | None, list[int]]:
+def _ballot(page: Page) -> tuple[list[int], list[int]]:
     """The page's vote and the paths it has. Every page has a body, so that is no one's template."""
     best = _best(page.containers)
-    paths = {container.path for container in page.containers if container.parent}
-    return best.path if best.score else None, sorted(paths)
+    paths = {path for container in page.containers if container.parent for path in container.paths}
+    return list(best.paths) if best.score else [], sorted(paths)
 
 
 def _best(containers: list[Element]) -> Element:

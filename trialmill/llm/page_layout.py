@@ -54,17 +54,20 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 # Classes such as "has-sidebar" or "tag-cookies" do not say what the element itself is.
 _INCIDENTAL_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_NUMBER = re.compile("[0-9]+")
 _OVERLONG_REFERENCE = re.compile("&#([0-9]{9,})")
 
 
 @dataclass(eq=False)
 class Element:
-    """An element with totals over its text. ``path`` hashes the generalised names down to it."""
+    """An element with totals over its text.
+
+    ``paths`` hash the tags and first classes down to it: as written, which gives a positive number,
+    and without digits such as those of ``post-123``, which gives a negative one.
+    """
 
     tag: str
     parent: "Element | None"
-    path: int = 0
+    paths: tuple[int, int] = (0, 0)
     classes: str = ""
     is_furniture: bool = False
     is_content: bool = False
@@ -132,7 +135,11 @@ class Page:
         element.is_furniture = tag in _FURNITURE
         element.is_content, element.has_title = tag in ("article", "main"), tag == "h1"
         name = _read_attributes(element, attributes) if attributes else ""
-        element.path = xxh64_intdigest(f"{tag}.{name}".encode(), parent.path) >> 1
+        step, (exact, general) = f"{tag}.{name}".encode(), parent.paths
+        element.paths = (
+            xxh64_intdigest(step, exact) >> 1,
+            -(xxh64_intdigest(step.translate(None, b"0123456789"), -general) >> 1),
+        )
         self._elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -188,7 +195,7 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
 
 
 def _read_attributes(element: Element, source: str) -> str:
-    """Note what the attributes say of the element, and give its first class or id, less digits."""
+    """Note what the attributes say of the element, and give its first class, or else its id."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
     if values.keys() <= {"href"}:
         return ""
@@ -200,7 +207,7 @@ def _read_attributes(element: Element, source: str) -> str:
     is_hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
     element.is_furniture |= is_named_furniture or is_hidden or values.get("aria-hidden") == "true"
     element.is_content |= not words.isdisjoint(_CONTENT_WORDS)
-    return _NUMBER.sub("", next(iter(names.split()), ""))
+    return next(iter(names.split()), "")
 
 
 def _is_container(element: Element) -> bool:
