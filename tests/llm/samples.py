@@ -27,7 +27,8 @@ ODD_TEXTS = [
 
 def prose(draw: random.Random, language: str, length: int) -> str:
     """Sentences of ``length`` words in all, with a line break now and then."""
-    words = ["".join(draw.choices(SYLLABLES[language], k=draw.randint(1, 4))) for _ in range(length)]
+    syllables = SYLLABLES[language]
+    words = ["".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(length)]
     sentences = [" ".join(words[at : at + 9]).capitalize() + "." for at in range(0, length, 9)]
     return "".join(sentence + draw.choice("  \n") for sentence in sentences).strip()
 

@@ -50,7 +50,7 @@ def test_no_text_or_role_can_forge_a_turn(table, template):
 def test_the_machine_accepts_exactly_the_valid_orders(table, turns_per_part):
     roles = {"s": "system", "u": "user", "a": "assistant", "x": None}
     orders = ["".join(order) for size in range(1, 6) for order in product(roles, repeat=size)]
-    rows = [(n, turn, roles[r], "") for n, order in enumerate(orders) for turn, r in enumerate(order)]
+    rows = [(n, at, roles[r], "") for n, order in enumerate(orders) for at, r in enumerate(order)]
     found = format_conversations(table(rows[::-1], TURNS), turns_per_part=turns_per_part)
     expected = {(n, bool(re.fullmatch("s?u(au)*a?", order))) for n, order in enumerate(orders)}
     assert set(rows_of(found.select("conv_id", "valid"))) == expected
@@ -61,7 +61,7 @@ def test_odd_rows_are_all_read_back_in_order(table, as_if_large):
     texts = [*ODD_TEXTS, "long \\0 " * 50_000, "</turn>\n"]
     conversations = {
         1: [(turn - 3, ["user", "assistant"][turn % 2], text) for turn, text in enumerate(texts)],
-        2: [(0, "user", "q"), *[(1, "assistant", "a")] * 2, (1, "user", "tie"), (None, None, "last")],
+        2: [(0, "user", "q"), *[(1, "assistant", "a")] * 2, (1, "user", "tie"), (None, None, "z")],
         None: [(0, "user", None)],
     }
     expected = []

@@ -1,4 +1,4 @@
-"""Reading articles out of web pages. All pages are made up for the tests, some broken on purpose."""
+"""Reading articles out of web pages, which are made up for the tests and partly broken."""
 
 import random
 
@@ -22,10 +22,11 @@ MENU = "<ul><li><a href=/>Home</a><li><a href='/a>b'>All the other pages</a></ul
         ("", ""),
         (f"<nav>{NOISE}</nav><footer>{NOISE}</footer>", ""),
         ("plain\n text, 1 < 2 > 0", "plain text, 1 < 2 > 0"),
-        ("<P>a&amp;lt; &#233;&#xE9;&nbsp; &copy;<p>b<b>old<br>new</p> </b>", "a&lt; éé ©\nbold\nnew"),
-        ("<title>t</title><script>'</p><p>x'</script><style>p{}</style><!-- <p>c --><p>kept", "kept"),
+        ("<P>a&amp;lt; &#233;&#xE9;&nbsp; &copy;", "a&lt; éé ©"),
+        ("<p>a<p>b<b>old<br>new</p> </b>", "a\nbold\nnew"),
+        ("<title>t</title><script>'</p><p>x'</script><style>p{}</style><!-- <p>c --><p>ok", "ok"),
         ("<p>kept<script>never closed <p>x", "kept"),
-        ("<p>kept<span hidden>x</span><i style='display: none'>y</i> too</div></p></p>", "kept too"),
+        ("<p>a<span hidden>x</span><i style='display: none'>y</i> b</div></p></p>", "a b"),
         ("<p>&#" + "9" * 5000 + "; &#0000000065;", "\ufffd A"),
         (
             "<article><h1>Title</h1><p>Lead</p><section><h2 id=comments-on-x>Part</h2><p>See "
@@ -40,7 +41,7 @@ MENU = "<ul><li><a href=/>Home</a><li><a href='/a>b'>All the other pages</a></ul
             "Short",
         ),
         (f"<form>{MENU}<div><h1>Title</h1><p>{NOISE}</p></div></form>", f"Title\n{NOISE.strip()}"),
-        ("<div class=p>First half</div><div class=q>Other</div><div class=p>Rest</div>", "First half\nRest"),
+        ("<div class=p>First</div><div class=q>No</div><div class=p>End</div>", "First\nEnd"),
     ],
     ids=lambda value: repr(value)[:25],
 )
@@ -63,7 +64,7 @@ def test_any_markup_gives_tidy_lines(parts):
 def test_the_vote_sets_misleading_pages_right_for_each_template(table, as_if_large):
     draw = random.Random(1)
     templates = [
-        "<div class='k w'><div class='m post-{n}'><p>{article}</div><div class=s><p>{side}</div></div>",
+        "<div class='k w'><div class='m post-{n}'><p>{article}</div><div class=s><p>{side}</div>",
         "<table><tr><td class=left>{side}<td id=cell{n}><p>{article}</table>",
         "<div class=c1><p>{side}</div><div class=c2><p>{article}</div>",
     ]

@@ -39,7 +39,8 @@ def code_lengths(rows, model) -> np.ndarray:
 
 
 def test_the_counters_hold_every_bit_of_every_text(model):
-    bits = bits_of(np.concatenate([windows_of(row[1]) for row in TRAINING]), model.orders, TABLE_BITS)
+    windows = np.concatenate([windows_of(row[1]) for row in TRAINING])
+    bits = bits_of(windows, model.orders, TABLE_BITS)
     cells = (2 * bits.slots + bits.value).ravel()
     expected = np.bincount(cells, minlength=2 << TABLE_BITS).reshape(-1, 2)
     scale = np.maximum(expected.max(axis=1, keepdims=True) / 65535, 1)

@@ -64,7 +64,8 @@ def test_the_draw_depends_on_the_seed_and_not_on_the_partitions(profiles):
 
 def test_raking_keeps_the_odds_ratio_of_the_table():
     tokens = np.array([400.0, 100, 200, 300])
-    margins = [(np.array([0, 0, 1, 1]), np.array([60, 40])), (np.array([0, 1, 0, 1]), np.full(2, 50))]
+    rows, columns = np.divmod(np.arange(4), 2)
+    margins = [(rows, np.array([60, 40])), (columns, np.array([50, 50]))]
     a, b, c, d = tokens * mixing.rake(tokens, margins, 1e-12, 100)
     assert (a + b, a + c, a * d / (b * c)) == pytest.approx((60, 50, 6))
 

@@ -25,7 +25,8 @@ def counts_of(text: str | None) -> tuple[int, ...]:
 
 
 def test_counts_equal_brute_force_without_python(table, capsys):
-    texts = ["a a a", "a a a a", "x a b c y a b c z", "ab c d a bc d", "A b c a b c", "go on " * 30_000]
+    texts = ["a a a", "a a a a", "x a b c y a b c z", "ab c d a bc d", "A b c a b c"]
+    texts += ["go on " * 30_000, " ".join(map(str, range(300_000)))]
     rows = odd_documents(0) + [(-1, text, None, None) for text in texts]
     found = quality.text_statistics(table(rows)).select("doc_id", *quality.COUNTS)
     assert_same_rows(found.collect(), [(doc_id, *counts_of(text)) for doc_id, text, _, _ in rows])
@@ -65,7 +66,8 @@ def cloud() -> tuple[np.ndarray, np.ndarray]:
     generator = np.random.default_rng(3)
     covariance = np.array([[1, 0.95, 0.2], [0.95, 1, 0.1], [0.2, 0.1, 4]])
     askew = generator.normal([6.5, -3.5, 0], 0.2, (1000, 3))
-    return np.vstack([generator.multivariate_normal([5, -2, 0], covariance, 4000), askew]), covariance
+    normal = generator.multivariate_normal([5, -2, 0], covariance, 4000)
+    return np.vstack([normal, askew]), covariance
 
 
 def distances(spark, points: np.ndarray, **options) -> np.ndarray:

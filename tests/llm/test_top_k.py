@@ -28,20 +28,24 @@ def brute_force(queries: list[tuple], candidates: list[tuple], k: int) -> list[t
     return found
 
 
-@pytest.mark.parametrize("slices, block_rows, largest", [(2, 8192, 200), (3, 25, 2), (8, 60, 2**28)])
+@pytest.mark.parametrize(
+    "slices, block_rows, largest", [(2, 8192, 200), (3, 25, 2), (8, 60, 2**28)]
+)
 def test_ties_copies_and_negative_scores(spark, slices, block_rows, largest):
     draw = random.Random(slices)
     vectors = [[draw.randint(-largest, largest) for _ in range(6)] for _ in range(200)]
     vectors += [vectors[0]] * 100 + [[0] * 6, [], [3], [1] * 9] * 4
     rows = list(enumerate(draw.sample(vectors, len(vectors)), -50))
     queries = rows[::4] + [(999, []), (998, [-1] * 6)]
-    found = search(frame(spark, queries, VECTORS), frame(spark, rows, VECTORS), 5, slices, block_rows)
+    asked, held = frame(spark, queries, VECTORS), frame(spark, rows, VECTORS)
+    found = search(asked, held, 5, slices, block_rows)
     assert_same_rows(found.collect(), brute_force(queries, rows, 5))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, [4])], [(1, [1, 2]), (2, [-3, -1]), (3, [-1, -9])]])
 def test_fewer_candidates_than_places(spark, rows):
-    vectors = frame(spark, [(*row, "extra", 0) for row in rows], f"{VECTORS}, score string, block int")
+    clashing = f"{VECTORS}, score string, block int"
+    vectors = frame(spark, [(*row, "extra", 0) for row in rows], clashing)
     assert_same_rows(search(vectors, vectors, 5).collect(), brute_force(rows, rows, 5))
 
 

@@ -29,7 +29,7 @@ def test_parts_and_rules(table, lexicon):
         ("", "", "", None, "allow"),
         ("example.com/en/", "", "", None, "allow"),
         ("http://Example.COM/en/A?x=/#y", "example.com", "/en/A", "example.com/en/", "block"),
-        ("http://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("x://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://myexample.com/en/", "myexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("http://example.com?u=http://x.net/es/", "example.com", "", None, "allow"),
@@ -60,7 +60,8 @@ def test_viterbi_finds_the_likeliest_of_all_splits():
 
 
 def test_unknown_stretches_stay_whole_and_words_are_not_torn(table, lexicon, as_if_large):
-    names = table([("bestcasinoqzxv",), ("roads",), ("roads",), ("qq",), ("",), (None,)], "name string")
+    given = ["bestcasinoqzxv", "roads", "roads", "qq", "", None]
+    names = table([(name,) for name in given], "name string")
     expected = {"bestcasinoqzxv": ["best", "casino", "qzxv"], "roads": ["roads"], "qq": ["qq"]}
     assert dict(rows_of(segment(names, lexicon))) == expected
 
@@ -75,7 +76,8 @@ def test_words_that_keep_company_with_seed_words_are_learned(table, lexicon, as_
 
 def test_given_labels_yield_the_naive_bayes_odds(table, lexicon):
     labelled = {"lucky-spin/spin": True, "book-club/": False, "city/news": False, "spin/zz": None}
-    pages = table([(0, f"x://{url}", bad) for url, bad in labelled.items()], f"{PAGES}, bad boolean")
+    rows = [(0, f"x://{url}", bad) for url, bad in labelled.items()]
+    pages = table(rows, f"{PAGES}, bad boolean")
     bad, good = Counter(lucky=1, spin=2), Counter(["book", "club", "city", "news"])
     weights = {word: math.log((bad[word] + 1) / 9 * 10 / (good[word] + 1)) for word in bad + good}
     for row in urls.judge(pages, lexicon, blocked=F.col("bad")).collect():

@@ -34,8 +34,8 @@ def matching(docs: DataFrame, decisions: DataFrame, how: str = "semi") -> DataFr
     with this, so that texts pass through one join at most.
     """
     named = broadcast_if_small(decisions.select("doc_id", "content_hash").distinct())
-    same = docs["doc_id"].eqNullSafe(named["doc_id"]) & (content_hash(docs) == named["content_hash"])
-    return docs.join(named, same, how)
+    same_id = docs["doc_id"].eqNullSafe(named["doc_id"])
+    return docs.join(named, same_id & (content_hash(docs) == named["content_hash"]), how)
 
 
 def word_counts(rows: DataFrame, text: Column, group: Column | None = None) -> DataFrame:

@@ -69,7 +69,8 @@ def extract(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
         return pa.array([main_text(html, won or []) for html, won in pairs], pa.string())
 
     rows = pages.select("page_id", "url", "html", host_of(pages["url"]).alias("host"))
-    guided = lookup_join(rows, winning_paths(pages) if winners is None else winners, ["host"], "left")
+    winners = winning_paths(pages) if winners is None else winners
+    guided = lookup_join(rows, winners, ["host"], "left")
     return guided.select("page_id", "url", read_articles("html", "paths").alias("text"))
 
 

@@ -57,7 +57,9 @@ def url_verdicts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return urls.judge(pages, lexicon, URL_RULES).withColumn("words", F.concat_ws(" ", "words"))
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode every document with SentencePiece, and digest the ids and the text."""
     coded = piece_codec.round_trip(F.col("text"), vocabulary.read_pieces(tokenizer_dir))
     return (
@@ -111,7 +113,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str, folds: int = 7) -> DataFrame:
-    """Score every document by context mixing and by word counts, learning from all folds but one."""
+    """Score every document by context mixing and by word counts, with one fold held out."""
     docs = read_table(spark, data_dir, "documents")
     held_out = in_fold(docs["doc_id"], HELD_OUT_FOLD, folds)
     training = docs.where(~held_out)

@@ -121,7 +121,8 @@ def _sorted_windows(words: Column) -> Column:
     """A number for each three-word window, with a hash in its upper half and its start below."""
 
     def numbered(word: Column, start: Column) -> Column:
-        return F.shiftleft(F.hash(word, words[start + 1], words[start + 2]).cast("long"), 32) + start
+        hashed = F.hash(word, words[start + 1], words[start + 2])
+        return F.shiftleft(hashed.cast("long"), 32) + start
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
     return F.sort_array(F.transform(firsts, numbered))

@@ -1,11 +1,11 @@
 """Robust Mahalanobis distances within groups, from minimum-covariance-determinant estimates.
 
-The estimate is the mean and covariance of the most concentrated share of a group's rows. It is found
-by concentration steps, each of which refits on the rows nearest to the last fit. As those can settle
-on a local optimum, they are begun from several starts and the best is carried on (Rousseeuw and Van
-Driessen, 1999). A step is one aggregation for all groups at once: moments are summed per narrow band
-of distance, and the nearest bands are then added up. No group is ever sorted or gathered, and only
-Spark's own expressions are used.
+The estimate is the mean and covariance of the most concentrated share of a group's rows. It is
+found by concentration steps, each of which refits on the rows nearest to the last fit. As those can
+settle on a local optimum, they are begun from several starts and the best is carried on (Rousseeuw
+and Van Driessen, 1999). A step is one aggregation for all groups at once: moments are summed per
+narrow band of distance, and the nearest bands are then added up. No group is ever sorted or
+gathered, and only Spark's own expressions are used.
 """
 
 import logging
@@ -66,7 +66,8 @@ def with_robust_distance(
 
     def refit(fits: DataFrame, size: int, order: Column, core: Column) -> tuple[DataFrame, int]:
         placed = prepare_lookups(points, keys, size)(fits).withColumn("distance", order)
-        return materialize_with_size(_concentrate(placed, [*keys, "start"], features, core, support))
+        refitted = _concentrate(placed, [*keys, "start"], features, core, support)
+        return materialize_with_size(refitted)
 
     core, is_ball = F.ceil(F.col("n") * support), F.col("start") == 0
     lot = F.pmod(F.xxhash64("start", *names), "n")

@@ -33,7 +33,8 @@ def segment(names: DataFrame, lexicon: DataFrame) -> DataFrame:
     substrings = starts.select(name, F.explode(pieces).alias("word"))
     needed = lexicon.join(substrings.select("word").distinct(), "word")
     known = F.collect_set(F.when(F.col("n").isNotNull(), F.struct("word", "n")))
-    options = lookup_join(substrings, needed, ["word"], "left").groupBy(name).agg(known.alias("known"))
+    counted = lookup_join(substrings, needed, ["word"], "left")
+    options = counted.groupBy(name).agg(known.alias("known"))
 
     @F.arrow_udf("array<string>")
     def split_names(texts: pa.Array, counts: pa.Array) -> pa.Array:

@@ -106,7 +106,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
 
 
 def _set_bits(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """How many of each owner's hashes have each bit set, from a histogram of each of their bytes."""
+    """How many of each owner's hashes have each bit set, from histograms of their bytes."""
     bits_of_byte = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
     cells, first_cell = 256 * (owners[-1] + 1), 256 * owners
     return np.hstack(

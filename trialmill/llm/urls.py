@@ -63,7 +63,9 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     options = [
         F.when(
             dotted.endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=precedence, reverse=True)
     ]
@@ -86,7 +88,7 @@ def judge(
     blocked: Column | None = None,
     seed_words: Sequence[str] = SEED_WORDS,
 ) -> DataFrame:
-    """Each row's ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``words`` and ``log_odds``.
+    """Each ``page_id`` with ``host``, ``path``, ``rule``, ``verdict``, ``words`` and ``log_odds``.
 
     The classifier learns from all distinct addresses. ``blocked`` labels them, with null for
     unknown; without it, those with one of the ``seed_words`` count as blocked and the rest as
