@@ -59,6 +59,8 @@ def with_robust_distance(
     points = rows.where(fitted).select(
         *groups,
         F.explode(F.array(F.lit(False), F.lit(True))).alias("pooled"),
+        # Lets a salted join tell apart rows with equal features, such as a large group of copies.
+        F.xxhash64(*rows.columns).alias("origin"),
         *((F.rint(F.col(name) * _GRID) / _GRID).alias(name) for name in names),
     )
     points = points.withColumn(groups[-1], F.when(~F.col("pooled"), F.col(groups[-1])))
