@@ -34,8 +34,9 @@ def test_an_export_is_printed(spark, tmp_path, capsys):
 
 @pytest.mark.parametrize("job", ["top_conditions", "stream_type_duration_stats"])
 def test_a_missing_table_is_reported_plainly(spark, tmp_path, capsys, job):
+    options = ["--output-dir", str(tmp_path / "out")] if job.startswith("stream") else []
     with pytest.raises(SystemExit, match="1"):
-        main([job, str(tmp_path)])
+        main([job, str(tmp_path), *options])
     assert capsys.readouterr().err == f"No table trials.parquet in {tmp_path}\n"
 
 

@@ -113,7 +113,8 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, either_way, as_if_
     (tmp_path / "4.csv").touch()
     found = read_by_header(spark, tmp_path)
     assert found.columns == ["trial_id", "dose_mg.", "note", "only_named"]
-    assert_same_rows(found.collect(), [("1", "2\r\n", None, None), *[("2", None, "a\nb", None)] * 20])
+    expected = [("1", "2\r\n", None, None), *[("2", None, "a\nb", None)] * 20]
+    assert_same_rows(found.collect(), expected)
 
 
 def test_reordered_and_further_columns_leave_the_report_alone(spark, tmp_path):
@@ -125,12 +126,16 @@ def test_reordered_and_further_columns_leave_the_report_alone(spark, tmp_path):
     usual = rows_of(analyse_export(spark, tmp_path / "usual.csv"))
     found = analyse_export(spark, tmp_path / "other.csv", view="other").collect()
     assert_same_rows(found, [*usual, ("nulls", "site_`no.`", 60)])
-    assert spark.table("other").dtypes[:2] == [("site_`no.`", "string"), ("completion_date", "date")]
+    leading = spark.table("other").dtypes[:2]
+    assert leading == [("site_`no.`", "string"), ("completion_date", "date")]
 
 
 @pytest.mark.parametrize(
     "header, fault",
-    [(EXPORT_HEADER[:-1], "lacks completion_date"), ([*EXPORT_HEADER, "sponsor"], "repeats sponsor")],
+    [
+        (EXPORT_HEADER[:-1], "lacks completion_date"),
+        ([*EXPORT_HEADER, "sponsor"], "repeats sponsor"),
+    ],
 )
 def test_a_faulty_header_is_refused_by_name(spark, tmp_path, header, fault):
     (tmp_path / "sound.csv").write_text(registries.csv_text([[1]]))

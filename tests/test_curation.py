@@ -77,7 +77,8 @@ def test_a_restored_row_is_recognised_as_a_second_registration(spark, tmp_path):
     other = ["Another", " completed", *CLEAN[2:8], "40", *CLEAN[9:]]
     found = curated_trials(spark, registry(tmp_path, [cut(0, 1), cut(5, 1), other]))
     shown = found.select("trial_id", "study_status", "funder_type", "enrollment", "registrations")
-    assert sorted(rows_of(shown)) == [(0, "COMPLETED", "INDUSTRY", 120, 3), (3, "COMPLETED", None, 120, 1)]
+    expected = [(0, "COMPLETED", "INDUSTRY", 120, 3), (3, "COMPLETED", None, 120, 1)]
+    assert sorted(rows_of(shown)) == expected
 
 
 def test_no_registration_is_lost(spark, awkward_dir, empty_dir, as_if_large):

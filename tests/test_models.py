@@ -256,7 +256,8 @@ def test_a_theme_is_found_although_thousands_of_words_are_commoner(spark, tmp_pa
     common = " ".join(f"w{number}" for number in range(4200))
     titles = [common] * 20 + ["rare kidney words"] * 7 + ["scarce liver terms"] * 5
     rows = [{"trial_id": number, "study_title": title} for number, title in enumerate(titles)]
-    themes = jobs.trial_theme_clusters(spark, registries.write(tmp_path, trials=rows), theme_count=3)
+    data_dir = registries.write(tmp_path, trials=rows)
+    themes = jobs.trial_theme_clusters(spark, data_dir, theme_count=3)
     expected = [(7, "kidney rare words"), (5, "liver scarce terms")]
     assert rows_of(themes.select("trial_count", "keywords"))[1:] == expected
 

@@ -152,7 +152,8 @@ def assert_nearest(found: list[tuple], features: dict[int, set], k: int, thresho
     exact = brute_force.best_similarities(features, k, threshold)
     good = sum(value >= exact[row][-1] for row, values in similarities.items() for value in values)
     assert good >= 0.97 * sum(map(len, exact.values()))
-    assert all(similarities[row] == exact[row] for row in exact if len(features[row]) < 11 * threshold)
+    short = [row for row in exact if len(features[row]) < 11 * threshold]
+    assert all(similarities[row] == exact[row] for row in short)
 
 
 def test_similar_trials_are_the_nearest(spark, data_dir):

@@ -47,7 +47,9 @@ def test_a_busy_key_is_divided_among_tasks_when_nothing_is_broadcast(spark, as_i
     assert per_task.total() == 4000 and max(per_task.values()) < 2000
 
 
-@pytest.mark.parametrize("rows, width, is_broadcast", [(9, 9, True), (3e6, 0, False), (99, 1e6, False)])
+@pytest.mark.parametrize(
+    "rows, width, is_broadcast", [(9, 9, True), (3e6, 0, False), (99, 1e6, False)]
+)
 def test_a_lookup_is_judged_by_its_size_in_memory(spark, capsys, rows, width, is_broadcast):
     compressible = [F.lit(1).alias("id"), F.repeat(F.lit("x"), int(width)).alias("text")]
     lookup_join(spark.range(5), spark.range(int(rows)).select(*compressible), ["id"]).explain(True)

@@ -21,8 +21,9 @@ def records(names: str, *rows: tuple) -> list[dict]:
 def update(update_id: int, trial_id: int, day: str, status: str | None, **values: str) -> dict:
     """An update of 2025; without a status it is a removal."""
     posted = datetime.fromisoformat(f"2025-{day}")
-    header = {"update_id": update_id, "trial_id": trial_id, "posted_at": posted, "received_at": posted}
-    return header | {"change_type": "UPSERT" if status else "DELETE", "study_status": status} | values
+    values |= {"change_type": "UPSERT" if status else "DELETE", "study_status": status}
+    times = {"posted_at": posted, "received_at": posted}
+    return {"update_id": update_id, "trial_id": trial_id} | times | values
 
 
 def download(file_id: int, day: str, *trials: dict) -> dict:
@@ -60,7 +61,9 @@ UPDATES = [
     update(7, 3, "02-20", None),
 ]
 DOWNLOADS = [
-    download(1, "03-05", TRIALS[1] | {"study_title": "Two, renamed", "enrollment": "50"}, TRIALS[2]),
+    download(
+        1, "03-05", TRIALS[1] | {"study_title": "Two, renamed", "enrollment": "50"}, TRIALS[2]
+    ),
     download(2, "02-01", TRIALS[1] | {"study_title": "Outdated"}),
 ]
 
@@ -105,7 +108,10 @@ EXAMPLES = {
     "duplicate_registrations": ("*", [(1, 1, 2), (4, 1, 2)]),
     "misaligned_record_audit": ("*", [("study_type", "observational", "spelling", 1, 3)]),
     "keyword_trends": ("topic year", [("sugar", 2018), ("sugar", 2020)]),
-    "condition_hierarchy_counts": ("term total_trials", [("Gout", 3), ("Diabetes", 1), ("Disease", 3)]),
+    "condition_hierarchy_counts": (
+        "term total_trials",
+        [("Gout", 3), ("Diabetes", 1), ("Disease", 3)],
+    ),
     "completed_diabetes_by_year": ("*", [(2020, 2), (2018, 1)]),
     "duration_distribution": ("*", [(18, 1), (2, 2), (0, 1)]),
     "mean_trial_duration": ("*", [(6.0, 5.5, 4)]),
@@ -120,7 +126,7 @@ def data_dir(tmp_path_factory) -> str:
         trial_updates=UPDATES + UPDATES[:1],
         export_files=DOWNLOADS,
         allowed_values=registries.awkward_tables()["allowed_values"],
-        watch_keywords=records("keyword_id topic keyword", (1, "sugar", "DIABETES"), (2, "none", "%")),
+        watch_keywords=records("keyword_id topic keyword", (1, "sugar", "DIABETES"), (2, "x", "%")),
         condition_terms=records("term_id term", (1, "Gout"), (2, "Diabetes"), (3, "Disease")),
         term_links=records("term_id broader_id", (1, 3), (2, 3), (3, 3)),
     )
@@ -146,4 +152,5 @@ def test_each_column_of_the_registry_comes_from_its_newest_source(spark, data_di
                 (4, "one ", "LAB", 40),
             ],
         )
-    assert {("rows", "all", 4, 4), ("types", None, 1, 3), ("diabetes", "2020", 1, None)} < set(figures)
+    expected = {("rows", "all", 4, 4), ("types", None, 1, 3), ("diabetes", "2020", 1, None)}
+    assert expected < set(figures)

@@ -6,10 +6,10 @@
    with a neighbour. Among sets with the same overlap the smallest are the most similar, so the
    k + 1 smallest of each bucket contain every best neighbour, and the result is exact.
 3. A set with many tokens has too many subsets. Pairs that involve one meet in MinHash bands, which
-   bring a pair at the threshold together 98 times in 100, and are then scored exactly. All sets of a
-   crowded bucket meet its smallest ones, and the bucket is split by further hashes until it is small.
+   bring a pair at the threshold together 98 times in 100, and are then scored exactly. All sets of
+   a crowded bucket meet its smallest ones, and further hashes split the bucket until it is small.
 
-Either way a set meets a bounded number of others per bucket, so the work is about linear in the sets.
+Either way a set meets a bounded number of others per bucket, so the work is about linear.
 """
 
 import math

@@ -64,7 +64,7 @@ def quarantined_records(folder: VersionedFolder) -> DataFrame:
 
 
 def newest_records(files: DataFrame) -> DataFrame:
-    """Each trial's last accepted record, by time of fetch, file and position, and ``fetched_at``."""
+    """Each trial's last accepted record by ``fetched_at``, file and position, with that time."""
     accepted = judged_records(files).where(F.col("outcome") == ACCEPTED)
     # Only the id is read at first, so outdated versions are never parsed.
     leading_id = F.regexp_extract("record", _LEADING_ID, 2).try_cast("bigint")

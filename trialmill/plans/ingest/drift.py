@@ -33,9 +33,10 @@ def compare(old: DataFrame, new: DataFrame) -> DataFrame:
         .groupBy("column_name", "text", "number")
         .agg(*tallies)
     )
-    ordered = counts.dropna(subset="number").withColumn("block", F.shiftright("number", _BLOCK_BITS))
+    block = F.shiftright("number", _BLOCK_BITS)
+    ordered, keys = counts.dropna(subset="number").withColumn("block", block), ["column_name"]
     for side in _SIDES:
-        ordered = with_running_total(ordered, side, F.col(side), ["column_name"], "block", ["number"])
+        ordered = with_running_total(ordered, side, F.col(side), keys, "block", ["number"])
     old_share, new_share = (F.try_divide(side, f"{side}_values") for side in _SIDES)
     gap = F.abs(old_share - new_share)
     distance = F.when(F.count("number") > 0, F.max(gap)).otherwise(F.sum(gap) / 2)

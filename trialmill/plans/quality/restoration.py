@@ -42,7 +42,8 @@ def restore_shifted(raw: DataFrame, allowed: DataFrame) -> DataFrame:
     trials = materialize(each_trial_once(raw, *TEXT_COLUMNS))
     sound = trials.join(shifts, "trial_id", "anti")
     shifted = trials.join(shifts, "trial_id")
-    shifted = materialize(shifted.select("trial_id", "shift", F.array(*TEXT_COLUMNS).alias("fields")))
+    fields = F.array(*TEXT_COLUMNS).alias("fields")
+    shifted = materialize(shifted.select("trial_id", "shift", fields))
 
     starts = F.sequence(F.lit(0), _LAST_START + F.least("shift", F.lit(0)))
     readings = (
@@ -74,7 +75,8 @@ def _hints(shifted: DataFrame, sound: DataFrame, allowed: DataFrame) -> DataFram
     known = cells(sound, _RECURRING).unionByName(listed).select("column_name", first_item)
     fields = shifted.select("trial_id", F.posexplode("fields").alias("place", "value"))
     items = fields.select("trial_id", "place", first_item)
-    needed = known.where(F.col("item") != "").distinct().join(items.select("item").distinct(), "item")
+    wanted = items.select("item").where(F.col("item") != "").distinct()
+    needed = known.distinct().join(wanted, "item")
     forms = F.array(*(F.when(value.rlike(form), name) for name, form in _FORMS.items()))
     by_form = fields.select("trial_id", "place", F.explode(forms).alias("column_name"))
     column = (F.array_position(F.lit(list(TEXT_COLUMNS)), F.col("column_name")) - 1).alias("column")
@@ -102,7 +104,7 @@ def _reading() -> Column:
 
     def restored(_: Column, column: Column) -> Column:
         field = F.get("fields", _source(column))
-        was_cut = (column == F.col("start") - 1) & F.exists("surplus", lambda piece: piece.isNotNull())
+        was_cut = (column == F.col("start") - 1) & (F.size(F.array_compact("surplus")) > 0)
         return F.when(was_cut, F.concat_ws(",", field, "surplus")).otherwise(field)
 
     return F.transform("fields", restored)

@@ -27,7 +27,7 @@ _FILES = {"header": True, "multiLine": True, "recursiveFileLookup": True}
 
 # A record runs up to the first LF or CRLF outside a quoted field. Quoting starts only where a field
 # does. The quantifiers are possessive, so that a field of any length needs no stack.
-_QUOTED_FIELD = r'(?<![^,\n﻿])"(?:[^"]++|"")*+"'
+_QUOTED_FIELD = r'(?<![^,\n\uFEFF])"(?:[^"]++|"")*+"'
 _RECORD = rf'(?:{_QUOTED_FIELD}|[^"\r\n]++|\r(?!\n)|")++'
 
 
@@ -52,7 +52,8 @@ def read_csv(
     reader = spark.read.options(**_FILES, inferSchema=infer_types)
     if dialect:
         return reader.options(**{"escape": '"', **dialect}).csv(str(path), schema=schema)
-    columns = StructType.fromDDL(schema) if schema else reader.options(**DIALECT).csv(str(path)).schema
+    reader = reader.options(**DIALECT)
+    columns = StructType.fromDDL(schema) if schema else reader.csv(str(path)).schema
     if not columns:
         raise HeaderError(f"The files in {path} are empty, so they name no columns")
     typed = (
@@ -108,16 +109,18 @@ def scan_fields(reader: DataFrameReader | DataStreamReader, path: str, width: in
         .csv(str(path))
     )
     text = F.ltrim("text", F.lit("\n"))
-    parsed = parse_record(text, schema)
-    trimmed = (F.expr(rf"nullif(trim(TRAILING '\r' FROM {name}), '')") for name in names)
-    fields = (
-        F.when(F.isnull("text"), F.array(*names))
-        .when(F.col("text").contains('\r"'), F.array(*(parsed[name] for name in names)))
-        .otherwise(F.array(*trimmed))
+    trimmed = (F.nullif(F.rtrim(name, F.lit("\r")), F.lit("")).alias(name) for name in names)
+    record = (
+        F.when(F.isnull("text"), F.struct(*names))
+        .when(F.col("text").contains('\r"'), parse_record(text, schema))
+        .otherwise(F.struct(*trimmed))
     )
     is_blank_line = F.col(names[0]).eqNullSafe("\r") & text.eqNullSafe("")
-    file = F.col("_metadata.file_path").alias("file")
-    return records.where(~is_blank_line).select(file, fields.alias("fields"))
+    return (
+        records.where(~is_blank_line)
+        .select(F.col("_metadata.file_path").alias("file"), record.alias("record"))
+        .select("file", F.array("record.*").alias("fields"))
+    )
 
 
 def with_snake_case_names(rows: DataFrame) -> DataFrame:
@@ -168,7 +171,8 @@ def write_files(files: DataFrame, identity: str, header: Sequence[str], folder:
         "opens_task": F.monotonically_increasing_id() == first_id,
     }
     lines = files.withColumns(marks).select(F.inline(parts)).dropna(subset="text")
-    lines.sortWithinPartitions("alone", "place").drop("place").write.partitionBy("alone").text(folder)
+    in_order = lines.sortWithinPartitions("alone", "place").drop("place")
+    in_order.write.partitionBy("alone").text(folder)
 
 
 def _require_files(spark: SparkSession, path: str) -> None:
@@ -195,7 +199,7 @@ def _first_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _column_names(header: str, file: str, required: Sequence[str]) -> list[str]:
-    names = [header_name(field) for field in next(csv.reader([header.lstrip("﻿")]))]
+    names = [header_name(field) for field in next(csv.reader([header.lstrip("\ufeff")]))]
     if missing := [name for name in required if name not in names]:
         raise HeaderError(f"The header of {file} lacks {', '.join(missing)}")
     if repeated := sorted({name for name in names if name and names.count(name) > 1}):

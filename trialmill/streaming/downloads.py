@@ -58,7 +58,9 @@ def ingest_folder(spark: SparkSession, landing_dir: str, folder: VersionedFolder
     return _load_once(records, folder, identify, parse)
 
 
-def _load_once(stream: DataFrame, folder: VersionedFolder, identify: _Step, parse: _Step) -> DataFrame:
+def _load_once(
+    stream: DataFrame, folder: VersionedFolder, identify: _Step, parse: _Step
+) -> DataFrame:
     def cleaned(rows: DataFrame) -> DataFrame:
         return clean(parse(rows)).select("file_name", *TRIAL_COLUMNS)
 
@@ -66,7 +68,8 @@ def _load_once(stream: DataFrame, folder: VersionedFolder, identify: _Step, pars
         with folder.next_version() as draft:
             offered = identify(batch).groupBy(_IDENTITY).agg(F.min("file").alias("file"))
             new = materialize(offered.join(draft.read("loaded_files"), _IDENTITY, "anti"))
-            draft.append("records", cleaned(lookup_join(batch, new.select("file"), ["file"], "semi")))
+            unseen = lookup_join(batch, new.select("file"), ["file"], "semi")
+            draft.append("records", cleaned(unseen))
             draft.append("loaded_files", new.select(_IDENTITY))
 
     listed = identify(stream).select(_IDENTITY)

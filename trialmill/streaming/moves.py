@@ -1,9 +1,9 @@
 """How often, and in how many trials, one status followed another in order of posting.
 
-A late update can land between any two others, so histories are kept. They are rows of a table rather
-than one state value per trial, which a busy trial would outgrow. A batch revisits a history only
-from the update before its own earliest one: it takes back the moves in that tail and counts them
-again with the new updates in place.
+A late update can land between any two others, so histories are kept. They are rows of a table
+rather than one state value per trial, which a busy trial would outgrow. A batch revisits a history
+only from the update before its own earliest one: it takes back the moves in that tail and counts
+them again with the new updates in place.
 """
 
 from pyspark.sql import DataFrame
@@ -25,7 +25,7 @@ _COUNTED = "from_status string, to_status string, changes bigint"
 
 
 def status_moves(updates: DataFrame, folder: VersionedFolder) -> DataFrame:
-    """Keep the table ``moves`` current from a stream of updates, and return it as last published."""
+    """Keep the table ``moves`` current from a stream of updates; return it as last published."""
     statuses = updates.where(~is_removal() & F.col("study_status").isNotNull())
     statuses = statuses.select(*_HISTORY.keys, "study_status")
 
@@ -62,7 +62,8 @@ def _net_moves(tails: DataFrame, arrived: DataFrame) -> DataFrame:
     readings = readings.unionByName(arrived.withColumn("sign", F.lit(1))).distinct()
     keyed = readings.withColumn("reading", F.struct("trial_id", "sign"))
     runs = collapse_runs(keyed, "reading", *UPDATE_ORDER, "study_status")
-    moves = runs.dropna(subset="next_state").groupBy("reading.trial_id", "study_status", "next_state")
+    followed = runs.dropna(subset="next_state")
+    moves = followed.groupBy("reading.trial_id", "study_status", "next_state")
     return moves.agg(F.sum("reading.sign")).toDF(*_PER_TRIAL.keys, "net").where(F.col("net") != 0)
 
 
