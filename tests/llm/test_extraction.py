@@ -41,7 +41,10 @@ MENU = "<ul><li><a href=/>Home</a><li><a href='/a>b'>All the other pages</a></ul
             "Short",
         ),
         (f"<form>{MENU}<div><h1>Title</h1><p>{NOISE}</p></div></form>", f"Title\n{NOISE.strip()}"),
-        ("<div class=p>First</div><div class=q>No</div><div class=p>End</div>", "First\nEnd"),
+        (
+            "<div class=p>First half</div><div class=q>Other</div><div class=p>Rest</div>",
+            "First half\nRest",
+        ),
     ],
     ids=lambda value: repr(value)[:25],
 )
