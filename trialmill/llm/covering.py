@@ -14,7 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.operators.joins import prepare_lookups
@@ -35,18 +35,16 @@ def near_links(fingerprints: DataFrame, radius: int, bucket_size: int = 2048) ->
     """
     if not 0 <= radius <= MAX_RADIUS or bucket_size < 2**radius:
         raise ValueError(f"Need 0 <= radius <= {MAX_RADIUS} and bucket_size >= 2 ** radius")
-    members, masks = fingerprints.select(F.lit(0).cast("long").alias("mask"), "fingerprint"), [0]
-    bucket, settled = ["mask", "bucket"], []
+    tables = F.explode(F.lit(covering_masks(radius)).cast("array<long>"))
+    entries, bucket, settled = _entered(fingerprints, tables), ["mask", "bucket"], []
     while True:
-        entries = _refined(members, masks, radius)
         sizes = entries.groupBy(*bucket).count()
         crowded, size = materialize_with_size(sizes.where(F.col("count") > bucket_size))
         if not size:
             break
         settled.append(prepare_lookups(entries, bucket, size, "anti")(crowded))
-        members = materialize(prepare_lookups(entries, bucket, size, "semi")(crowded).distinct())
-        # The radius and the level bound the number of masks, whatever the number of rows.
-        masks = [row.mask for row in crowded.select("mask").distinct().collect()]
+        members = materialize(prepare_lookups(entries, bucket, size, "semi")(crowded))
+        entries = _refined(members, radius)
     ordered = union_all([*settled, entries]).drop("bucket")
     key = [F.col("mask"), F.col("fingerprint").bitwiseAND(F.col("mask"))]
     ordered = ordered.repartition(*key).sortWithinPartitions(*key)
@@ -78,14 +76,18 @@ def _bit_vectors(radius: int) -> list[int]:
     return vectors
 
 
-def _refined(members: DataFrame, masks: list[int], radius: int) -> DataFrame:
+def _entered(members: DataFrame, mask: Column) -> DataFrame:
+    entries = members.select(mask.alias("mask"), "fingerprint")
+    return entries.withColumn("bucket", F.col("fingerprint").bitwiseAND(F.col("mask")))
+
+
+def _refined(members: DataFrame, radius: int) -> DataFrame:
     """Enter each member into every table that covers the bits which its mask hides."""
+    # The radius and the level bound the number of masks, whatever the number of rows.
+    masks = [row.mask for row in members.select("mask").distinct().collect()]
     finer = pa.table({"mask": masks, "finer": [covering_masks(radius, mask) for mask in masks]})
-    entries = members.join(F.broadcast(members.sparkSession.createDataFrame(finer)), "mask")
-    entries = entries.select(F.explode("finer").alias("mask"), "fingerprint")
-    if len(masks) > 1:
-        entries = entries.distinct()
-    return entries.withColumn("bucket", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    listed = members.join(F.broadcast(members.sparkSession.createDataFrame(finer)), "mask")
+    return _entered(listed, F.explode("finer")).distinct()
 
 
 def _link_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
