@@ -17,7 +17,7 @@ from trialmill.llm.corpus import content_hash, matching
 from trialmill.llm.covering import BITS, near_links
 from trialmill.operators.graphs import connected_components
 from trialmill.operators.joins import lookup_join
-from trialmill.storage.scratch import materialize
+from trialmill.storage.scratch import materialize, materialize_with_size
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -75,17 +75,20 @@ def drop_near_duplicates(
 
     An id stays once at most. Of several rows with that id, the content's hash picks one.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    leaders = materialize(
-        groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .groupBy("doc_id")
+    groups = materialize(near_duplicate_groups(docs, shingle_words, max_distance))
+    leads = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    leaders, copies = groups.where(leads), groups.where(~leads)
+    repeated, size = materialize_with_size(
+        leaders.groupBy("doc_id")
         .agg(F.min("content_hash").alias("content_hash"), F.count("*").alias("n"))
+        .where(F.col("n") > 1)
     )
-    single = matching(docs, leaders.where(F.col("n") == 1))
-    repeated = leaders.where(F.col("n") > 1)
-    if repeated.isEmpty():
-        return single
-    return single.union(matching(docs, repeated).dropDuplicates(["doc_id"]))
+    if not size:
+        return matching(docs, copies, "anti")
+    # Rows with one id cannot be told apart by a join, so only those pass through a shuffle.
+    contested = lookup_join(leaders, repeated.select("doc_id"), ["doc_id"], "semi")
+    unique = matching(docs, copies.union(contested), "anti")
+    return unique.union(matching(docs, repeated).dropDuplicates(["doc_id"]))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
