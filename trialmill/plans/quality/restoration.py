@@ -28,6 +28,9 @@ _FORMS = {
     "enrollment": r"\A\s*[+-]?[0-9][0-9.,]*\s*\z",
 }
 
+# A surplus field that does not continue a text counts more than a recognised field does.
+_STRAY_COST = 2
+
 _LAST_START = TEXT_COLUMNS.index("study_type")
 
 
@@ -51,7 +54,8 @@ def restore_shifted(raw: DataFrame, allowed: DataFrame) -> DataFrame:
         .withColumn("start", F.explode(starts))
         .withColumn("surplus", F.slice("fields", F.col("start") + 1, F.greatest("shift", F.lit(0))))
         .withColumn("strays", F.size(F.filter("surplus", lambda piece: ~piece.startswith(" "))))
-        .withColumns({"reading": _reading(), "fit": _placed_hints() - F.col("strays")})
+        .withColumn("fit", _placed_hints() - _STRAY_COST * F.col("strays"))
+        .withColumn("reading", _reading())
     )
     restored = (
         readings.withColumn("best", F.max("fit").over(Window.partitionBy("trial_id")))

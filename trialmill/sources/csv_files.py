@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from trialmill.functions.names import header_name, snake_case
 from trialmill.operators.joins import lookup_join
+from trialmill.operators.partitioning import one_row
 from trialmill.storage.scratch import materialize
 
 # A quote is escaped by doubling it. Backslash and NUL, the parser's default escapes, are data.
@@ -170,7 +171,10 @@ def write_files(files: DataFrame, identity: str, header: Sequence[str], folder:
         "is_sound": text.rlike(rf'\A(?:{_QUOTED_FIELD}|[^"]++)*+\z'),
         "opens_task": F.monotonically_increasing_id() == first_id,
     }
-    lines = files.withColumns(marks).select(F.inline(parts)).dropna(subset="text")
+    # One empty text more makes sure of a file, with just the header, even if there are no rows.
+    empty = one_row(files.sparkSession).select(F.lit("").alias("csv_text"))
+    texts = files.select(identity, text).unionByName(empty, allowMissingColumns=True)
+    lines = texts.withColumns(marks).select(F.inline(parts)).dropna(subset="text")
     in_order = lines.sortWithinPartitions("alone", "place").drop("place")
     in_order.write.partitionBy("alone").text(folder)
 
