@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds classes to its session, and looking for them there slows all generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
