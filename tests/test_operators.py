@@ -13,6 +13,7 @@ from tests.comparison import assert_same_rows, rows_of
 from trialmill import settings
 from trialmill.operators.joins import lookup_join
 from trialmill.operators.matching import keyword_hits, nearest_name
+from trialmill.operators.profiling import text_profile
 from trialmill.operators.quantiles import exact_quantiles, histogram
 from trialmill.operators.running import collapse_runs, with_running_total
 
@@ -56,6 +57,13 @@ def test_a_lookup_is_judged_by_its_size_in_memory(spark, capsys, rows, width, is
     assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
 
 
+def test_long_values_that_begin_alike_are_profiled_apart(spark):
+    start = "😀" * 60
+    values = [start + "c", start + "b", start + "b", start + "c", start + "a", None, " " * 70]
+    rows = spark.createDataFrame([(value,) for value in values], "note string")
+    assert rows_of(text_profile(rows, ["note"])) == [("note", 1, 1, 4, 61, 70, start + "b", 2)]
+
+
 def test_running_totals_carry_across_blocks(spark):
     amounts = [3, -1, 0, 7, 2, 2, 5]
     rows = [(key, i // 3, -i % 3, n) for key in ("a", None) for i, n in enumerate(amounts)]

@@ -65,8 +65,8 @@ def test_the_quarantine_splits_and_judges_each_file_once(spark, sample_dir, caps
     assert plan.count("from_csv") == 1 and steps(plan, "Exchange") == 0
 
 
-def test_the_profile_never_groups_on_whole_texts(plan_of, monkeypatch):
-    monkeypatch.setattr(profiling, "materialize", lambda rows: rows)
+def test_the_profile_never_groups_on_whole_texts(spark, sample_dir, plan_of):
+    profiling._text_figures(read_table(spark, sample_dir, "trials"), ["brief_summary"]).explain()
     keys = re.findall(r"hashpartitioning\((.*)\)", plan_of("column_profile"))
     assert keys and not any(re.search(r"\bvalue#", key) for key in keys)
 

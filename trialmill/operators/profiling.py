@@ -9,7 +9,6 @@ from trialmill.functions.dates import full_date
 from trialmill.functions.names import column
 from trialmill.operators.frequency import commonest
 from trialmill.operators.partitioning import one_row
-from trialmill.storage.scratch import materialize
 
 _INTEGER = r"\A[+-]?[0-9]{1,18}\z"
 _NUMBER = r"\A[+-]?[0-9]{1,18}(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
@@ -60,28 +59,40 @@ def conformance(rows: DataFrame, names: Sequence[str], patterns: Mapping[str, st
 def text_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Missing, blank and distinct values, lengths and the commonest value of each text column.
 
-    Values are counted under a short stand-in. A second scan then fetches whole texts, but only
-    those that begin like their column's commonest value.
+    Values are counted under a short stand-in. Where a column's commonest value is longer than that,
+    a second scan fetches the texts that begin like it.
     """
-    value = F.col("value")
-    values = cells(rows, names).withColumn("prefix", F.substring(value, 1, _PREFIX_LENGTH))
-    figures = materialize(_text_figures(values, names))
     # The figures have one row per column, whatever the size of the table.
-    contenders = values.join(F.broadcast(figures), ["column_name", "prefix"], "semi")
+    found = _text_figures(rows, names).toArrow()
+    figures = rows.sparkSession.createDataFrame(found)
+    tops = zip(found["column_name"].to_pylist(), found["top_value"].to_pylist())
+    prefixes = {name: top for name, top in tops if top and len(top) == _PREFIX_LENGTH}
+    if not prefixes:
+        return figures
+    value = F.col("value")
+    prefix_of = F.create_map(*(F.lit(part) for entry in prefixes.items() for part in entry))
     winners = (
-        contenders.groupBy("column_name", F.length(value), F.xxhash64(value))
+        cells(rows, list(prefixes))
+        .where(value.startswith(prefix_of[F.col("column_name")]))
+        .groupBy("column_name", F.length(value), F.xxhash64(value))
         .agg(F.count("*").alias("count"), F.first(value).alias("value"))
         .groupBy("column_name")
-        .agg(commonest("value", "count").alias("top_value"))
+        .agg(commonest("value", "count").alias("whole"))
     )
-    leading = figures.drop("prefix", "top_count").columns
-    return figures.join(winners, "column_name", "left").select(*leading, "top_value", "top_count")
+    completed = figures.join(winners, "column_name", "left")
+    return completed.withColumn("top_value", F.coalesce("whole", "top_value")).drop("whole")
 
 
-def _text_figures(values: DataFrame, names: Sequence[str]) -> DataFrame:
+def _text_figures(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The profile, with only the beginning of each ``top_value``."""
     value, length, occurrences = F.col("value"), F.col("length"), F.col("count")
-    stand_in = ["prefix", F.length(value).alias("length"), F.xxhash64(value).alias("hash")]
-    counted = values.groupBy("column_name", *stand_in, (F.trim(value) == "").alias("blank")).count()
+    stand_in = [
+        F.substring(value, 1, _PREFIX_LENGTH).alias("prefix"),
+        F.length(value).alias("length"),
+        F.xxhash64(value).alias("hash"),
+        (F.trim(value) == "").alias("blank"),
+    ]
+    counted = cells(rows, names).groupBy("column_name", *stand_in).count()
     return (
         _with_every_column(counted, names)
         .groupBy("column_name")
@@ -91,7 +102,7 @@ def _text_figures(values: DataFrame, names: Sequence[str]) -> DataFrame:
             F.count(length).alias("distinct_values"),
             F.min(length).alias("min_length"),
             F.max(length).alias("max_length"),
-            commonest("prefix", "count").alias("prefix"),
+            commonest("prefix", "count").alias("top_value"),
             F.max(F.when(length.isNotNull(), occurrences)).alias("top_count"),
         )
         .fillna(0, ["null_rows", "blank_rows", "top_count"])
