@@ -70,8 +70,8 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
     Gives ``conv_id``, ``part``, ``n_turns``, ``segments`` (each a ``text`` and its ``loss`` flag),
-    ``formatted`` (the segments joined) and ``valid``, which holds for the whole conversation. Part
-    0 has the turns numbered from 0 up to ``turns_per_part``, and so on.
+    ``formatted`` (the segments joined), and the whole conversation's ``n_parts`` and whether it is
+    ``valid``. Part 0 has the turns numbered from 0 up to ``turns_per_part``, and so on.
 
     No row is dropped, also in an invalid conversation. A null text or role is empty, and null ids
     form one conversation. Null turns come last. Rows with the same turn, repeated ones too, are
@@ -88,11 +88,14 @@ def format_conversations(
         "conv_id", "part", F.size("turns").cast("long").alias("n_turns"), segments.alias("segments")
     )
     roles = F.sort_array(F.collect_list(F.struct("turn", "role")))["role"]
-    invalid = _invalid_conversations(parts.agg(roles.alias("roles")), template)
-    return lookup_join(written, invalid, ["conv_id"], "left").select(
+    checked = _check_order(parts.agg(roles.alias("roles")), template)
+    # Most conversations are valid and have one part, so only the others need looking up.
+    unusual = checked.where(~F.col("valid") | (F.col("n_parts") > 1))
+    return lookup_join(written, unusual, ["conv_id"], "left").select(
         *written.columns,
         F.concat_ws("", F.col("segments.text")).alias("formatted"),
-        F.col("invalid").isNull().alias("valid"),
+        F.coalesce("n_parts", F.lit(1)).alias("n_parts"),
+        F.coalesce("valid", F.lit(True)).alias("valid"),
     )
 
 
@@ -131,6 +134,7 @@ def digests(formatted: DataFrame, template: Template = Template()) -> DataFrame:
     parts = formatted.select(
         "conv_id",
         "part",
+        "n_parts",
         "valid",
         lines.alias("lines"),
         trained_text(F.col("segments"), template).alias("trained"),
@@ -138,8 +142,10 @@ def digests(formatted: DataFrame, template: Template = Template()) -> DataFrame:
     )
 
     def digest(text: Column) -> Column:
-        in_order = F.sort_array(F.collect_list(F.struct("part", text.alias("text"))))
-        return F.sha2(F.concat_ws("", in_order["text"]), 256)
+        # A conversation in one part is digested at once, so its text is not shuffled again.
+        piece = F.when(F.col("n_parts") == 1, F.sha2(text, 256)).otherwise(text).alias("piece")
+        joined = F.concat_ws("", F.sort_array(F.collect_list(F.struct("part", piece)))["piece"])
+        return F.when(F.count("*") == 1, joined).otherwise(F.sha2(joined, 256))
 
     return parts.groupBy("conv_id").agg(
         F.sum(F.size("lines")).alias("n_turns"),
@@ -179,7 +185,7 @@ def _unescaped(text: Column, template: Template) -> Column:
     return _replaced(text, [(code, plain) for plain, code in reversed(_escape_codes(template))])
 
 
-def _invalid_conversations(parts: DataFrame, template: Template) -> DataFrame:
+def _check_order(parts: DataFrame, template: Template) -> DataFrame:
     """Run the machine over each part's ``roles`` from every state, then chain the parts."""
     number = {state: place for place, state in enumerate(template.transitions, _REJECTED + 1)}
 
@@ -195,6 +201,5 @@ def _invalid_conversations(parts: DataFrame, template: Template) -> DataFrame:
     leads_to = F.transform(states, lambda state: F.aggregate("roles", state, step))
     tables = F.sort_array(F.collect_list(F.struct("part", leads_to.alias("leads_to"))))
     last = F.aggregate(tables["leads_to"], F.lit(number[START]), lambda state, table: table[state])
-    is_valid = F.col("last").isin(*(number[state] for state in template.final_states))
-    ends = parts.groupBy("conv_id").agg(last.alias("last"))
-    return ends.where(~is_valid).select("conv_id", F.lit(True).alias("invalid"))
+    is_valid = last.isin(*(number[state] for state in template.final_states))
+    return parts.groupBy("conv_id").agg(F.count("*").alias("n_parts"), is_valid.alias("valid"))
