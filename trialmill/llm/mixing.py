@@ -34,6 +34,9 @@ class Mixture:
     nothing. In any other dimension, a value's weight is its tokens to the power ``flattening``,
     which lifts the small ones. No document is drawn twice, so a value that has less than its target
     gives all it has and the others make up for it.
+
+    ``tolerance`` and ``max_sweeps`` go to ``rake``. The table that is raked is held in memory, so a
+    corpus with more than ``max_combinations`` of source, language and topic is refused.
     """
 
     targets: Mapping[str, Mapping[object, float]] = field(default_factory=dict)
