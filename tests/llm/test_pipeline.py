@@ -23,10 +23,10 @@ def test_each_stage_removes_what_it_should(spark, table, tokenizer_dir):
 
     assert lost["quality_rules"] == {row[0] for row in junk + odd[: len(ODD_TEXTS)]}
     assert lost["language_id"] == {500}
-    assert lost["simhash_near_dedup"] == {1050, *(row[0] for row in copies)}
+    assert lost["simhash_near_dedup"] == {row[0] for row in copies}
     assert 0 < len(lost["source_mixing"]) < 200
     encoded = encode(spark, docs, "unused").collect()
-    assert len(encoded) == len({row.doc_id for row in encoded}) == docs.count()
+    assert len(encoded) == len({tuple(row.ids) for row in encoded}) == docs.count()
     assert all(row.lossless and row.n_tokens == len(row.ids) > 0 for row in encoded)
 
 

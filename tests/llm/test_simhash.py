@@ -76,18 +76,28 @@ def corpus() -> list[tuple]:
 def test_groups_equal_brute_force(table, corpus):
     by_text = {text: fingerprint(text) for text in {row[1] for row in corpus}}
     prints = [(doc_id, by_text[text]) for doc_id, text, _, _ in corpus]
-    expected = []
+    expected, firsts = [], []
     for group in chained(set(by_text.values()), 4):
         members = [row for row in prints if row[1] in group]
         first = min((doc_id for doc_id, _ in members if doc_id is not None), default=None)
         expected += [(*row, first) for row in members]
-    assert_same_rows(near_duplicate_groups(table(corpus)).drop("content_hash").collect(), expected)
+        firsts.append(first)
+    found = near_duplicate_groups(table(corpus))
+    assert_same_rows(found.select("doc_id", "fingerprint", "component_id").collect(), expected)
     assert len({row[2] for row in expected}) < len(set(by_text.values()))
 
     kept = drop_near_duplicates(table(corpus)).collect()
-    assert Counter(row.doc_id for row in kept) == Counter({row[2] for row in expected})
+    assert Counter(row.doc_id for row in kept) == Counter(firsts)
     assert set(kept) <= set(table(corpus).collect())
 
 
+def test_unrelated_texts_stay_although_their_ids_are_null_or_equal(table):
+    rows = [([None, 7][n % 2], *rest) for n, *rest in documents(12)]
+    respaced = [(doc_id, f" {text}", *rest) for doc_id, text, *rest in rows[:4]]
+    kept = drop_near_duplicates(table(rows + rows[2:8] + respaced)).collect()
+    expected = [(doc_id, text.strip()) for doc_id, text, _, _ in rows]
+    assert Counter((row.doc_id, row.text.strip()) for row in kept) == Counter(expected)
+
+
 def test_an_empty_table(table):
     assert drop_near_duplicates(table([])).collect() == []

@@ -44,10 +44,11 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``content_hash``, ``fingerprint`` and ``component_id``.
+    """Each row's ``doc_id``, ``content_hash``, ``fingerprint``, ``component_id`` and ``group``.
 
     Fingerprints link if at most ``max_distance`` bits differ. The component is named by the
-    smallest id that links lead to; null ids are passed over. Every input row gives one row,
+    smallest id that links lead to; null ids are passed over. ``group`` is one of its fingerprints,
+    and tells components apart even where ids are null or repeated. Every input row gives one row,
     repeated ones too, and other columns are ignored.
     """
     prints = materialize(
@@ -64,8 +65,12 @@ def near_duplicate_groups(
     # Most documents have no copy and name their own component, which keeps the lookups small.
     groups = nodes.groupBy("component").agg(F.min("first").alias("smallest"), F.sum("n").alias("n"))
     grouped = lookup_join(nodes, groups.where(F.col("n") > 1).drop("n"), ["component"])
-    named = lookup_join(prints, grouped.select("fingerprint", "smallest"), ["fingerprint"], "left")
-    return named.select(*prints.columns, F.coalesce("smallest", "doc_id").alias("component_id"))
+    labels = grouped.select("fingerprint", "smallest", "component")
+    return lookup_join(prints, labels, ["fingerprint"], "left").select(
+        *prints.columns,
+        F.coalesce("smallest", "doc_id").alias("component_id"),
+        F.coalesce("component", "fingerprint").alias("group"),
+    )
 
 
 def drop_near_duplicates(
@@ -73,22 +78,23 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each of the ``near_duplicate_groups``: that with the smallest id, unchanged.
 
-    An id stays once at most. Of several rows with that id, the content's hash picks one.
+    If several rows of a group have that id, the content's hash picks one. Unrelated texts that
+    share an id, or have none, are in different groups and all stay.
     """
     groups = materialize(near_duplicate_groups(docs, shingle_words, max_distance))
     leads = F.col("doc_id").eqNullSafe(F.col("component_id"))
     leaders, copies = groups.where(leads), groups.where(~leads)
     repeated, size = materialize_with_size(
-        leaders.groupBy("doc_id")
+        leaders.groupBy("group", "doc_id")
         .agg(F.min("content_hash").alias("content_hash"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
     )
     if not size:
         return matching(docs, copies, "anti")
-    # Rows with one id cannot be told apart by a join, so only those pass through a shuffle.
-    contested = lookup_join(leaders, repeated.select("doc_id"), ["doc_id"], "semi")
+    # Repeated rows cannot be told apart by a join, so only those pass through a shuffle.
+    contested = lookup_join(leaders, repeated.select("group"), ["group"], "semi")
     unique = matching(docs, copies.union(contested), "anti")
-    return unique.union(matching(docs, repeated).dropDuplicates(["doc_id"]))
+    return unique.union(matching(docs, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
