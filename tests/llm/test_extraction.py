@@ -1,6 +1,7 @@
 """Reading articles out of web pages, which are made up for the tests and partly broken."""
 
 import random
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -90,5 +91,20 @@ def test_the_vote_sets_misleading_pages_right_for_each_template(table, as_if_lar
     assert_same_rows(extract(table(pages, PAGES)).collect(), expected)
 
 
+@pytest.mark.parametrize("list_size", [64, 1000])
+def test_a_host_may_have_any_number_of_templates(table, list_size):
+    draw, pages, expected = random.Random(2), [], []
+    names = [f"q{a}{b}" for a, b in product("bcdfghjklm", repeat=2)]
+    for host, name in [*product(["portal"], names), ("blog", names[0])]:
+        for words in (90, 90, 3):
+            article, side = " ".join(prose(draw, "north", words).split()), prose(draw, "south", 30)
+            html = f"<div class={name}><p>{article}</div><div class=s><p>{side}</div>"
+            pages.append((len(pages), f"http://{host}.test/", html))
+            expected.append((*pages[-1][:2], article))
+    assert all(main_text(page[2], []) != row[2] for page, row in zip(pages[2::3], expected[2::3]))
+    found = extract(table(pages + pages[2:3], PAGES), list_size=list_size)
+    assert_same_rows(found.collect(), expected + expected[2:3])
+
+
 def test_an_empty_table(table):
     assert extract(table([], PAGES)).collect() == []

@@ -9,50 +9,37 @@ shuffled for the vote, after they are added up in each task.
 from operator import attrgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.llm.page_layout import Element, Page
 from trialmill.llm.urls import host_of
-from trialmill.operators.joins import lookup_join
+from trialmill.operators.joins import lookup_join, prepare_lookups
+from trialmill.storage.scratch import materialize, materialize_with_size
 
 
-def winning_paths(
-    pages: DataFrame, min_votes: int = 2, min_share: float = 0.4, per_host: int = 64
-) -> DataFrame:
-    """Each ``host`` with the ``paths`` that its pages agree on, in the order to try them.
+def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.4) -> DataFrame:
+    """Each ``host`` with every ``path`` that its pages agree on, and that path's ``priority``.
 
     A path wins with ``min_votes`` that come from at least ``min_share`` of the pages that have it,
-    so every template of a host can have its own winner. The ``per_host`` with most votes are
-    listed: exact paths before those without digits, and then the most reliable first. Pages without
-    a host do not vote; repeated rows vote each time.
+    so every template of a host can have its own winner. Exact paths rank above those without
+    digits, and then the more reliable above the less. Pages without a host do not vote; repeated
+    rows vote each time.
     """
-
-    @F.arrow_udf("best array<long>, paths array<long>")
-    def cast_ballots(htmls: pa.Array) -> pa.Array:
-        kind = pa.struct(dict.fromkeys(["best", "paths"], pa.list_(pa.int64())))
-        return pa.array([_ballot(Page(_source(html))) for html in htmls], kind)
-
     hosted = pages.select(host_of(pages["url"]).alias("host"), "html").where(F.col("host") != "")
-    ballots = hosted.select("host", cast_ballots("html").alias("ballot"))
     path, votes = F.col("path"), F.col("votes")
-    tallies = (
-        ballots.select("host", "ballot.best", F.explode_outer("ballot.paths").alias("path"))
+    reliability = (votes / (F.col("pages") + 1)).alias("reliability")
+    priority = F.struct((path > 0).alias("is_exact"), reliability, path)
+    return (
+        _ballots(hosted)
         .groupBy("host", "path")
         .agg(F.count_if(F.array_contains("best", path)).alias("votes"), F.count("*").alias("pages"))
         .where((votes >= min_votes) & (votes >= min_share * F.col("pages")))
-    )
-    place = F.row_number().over(Window.partitionBy("host").orderBy(votes.desc(), "path"))
-    reliability = F.struct(path > 0, votes / (F.col("pages") + 1), "path")
-    return (
-        tallies.withColumn("place", place)
-        .where(F.col("place") <= per_host)
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list(reliability), asc=False)["path"].alias("paths"))
+        .select("host", "path", priority.alias("priority"))
     )
 
 
-def extract(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+def extract(pages: DataFrame, winners: DataFrame | None = None, list_size: int = 64) -> DataFrame:
     """Each row's ``page_id``, ``url`` and main ``text``, read from the whole ``html``.
 
     The text leaves out menus, headers, footers, side columns, notices, adverts, forms, scripts and
@@ -61,6 +48,9 @@ def extract(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     host's paths, or no host, is read from its own best container; ties go to the first. Null html
     and pages without an article give the empty text. Every row gives one row, repeated ones too,
     and other columns are ignored.
+
+    A host's winners go to its pages as one list. If it has more than ``list_size``, each page is
+    matched with its own winner by a join instead, which has no effect on the result.
     """
 
     @F.arrow_udf("string")
@@ -69,8 +59,7 @@ def extract(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
         return pa.array([main_text(html, won or []) for html, won in pairs], pa.string())
 
     rows = pages.select("page_id", "url", "html", host_of(pages["url"]).alias("host"))
-    winners = winning_paths(pages) if winners is None else winners
-    guided = lookup_join(rows, winners, ["host"], "left")
+    guided = _with_paths(rows, winning_paths(pages) if winners is None else winners, list_size)
     return guided.select("page_id", "url", read_articles("html", "paths").alias("text"))
 
 
@@ -83,6 +72,47 @@ def main_text(html: str | None, winners: list[int]) -> str:
     return page.text_of(_best(page.containers))
 
 
+def _with_paths(rows: DataFrame, winners: DataFrame, list_size: int) -> DataFrame:
+    """Add the winning ``paths`` that each page is to try, in order."""
+    winners = materialize(winners)
+    counts = winners.groupBy("host").count()
+    varied, size = materialize_with_size(counts.where(F.col("count") > list_size))
+    if not size:
+        return _with_host_lists(rows, winners)
+
+    def divided(side: DataFrame, how: str) -> DataFrame:
+        return prepare_lookups(side, ["host"], size, how)(varied)
+
+    listed = _with_host_lists(divided(rows, "anti"), divided(winners, "anti"))
+    return listed.unionByName(_with_own_winner(divided(rows, "semi"), divided(winners, "semi")))
+
+
+def _with_host_lists(rows: DataFrame, winners: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list("priority"), asc=False)["path"]
+    return lookup_join(rows, winners.groupBy("host").agg(in_order.alias("paths")), ["host"], "left")
+
+
+def _with_own_winner(rows: DataFrame, winners: DataFrame) -> DataFrame:
+    rows, page = rows.withColumn("html_hash", F.xxhash64("html")), ["host", "html_hash"]
+    held = materialize(_ballots(rows.select(*page, "html")).drop("best").distinct())
+    first = F.array(F.max("priority")["path"]).alias("paths")
+    chosen = lookup_join(held, winners, ["host", "path"]).groupBy(*page).agg(first)
+    return lookup_join(rows, chosen, page, "left").drop("html_hash")
+
+
+def _ballots(rows: DataFrame) -> DataFrame:
+    """Replace each row's ``html`` by every ``path`` that it has, beside its ``best`` ones."""
+
+    @F.arrow_udf("best array<long>, paths array<long>")
+    def cast_ballots(htmls: pa.Array) -> pa.Array:
+        kind = pa.struct(dict.fromkeys(["best", "paths"], pa.list_(pa.int64())))
+        return pa.array([_ballot(Page(_source(html))) for html in htmls], kind)
+
+    others = rows.drop("html").columns
+    cast = rows.select(*others, cast_ballots("html").alias("ballot"))
+    return cast.select(*others, "ballot.best", F.explode_outer("ballot.paths").alias("path"))
+
+
 def _ballot(page: Page) -> tuple[list[int], list[int]]:
     """The page's vote and the paths it has. Every page has a body, so that is no one's template."""
     best = _best(page.containers)
