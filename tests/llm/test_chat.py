@@ -76,6 +76,19 @@ def test_odd_rows_are_all_read_back_in_order(table, as_if_large):
     assert_same_rows(found.drop("formatted_chars").collect(), expected)
 
 
+def test_null_and_repeated_turn_numbers_do_not_overfill_a_part(table, as_if_large):
+    tied = [(1, 5, "user", f"{n:03}") for n in range(40)] + [(1, None, "user", "same")] * 45
+    rows = [(1, -2, "system", "first"), *tied, *[(None, 0, "user", "")] * 9, (2, 0, "user", "Hi")]
+    formatted = format_conversations(table(rows[::-1], TURNS), turns_per_part=8)
+    parts = formatted.withColumn("read", read_turns(F.col("formatted"))).orderBy("part").collect()
+    assert max(part.n_turns for part in parts) == 8
+    for conv_id, n_parts in {1: 11, None: 2, 2: 1}.items():
+        own = [part for part in parts if part.conv_id == conv_id]
+        said = [row[2:] for row in rows if row[0] == conv_id]
+        assert [tuple(turn) for part in own for turn in part.read] == said
+        assert {(part.n_parts, part.valid) for part in own} == {(n_parts, conv_id == 2)}
+
+
 def test_an_empty_table(table):
     assert digests(format_conversations(table([], TURNS))).collect() == []
 

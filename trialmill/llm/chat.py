@@ -12,7 +12,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialmill.operators.joins import lookup_join
+from trialmill.operators.joins import lookup_join, prepare_lookups
+from trialmill.operators.running import with_running_total
+from trialmill.storage.scratch import materialize, materialize_with_size
 
 START = "start"
 
@@ -71,7 +73,8 @@ def format_conversations(
 
     Gives ``conv_id``, ``part``, ``n_turns``, ``segments`` (each a ``text`` and its ``loss`` flag),
     ``formatted`` (the segments joined), and the whole conversation's ``n_parts`` and whether it is
-    ``valid``. Part 0 has the turns numbered from 0 up to ``turns_per_part``, and so on.
+    ``valid``. Part 0 has the turns numbered from 0 up to ``turns_per_part``, and so on. If null
+    or repeated numbers would overfill a part, that conversation's rows are numbered anew from 0.
 
     No row is dropped, also in an invalid conversation. A null text or role is empty, and null ids
     form one conversation. Null turns come last. Rows with the same turn, repeated ones too, are
@@ -79,8 +82,8 @@ def format_conversations(
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    part = F.floor(turn / turns_per_part).alias("part")
-    parts = turns.select("conv_id", part, turn.alias("turn"), role, text).groupBy("conv_id", "part")
+    rows = turns.select("conv_id", turn.alias("turn"), role, text)
+    parts = _with_parts(rows, turns_per_part).groupBy("conv_id", "part")
 
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
     segments = F.flatten(F.transform("turns", lambda one: _segments(one, template)))
@@ -157,6 +160,31 @@ def digests(formatted: DataFrame, template: Template = Template()) -> DataFrame:
     )
 
 
+def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each row's ``part``, such that parts are in order and none has too many rows."""
+    part = F.floor(F.col("turn") / turns_per_part)
+    sizes = rows.groupBy("conv_id", part).count()
+    overfull = sizes.where(F.col("count") > turns_per_part).select("conv_id").distinct()
+    overfull, size = materialize_with_size(overfull)
+    if size:
+        regular, tied = (
+            prepare_lookups(rows, ["conv_id"], size, how)(overfull) for how in ("anti", "semi")
+        )
+        rows = regular.unionByName(_renumbered(tied))
+    return rows.withColumn("part", part)
+
+
+def _renumbered(rows: DataFrame) -> DataFrame:
+    """Number each conversation's rows from 0, in ranges of equal size that can cut through ties."""
+    order = ["turn", "role", "text", "copy"]
+    # Both numbers depend on the run, so they are stored before anything relies on them.
+    copies = materialize(rows.withColumn("copy", F.monotonically_increasing_id()))
+    ranges = copies.repartitionByRange("conv_id", *order)
+    ranges = materialize(ranges.withColumn("range_no", F.spark_partition_id()))
+    counted = with_running_total(ranges, "place", F.lit(1), ["conv_id"], "range_no", order)
+    return counted.select("conv_id", (F.col("place") - 1).alias("turn"), "role", "text")
+
+
 def _segments(turn: Column, template: Template) -> Column:
     *in_texts, _ = codes = _escape_codes(template)
     role = _replaced(turn["role"], codes)
