@@ -115,6 +115,83 @@ EXAMPLES = {
     "completed_diabetes_by_year": ("*", [(2020, 2), (2018, 1)]),
     "duration_distribution": ("*", [(18, 1), (2, 2), (0, 1)]),
     "mean_trial_duration": ("*", [(6.0, 5.5, 4)]),
+    "study_type_status_shares": (
+        "*",
+        [
+            ("type_status", "INTERVENTIONAL", "COMPLETED", 2, 40.0),
+            ("type_status", "INTERVENTIONAL", "RECRUITING", 1, 20.0),
+            ("type_status", "observational", "RECRUITING", 1, 20.0),
+            ("type_status", None, "COMPLETED", 1, 20.0),
+            ("type", "INTERVENTIONAL", None, 3, 60.0),
+            ("type", "observational", None, 1, 20.0),
+            ("type", None, None, 1, 20.0),
+            ("status", None, "COMPLETED", 3, 60.0),
+            ("status", None, "RECRUITING", 2, 40.0),
+            ("all", None, None, 5, 100.0),
+        ],
+    ),
+    "study_design_frequency": (
+        "*",
+        [
+            *(("INTERVENTIONAL", "Phase", phase, 1, 0.5) for phase in "123"),
+            ("observational", "Masking", "NONE", 1, 1.0),
+            ("observational", "Phase", "3", 1, 1.0),
+        ],
+    ),
+    "diabetes_trend_growth": (
+        "*",
+        [
+            (2018, 1, None, None, 1.0, False),
+            (2019, 0, -1, -1.0, 0.5, False),
+            (2020, 2, 2, None, 1.0, True),
+        ],
+    ),
+    "diabetes_start_cohorts": ("*", [(2020, 3, 3, 0, 0, 0.6)]),
+    "active_trials_by_month": (
+        "*",
+        [(date(2020, 1, 1), 2, 0, 2), (date(2020, 2, 1), 0, 1, 2), (date(2020, 3, 1), 0, 1, 1)],
+    ),
+    "competing_trials": ("*", [(1, "gout", 1, 0), (1, "diabetes", 0, 0), (2, "gout", 1, 1)]),
+    "conversion_losses": (
+        "*",
+        [("enrollment", "a/a", 1, 1, "n/a"), ("completion_date", "aaa", 1, 1, "TBD")],
+    ),
+    "trial_rule_violations": ("*", [(4, "reversed_dates")]),
+    "condition_rollup": ("*", [(1, "Gout", 4, 3), (2, "Diabetes", 1, 1), (None, None, 1, 1)]),
+    "status_counts_from_view": ("*", [("COMPLETED", 3), ("RECRUITING", 2)]),
+    "yearly_enrollment_from_views": ("*", [(2020, 2, 20), (2018, 1, 40)]),
+    "trial_row_count": ("*", [(5,)]),
+    "conforming_date_shares": ("*", [("start_date", 5, 5, 100), ("completion_date", 4, 5, 80)]),
+    "funder_type_counts": ("*", [(None, 5)]),
+    "overall_means": ("*", [(5.5, 20.0)]),
+    "top_interventions": (
+        "*",
+        [("DRUG: A", 3), ("OTHER: Placebo", 2), ("DRUG: B", 1), ("drug: a", 1)],
+    ),
+}
+
+# Each single step with one of its columns and the value expected for each trial that it keeps.
+STEPS = {
+    "rows_with_status": ("study_status", {1: "COMPLETED", 4: "COMPLETED"}),
+    "rows_with_keyword": ("conditions", {1: "Gout|Diabetes", 4: "Prediabetes"}),
+    "completed_rows_with_date": ("completion_date", {1: date(2020, 3, 31), 4: date(2018, 7, 1)}),
+    "dated_rows": ("start_date", {1: date(2020, 1, 1), 2: date(2020, 1, 11), 4: date(2020, 1, 1)}),
+    "with_integer_enrollment": ("enrollment", {1: 10, 2: 20, 3: None, 4: 40}),
+    "enrollment_numbers": ("enrolled", {1: 10, 2: 20, 3: None, 4: 40}),
+    "with_duration_and_year": ("duration", {1: 2, 2: 0, 3: None, 4: 18}),
+    "date_text_lengths": ("completion_date_length", {1: 10, 2: 10, 3: 3, 4: 7}),
+    "assumed_start_days": ("first_day", {1: "2020-01-01"}),
+    "start_date_precision": ("read_as", {1: "month", 2: "day", 3: "day", 4: "day"}),
+    "exact_start_dates": (
+        "exact_date",
+        {1: None, 2: date(2020, 1, 11), 3: date(2020, 2, 10), 4: date(2020, 1, 1)},
+    ),
+    "missing_value_flags": ("no_completion_date", {1: 0, 2: 0, 3: 1, 4: 0}),
+    "condition_list_outlines": ("last_item", {1: "Diabetes", 2: "GOUT", 3: "", 4: "Prediabetes"}),
+    "signed_durations": ("signed_months", {1: 2, 2: 0, 4: -18}),
+    "absolute_durations": ("duration", {1: 2, 2: 0, 4: 18}),
+    "durations_in_years": ("years", {1: 0.0, 2: 0.0, 4: 2.0}),
+    "completion_years": ("year", {1: 2020, 2: 2020, 3: None, 4: 2018}),
 }
 
 
@@ -138,6 +215,43 @@ def test_worked_example(spark, data_dir, name):
     assert_same_rows(all_jobs()[name](spark, data_dir).select(*columns.split()).collect(), expected)
 
 
+@pytest.mark.parametrize("name", STEPS)
+def test_worked_step(spark, data_dir, name):
+    column, values = STEPS[name]
+    found = all_jobs()[name](spark, data_dir).select("trial_id", column).collect()
+    assert_same_rows(found, [*values.items(), (1, values[1])])
+
+
+def test_only_well_studied_conditions_list_their_interventions(spark, tmp_path):
+    trials = records(
+        "trial_id conditions interventions",
+        (1, "Gout|Flu", "D|C|B|A"),
+        (2, "gout|Flu", " d|D"),
+        (3, "GOUT |Flu", "d|c"),
+        (4, "Gout|Flu", "|"),
+        (5, "Gout", None),
+    )
+    folder = registries.write(tmp_path, trials=trials + trials[:1])
+    assert_same_rows(
+        all_jobs()["top_interventions_per_condition"](spark, folder).collect(),
+        [("gout", "d", 1, 3, 0.6), ("gout", "c", 2, 2, 0.4), ("gout", "a", 3, 1, 0.2)],
+    )
+
+
+def test_misspellings_go_to_the_nearest_term_but_synonyms_and_short_names_do_not(spark, tmp_path):
+    terms = [(1, "Asthma", ["Asthmas"]), (2, "Anemia", None), (3, "Anomia", None)]
+    lists = [(1, "Astma|Asthmas|Athsma|Anamia"), (2, "ANAMIA |Anomias|Asthmatic")]
+    folder = registries.write(
+        tmp_path,
+        trials=records("trial_id conditions", *lists),
+        condition_terms=records("term_id term synonyms", *terms),
+    )
+    assert_same_rows(
+        all_jobs()["condition_spelling_matches"](spark, folder).drop("term").collect(),
+        [("athsma", 1, 2, 1), ("anamia", 2, 1, 2), ("anomias", 3, 1, 1)],
+    )
+
+
 def test_each_column_of_the_registry_comes_from_its_newest_source(spark, data_dir, tmp_path):
     for _ in range(2):
         figures = rows_of(all_jobs()["consolidate_registry"](spark, data_dir, tmp_path))
