@@ -2,9 +2,11 @@
 
 import logging
 import random
+from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_same_rows
@@ -77,6 +79,26 @@ def test_contradictory_targets_are_reported(caplog):
     assert "still missed" in caplog.text and found == pytest.approx([0.1, 0.9])
 
 
+def test_derived_targets_that_contradict_each_other_starve_no_combination(caplog):
+    languages = {"en": 60, "de": 15, "es": 15, "fr": 10}
+    sources = {"web": 12} | {f"small{n}": 1 for n in range(19)}
+    rows = [(0, a, b, 100 * languages[a] * sources[b]) for a, b in product(languages, sources)]
+    cells = pd.DataFrame(rows, columns=[*mixing.DIMENSIONS, "tokens"])
+    with caplog.at_level(logging.WARNING):
+        raked = mixing.calibrate(pa.table(cells), Mixture())
+    assert not caplog.text and raked.min() >= 0.06
+    assert cells.tokens @ raked / cells.tokens.sum() == pytest.approx(0.6, 1e-4)
+    found = cells.assign(n_tokens=cells.tokens, probability=raked)
+    assert shares(found, "source", "probability")["web"] < 0.2
+    assert shares(found, "lang", "probability")["en"] < 0.46
+
+
+def test_given_targets_win_over_derived_ones():
+    cells = {"topic": [0, 0], "lang": ["en", "de"], "source": ["web", "news"], "tokens": [100, 100]}
+    mixture = Mixture({"source": {"web": 4, "news": 1}}, token_share=0.5)
+    assert mixing.calibrate(pa.table(cells), mixture) == pytest.approx([0.8, 0.2])
+
+
 def test_topics_follow_subjects_rather_than_languages(table):
     draw, subjects = random.Random(2), ["planet orbit comet", "butter flour sugar"]
     languages = draw.choices([*SYLLABLES], k=120)

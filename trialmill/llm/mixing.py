@@ -7,7 +7,7 @@ with the probability of its combination. Texts are never shuffled to decide this
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,12 @@ _log = logging.getLogger(__name__)
 # In the order in which each sweep rakes them.
 DIMENSIONS = ("topic", "lang", "source")
 
+# Steps in which derived targets that cannot all be met are moved back to the natural shares.
+_EASING_STEPS = 10
+
+# Each cell's category, and each category's target tokens.
+Margin = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -35,6 +41,10 @@ class Mixture:
     which lifts the small ones. No document is drawn twice, so a value that has less than its target
     gives all it has and the others make up for it.
 
+    Such derived targets can contradict each other or the given ones. The power is then raised
+    towards 1 until all are met and every combination keeps at least ``min_retention`` of the
+    probability that it would have without them. If no power will do, they are left out.
+
     ``tolerance`` and ``max_sweeps`` go to ``rake``. The table that is raked is held in memory, so a
     corpus with more than ``max_combinations`` of source, language and topic is refused.
     """
@@ -42,6 +52,7 @@ class Mixture:
     targets: Mapping[str, Mapping[object, float]] = field(default_factory=dict)
     token_share: float = 0.6
     flattening: float = 0.5
+    min_retention: float = 0.1
     seed: int = 0
     tolerance: float = 1e-6
     max_sweeps: int = 1000
@@ -84,10 +95,8 @@ def draw(profiles: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     totals = rows.where(has_tokens).groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens"))
     cells = collect_at_most(totals, mixture.max_combinations, f"combinations of {DIMENSIONS}")
     cells = cells.sort_by([(name, "ascending") for name in DIMENSIONS])
-    tokens = cells["tokens"].to_numpy().astype(float)
-    margins = [_margin(cells[name].combine_chunks(), tokens, name, mixture) for name in DIMENSIONS]
-    raked = rake(tokens, margins, mixture.tolerance, mixture.max_sweeps)
-    fitted = cells.select(DIMENSIONS).append_column("probability", pa.array(raked))
+    raked = pa.array(calibrate(cells, mixture))
+    fitted = cells.select(DIMENSIONS).append_column("probability", raked)
 
     packed = rows.select(*DIMENSIONS, F.struct("*").alias("row"))
     placed = lookup_join(packed, rows.sparkSession.createDataFrame(fitted), DIMENSIONS, "left")
@@ -103,17 +112,47 @@ def mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     return matching(docs, draw(profile(docs), mixture).where("sampled"))
 
 
+def calibrate(cells: pa.Table, mixture: Mixture) -> np.ndarray:
+    """The probability of each combination of the ``DIMENSIONS``, given its ``tokens``."""
+    tokens = cells["tokens"].to_numpy().astype(float)
+
+    def margins(names: Sequence[str], flattening: float) -> list[Margin]:
+        eased = replace(mixture, flattening=flattening)
+        return [_margin(cells[name].combine_chunks(), tokens, name, eased) for name in names]
+
+    limits = mixture.tolerance, mixture.max_sweeps
+    given = margins([name for name in DIMENSIONS if name in mixture.targets], 1)
+    plain = rake(tokens, given, *limits) if given else np.full(len(tokens), mixture.token_share)
+    if len(given) == len(DIMENSIONS):
+        return plain
+    for flattening in np.linspace(mixture.flattening, 1, _EASING_STEPS + 1):
+        raked, missed = _sweeps(tokens, margins(DIMENSIONS, flattening), *limits)
+        is_met = missed <= mixture.tolerance * tokens.sum()
+        if is_met and (raked >= mixture.min_retention * plain).all():
+            _log.info("Derived targets are met with a flattening of %.2f", flattening)
+            return raked
+    _log.warning("No derived targets fit the given ones, so only the given ones are used")
+    return plain
+
+
 def rake(
-    tokens: np.ndarray,
-    margins: Sequence[tuple[np.ndarray, np.ndarray]],
-    tolerance: float,
-    max_sweeps: int,
+    tokens: np.ndarray, margins: Sequence[Margin], tolerance: float, max_sweeps: int
 ) -> np.ndarray:
     """A probability for each cell: the product of one factor per margin, but at most 1.
 
-    A margin is each cell's category and each category's target tokens. Sweeps end once no target is
-    missed by more than ``tolerance`` of all tokens; a warning is logged if that is not reached.
+    Sweeps end once no target is missed by more than ``tolerance`` of all tokens; a warning is
+    logged if that is not reached.
     """
+    probabilities, missed = _sweeps(tokens, margins, tolerance, max_sweeps)
+    if missed > tolerance * tokens.sum():
+        _log.warning("A target is still missed by %.0f tokens after %d sweeps", missed, max_sweeps)
+    return probabilities
+
+
+def _sweeps(
+    tokens: np.ndarray, margins: Sequence[Margin], tolerance: float, max_sweeps: int
+) -> tuple[np.ndarray, float]:
+    """The raked probabilities, and the most tokens by which the last sweep missed a target."""
     weights, missed = np.ones(len(tokens)), 0.0
     for _ in range(max_sweeps):
         missed = 0.0
@@ -125,14 +164,10 @@ def rake(
             weights = np.where(weights > 0, np.clip(weights, 1e-100, 1e100), 0)
         if missed <= tolerance * tokens.sum():
             break
-    else:
-        _log.warning("A target is still missed by %.0f tokens after %d sweeps", missed, max_sweeps)
-    return np.minimum(weights, 1)
+    return np.minimum(weights, 1), missed
 
 
-def _margin(
-    values: pa.Array, tokens: np.ndarray, name: str, mixture: Mixture
-) -> tuple[np.ndarray, np.ndarray]:
+def _margin(values: pa.Array, tokens: np.ndarray, name: str, mixture: Mixture) -> Margin:
     encoded = values.dictionary_encode(null_encoding="encode")
     categories = encoded.indices.to_numpy()
     supply = np.bincount(categories, tokens)
