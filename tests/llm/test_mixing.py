@@ -12,6 +12,7 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.frames import frame
 from tests.llm.samples import SYLLABLES, documents, odd_documents, prose, words_of
+from trialmill import settings
 from trialmill.llm import mixing
 from trialmill.llm.mixing import Mixture
 
@@ -118,5 +119,25 @@ def test_odd_rows_are_counted_and_those_without_words_never_drawn(table):
     assert_same_rows(everything, table([row for row in rows if words_of(row[1])]).collect())
 
 
+def test_the_mixture_holds_the_documents_that_their_profiles_draw(table, as_if_large):
+    docs = table(documents(200, lengths=(1000, 2000)) + odd_documents(1000))
+    drawn = mixing.draw(mixing.profile(docs, topic_passes=2)).where("sampled")
+    mixed = mixing.mix(docs, topic_passes=2)
+    found = [(row.doc_id, len(words_of(row.text))) for row in mixed.collect()]
+    assert mixed.dtypes == docs.dtypes and 0 < len(found) < 200
+    assert_same_rows(found, drawn.select("doc_id", "n_tokens").collect())
+
+
+def test_texts_are_not_shuffled_when_a_list_of_the_drawn_is_too_big_to_broadcast(
+    spark, table, configure, tmp_path, capsys
+):
+    configure(settings.BROADCAST_BYTES.key, 10_000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    table(documents(600)).write.parquet(str(tmp_path / "docs"))
+    mixing.mix(spark.read.parquet(str(tmp_path / "docs")), n_topics=2, topic_passes=1).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange hashpartitioning" not in plan and plan.count("ArrowEvalPython") == 1
+
+
 def test_an_empty_table(table):
     assert mixing.mix(table([])).collect() == []

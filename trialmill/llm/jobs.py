@@ -39,7 +39,7 @@ def source_mixture(
 ) -> DataFrame:
     """Give every document its calibrated probability in a balanced mixture, and draw it or not."""
     profiles = mixing.profile(read_table(spark, data_dir, "documents"))
-    return mixing.draw(profiles, mixing.Mixture(token_share=token_share)).drop("content_hash")
+    return mixing.draw(profiles, mixing.Mixture(token_share=token_share))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, every: int = 50) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Spark totals the tokens of every combination of source, language and topic. That table is the
 model: it is raked until the expected tokens meet all three targets, and each document is then drawn
-with the probability of its combination. Texts are never shuffled to decide this.
+with the probability of its combination. Only that table travels, so texts stay where they are read.
 """
 
 import logging
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.llm import topics
-from trialmill.llm.corpus import collect_at_most, content_hash, matching
+from trialmill.llm.corpus import collect_at_most
 from trialmill.operators.joins import lookup_join
 from trialmill.storage.scratch import materialize, release
 
@@ -24,6 +24,10 @@ _log = logging.getLogger(__name__)
 # In the order in which each sweep rakes them.
 DIMENSIONS = ("topic", "lang", "source")
 
+N_TOPICS, TOPIC_PASSES = 8, 5
+
+_IDENTITY = ("doc_id", "source", "lang")
+
 # Steps in which derived targets that cannot all be met are moved back to the natural shares.
 _EASING_STEPS = 10
 
@@ -66,19 +70,15 @@ class Mixture:
                 raise ValueError(f"Targets must be for {DIMENSIONS} and not negative: {name}")
 
 
-def profile(docs: DataFrame, n_topics: int = 8, topic_passes: int = 5) -> DataFrame:
+def profile(
+    docs: DataFrame, n_topics: int = N_TOPICS, topic_passes: int = TOPIC_PASSES
+) -> DataFrame:
     """What ``draw`` needs to know of documents that have no topic or token count of their own.
 
     Tokens are words; a null or empty text has none. Other columns are ignored.
     """
-    identity = ["doc_id", "content_hash", "source", "lang"]
-    described = materialize(
-        docs.withColumn("content_hash", content_hash(docs))
-        .select(*identity, topics.describe(F.col("text")).alias("found"))
-        .select(*identity, "found.*")
-    )
-    topic = topics.topic(described, n_topics, topic_passes)
-    profiles = materialize(described.select(*identity, topic.alias("topic"), "n_tokens"))
+    described = _stored_sketches(docs)
+    profiles = materialize(_with_topic(described, topics.fit(described, n_topics, topic_passes)))
     release(described)
     return profiles
 
@@ -91,25 +91,28 @@ def draw(profiles: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     towards the totals, are drawn together.
     """
     rows = profiles.drop("probability", "sampled")
-    has_tokens = F.col("n_tokens") > 0
-    totals = rows.where(has_tokens).groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens"))
-    cells = collect_at_most(totals, mixture.max_combinations, f"combinations of {DIMENSIONS}")
-    cells = cells.sort_by([(name, "ascending") for name in DIMENSIONS])
-    raked = pa.array(calibrate(cells, mixture))
-    fitted = cells.select(DIMENSIONS).append_column("probability", raked)
+    return _drawn(rows, _probabilities(rows, mixture), mixture.seed)
 
-    packed = rows.select(*DIMENSIONS, F.struct("*").alias("row"))
-    placed = lookup_join(packed, rows.sparkSession.createDataFrame(fitted), DIMENSIONS, "left")
-    probability = F.when(has_tokens, F.col("probability")).otherwise(0.0)
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "doc_id"), 11) / 2.0**53
-    return placed.select("row.*", "probability").withColumns(
-        {"probability": probability, "sampled": uniform < probability}
-    )
 
+def mix(
+    docs: DataFrame,
+    mixture: Mixture = Mixture(),
+    n_topics: int = N_TOPICS,
+    topic_passes: int = TOPIC_PASSES,
+) -> DataFrame:
+    """The rows, unchanged and with any further columns, that ``draw`` picks by their ``profile``.
 
-def mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """The documents, unchanged, that are drawn for the mixture."""
-    return matching(docs, draw(profile(docs), mixture).where("sampled"))
+    Each text is sketched a second time and drawn on the spot. Joining the decisions back to the
+    documents instead would shuffle the whole corpus.
+    """
+    described = _stored_sketches(docs)
+    centres = topics.fit(described, n_topics, topic_passes)
+    probabilities = _probabilities(_with_topic(described, centres), mixture)
+    release(described)
+    found = topics.of_text(docs["text"], docs["lang"], centres).alias("found")
+    rows = docs.select(*_IDENTITY, F.struct("*").alias("document"), found)
+    drawn = _drawn(rows.select(*_IDENTITY, "document", "found.*"), probabilities, mixture.seed)
+    return drawn.where("sampled").select("document.*")
 
 
 def calibrate(cells: pa.Table, mixture: Mixture) -> np.ndarray:
@@ -149,6 +152,37 @@ def rake(
     return probabilities
 
 
+def _stored_sketches(docs: DataFrame) -> DataFrame:
+    found = topics.describe(docs["text"]).alias("found")
+    return materialize(docs.select(*_IDENTITY, found).select(*_IDENTITY, "found.*"))
+
+
+def _with_topic(described: DataFrame, centres: topics.Centres) -> DataFrame:
+    topic = topics.of_sketch(F.col("sketch"), F.col("lang"), centres)
+    return described.select(*_IDENTITY, topic.alias("topic"), "n_tokens")
+
+
+def _probabilities(profiles: DataFrame, mixture: Mixture) -> DataFrame:
+    """The calibrated ``probability`` of each combination of the ``DIMENSIONS`` that has tokens."""
+    counted = profiles.where(F.col("n_tokens") > 0)
+    totals = counted.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens"))
+    cells = collect_at_most(totals, mixture.max_combinations, f"combinations of {DIMENSIONS}")
+    cells = cells.sort_by([(name, "ascending") for name in DIMENSIONS])
+    raked = pa.array(calibrate(cells, mixture))
+    fitted = cells.select(DIMENSIONS).append_column("probability", raked)
+    return profiles.sparkSession.createDataFrame(fitted)
+
+
+def _drawn(rows: DataFrame, probabilities: DataFrame, seed: int) -> DataFrame:
+    packed = rows.select(*DIMENSIONS, F.struct("*").alias("row"))
+    placed = lookup_join(packed, probabilities, DIMENSIONS, "left")
+    probability = F.when(F.col("n_tokens") > 0, F.col("probability")).otherwise(0.0)
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2.0**53
+    return placed.select("row.*", "probability").withColumns(
+        {"probability": probability, "sampled": uniform < probability}
+    )
+
+
 def _sweeps(
     tokens: np.ndarray, margins: Sequence[Margin], tolerance: float, max_sweeps: int
 ) -> tuple[np.ndarray, float]:

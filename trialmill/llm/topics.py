@@ -24,7 +24,7 @@ MAX_LANGUAGES = 2048
 _CONTENT_WORD_BYTES = 5
 
 
-class _Centres(NamedTuple):
+class Centres(NamedTuple):
     """The mean sketch of each language, and the direction of each topic away from those means."""
 
     languages: pa.Array
@@ -46,17 +46,34 @@ def describe(text: Column) -> Column:
     return sketch_words(text)
 
 
-def topic(described: DataFrame, topics: int, passes: int) -> Column:
-    """Fit topics in so many passes over stored rows of ``lang`` and ``sketch``; give each row's."""
+def fit(described: DataFrame, topics: int, passes: int) -> Centres:
+    """Fit topics in so many passes over stored rows of ``lang`` and ``sketch``."""
     centres = _refit(described, topics, None)
     for _ in range(passes - 1):
         centres = _refit(described, topics, centres)
+    return centres
+
+
+def of_sketch(sketch: Column, lang: Column, centres: Centres) -> Column:
+    """The topic of a sketch, in one of the languages that the centres were fitted on."""
 
     @F.arrow_udf("int")
-    def nearest_topic(languages: pa.Array, sketches: pa.Array) -> pa.Array:
+    def nearest_topic(sketches: pa.Array, languages: pa.Array) -> pa.Array:
         return pa.array(centres.nearest(languages, _matrix(sketches)), pa.int32())
 
-    return nearest_topic(F.col("lang").cast("string"), "sketch")
+    return nearest_topic(sketch, lang.cast("string"))
+
+
+def of_text(text: Column, lang: Column, centres: Centres) -> Column:
+    """A struct of ``topic`` and ``n_tokens``: ``describe`` and ``of_sketch`` in a single step."""
+
+    @F.arrow_udf("topic int, n_tokens long")
+    def read_topic(texts: pa.Array, languages: pa.Array) -> pa.Array:
+        n_tokens, sketches = pa.concat_arrays([*map(_describe, flat.blocks(texts))]).flatten()
+        chosen = pa.array(centres.nearest(languages, _matrix(sketches)), pa.int32())
+        return pa.StructArray.from_arrays([chosen, n_tokens], ["topic", "n_tokens"])
+
+    return read_topic(text, lang.cast("string"))
 
 
 def _describe(texts: pa.Array) -> pa.Array:
@@ -71,7 +88,7 @@ def _describe(texts: pa.Array) -> pa.Array:
     return pa.record_batch({"n_tokens": np.diff(offsets), "sketch": sketches}).to_struct_array()
 
 
-def _refit(described: DataFrame, topics: int, centres: _Centres | None) -> _Centres:
+def _refit(described: DataFrame, topics: int, centres: Centres | None) -> Centres:
     """One step of k-means. Without centres, rows are dealt to topics by a hash."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +115,7 @@ def _refit(described: DataFrame, topics: int, centres: _Centres | None) -> _Cent
     sums, sizes = np.split(sums.reshape(-1, topics, DIMENSIONS + 1), [DIMENSIONS], axis=2)
     means = sums.sum(axis=1) / sizes.sum(axis=1)
     directions = _unit((sums - sizes * means[:, None]).sum(axis=0))
-    return _Centres(languages.dictionary, means, directions)
+    return Centres(languages.dictionary, means, directions)
 
 
 def _matrix(sketches: pa.Array) -> np.ndarray:
