@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.operators.partitioning import one_row
-from trialmill.storage.scratch import materialize
+from trialmill.storage.scratch import materialize, scratch_path
 from trialmill.storage.versioned import VersionedFolder
 
 _log = logging.getLogger(__name__)
@@ -58,7 +58,12 @@ class Examples:
 
     def fit_classifier(self, label: Column, where: Column) -> PipelineModel:
         """A logistic regression from tokens to a true-or-false label."""
-        return self._fit(LogisticRegression(family="binomial"), label, where)
+        model = self._fit(LogisticRegression(family="binomial"), label, where)
+        # A fresh classifier refers to its session through its training summary, and a session that
+        # has observed metrics cannot be sent to tasks. A stored model has no summary.
+        path = scratch_path(self._rows.sparkSession, "classifier")
+        model.save(path)
+        return PipelineModel.load(path)
 
     def fit_regressor(self, label: Column, where: Column) -> PipelineModel:
         """A ridge regression from tokens to a numeric label."""
