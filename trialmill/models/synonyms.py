@@ -62,8 +62,9 @@ def _describe(trials: DataFrame, terms: DataFrame) -> DataFrame:
     """Each trial's listed ``term_ids``, its ``unknown`` conditions and its ``clues``."""
     once = each_trial_once(trials, "study_title", "conditions", "interventions")
     items = once.select("trial_id", F.explode(distinct_items("conditions")).alias("condition"))
+    labels = longest_name_within(items, "condition", term_names(terms), "term_id")
     listed = (
-        longest_name_within(items, items.columns, "condition", term_names(terms), "term_id")
+        lookup_join(items, labels, ["condition"])
         .groupBy("trial_id")
         .agg(
             F.collect_set("term_id").alias("term_ids"),

@@ -3,7 +3,7 @@
 Word lists get no broadcast hint: Spark broadcasts them when their stored size allows it.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,12 +34,10 @@ def keyword_hits(rows: DataFrame, text: str, keywords: DataFrame) -> DataFrame:
     return positions.join(needles, begins_alike & occurs).drop("_haystack", "_at", "_needle")
 
 
-def longest_name_within(
-    rows: DataFrame, identity: Sequence[str], text: str, names: DataFrame, label: str
-) -> DataFrame:
+def longest_name_within(rows: DataFrame, text: str, names: DataFrame, label: str) -> DataFrame:
     """Label each text by the longest ``name`` whose words occur in it side by side.
 
-    Returns the identity columns and the label: the smallest among ties, and null if no name
+    Returns each distinct text once, with its label: the smallest among ties, and null if no name
     occurs. Texts without words are left out.
     """
     phrases = names.groupBy(words("name").alias("_phrase")).agg(F.min(label).alias(label))
@@ -48,12 +46,14 @@ def longest_name_within(
     lengths = F.sequence(F.lit(1), F.least(words_left, F.lit(most_words)))
     match = F.struct((-F.col("_length")).alias("order"), label)
     return (
-        rows.select(*identity, words(text).alias("_words"))
+        rows.select(text)
+        .distinct()
+        .withColumn("_words", words(text))
         .select("*", F.posexplode("_words").alias("_skipped", "_word"))
         .withColumn("_length", F.explode(lengths))
         .withColumn("_phrase", F.slice("_words", F.col("_skipped") + 1, "_length"))
         .join(phrases, "_phrase", "left")
-        .groupBy(*identity)
+        .groupBy(text)
         .agg(F.min(F.when(F.col(label).isNotNull(), match))[label].alias(label))
     )
 

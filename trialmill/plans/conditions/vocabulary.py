@@ -27,10 +27,11 @@ def roll_up(trials: DataFrame, terms: DataFrame) -> DataFrame:
     'Stage II Lung Cancer' thus counts for Lung Cancer and not for Cancer. Items that contain no
     name are counted in one row without a term.
     """
-    listed = F.posexplode(split_list("conditions")).alias("position", "item")
+    listed = F.explode(split_list("conditions")).alias("item")
+    labels = longest_name_within(trials.select(listed), "item", term_names(terms), "term_id")
     items = each_trial_once(trials, "conditions").select("trial_id", listed)
     return (
-        longest_name_within(items, ["trial_id", "position"], "item", term_names(terms), "term_id")
+        lookup_join(items, labels, ["item"])
         .groupBy("term_id")
         .agg(F.count("*").alias("frequency"), F.count_distinct("trial_id").alias("trial_count"))
         .join(terms, "term_id", "left")
