@@ -201,6 +201,53 @@ def test_every_member_of_a_crowd_of_long_near_copies_finds_neighbours(spark):
     assert_nearest(rows_of(nearest_by_jaccard(rows, "id", F.col("held"), 5, 0.5)), features, 5, 0.5)
 
 
+def test_short_sets_are_not_moved_once_per_subset(spark, monkeypatch):
+    draw, moved = random.Random(2), []
+    # Each of these sets has 638 subsets that could be its overlap with a neighbour.
+    features = {row: set(map(str, draw.sample(range(20), 10))) for row in range(200)}
+    rows = frame(spark, [(row, list(held)) for row, held in features.items()], HELD)
+
+    def counting(step):
+        def counted(table, *arguments):
+            moved.append(table.count())
+            return step(table, *arguments)
+
+        return counted
+
+    for name in ("join", "mapInArrow"):
+        monkeypatch.setattr(type(rows), name, counting(getattr(type(rows), name)))
+    assert_nearest(rows_of(nearest_by_jaccard(rows, "id", F.col("held"), 5, 0.5)), features, 5, 0.5)
+    assert max(moved) < 100 * len(features)
+
+
+@pytest.mark.parametrize("rows_per_task", [100, 1_000_000])
+def test_dividing_busy_subsets_changes_no_neighbour(
+    spark, as_if_large, configure, monkeypatch, rows_per_task
+):
+    configure(settings.ROWS_PER_TASK.key, rows_per_task)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    draw, searched = random.Random(3), Counter()
+    features = {row: {"in all", *draw.sample("abcdefghij", row % 6)} for row in range(-100, 200)}
+    features |= {row: {"in all", "a", "b", str(row)} for row in range(200, 300)}
+    search = similarity_search.search_buckets
+
+    def counting(entries, k, threshold):
+        searched.update(rows_of(entries.select("bucket")))
+        return search(entries, k, threshold)
+
+    monkeypatch.setattr(similarity_search, "search_buckets", counting)
+    expected = []
+    for row, held in features.items():
+        others = features.keys() - {row}
+        best = sorted((-brute_force.jaccard(held, features[other]), other) for other in others)
+        for rank, (order, other) in enumerate(best[:5], 1):
+            if -order >= 0.5:
+                expected.append((row, rank, other, -order))
+    rows = frame(spark, [(row, list(held)) for row, held in features.items()], HELD)
+    assert sorted(rows_of(nearest_by_jaccard(rows, "id", F.col("held"), 5, 0.5))) == expected
+    assert max(searched.values()) * 6 <= rows_per_task
+
+
 def test_relabelling_spreads_the_links_of_a_hub(spark, as_if_large, configure):
     configure(settings.ROWS_PER_TASK.key, 1000)
     configure("spark.sql.shuffle.partitions", 16)

@@ -1,10 +1,12 @@
 """Nearest neighbours by Jaccard similarity, without comparing all rows that share a feature.
 
-1. Rows with equal features become one *set*. Features of only one set can never be shared, so they
-   count towards its ``size`` but get no *token*.
-2. A set with few tokens goes into a bucket for each subset that is large enough to be its overlap
+1. Rows with equal features become one *set*, and its features become hashed *tokens*. A feature of
+   only one set can never be shared, so a larger set drops that token but keeps its ``size``.
+2. A set with few tokens belongs in a bucket for each subset that is large enough to be its overlap
    with a neighbour. Among sets with the same overlap the smallest are the most similar, so the
-   k + 1 smallest of each bucket contain every best neighbour, and the result is exact.
+   k + 1 smallest of each bucket contain every best neighbour, and the result is exact. The set is
+   shuffled only once per token that such a subset can start with, and the task lists the rest.
+   Where that is too much for one task, the next token divides the work further.
 3. A set with many tokens has too many subsets. Pairs that involve one meet in MinHash bands, which
    bring a pair at the threshold together 98 times in 100, and are then scored exactly. All sets of
    a crowded bucket meet its smallest ones, and further hashes split the bucket until it is small.
@@ -18,10 +20,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialmill import settings
 from trialmill.functions.text import fingerprint
 from trialmill.operators.frequency import top_per_group
 from trialmill.operators.joins import lookup_join, prepare_lookups
 from trialmill.operators.partitioning import spread, union_all
+from trialmill.operators.shortlists import merge_shortlists, search_buckets
 from trialmill.storage.scratch import materialize, materialize_with_size
 
 # A set with more tokens than this is "long": its subsets, over a thousand, are not listed.
@@ -30,6 +34,9 @@ _MAX_LISTED_TOKENS = 10
 # The chances that a pair at the threshold agrees in one band, and that it agrees in none.
 _BAND_CHANCE, _MISS_CHANCE = 1 / 16, 0.02
 
+# What a shortlist and each neighbour on it take in a join's hash table.
+_SHORTLIST_BYTES, _NEIGHBOUR_BYTES = 128, 16
+
 
 def nearest_by_jaccard(
     rows: DataFrame, identity: str, features: Column, k: int, threshold: float
@@ -42,35 +49,36 @@ def nearest_by_jaccard(
     if not 0.1 <= threshold <= 1:
         raise ValueError("The similarity threshold must lie between 0.1 and 1")
     described = rows.select(identity, F.sort_array(features)).toDF("member", "features")
-    keyed = materialize(described.withColumn("set_key", fingerprint(F.to_json("features"))))
-    members = keyed.where(F.array_size("features") > 0)
-    # k + 1 members are enough to supply k neighbours to any row, even to one of themselves.
-    sets = materialize(
-        _first_per(members, ["set_key"], ["member"], k + 1)
-        .groupBy("set_key", "features")
-        .agg(F.min("member").alias("set"), F.collect_list("member").alias("members"))
-    )
-
-    similar_sets = _Search(*materialize_with_size(_tokenize(sets)), k, threshold).best_matches()
-    own_sets = sets.select("set", F.col("set").alias("other"), F.lit(1.0).alias("similarity"))
-    neighbours = sets.select(F.col("set").alias("other"), F.explode("members").alias("neighbour"))
-    candidates = lookup_join(similar_sets.unionByName(own_sets), neighbours, ["other"])
-    in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "neighbour", "similarity")))
-    shortlists = (
-        top_per_group(candidates, "set", "neighbour", "similarity", k + 1)
-        .groupBy("set")
-        .agg(in_rank_order.alias("best"))
-        .join(sets.select("set", "set_key"), "set")
+    keyed = materialize(
+        described.select(
+            "member",
+            fingerprint(F.to_json("features")).alias("set_key"),
+            F.sort_array(F.transform("features", lambda text: F.xxhash64(text))).alias("tokens"),
+        )
     )
-    others = F.slice(F.filter("best", lambda entry: entry["neighbour"] != F.col("member")), 1, k)
+    # k + 1 members are enough to supply k neighbours to any row, even to one of themselves.
+    sets = materialize(_distinct_sets(keyed, k + 1))
+    shortlist_bytes = sets.count() * (_SHORTLIST_BYTES + _NEIGHBOUR_BYTES * (k + 1))
+
+    is_small = F.col("size") < threshold * (_MAX_LISTED_TOKENS + 1)
+    larger, stored_size = materialize_with_size(_with_shared_tokens(sets.where(~is_small), sets))
+    search = _Search(sets.where(is_small).drop("set_key"), larger, stored_size, k, threshold)
+    own = sets.select("set", *_members_at(F.lit(1.0)), "set_key")
+    offers = search.shortlists().unionByName(own, allowMissingColumns=True)
+    shortlists = merge_shortlists(offers, k + 1).drop("set")
+
+    place = F.col("place") + 1
+    own_place = F.array_position("neighbours", F.col("member").cast("long"))
+    rank = F.when(own_place.between(1, place), place - 1).otherwise(place)
     return (
-        lookup_join(members.select("member", "set_key"), shortlists, ["set_key"])
-        .select("member", F.posexplode(others).alias("place", "entry"))
+        prepare_lookups(keyed.drop("tokens"), ["set_key"], shortlist_bytes)(shortlists)
+        .select("*", F.posexplode("neighbours").alias("place", "neighbour"))
+        .where(~F.col("neighbour").eqNullSafe(F.col("member")) & (rank <= k))
         .select(
             F.col("member").alias(identity),
-            (F.col("place") + 1).alias("rank"),
-            "entry.neighbour",
-            "entry.similarity",
+            rank.alias("rank"),
+            F.col("neighbour").cast(keyed.schema["member"].dataType),
+            F.get("similarities", "place").alias("similarity"),
         )
     )
 
@@ -80,16 +88,56 @@ def _first_per(rows: DataFrame, keys: list[str], order: list[str], count: int) -
     return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
-def _tokenize(sets: DataFrame) -> DataFrame:
-    """Each set's ``size`` and its shared features as hashed ``tokens``, in order."""
-    held = sets.select(
-        "set", F.array_size("features").alias("size"), F.explode("features").alias("feature")
+def _distinct_sets(keyed: DataFrame, count: int) -> DataFrame:
+    """Each set with so many of its smallest ``members``, the first of which names it."""
+    rows = keyed.select(
+        F.col("member").cast("long").alias("set"),
+        F.array_size("tokens").alias("size"),
+        "tokens",
+        "set_key",
+    ).where(F.col("set").isNotNull() & (F.col("size") > 0))
+    in_order = Window.partitionBy("set_key").orderBy("set")
+    equals = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        _first_per(rows, ["set_key"], ["set"], count)
+        .withColumn("members", F.collect_list("set").over(equals))
+        .where(F.col("set") == F.array_min("members"))
     )
-    shared = held.groupBy("feature").count().where(F.col("count") > 1)
+
+
+def _with_shared_tokens(chosen: DataFrame, sets: DataFrame) -> DataFrame:
+    """The chosen sets with only those tokens that another of all the sets has too, in order."""
+    token = F.explode("tokens").alias("token")
+    shared = sets.select(token).groupBy("token").count().where(F.col("count") > 1)
     return (
-        lookup_join(held, shared.select("feature"), ["feature"])
-        .groupBy("set", "size")
-        .agg(F.sort_array(F.collect_list(F.xxhash64("feature"))).alias("tokens"))
+        lookup_join(chosen.select("set", "size", "members", token), shared.drop("count"), ["token"])
+        .groupBy("set", "size", "members")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    )
+
+
+def _feature_hashes() -> Column:
+    # A feature without a token still counts, or sets with equal tokens could never be parted.
+    def hashed(place: Column) -> Column:
+        return F.coalesce(F.get("tokens", place), F.xxhash64("set", place))
+
+    return F.transform(F.sequence(F.lit(0), F.col("size") - 1), hashed)
+
+
+def _band_buckets(sets: DataFrame, bands: int, hashes: int) -> DataFrame:
+    """Each set's ``bucket`` in every band, from so many MinHashes, and whether it ``is_long``.
+
+    This is the bulk of the hashing, and Spark compiles an aggregate but not a function on arrays.
+    """
+    is_long = (F.array_size("tokens") > _MAX_LISTED_TOKENS).alias("is_long")
+    lowest = [F.min(F.xxhash64("band", F.lit(seed + 1), "feature")) for seed in range(hashes)]
+    return (
+        spread(sets.select("set", "size", is_long, _feature_hashes().alias("features")), "set")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .withColumn("feature", F.explode("features"))
+        .groupBy("set", "size", "is_long", "band")
+        .agg(F.xxhash64("band", *lowest).alias("bucket"))
+        .drop("band")
     )
 
 
@@ -98,12 +146,7 @@ def _finer_bucket(hashes: int) -> Column:
     bucket = F.col("bucket")
 
     def min_hash(seed: Column) -> Column:
-        # A feature without a token still counts, or sets with equal tokens could never be parted.
-        def hashed(place: Column) -> Column:
-            feature = F.coalesce(F.get("tokens", place), F.xxhash64("set", place))
-            return F.xxhash64(bucket, seed, feature)
-
-        return F.array_min(F.transform(F.sequence(F.lit(0), F.col("size") - 1), hashed))
+        return F.array_min(F.transform("features", lambda held: F.xxhash64(bucket, seed, held)))
 
     return F.xxhash64(bucket, F.transform(F.sequence(F.lit(1), F.lit(hashes)), min_hash))
 
@@ -112,97 +155,149 @@ def _jaccard(overlap: Column) -> Column:
     return overlap / (F.col("size") + F.col("other_size") - overlap)
 
 
+def _members_at(similarity: Column) -> tuple[Column, Column]:
+    """The columns of a shortlist that holds the ``members``, all with this similarity."""
+    similarities = F.array_repeat(similarity, F.array_size("members"))
+    return F.col("members").alias("neighbours"), similarities.alias("similarities")
+
+
 @dataclass(frozen=True)
 class _Search:
-    """The search among tokenized sets. A match is a ``set``, an ``other`` and a ``similarity``."""
+    """The search among sets, of which the ``small`` ones cannot resemble a long one.
 
-    sets: DataFrame
+    A match is a ``set``, an ``other`` with its ``members``, and a ``similarity``.
+    """
+
+    small: DataFrame
+    larger: DataFrame
     stored_size: int
     k: int
     threshold: float
 
-    def best_matches(self) -> DataFrame:
-        long_matches = self._compare(self.long_pairs())
-        mirrored = long_matches.toDF("other", "set", "similarity")
-        matches = union_all([self._subset_matches(), long_matches, mirrored])
-        return materialize(self._keep_best(matches))
+    def shortlists(self) -> DataFrame:
+        """A few shortlists per set, which between them hold its best neighbours in other sets."""
+        calm, crowded = self._subset_entries()
+        matches = self._compare(self.long_pairs())
+        if crowded:
+            matches = matches.unionByName(self._crowd_matches(union_all(crowded)))
+        best = self._keep_best(matches).select("set", *_members_at(F.col("similarity")))
+        return search_buckets(union_all(calm), self.k, self.threshold).unionByName(best)
 
     def long_pairs(self) -> DataFrame:
-        """Each pair, once, that meets in a MinHash bucket which holds a long set."""
+        """Each pair, once, that meets in a MinHash bucket and may be a match of a long set."""
         chance = min(self.threshold, 0.85)
         width = round(math.log(_BAND_CHANCE, chance))
         bands = math.ceil(math.log(_MISS_CHANCE, 1 - chance**width))
         count, capacity = F.array_size("tokens"), 4 * (self.k + 1)
         eligible = (count >= self.threshold * (_MAX_LISTED_TOKENS + 1)) & self._suffices(count)
-        band = F.explode(F.sequence(F.lit(1), F.lit(bands)))
-        entries = spread(self.sets.where(eligible), "set").withColumn("bucket", band)
-        found, hashes, is_crowded = [], 0, F.col("sets") > capacity
+        tokens = self.larger.select("set", "tokens")
+        entries, found, hashes = _band_buckets(self.larger.where(eligible), bands, width), [], 0
         while True:
-            entries = materialize(entries.withColumn("bucket", _finer_bucket(width)))
-            buckets = entries.groupBy("bucket").agg(
-                F.count("*").alias("sets"), F.max(count).alias("longest")
-            )
-            buckets = buckets.where((F.col("sets") > 1) & (F.col("longest") > _MAX_LISTED_TOKENS))
-            entries = lookup_join(entries, buckets.drop("longest"), ["bucket"])
-            smallest = self._smallest_sets(entries, ["bucket"], capacity)
-            found.append(self._meet(entries, smallest, ["bucket"]).select("set", "other"))
-            if (entries := entries.where(is_crowded).drop("sets")).isEmpty():
+            entries = materialize(entries)
+            with_long = entries.where("is_long").select("bucket").distinct()
+            entries = materialize(lookup_join(entries, with_long, ["bucket"], "semi"))
+            found.append(entries)
+            crowded = entries.groupBy("bucket").count().where(F.col("count") > capacity)
+            crowded, size = materialize_with_size(crowded.select("bucket"))
+            if not size:
                 break
             hashes += width
             width = (hashes + 1) // 2
-        pairs = union_all(found).where(F.col("set") != F.col("other"))
+            entries = prepare_lookups(entries, ["bucket"], size, "semi")(crowded)
+            entries = (
+                spread(prepare_lookups(entries, ["set"], self.stored_size)(tokens), "set")
+                .withColumn("features", _feature_hashes())
+                .select("set", "size", "is_long", _finer_bucket(width).alias("bucket"))
+            )
+        pairs = self._meet_smallest(union_all(found), capacity).where(
+            (F.col("set") != F.col("other"))
+            & (F.greatest("size", "other_size") > _MAX_LISTED_TOKENS)
+            & (_jaccard(F.least("size", "other_size")) >= self.threshold)
+        )
         ordered = pairs.select(F.least("set", "other"), F.greatest("set", "other"))
         return materialize(ordered.toDF("set", "other").distinct())
 
-    def _subset_matches(self) -> DataFrame:
-        """Matches among short sets, scored as if the subset they met under were all they share.
+    def _subset_entries(self) -> tuple[list[DataFrame], list[DataFrame]]:
+        """The short sets in buckets that one task can search, and in those that had to be divided.
 
-        A score is too low only if the pair did not also meet under its full overlap, and then k
-        sets that score higher did, so a score that is kept is exact.
+        Sets are scored as if the subset they met under were all they share. A score is too low
+        only if the pair did not also meet under its full overlap, and then k sets that score
+        higher did, so a score that is kept is exact.
         """
-        count = F.array_size("tokens")
-        short = self.sets.where((count <= _MAX_LISTED_TOKENS) & self._suffices(count))
-        masks = F.sequence(F.lit(1), (F.pow(2, count) - 1).cast("int"))
-        subset = F.filter("tokens", lambda _, index: F.bit_get("mask", index) == 1)
+        short = self.larger.where(F.array_size("tokens") <= _MAX_LISTED_TOKENS)
         entries = (
-            spread(short, "set")
-            .withColumn("mask", F.explode(masks))
-            .where(self._suffices(F.bit_count("mask")))
-            .select("set", "size", subset.alias("subset"))
-            # Leading with a number spares the sort most of its array comparisons.
-            .withColumn("subset_hash", F.xxhash64("subset"))
+            self.small.unionByName(short)
+            .withColumnRenamed("tokens", "rest")
+            .withColumns({"bucket": F.lit(0), "overlap": F.lit(0)})
+        )
+        meetings = F.sum(F.pow(2, F.array_size("rest"))) * F.least(F.count("*"), F.lit(self.k + 1))
+        is_crowded = meetings > settings.ROWS_PER_TASK.of(entries.sparkSession)
+        calm, crowded = [], []
+        while True:
+            entries = self._with_next_token(entries)
+            buckets = entries.groupBy("bucket").agg((is_crowded & (F.count("*") > 1)).alias("busy"))
+            busy, size = materialize_with_size(buckets.where("busy"))
+            if not size:
+                return [*calm, entries], crowded
+            marked = prepare_lookups(entries, ["bucket"], size, "left")(busy)
+            calm.append(marked.where(F.col("busy").isNull()).drop("busy"))
+            entries = materialize(marked.where("busy").drop("busy"))
+            crowded.append(entries)
+
+    def _with_next_token(self, entries: DataFrame) -> DataFrame:
+        """Each entry in a finer bucket for every token that a large enough subset can have next."""
+        left = F.array_size("rest") - F.col("place")
+        return (
+            entries.select("*", F.posexplode("rest").alias("place", "token"))
+            .where(self._suffices(F.col("overlap") + left))
+            .select(
+                "set",
+                "size",
+                "members",
+                F.xxhash64("bucket", "token").alias("bucket"),
+                (F.col("overlap") + 1).alias("overlap"),
+                F.slice("rest", F.col("place") + 2, left - 1).alias("rest"),
+            )
         )
-        keys = ["subset_hash", "subset"]
-        met = self._meet(entries, self._smallest_sets(entries, keys, self.k + 1), keys)
-        return met.select("set", "other", _jaccard(F.array_size("subset")).alias("similarity"))
+
+    def _crowd_matches(self, entries: DataFrame) -> DataFrame:
+        """Matches under the subsets of the divided buckets themselves."""
+        overlap = F.col("overlap")
+        met = self._meet_smallest(entries.where(self._suffices(overlap)), self.k + 1, "members")
+        return met.select("set", "other", "members", _jaccard(overlap).alias("similarity"))
 
     @staticmethod
-    def _smallest_sets(entries: DataFrame, keys: list[str], count: int) -> DataFrame:
-        """So many of the smallest sets of each bucket that holds more than one."""
-        entry = F.struct(F.col("set").alias("other"), F.col("size").alias("other_size"))
-        return (
-            _first_per(entries, keys, ["size", "set"], count)
-            .groupBy(*keys)
+    def _meet_smallest(entries: DataFrame, count: int, *taken: str) -> DataFrame:
+        """Each entry with so many of its bucket's smallest sets, and these columns of theirs."""
+        entry = F.struct(F.col("set").alias("other"), F.col("size").alias("other_size"), *taken)
+        smallest = (
+            _first_per(entries, ["bucket"], ["size", "set"], count)
+            .groupBy("bucket")
             .agg(F.collect_list(entry).alias("smallest"))
             .where(F.array_size("smallest") > 1)
         )
-
-    @staticmethod
-    def _meet(entries: DataFrame, buckets: DataFrame, keys: list[str]) -> DataFrame:
-        return lookup_join(entries, buckets, keys).select(*entries.columns, F.inline("smallest"))
+        own = entries.drop(*taken)
+        return lookup_join(own, smallest, ["bucket"]).select(*own.columns, F.inline("smallest"))
 
     def _compare(self, pairs: DataFrame) -> DataFrame:
-        pairs = prepare_lookups(pairs, ["set"], self.stored_size)(self.sets)
-        others = self.sets.toDF("other", "other_size", "other_tokens")
+        """The matches that the pairs make, in both directions."""
+        pairs = prepare_lookups(pairs, ["set"], self.stored_size)(self.larger)
+        others = self.larger.toDF("other", "other_size", "other_members", "other_tokens")
         pairs = prepare_lookups(pairs, ["other"], self.stored_size)(others)
         overlap = F.array_size(F.array_intersect("tokens", "other_tokens"))
-        return pairs.select("set", "other", _jaccard(overlap).alias("similarity"))
+        forth = F.struct("set", "other", F.col("other_members").alias("members"))
+        back = F.struct(F.col("other").alias("set"), F.col("set").alias("other"), "members")
+        return (
+            pairs.withColumn("similarity", _jaccard(overlap))
+            .where(F.col("similarity") >= self.threshold)
+            .select(F.inline(F.array(forth, back)), "similarity")
+        )
 
     def _keep_best(self, matches: DataFrame) -> DataFrame:
         scored = (
             matches.where(F.col("set") != F.col("other"))
             .where(F.col("similarity") >= self.threshold)
-            .groupBy("set", "other")
+            .groupBy("set", "other", "members")
             .agg(F.max("similarity").alias("similarity"))
         )
         return top_per_group(scored, "set", "other", "similarity", self.k).drop("rank")
